@@ -1,0 +1,33 @@
+"""Joins in which a null key is a value like any other."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from liftline.functions.expressions import quoted
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join on ``keys`` with nulls matching each other, keeping the left side's key columns."""
+    twins = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
+    return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+
+
+def unseen_rows(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of ``arrivals`` that equal no row of a much larger ``history``.
+
+    An anti-join cannot broadcast its left side, so it would always shuffle the whole history.
+    History is first narrowed to the rows whose hash occurs among the arrivals, a join that Spark
+    runs as a broadcast if those hashes prove small. The exact comparison then sees only these.
+    """
+    columns = arrivals.columns
+    fingerprint = F.xxhash64(*columns)
+    wanted = arrivals.select(fingerprint.alias("_fingerprint"))
+    suspects = history.select(*columns).join(wanted, fingerprint == F.col("_fingerprint"), "semi")
+    return join_null_safe(arrivals, suspects, columns, "anti")
