@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """Quote a column name, whatever characters it holds."""
+    """Quote a column name for use in an expression."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -12,34 +12,43 @@ _BROKEN_FORM = r"(\A|&)[^&=]++(&|\z)|%(?!\p{XDigit}{2})"
 # Sign, point, exponent and outer spaces. A cast alone would also take "NaN", "1d" and hex.
 _DECIMAL_TEXT = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 
+# Tells a number that is too small for a double from a true zero.
+_NOT_ZERO = r"\A[^eE1-9]*+[1-9]"
+
 # Up to here a double holds every whole number.
 _EXACT_IN_DOUBLES = 2**53
 
 
 def json_documents(body: str, names: Sequence[str]) -> str:
-    """Parse the named top-level members of a JSON body, for ``is_json_object`` and ``json_text``.
+    """Parse the named top-level members of a JSON body as text.
 
     Spark stops reading after the first value and ignores whatever follows it. The body is
     therefore parsed inside an array, ahead of an end marker that only a clean parse reaches.
     """
-    members = ", ".join(f"{name} VARIANT" for name in names)
+    members = ", ".join(f"{name} STRING" for name in names)
     wrapped = f"""concat('[', {body}, ',{{"_end":', xxhash64({body}), '}}]')"""
-    return f"from_json({wrapped}, 'ARRAY<STRUCT<{members}, _end VARIANT>>', {_STRICT_JSON})"
+    return f"from_json({wrapped}, 'ARRAY<STRUCT<{members}, _end STRING>>', {_STRICT_JSON})"
+
+
+def json_types(body: str, names: Sequence[str]) -> str:
+    """Parse the same members with their types, but only if the body may hold a boolean."""
+    members = ", ".join(f"{name} VARIANT" for name in names)
+    may_hold_boolean = f"contains({body}, 'true') OR contains({body}, 'false')"
+    return f"IF({may_hold_boolean}, from_json({body}, '{members}'), NULL)"
 
 
 def is_json_object(documents: str, body: str) -> str:
-    """Whether the body was exactly one strict JSON object."""
+    """Whether the body behind ``json_documents`` was exactly one strict JSON object."""
     return (
         f"coalesce(size({documents}) = 2 AND get({documents}, 0) IS NOT NULL"
-        f" AND try_cast(get({documents}, 1)._end AS BIGINT) = xxhash64({body}), false)"
+        f" AND get({documents}, 1)._end = string(xxhash64({body})), false)"
     )
 
 
-def json_text(documents: str, name: str) -> str:
+def json_text(documents: str, types: str, name: str) -> str:
     """A member's value as text: strings unquoted, booleans as 1 and 0, null if null or absent."""
-    value = f"get({documents}, 0).{name}"
-    text = f"try_cast({value} AS STRING)"
-    is_boolean = f"{text} IN ('true', 'false') AND schema_of_variant({value}) = 'BOOLEAN'"
+    text = f"get({documents}, 0).{name}"
+    is_boolean = f"schema_of_variant({types}.{name}) = 'BOOLEAN' AND {text} IN ('true', 'false')"
     return f"IF({is_boolean}, IF({text} = 'true', '1', '0'), {text})"
 
 
@@ -75,6 +84,7 @@ def whole_number(number: str, text: str, dtype: str) -> str:
     digits = f"try_cast({text} AS DECIMAL(38, 19))"
     return (
         f"CASE WHEN {number} != rint({number}) OR abs({number}) > 1e19 THEN NULL"
+        f" WHEN {number} = 0 AND {text} RLIKE r'{_NOT_ZERO}' THEN NULL"
         f" WHEN abs({number}) < {_EXACT_IN_DOUBLES} THEN try_cast({number} AS {dtype})"
         f" WHEN {number} IS NOT NULL AND {digits} % 1 = 0 THEN try_cast({digits} AS {dtype}) END"
     )

@@ -35,9 +35,14 @@ class FeatureEncoding:
         """The name of each entry of a feature vector."""
         return (*self.numeric_inputs, *(f"gender_{name}" for name in self.gender_categories))
 
+    @property
+    def _is_complete(self) -> str:
+        return " AND ".join(f"{nan_to_null(name)} IS NOT NULL" for name in self.numeric_inputs)
+
     def complete_rows(self, inputs: DataFrame) -> DataFrame:
         """Keep the rows that have every numeric input, and can therefore be scored."""
-        return inputs.dropna(subset=list(self.numeric_inputs))
+        # Not ``dropna``: the optimizer expands its one wide condition exponentially over aliases.
+        return inputs.where(self._is_complete)
 
     def transform(self, inputs: DataFrame) -> DataFrame:
         """Add the array ``features``, which is null where a numeric input is null or NaN.
@@ -47,9 +52,8 @@ class FeatureEncoding:
         require_columns(inputs, ["gender", *self.numeric_inputs], "the model inputs")
         numbers = [f"CAST({name} AS DOUBLE)" for name in self.numeric_inputs]
         flags = [f"double(gender <=> {text_literal(name)})" for name in self.gender_categories]
-        is_complete = " AND ".join(f"{nan_to_null(number)} IS NOT NULL" for number in numbers)
         vector = f"array({', '.join(numbers + flags)})"
-        return derive(inputs, features=f"IF({is_complete}, {vector}, NULL)")
+        return derive(inputs, features=f"IF({self._is_complete}, {vector}, NULL)")
 
     def to_dict(self) -> dict[str, Any]:
         """The content of an encoding file."""

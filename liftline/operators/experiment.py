@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from liftline.functions.expressions import named
 from liftline.functions.numbers import sample_variance
 from liftline.functions.uplift import arm_totals
+from liftline.runtime import local_frame
 from liftline.schema import NUMERIC_INPUTS
 
 
@@ -38,7 +39,9 @@ def response_rates(cohort: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def arm_balance(inputs: DataFrame, features: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
     """Per feature, the mean of each arm and their difference in pooled standard deviations."""
+    every_feature = local_frame(inputs.sparkSession, zip(features), "feature string")
     values = inputs.unpivot("treatment_flg", list(features), "feature", "value")
+    values = values.unionByName(every_feature, allowMissingColumns=True)
     treated, control = (f"IF(treatment_flg = {flag}, value, NULL)" for flag in (1, 0))
     pooled = f"sqrt(({sample_variance(treated)} + {sample_variance(control)}) / 2)"
     return values.groupBy("feature").agg(

@@ -7,7 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import named, one_row_each, pick, quoted, record, text_literal
+from liftline.functions.expressions import (
+    derive,
+    named,
+    one_row_each,
+    pick,
+    quoted,
+    record,
+    text_literal,
+)
 from liftline.functions.numbers import comparable, percentage
 from liftline.runtime import local_frame
 from liftline.sources.tables import union_shards
@@ -51,7 +59,7 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the rows with each value, as text, of each of ``columns``. Null has a row too."""
     if not columns:
         return local_frame(table.sparkSession, [], "column_name string, value_text string, n long")
-    counts = _value_counts(table.selectExpr(*map(quoted, columns)))
+    counts = _value_counts(table.select(*map(quoted, columns)))
     return counts.selectExpr(f"{pick(columns, 'position')} AS column_name", "value_text", "n")
 
 
@@ -61,9 +69,9 @@ def low_cardinality_counts(table: DataFrame, limit: int = LOW_CARDINALITY) -> Da
     One pass of small sketches rules out the columns that are far above the limit, so that their
     values are never shuffled. The others are counted, and held to the limit, exactly.
     """
-    estimates = table.selectExpr(
-        *(f"approx_count_distinct({value}, 0.1)" for value in _values(table).values())
-    ).first()
+    cells = _normalised(table)
+    sketches = [f"approx_count_distinct({column}, 0.1)" for column in cells.columns]
+    estimates = cells.selectExpr(*sketches).first()
     candidates = [name for name, n in zip(table.columns, estimates) if n <= 2 * limit + 10]
     counts = value_counts(table, candidates)
     n_values = F.expr("count(value_text) OVER (PARTITION BY column_name)")
@@ -72,12 +80,12 @@ def low_cardinality_counts(table: DataFrame, limit: int = LOW_CARDINALITY) -> Da
 
 def approx_column_profile(table: DataFrame) -> DataFrame:
     """Exact row and null counts and an estimated distinct count per column, in one scan."""
-    values = _values(table)
+    cells = _normalised(table)
     partial = {}
-    for i, value in enumerate(values.values()):
+    for i, value in enumerate(cells.columns):
         partial[f"filled_{i}"] = f"count({value})"
         partial[f"sketch_{i}"] = f"hll_sketch_agg({_hashed(value)}, {_SKETCH_BITS})"
-    groups = table.groupBy(_merge_group()).agg(*named(n="count(*)", **partial))
+    groups = cells.groupBy(_merge_group()).agg(*named(n="count(*)", **partial))
     rows = [
         record(
             column_name=text_literal(name),
@@ -85,7 +93,7 @@ def approx_column_profile(table: DataFrame) -> DataFrame:
             n_null=f"coalesce(sum(n - filled_{i}), 0)",
             approx_unique=f"hll_sketch_estimate(hll_union_agg(sketch_{i}))",
         )
-        for i, name in enumerate(values)
+        for i, name in enumerate(table.columns)
     ]
     return groups.selectExpr(one_row_each(rows))
 
@@ -141,12 +149,11 @@ def approx_key_overlap(
     return estimates.withColumn("approx_overlap", overlap).drop("shared")
 
 
-def _values(table: DataFrame) -> dict[str, str]:
-    """Each column as an expression in which NaN is null and the two zeros are one."""
-    return {
-        name: comparable(quoted(name)) if dtype in ("double", "float") else quoted(name)
-        for name, dtype in table.dtypes
-    }
+def _normalised(table: DataFrame) -> DataFrame:
+    """The table under plain column names, with NaN as null and the two zeros as one."""
+    renamed = table.toDF(*(f"column_{position}" for position in range(len(table.columns))))
+    floats = [name for name, dtype in renamed.dtypes if dtype in ("double", "float")]
+    return derive(renamed, **{name: comparable(name) for name in floats})
 
 
 def _value_counts(table: DataFrame) -> DataFrame:
@@ -154,11 +161,11 @@ def _value_counts(table: DataFrame) -> DataFrame:
 
     Each type has a slot of its own, which spares turning every cell into text.
     """
-    dtypes = [dtype for _, dtype in table.dtypes]
-    slots = {dtype: f"slot_{index}" for index, dtype in enumerate(dict.fromkeys(dtypes))}
+    table = _normalised(table)
+    slots = {dtype: f"slot_{index}" for index, (_, dtype) in enumerate(table.dtypes)}
     cells = [
         record(position=i, **{slot: value if d == dtype else "NULL" for d, slot in slots.items()})
-        for i, (value, dtype) in enumerate(zip(_values(table).values(), dtypes))
+        for i, (value, dtype) in enumerate(table.dtypes)
     ]
     counts = table.selectExpr(one_row_each(cells)).groupBy("position", *slots.values()).count()
     texts = ", ".join(_as_text(slot, dtype) for dtype, slot in slots.items())
@@ -173,7 +180,7 @@ def _value_counts(table: DataFrame) -> DataFrame:
 def _as_text(value: str, dtype: str) -> str:
     """A value as text. Doubles are written without an exponent wherever a decimal holds them."""
     plain = f"CAST({value} AS STRING)"
-    if dtype not in ("double", "float"):
+    if dtype != "double":
         return plain
     decimal = f"try_cast({value} AS DECIMAL(38, 20))"
     digits = rf"regexp_replace(format_number({decimal}, 20), r',|(?<=\d)0+$', '')"

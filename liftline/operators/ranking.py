@@ -45,7 +45,7 @@ def with_rank(
         ),
     )
     shifted = join_null_safe(placed, lookup_table(shifts), [*by, "_part"])
-    return derive(shifted, **{rank: "_place + _shift"}).drop("_part", "_place", "_shift")
+    return shifted.selectExpr(*map(quoted, rows.columns), f"_place + _shift AS {rank}", "n_ranked")
 
 
 def rank_by_uplift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

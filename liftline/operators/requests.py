@@ -87,7 +87,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     require_columns(requests, ["channel", "body"], "scoring_requests")
     kept = [quoted(name) for name in requests.columns if name != "body"]
     numbers = {f"_number_{f.name}": payloads.parse_double(f"_text_{f.name}") for f in FIELDS}
-    typed = derive(derive(_with_texts(requests), **numbers), **{f.name: _typed(f) for f in FIELDS})
+    fields = record(**{field.name: _typed(field) for field in FIELDS}, readable="_readable")
+    # No filter is pushed through a generator, so no later filter can repeat the parsing.
+    typed = derive(_with_texts(requests), **numbers).selectExpr("*", one_row_each([fields]))
     unreadable = _failure("body", "unreadable", "is not a readable request")
     failures = f"array_compact(array({', '.join(map(_check, FIELDS))}))"
     return typed.selectExpr(
@@ -135,23 +137,23 @@ def range_check(inputs: DataFrame) -> DataFrame:
 
 
 def _with_texts(requests: DataFrame) -> DataFrame:
-    """Add ``readable`` and the raw text of each field, which is null where it is absent."""
+    """Add ``_readable`` and the raw text of each field, which is null where it is absent."""
     names = [field.name for field in FIELDS]
     decoded = derive(
         requests,
         _json=f"IF({_IS_FORM}, NULL, {payloads.json_documents('body', names)})",
+        _types=payloads.json_types("body", names),
         _pairs=f"IF({_IS_FORM}, {payloads.form_pairs('body')}, NULL)",
     )
     decoded = derive(decoded, _names="_pairs.name", _values="_pairs.value")
     texts = {
         f"_text_{name}": f"IF({_IS_FORM}, {payloads.form_text('_names', '_values', name)},"
-        f" {payloads.json_text('_json', name)})"
+        f" {payloads.json_text('_json', '_types', name)})"
         for name in names
     }
     is_json = payloads.is_json_object("_json", "body")
     readable = f"IF({_IS_FORM}, {payloads.is_form('body')}, {is_json})"
-    # No filter is pushed through a generator, so no later filter can repeat the parsing.
-    return decoded.selectExpr("*", one_row_each([record(readable=readable, **texts)]))
+    return derive(decoded, _readable=readable, **texts)
 
 
 def _typed(field: Field) -> str:
@@ -166,7 +168,7 @@ def _typed(field: Field) -> str:
         value = f"IF({text} IS NULL, 0, {value})"
     elif field.optional_in_forms:
         value = f"IF({text} IS NULL AND {_IS_FORM}, 0, {value})"
-    return f"IF(readable, {value}, NULL)"
+    return f"IF(_readable, {value}, NULL)"
 
 
 def _check(field: Field) -> str:
