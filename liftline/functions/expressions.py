@@ -6,7 +6,7 @@ An expression written as text reaches the JVM in one call, where the same tree b
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,19 @@ def record(**fields: object) -> str:
     return "struct(" + ", ".join(f"{sql} AS {quoted(name)}" for name, sql in fields.items()) + ")"
 
 
+def over(by: Sequence[str], order: str | None = None) -> str:
+    """The window clause for whole groups or, given an order, for running totals within them."""
+    clause = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
+    if order:
+        clause += f" ORDER BY {order}"
+    return f"OVER ({clause})"
+
+
+def let(name: str, value: str, result: str) -> str:
+    """``result``, in which ``name`` stands for ``value``, evaluated only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def one_row_each(records: list[str]) -> str:
     """A generator that turns each input row into one row per struct of ``records``."""
     return f"inline(array({', '.join(records)}))"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from liftline.functions.expressions import let, text_array
+
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A part without "=", or a "%" that two hex digits do not follow.
@@ -30,13 +32,6 @@ def json_documents(body: str, names: Sequence[str]) -> str:
     return f"from_json({wrapped}, 'ARRAY<STRUCT<{members}, _end STRING>>', {_STRICT_JSON})"
 
 
-def json_types(body: str, names: Sequence[str]) -> str:
-    """Parse the same members with their types, but only if the body may hold a boolean."""
-    members = ", ".join(f"{name} VARIANT" for name in names)
-    may_hold_boolean = f"contains({body}, 'true') OR contains({body}, 'false')"
-    return f"IF({may_hold_boolean}, from_json({body}, '{members}'), NULL)"
-
-
 def is_json_object(documents: str, body: str) -> str:
     """Whether the body behind ``json_documents`` was exactly one strict JSON object."""
     return (
@@ -45,11 +40,22 @@ def is_json_object(documents: str, body: str) -> str:
     )
 
 
-def json_text(documents: str, types: str, name: str) -> str:
-    """A member's value as text: strings unquoted, booleans as 1 and 0, null if null or absent."""
-    text = f"get({documents}, 0).{name}"
-    is_boolean = f"schema_of_variant({types}.{name}) = 'BOOLEAN' AND {text} IN ('true', 'false')"
-    return f"IF({is_boolean}, IF({text} = 'true', '1', '0'), {text})"
+def json_texts(documents: str, body: str, names: Sequence[str]) -> str:
+    """The members' values as text: strings unquoted, booleans as 1 and 0, null if null or absent.
+
+    As text, true and "true" look alike, so a body with either is parsed again with its types.
+    """
+    members = f"array({', '.join(f'document.{name}' for name in names)})"
+    variants = ", ".join(f"{name} VARIANT" for name in names)
+    typed = f"from_json({body}, '{variants}')"
+    is_boolean = "text IN ('true', 'false') AND schema_of_variant(value) = 'BOOLEAN'"
+    with_digits = (
+        f"zip_with(texts, {let('document', typed, members)},"
+        f" (text, value) -> IF({is_boolean}, IF(text = 'true', '1', '0'), text))"
+    )
+    texts = let("document", f"get({documents}, 0)", members)
+    may_hold_boolean = "array_contains(texts, 'true') OR array_contains(texts, 'false')"
+    return let("texts", texts, f"IF({may_hold_boolean}, {with_digits}, texts)")
 
 
 def is_form(body: str) -> str:
@@ -57,16 +63,13 @@ def is_form(body: str) -> str:
     return f"coalesce({body} NOT RLIKE r'{_BROKEN_FORM}', false)"
 
 
-def form_pairs(body: str) -> str:
-    """The decoded names and values of a form, the last pair first."""
-    name = "try_url_decode(substring_index(pair, '=', 1))"
-    value = "try_url_decode(substr(pair, instr(pair, '=') + 1))"
-    return f"transform(reverse(split({body}, '&')), pair -> struct({name} name, {value} value))"
-
-
-def form_text(names: str, values: str, name: str) -> str:
-    """The first of ``values`` that ``names`` calls ``name``; null if it is empty or absent."""
-    return f"nullif(get({values}, int(array_position({names}, '{name}')) - 1), '')"
+def form_texts(body: str, names: Sequence[str]) -> str:
+    """The decoded last value of each of the names in a form; null if it is empty or absent."""
+    keys = "transform(pairs, pair -> try_url_decode(substring_index(pair, '=', 1)))"
+    found = "get(pairs, int(array_position(keys, name)) - 1)"
+    value = let("pair", found, "nullif(try_url_decode(substr(pair, instr(pair, '=') + 1)), '')")
+    values = let("keys", keys, f"transform({text_array(names)}, name -> {value})")
+    return let("pairs", f"reverse(split({body}, '&'))", values)
 
 
 def parse_double(text: str) -> str:

@@ -74,7 +74,7 @@ def search_arm(
     space: SearchSpace = SEARCH_SPACE,
     seed: int = SEED,
 ) -> SearchResult:
-    """Search on one arm's training rows, a quarter of which is held back to judge the trials.
+    """Search on one arm's training rows, a quarter of which is held back to score the trials.
 
     The result is repeatable as long as it is ``max_trials`` or the climb that ends the search.
     """

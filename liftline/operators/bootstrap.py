@@ -1,32 +1,43 @@
 """An uncertainty interval for the Qini coefficient, by the Poisson bootstrap.
 
-A resample holds each row a Poisson(1) number of times, read off a hash of the row's rank. Copies do
-not change the order, so one ranking serves all resamples, and no resample is ever built or sorted.
-The ranking is cut into blocks. A first pass totals each block in each resample, which shows the
-block in which each cut of its curve falls; a second pass walks through just those blocks.
+A resample holds each row a Poisson(1) number of times. Copies do not change the order, so one
+ranking serves all resamples, and no resample is ever built or sorted. The ranking is cut into
+blocks that each seed their own copies. A first pass totals each block in each resample, which
+shows the block in which each cut of a curve falls; a second pass looks into just those blocks.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from liftline.functions.expressions import derive, named
+from liftline.functions.expressions import derive, named, over
 from liftline.functions.numbers import ceil_div
-from liftline.functions.uplift import ARM_TOTALS, arm_totals
+from liftline.functions.uplift import ARM_TOTALS
 from liftline.operators import metrics
 from liftline.operators.joins import join_null_safe
-from liftline.operators.ranking import over
-from liftline.runtime import lookup_table
+from liftline.operators.ranking import rank_by_uplift
+from liftline.runtime import materialize, spread
 from liftline.schema import SEED
 
 N_RESAMPLES = 200
 
-# The chances of at most 0, 1, 2, ... copies, as far as doubles can tell them from 1.
-_POISSON_CDF = tuple(accumulate(1 / (math.e * math.factorial(k)) for k in range(17)))
+# Blocks hold this many rows, or the square root of their group's rows if that is more.
+MIN_BLOCK_ROWS = 1024
+
+# What is totalled over a block's copies. A row has one bit for each total that it counts in.
+_TOTALS = {"size": "true", **ARM_TOTALS}
+_ALL_COPIES = 2**31 - 1
+
+# Executors then need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def qini_bootstrap(
@@ -37,78 +48,89 @@ def qini_bootstrap(
     seed: int = SEED,
 ) -> DataFrame:
     """The exact Qini coefficient, with its deviation and central 95% range over resamples."""
-    ranked = metrics.ranked_outcomes(scored, by)
-    exact = metrics.qini_of_ranked(ranked, by, n_bins)
-    resampled = resampled_qini(ranked, by, n_resamples, n_bins, seed)
-    both = exact.unionByName(resampled.withColumnRenamed("qini_coefficient", "drawn"), True)
+    coefficients = resampled_qini(scored, by, n_resamples, n_bins, seed)
+    drawn = "IF(resample = 0, NULL, qini_coefficient)"
     # Sorting fixes the order of the additions, and with it the last digits of the deviation.
-    lists = both.groupBy(*by).agg(
+    lists = coefficients.groupBy(*by).agg(
         *named(
-            qini_coefficient="max(qini_coefficient)",
-            interval="percentile(drawn, array(0.025D, 0.975D))",
-            draws="sort_array(collect_list(drawn))",
+            qini_coefficient="min_by(qini_coefficient, resample)",
+            qini_low=f"percentile({drawn}, 0.025D)",
+            qini_high=f"percentile({drawn}, 0.975D)",
+            draws=f"sort_array(collect_list({drawn}))",
         )
     )
     centred = derive(lists, mean="try_divide(aggregate(draws, 0D, (s, x) -> s + x), size(draws))")
     squares = "aggregate(draws, 0D, (s, x) -> s + pow(x - mean, 2))"
-    return centred.selectExpr(
-        *by,
-        "qini_coefficient",
-        f"sqrt(try_divide({squares}, size(draws) - 1)) AS qini_std",
-        "`interval`[0] AS qini_low",
-        "`interval`[1] AS qini_high",
-    )
+    deviation = f"sqrt(try_divide({squares}, size(draws) - 1)) AS qini_std"
+    return centred.selectExpr(*by, "qini_coefficient", deviation, "qini_low", "qini_high")
 
 
 def resampled_qini(
-    ranked: DataFrame, by: Sequence[str], n_resamples: int, n_bins: int, seed: int
+    scored: DataFrame, by: Sequence[str], n_resamples: int, n_bins: int, seed: int
 ) -> DataFrame:
-    """The Qini coefficient of each ``resample`` of ranked rows. An empty resample has none."""
-    # This block size makes the number of blocks equal the number of rows in the second pass.
-    block = f"(score_rank - 1) DIV ceil(sqrt(n_ranked / {n_bins}))"
-    rows = ranked.selectExpr(*by, "score_rank", "treatment_flg", "target", f"{block} AS block")
-    rows = rows.repartition(*by, "block")
+    """The Qini coefficient of each non-empty ``resample``; number 0 is the rows as they are."""
+    blocks = spread(materialize(_blocks(scored, by)))
+    everything = f"struct(resample, {_ALL_COPIES} AS n_copies)"
+    whole = f"transform(sequence(0, {n_resamples}), resample -> {everything})"
+    totals = _total_copies(derive(blocks, wanted=whole), by, n_resamples, seed)
+
+    cuts = _locate_cuts(totals, by, n_bins)
+    details = [name for name in cuts.columns if name not in (*by, "block")]
+    per_block = cuts.groupBy(*by, "block").agg(F.collect_list(F.struct(*details)).alias("wanted"))
+    inside = _total_copies(join_null_safe(blocks, per_block, [*by, "block"]), by, n_resamples, seed)
+    prefixes = derive(inside, **{name: f"before_{name} + {name}" for name in ARM_TOTALS})
     curve = [*by, "resample"]
-
-    cuts = _locate_cuts(rows, by, n_resamples, n_bins, seed)
-    walked = derive(join_null_safe(rows, lookup_table(cuts), [*by, "block"]), copies=copies(seed))
-    earlier = f"sum(copies) {over([*by, 'block', 'resample', 'n_top'], 'score_rank')} - copies"
-    taken = derive(walked, taken=f"greatest(least(n_top - before - ({earlier}), copies), 0)")
-    inside = arm_totals("taken")
-    prefixes = taken.groupBy(*curve, "block", "n_ranked", "n_top").agg(
-        *named(**{name: f"max(before_{name}) + {inside[name]}" for name in ARM_TOTALS})
-    )
     return metrics.curve_area(metrics.curve_points(prefixes, curve), curve)
 
 
-def copies(seed: int) -> str:
-    """How often the row at ``score_rank`` occurs in ``resample``."""
-    chance = f"shiftrightunsigned(xxhash64({seed}, score_rank, resample), 11) / {2**53}D"
-    steps = " ".join(f"WHEN {chance} < {p!r}D THEN {k}" for k, p in enumerate(_POISSON_CDF))
-    return f"CASE {steps} ELSE {len(_POISSON_CDF)} END"
+def draw_copies(seed: int, block: int, n_resamples: int, n_rows: int) -> np.ndarray:
+    """How often each row of a block occurs in each resample, after a first line of ones."""
+    chances = np.cumsum([1 / (math.e * math.factorial(k)) for k in range(12)])
+    # Reading Poisson numbers off 16 random bits is ten times faster than NumPy's own sampler.
+    poisson = np.repeat(np.arange(12), np.diff(np.rint(chances * 2**16).astype(int), prepend=0))
+    generator = np.random.default_rng([seed, block])
+    bits = generator.integers(2**16, size=(n_resamples + 1, n_rows), dtype=np.uint16)
+    copies = poisson.astype(np.int32)[bits]
+    copies[0] = 1
+    return copies
 
 
-def _locate_cuts(
-    rows: DataFrame, by: Sequence[str], n_resamples: int, n_bins: int, seed: int
-) -> DataFrame:
-    """One row per resample and cut: the block that holds it, and the totals before that block."""
+def _blocks(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per block of the ranking, with its rows' ``_TOTALS`` bits in rank order."""
+    bits = " + ".join(f"IF({rule}, {2**bit}, 0)" for bit, rule in enumerate(_TOTALS.values()))
+    block = f"(score_rank - 1) DIV greatest(ceil(sqrt(n_ranked)), {MIN_BLOCK_ROWS})"
+    ranked = derive(rank_by_uplift(metrics.outcomes(scored, by), by), block=block)
+    in_order = f"sort_array(collect_list(struct(score_rank, tinyint({bits}) AS kind))).kind"
+    return ranked.groupBy(*by, "block").agg(*named(kinds=in_order))
+
+
+def _total_copies(blocks: DataFrame, by: Sequence[str], n_resamples: int, seed: int) -> DataFrame:
+    """One row per entry of ``wanted``, with the totals of that resample's first ``n_copies``."""
+
+    def of_block(block: int, kinds: np.ndarray, resamples: np.ndarray, limits: np.ndarray):
+        copies = draw_copies(seed, block, n_resamples, len(kinds))[resamples]
+        if limits.min() < _ALL_COPIES:
+            copies = np.clip(limits[:, None] - (copies.cumsum(axis=1) - copies), 0, copies)
+        counts_in = (kinds[:, None] >> np.arange(len(_TOTALS))) & 1
+        return (copies.astype(float) @ counts_in.astype(float)).astype(np.int64).ravel()
+
+    @F.pandas_udf("array<long>")
+    def of_blocks(*columns: pd.Series) -> pd.Series:
+        return pd.Series(map(of_block, *columns), dtype=object)
+
+    found = of_blocks("block", "kinds", "wanted.resample", "wanted.n_copies")
+    entries = blocks.withColumn("found", found).selectExpr("*", "posexplode(wanted) AS (i, entry)")
+    totals = [f"found[{len(_TOTALS)} * i + {k}] AS {name}" for k, name in enumerate(_TOTALS)]
+    return entries.selectExpr(*by, "block", "entry.*", *totals)
+
+
+def _locate_cuts(totals: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
+    """Per resample and cut: its block, the totals before that, and the copies to take from it."""
     curve = [*by, "resample"]
-    weighted = rows.selectExpr("*", f"explode(sequence(1, {n_resamples})) AS resample")
-    blocks = (
-        derive(weighted, copies=copies(seed))
-        .groupBy(*curve, "block")
-        .agg(*named(size="sum(copies)", **arm_totals("copies")))
-        .where("size > 0")
-    )
-    so_far = over(curve, "block")
-    placed = derive(
-        blocks,
-        n_ranked=f"sum(size) {over(curve)}",
-        before=f"sum(size) {so_far} - size",
-        **{f"before_{name}": f"sum({name}) {so_far} - {name}" for name in ARM_TOTALS},
-    )
+    before = {f"before_{name}": f"sum({name}) {over(curve, 'block')} - {name}" for name in _TOTALS}
+    placed = derive(totals, n_ranked=f"sum(size) {over(curve)}", **before).where("size > 0")
     step = metrics.qini_step("n_ranked", n_bins)
-    bins = f"sequence(before DIV {step} + 1, {ceil_div('before + size', step)})"
+    bins = f"sequence(before_size DIV {step} + 1, {ceil_div('before_size + size', step)})"
     cuts = placed.selectExpr("*", f"explode({bins}) AS bin")
-    cuts = derive(cuts, n_top=f"least(bin * {step}, n_ranked)").where("n_top <= before + size")
-    return cuts.drop("bin", "size", *ARM_TOTALS)
+    cuts = derive(cuts, n_top=f"least(bin * {step}, n_ranked)").where("n_top <= before_size + size")
+    return derive(cuts, n_copies="n_top - before_size").drop("bin", *_TOTALS)

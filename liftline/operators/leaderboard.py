@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from liftline.functions.expressions import derive, named, one_row_each, record, text_literal
 from liftline.functions.numbers import sample_variance
 from liftline.functions.uplift import budget_size
-from liftline.operators.metrics import qini_of_ranked, ranked_outcomes
+from liftline.operators.metrics import qini_areas
 from liftline.operators.ranking import rank_by_uplift
-from liftline.operators.targeting import AUDIENCE_PCT
+from liftline.operators.targeting import AUDIENCE_PCT, between_budgets
 from liftline.runtime import collect_bounded, local_frame
 
 # The models that may be chosen for the campaign. The earlier one wins a tie.
@@ -57,8 +57,8 @@ def predictions_of(scored: DataFrame, algo: str | None) -> DataFrame:
 
 def best_predictions(scored: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """The predictions of the candidate with the highest Qini coefficient."""
-    ranked = ranked_outcomes(scored.where(F.col("algo").isin(*candidates)), ["algo"])
-    return predictions_of(scored, best_algo(qini_of_ranked(ranked, ["algo"]), candidates))
+    quality = qini_areas(scored.where(F.col("algo").isin(*candidates)), ["algo"])
+    return predictions_of(scored, best_algo(quality, candidates))
 
 
 def model_agreement(scored: DataFrame, budget_pct: int = AUDIENCE_PCT) -> DataFrame:
@@ -71,7 +71,8 @@ def model_agreement(scored: DataFrame, budget_pct: int = AUDIENCE_PCT) -> DataFr
     if len(algos) < 2:
         return local_frame(scored.sparkSession, [], _AGREEMENT_SCHEMA)
 
-    ranked = rank_by_uplift(scored.select("algo", "client_id", "uplift_score"), ["algo"])
+    scores = scored.select("algo", "client_id", "uplift_score")
+    ranked = rank_by_uplift(scores, ["algo"], between_budgets([budget_pct]))
     selected = f"score_rank <= {budget_size('n_ranked', budget_pct)}"
     pivot = {}
     for i, algo in enumerate(algos):

@@ -2,8 +2,8 @@
 
 The input is a table of predictions: ``client_id``, ``treatment_flg``, ``target``, ``p_treatment``,
 ``p_control`` and ``uplift_score``. Each group of the ``by`` columns, such as a model or a fold, is
-evaluated as if it were the whole input. Rows are ranked by a distributed sort; windows see only the
-points of a curve.
+evaluated as if it were the whole input. All figures are exact. Curves and deciles sort only the
+rows near their cuts.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftline.functions.expressions import derive, named
+from liftline.functions.expressions import derive, named, over
 from liftline.functions.numbers import ceil_div
 from liftline.functions.uplift import ARM_TOTALS, GAIN, UPLIFT, arm_totals
-from liftline.operators.ranking import over, rank_by_uplift, with_rank
+from liftline.operators.ranking import rank_by_uplift, rank_by_value
 from liftline.runtime import run_parallel
 from liftline.schema import require_columns
 
@@ -38,10 +38,9 @@ def require_scores(scored: DataFrame) -> None:
         raise ValueError(f"uplift_score is null or NaN in {n_rows - n_scores} rows")
 
 
-def ranked_outcomes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rank by uplift, carrying only the columns that evaluation needs through the sort."""
-    outcomes = scored.selectExpr(*by, "client_id", "treatment_flg", "target", "uplift_score")
-    return rank_by_uplift(outcomes, by)
+def outcomes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Only the columns that are needed to evaluate a ranking."""
+    return scored.selectExpr(*by, "client_id", "treatment_flg", "target", "uplift_score")
 
 
 def arm_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +55,7 @@ def arm_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "target",
         "IF(treatment_flg = 1, p_treatment, p_control) AS score",
     )
-    ranked = with_rank(own_scores, ["score", "client_id"], [*by, "treatment_flg"])
+    ranked = rank_by_value(own_scores, "score", [*by, "treatment_flg"])
     ties = ranked.groupBy(*by, "treatment_flg", "score").agg(
         *named(n="count(*)", buyers="count_if(target = 1)", mid_rank="(min(rank) + max(rank)) / 2")
     )
@@ -85,7 +84,7 @@ def qini_curve(scored: DataFrame, by: Sequence[str] = (), n_bins: int = QINI_BIN
     Cuts fall at every multiple of ``n // n_bins`` rows and at ``n``; the origin is not a point.
     """
     require_scores(scored)
-    curve = _curve(ranked_outcomes(scored, by), by, n_bins)
+    curve = _curve(scored, by, n_bins)
     return curve.select(*by, "n_top", "fraction", "gain", "gain_random")
 
 
@@ -97,12 +96,12 @@ def qini_coefficient(
     It is not normalised and grows with the rows, so it compares models on the same rows only.
     """
     require_scores(scored)
-    return qini_of_ranked(ranked_outcomes(scored, by), by, n_bins)
+    return qini_areas(scored, by, n_bins)
 
 
-def qini_of_ranked(ranked: DataFrame, by: Sequence[str], n_bins: int = QINI_BINS) -> DataFrame:
-    """``qini_coefficient`` for rows that ``ranked_outcomes`` has ranked already."""
-    return curve_area(_curve(ranked, by, n_bins), by)
+def qini_areas(scored: DataFrame, by: Sequence[str], n_bins: int = QINI_BINS) -> DataFrame:
+    """``qini_coefficient`` for scores that are known to be filled. No rows give no result."""
+    return curve_area(_curve(scored, by, n_bins), by)
 
 
 def qini_step(n_rows: str, n_bins: int) -> str:
@@ -133,7 +132,7 @@ def model_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     aucs, qinis = run_parallel(
         scored.sparkSession,
         lambda: arm_auc(scored, by),
-        lambda: qini_of_ranked(ranked_outcomes(scored, by), by),
+        lambda: qini_areas(scored, by),
     )
     means = scored.groupBy(*by).agg(*named(mean_uplift="avg(uplift_score)"))
     figures = aucs.unionByName(qinis, True).unionByName(means, True)
@@ -144,9 +143,13 @@ def model_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def uplift_by_decile(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Predicted against observed uplift in each tenth of the ranking, the most promising first."""
-    decile = f"CAST({ceil_div('10 * score_rank', 'n_ranked')} AS INT)"
+
+    def decile(rank: str) -> str:
+        return f"CAST({ceil_div(f'10 * {rank}', 'n_ranked')} AS INT)"
+
+    ranked = rank_by_uplift(outcomes(scored, by), by, decile)
     treated, control = (f"avg(target) FILTER (WHERE treatment_flg = {flag})" for flag in (1, 0))
-    deciles = derive(ranked_outcomes(scored, by), decile=decile).groupBy(*by, "decile")
+    deciles = derive(ranked, decile=decile("score_rank")).groupBy(*by, "decile")
     return deciles.agg(
         *named(
             n_rows="count(*)",
@@ -158,9 +161,14 @@ def uplift_by_decile(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _curve(ranked: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
+def _curve(scored: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
     step = qini_step("n_ranked", n_bins)
-    binned = derive(ranked, n_top=f"least({ceil_div('score_rank', step)} * {step}, n_ranked)")
+
+    def next_cut(rank: str) -> str:
+        return f"least({ceil_div(rank, step)} * {step}, n_ranked)"
+
+    ranked = rank_by_uplift(outcomes(scored, by), by, next_cut)
+    binned = derive(ranked, n_top=next_cut("score_rank"))
     bins = binned.groupBy(*by, "n_ranked", "n_top").agg(*named(**arm_totals()))
     so_far = over([*by, "n_ranked"], "n_top")
     return curve_points(derive(bins, **{name: f"sum({name}) {so_far}" for name in ARM_TOTALS}), by)

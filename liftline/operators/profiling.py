@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,7 @@ _MERGE_GROUPS = 256
 
 def preview(table: DataFrame, order: Sequence[str] = (), n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows in the given order, or any ``n`` rows without reading the rest."""
-    return (table.orderBy(*order) if order else table).limit(n)
+    return (table.orderBy(*map(quoted, order)) if order else table).limit(n)
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -157,23 +158,26 @@ def _normalised(table: DataFrame) -> DataFrame:
 
 
 def _value_counts(table: DataFrame) -> DataFrame:
-    """Count the rows per column position and value, all columns in one aggregation.
+    """Count the rows per column position and value.
 
-    Each type has a slot of its own, which spares turning every cell into text.
+    Columns of one type share an aggregation. Each column is read once, and only its distinct
+    values are turned into text.
     """
-    table = _normalised(table)
-    slots = {dtype: f"slot_{index}" for index, (_, dtype) in enumerate(table.dtypes)}
-    cells = [
-        record(position=i, **{slot: value if d == dtype else "NULL" for d, slot in slots.items()})
-        for i, (value, dtype) in enumerate(table.dtypes)
-    ]
-    counts = table.selectExpr(one_row_each(cells)).groupBy("position", *slots.values()).count()
-    texts = ", ".join(_as_text(slot, dtype) for dtype, slot in slots.items())
-    return counts.selectExpr(
-        "position",
-        f"coalesce({texts}) AS value_text",
-        " AND ".join(f"{slot} IS NULL" for slot in slots.values()) + " AS is_null",
-        "count AS n",
+    cells = _normalised(table)
+    columns_by_type = defaultdict(list)
+    for name, dtype in cells.dtypes:
+        columns_by_type[dtype].append(name)
+    return union_shards(
+        cells.unpivot([], names, "name", "value")
+        .groupBy("name", "value")
+        .count()
+        .selectExpr(
+            "int(substring_index(name, '_', -1)) AS position",
+            f"{_as_text('value', dtype)} AS value_text",
+            "value IS NULL AS is_null",
+            "count AS n",
+        )
+        for dtype, names in columns_by_type.items()
     )
 
 

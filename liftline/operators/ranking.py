@@ -1,58 +1,107 @@
-"""Exact ranks and quantiles of groups that are too large for one task."""
+"""Exact ranks and quantiles of groups that are too large for one task.
+
+A window over a whole group would sort it in one task. ``with_rank`` sorts across the cluster
+instead. ``rank_by_value`` avoids most of that sort when only some cuts of the ranking matter.
+Both read their input more than once, so materialize it first if it is costly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import derive, named, quoted
+from liftline.functions.expressions import derive, named, over, quoted
 from liftline.operators.joins import join_null_safe
 from liftline.runtime import lookup_table, materialize
 
+# The most rows that a window may sort in one task.
+MAX_WINDOW_ROWS = 100_000
 
-def over(by: Sequence[str], order: str | None = None) -> str:
-    """The window clause for whole groups or, given an order, for running totals within them."""
-    clause = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
-    if order:
-        clause += f" ORDER BY {order}"
-    return f"OVER ({clause})"
+# Maps the SQL of a rank to the SQL of its segment: a number that never falls as the rank rises.
+Segments = Callable[[str], str]
 
 
 def with_rank(
     rows: DataFrame, order: Sequence[str | Column], by: Sequence[str] = (), rank: str = "rank"
 ) -> DataFrame:
-    """Number the rows of each group from 1, and add the group's size as ``n_ranked``.
+    """Sort and store rows, number each group's from 1, and add its size as ``n_ranked``.
 
-    A window would sort each group in one task. Here one range sort spreads all groups over the
-    cluster, and each slice (a group's rows in one partition) is shifted by the sizes of the slices
-    before it. End ``order`` with a unique column: that fixes the ranks, and lets a long run of
-    ties span partitions. Range bounds come from a sample, so the sorted rows are stored before
-    they are counted. The sort reads ``rows`` twice; materialize them first if they are costly.
+    One range sort spreads all groups over the cluster, and each slice (a group's rows in one
+    partition) is shifted by the sizes of the slices before it. End ``order`` with a unique column:
+    that fixes the ranks, and lets a long run of ties span partitions. Range bounds come from a
+    sample, which is why the sorted rows are stored before they are counted.
     """
     ordered = rows.orderBy(*by, *order)
     placed = materialize(
         derive(ordered, _part="spark_partition_id()", _place="monotonically_increasing_id()")
     )
-    slices = placed.groupBy(*by, "_part").agg(*named(_first="min(_place)", _rows="count(*)"))
-    shifts = slices.select(
+    slices = placed.groupBy(*by, "_part").agg(*named(_start="min(_place)", _size="count(*)"))
+    shifts = slices.selectExpr(
         *by,
         "_part",
-        *named(
-            _shift=f"sum(_rows) {over(by, '_part')} - _rows - _first + 1",
-            n_ranked=f"sum(_rows) {over(by)}",
-        ),
+        f"sum(_size) {over(by, '_part')} - _size - _start + 1 AS _shift",
+        f"sum(_size) {over(by)} AS n_ranked",
     )
     shifted = join_null_safe(placed, lookup_table(shifts), [*by, "_part"])
     return shifted.selectExpr(*map(quoted, rows.columns), f"_place + _shift AS {rank}", "n_ranked")
 
 
-def rank_by_uplift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``score_rank``: highest uplift first, unscored rows last, ties by ``client_id``."""
+def rank_by_value(
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    segments: Segments = str,
+    rank: str = "rank",
+) -> DataFrame:
+    """Rank each group by a number, lowest first, nulls last, ties by ``client_id``.
+
+    A histogram of the values, which takes no shuffle of rows, gives each bucket's first and last
+    rank. A bucket that lies within one of the ``segments`` is not sorted: all its rows get its
+    first rank. So each row's segment is exact, and by default, where each rank is a segment, each
+    rank is. The other buckets are sorted by a window or, if they are large, by ``with_rank``.
+    """
+    # Buckets keep the order of the values, and are under 1% wide from a thousandth upwards.
+    bucketed = derive(rows, _bucket=f"sign({value}) * rint(128 * log1p(1e3 * abs({value}))) + 0D")
+    bucket = [*by, "_bucket"]
+    spans = lookup_table(_bucket_spans(bucketed, by, segments))
+    kept = [quoted(name) for name in rows.columns]
+
+    def placed(condition: str) -> DataFrame:
+        return join_null_safe(bucketed, spans.where(condition), bucket)
+
+    def numbered(part: DataFrame, place: str) -> DataFrame:
+        return part.selectExpr(*kept, f"_before + {place} AS {rank}", "_total AS n_ranked")
+
+    place = f"row_number() {over(bucket, f'{value}, client_id')}"
+    ranked = numbered(placed(f"_is_cut AND _size <= {MAX_WINDOW_ROWS}"), place)
+    ranked = ranked.union(numbered(placed("NOT _is_cut"), "1"))
+    is_large = f"_is_cut AND _size > {MAX_WINDOW_ROWS}"
+    if spans.where(is_large).isEmpty():
+        return ranked
+    large = with_rank(placed(is_large), [F.expr(value), "client_id"], bucket, "_nth")
+    return ranked.union(numbered(large, "_nth"))
+
+
+def rank_by_uplift(
+    scored: DataFrame, by: Sequence[str] = (), segments: Segments = str
+) -> DataFrame:
+    """``rank_by_value`` as ``score_rank``, with the highest uplift first."""
+    return rank_by_value(scored, "-uplift_score", by, segments, "score_rank")
+
+
+def sort_by_uplift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ranks of ``rank_by_uplift`` on rows that are stored in that order."""
     return with_rank(scored, [F.desc_nulls_last("uplift_score"), "client_id"], by, "score_rank")
 
 
+def around_quantiles(quantiles: Iterable[float]) -> Segments:
+    """Segments that single out the two neighbours of each quantile."""
+    below = [f"floor({quantile}D * (n_ranked - 1))" for quantile in quantiles]
+    return lambda rank: " + ".join(f"least(greatest({rank} - {at}, 0), 3)" for at in below)
+
+
 def value_below(value: str, position: str, quantile: float) -> str:
     """Aggregate over ranked rows: the value at or just below a quantile.
 
@@ -66,3 +115,15 @@ def exact_quantile(value: str, position: str, quantile: float) -> str:
     below = value_below(value, position, quantile)
     above = f"max(IF({position} = ceil({quantile}D * (n_ranked - 1)), {value}, NULL))"
     return f"({below} + ({above} - {below}) * ({quantile}D * (max(n_ranked) - 1) % 1))"
+
+
+def _bucket_spans(bucketed: DataFrame, by: Sequence[str], segments: Segments) -> DataFrame:
+    """Per bucket: its size, the rows before it and in its group, and whether a cut falls in it."""
+    sizes = bucketed.groupBy(*by, "_bucket").agg(*named(_size="count(*)"))
+    spans = derive(
+        sizes,
+        _before=f"sum(_size) {over(by, '_bucket NULLS LAST')} - _size",
+        n_ranked=f"sum(_size) {over(by)}",
+    )
+    is_cut = f"({segments('(_before + 1)')}) != ({segments('(_before + _size)')})"
+    return derive(spans, _is_cut=is_cut).withColumnRenamed("n_ranked", "_total")

@@ -86,10 +86,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     require_columns(requests, ["channel", "body"], "scoring_requests")
     kept = [quoted(name) for name in requests.columns if name != "body"]
-    numbers = {f"_number_{f.name}": payloads.parse_double(f"_text_{f.name}") for f in FIELDS}
-    fields = record(**{field.name: _typed(field) for field in FIELDS}, readable="_readable")
-    # No filter is pushed through a generator, so no later filter can repeat the parsing.
-    typed = derive(_with_texts(requests), **numbers).selectExpr("*", one_row_each([fields]))
+    numbers = f"transform(_texts, text -> {payloads.parse_double('text')})"
+    fields = record(readable="_texts IS NOT NULL", **{f.name: _typed(f) for f in FIELDS})
+    # Inside a lambda, the fields are not compiled into one method too large for the JVM to
+    # optimise. And as no filter is pushed through a generator, none can repeat the parsing.
+    generator = f"inline(transform(array({numbers}), numbers -> {fields}))"
+    typed = _with_texts(requests).selectExpr("*", generator)
     unreadable = _failure("body", "unreadable", "is not a readable request")
     failures = f"array_compact(array({', '.join(map(_check, FIELDS))}))"
     return typed.selectExpr(
@@ -137,27 +139,24 @@ def range_check(inputs: DataFrame) -> DataFrame:
 
 
 def _with_texts(requests: DataFrame) -> DataFrame:
-    """Add ``_readable`` and the raw text of each field, which is null where it is absent."""
+    """Add ``_texts``: the raw text of each field, or null for an unreadable body."""
     names = [field.name for field in FIELDS]
-    decoded = derive(
-        requests,
-        _json=f"IF({_IS_FORM}, NULL, {payloads.json_documents('body', names)})",
-        _types=payloads.json_types("body", names),
-        _pairs=f"IF({_IS_FORM}, {payloads.form_pairs('body')}, NULL)",
+    documents = f"IF({_IS_FORM}, NULL, {payloads.json_documents('body', names)})"
+    texts = (
+        f"CASE WHEN {_IS_FORM} AND {payloads.is_form('body')}"
+        f" THEN {payloads.form_texts('body', names)}"
+        f" WHEN {payloads.is_json_object('_json', 'body')}"
+        f" THEN {payloads.json_texts('_json', 'body', names)} END"
     )
-    decoded = derive(decoded, _names="_pairs.name", _values="_pairs.value")
-    texts = {
-        f"_text_{name}": f"IF({_IS_FORM}, {payloads.form_text('_names', '_values', name)},"
-        f" {payloads.json_text('_json', '_types', name)})"
-        for name in names
-    }
-    is_json = payloads.is_json_object("_json", "body")
-    readable = f"IF({_IS_FORM}, {payloads.is_form('body')}, {is_json})"
-    return derive(decoded, _readable=readable, **texts)
+    return derive(derive(requests, _json=documents), _texts=texts)
+
+
+def _text(field: Field) -> str:
+    return f"_texts[{FIELDS.index(field)}]"
 
 
 def _typed(field: Field) -> str:
-    text, number = f"_text_{field.name}", f"_number_{field.name}"
+    text, number = _text(field), f"numbers[{FIELDS.index(field)}]"
     if field.choices:
         value = f"IF({text} IN {field.choices}, {text}, NULL)"
     elif field.dtype == "double":
@@ -168,7 +167,7 @@ def _typed(field: Field) -> str:
         value = f"IF({text} IS NULL, 0, {value})"
     elif field.optional_in_forms:
         value = f"IF({text} IS NULL AND {_IS_FORM}, 0, {value})"
-    return f"IF(_readable, {value}, NULL)"
+    return f"IF(_texts IS NULL, NULL, {value})"
 
 
 def _check(field: Field) -> str:
@@ -176,7 +175,7 @@ def _check(field: Field) -> str:
     fails = {why: _failure(field.name, why, text) for why, text in field.messages().items()}
     return (
         f"CASE WHEN {field.name} IS NULL"
-        f" THEN IF(_text_{field.name} IS NULL, {fails['missing']}, {fails['type']})"
+        f" THEN IF({_text(field)} IS NULL, {fails['missing']}, {fails['type']})"
         f" WHEN NOT {field.is_allowed()} THEN {fails['range']} END"
     )
 

@@ -1,6 +1,6 @@
 """Random draws of exact size that depend only on the customer ids and a seed.
 
-In each draw every customer holds a ticket, a hash of the id that is uniform in [0, 1), and the
+In each draw every customer holds a ticket, a uniform 64-bit hash of the id and draw, and the
 lowest tickets win. No task's retry and no file layout can change that. The last winning ticket is
 found without sorting: it lies close to the selected share, so lower tickets are only counted, and
 just the few around it, about the square root of the population, are shuffled and ordered. See Meng,
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftline.functions.expressions import derive, named
+from liftline.functions.expressions import derive, named, over
 from liftline.functions.uplift import budget_size
 from liftline.operators.joins import join_null_safe
-from liftline.operators.ranking import over, with_rank
+from liftline.operators.ranking import with_rank
 from liftline.runtime import collect_bounded, local_frame, lookup_table
 from liftline.schema import BUDGETS, SEED
 
@@ -34,11 +34,7 @@ N_FOLDS = 5
 # one is tried if that ticket lies outside the band in any draw.
 _BAND_WIDTHS = (5, 20, 80)
 
-# Equal tickets go by id. A last ticket without a holder lies below the band, where all win.
-_WINS = (
-    "coalesce(IF(_ticket = _last_ticket, _last_id IS NULL OR client_id <= _last_id,"
-    " _ticket < _last_ticket), false)"
-)
+_WINS = "_ticket <= _last_ticket"
 
 
 def stratified_split(
@@ -59,7 +55,7 @@ def stratified_split(
     )
     entries = derive(
         join_null_safe(cohort, strata, STRATA),
-        _ticket=_ticket(f"'split', {seed}, client_id"),
+        _ticket=f"xxhash64('split', {seed}, client_id)",
         n_population="stratum_rows",
         n_selected="validation_quota",
     )
@@ -74,7 +70,7 @@ def stratified_split(
 
 def stratified_folds(cohort: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1, dealing the shuffled rows out like cards, stratum after stratum."""
-    ticket = F.expr(_ticket(f"'fold', {seed}, client_id"))
+    ticket = F.expr(f"xxhash64('fold', {seed}, client_id)")
     shuffled = with_rank(cohort, [*STRATA, ticket, "client_id"])
     return shuffled.select(*cohort.columns, *named(fold=f"CAST((rank - 1) % {n_folds} + 1 AS INT)"))
 
@@ -85,10 +81,9 @@ def sample_exact(customers: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -
     counted = derive(customers, n_population=f"{population}L")
     if population <= n:
         return counted
-    entries = derive(counted, _ticket=_ticket(f"'sample', {seed}, client_id"), n_selected=f"{n}L")
-    last = _last_winners(entries, ["n_selected"], 1).first()
-    bounded = entries.withColumns({name: F.lit(value) for name, value in last.asDict().items()})
-    return bounded.where(_WINS).select(*counted.columns)
+    entries = derive(counted, _ticket=f"xxhash64('sample', {seed}, client_id)", n_selected=f"{n}L")
+    last = _last_winners(entries, ["n_selected"], 1).first()["_last_ticket"]
+    return entries.where(f"_ticket <= {last}L").select(*counted.columns)
 
 
 def random_selections(
@@ -118,10 +113,6 @@ def random_selection_totals(
     return totals.select(*draw, *sums)
 
 
-def _ticket(inputs: str) -> str:
-    return f"shiftrightunsigned(xxhash64({inputs}), 11) / {2**53}D"
-
-
 def _with_population(customers: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
     """Add the size of each row's group as ``n_population``, and count the groups."""
     if not by:
@@ -140,13 +131,13 @@ def _budget_entries(
     per_draw = derive(per_budget, n_selected=budget_size("n_population", "budget_pct")).selectExpr(
         "*", f"explode(sequence(1, {n_draws})) AS draw"
     )
-    return derive(per_draw, _ticket=_ticket("_hash, budget_pct, draw"))
+    return derive(per_draw, _ticket="xxhash64(_hash, budget_pct, draw)")
 
 
 def _last_winners(
     entries: DataFrame, draw: Sequence[str], n_draws: int, sums: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Per draw: its last winning ticket, that ticket's holder, and ``sums`` over the winners.
+    """Per draw: its last winning ticket, and ``sums`` over the winners.
 
     ``entries`` has a ``_ticket`` per customer and draw, beside the draw's ``n_population`` and
     ``n_selected``. A result is accepted only if all ``n_draws`` draws have exactly that size.
@@ -163,19 +154,18 @@ def _search_band(
 ) -> DataFrame:
     """``_last_winners`` for the draws whose last winning ticket lies inside the band."""
     margin = f"{width}D * (1 + sqrt(n_selected * (1 - n_selected / n_population)))"
+    lead = f"n_selected - (_ticket * {2.0**-64!r}D + 0.5D) * n_population"
+    # The tickets below the band share a cell, so they shrink to one row before the shuffle.
     contenders = derive(
-        entries.where(f"_ticket * n_population <= n_selected + {margin}"),
-        _holder=f"IF(_ticket * n_population < n_selected - {margin}, NULL, client_id)",
+        entries.where(f"{lead} >= -{margin}"), _cell=f"IF({lead} > {margin}, {-(2**63)}L, _ticket)"
     )
-    # The tickets below the band have no holder, so they shrink to one row before the shuffle.
-    cells = contenders.groupBy(*draw, "_holder").agg(
+    cells = contenders.groupBy(*draw, "_cell").agg(
         *named(_rows="count(*)", _ticket="max(_ticket)", _wanted="max(n_selected)", **sums)
     )
-    placed = derive(cells, _place=f"sum(_rows) {over(draw, '_ticket, _holder')}")
+    placed = derive(cells, _place=f"sum(_rows) {over(draw, '_cell')}")
     winners = placed.groupBy(*draw).agg(
         *named(
             _last_ticket="max(IF(_place = _wanted, _ticket, NULL))",
-            _last_id="max(IF(_place = _wanted, _holder, NULL))",
             _is_exact="bool_or(_wanted IN (0, _place))",
             **{name: f"sum(IF(_place <= _wanted, {name}, 0))" for name in sums},
         )

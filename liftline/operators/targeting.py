@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import derive, named, one_row_each, one_row_per_value, record
+from liftline.functions.expressions import (
+    derive,
+    named,
+    one_row_each,
+    one_row_per_value,
+    over,
+    record,
+)
 from liftline.functions.numbers import percentage
 from liftline.functions.uplift import (
     EXCLUDE,
@@ -19,8 +26,14 @@ from liftline.functions.uplift import (
     budget_size,
 )
 from liftline.operators.joins import join_null_safe
-from liftline.operators.metrics import ranked_outcomes
-from liftline.operators.ranking import exact_quantile, over, rank_by_uplift
+from liftline.operators.metrics import outcomes
+from liftline.operators.ranking import (
+    Segments,
+    around_quantiles,
+    exact_quantile,
+    rank_by_uplift,
+    rank_by_value,
+)
 from liftline.operators.sampling import N_DRAWS, random_selection_totals
 from liftline.operators.tiers import QUARTILES, SKETCH_ACCURACY, TIER_LABELS
 from liftline.runtime import lookup_table, run_parallel
@@ -35,6 +48,12 @@ def with_recommendation(scored: DataFrame) -> DataFrame:
     return derive(scored, recommendation=RECOMMENDATION)
 
 
+def between_budgets(budgets: Sequence[int]) -> Segments:
+    """Segments of a ranking that end where each budget runs out."""
+    sizes = [budget_size("n_ranked", budget) for budget in budgets]
+    return lambda rank: " + ".join(f"int({rank} > {size})" for size in sizes)
+
+
 def select_by_budget(
     scored: DataFrame, by: Sequence[str] = (), budget_pct: int = AUDIENCE_PCT
 ) -> DataFrame:
@@ -42,8 +61,10 @@ def select_by_budget(
 
     The size is exact, so zero and negative uplifts are selected if they rank high enough.
     """
-    ranked = rank_by_uplift(scored.where("uplift_score IS NOT NULL"), by)
-    return ranked.where(f"score_rank <= {budget_size('n_ranked', budget_pct)}").drop("n_ranked")
+    size = budget_size("n_ranked", budget_pct)
+    candidates = scored.where("uplift_score IS NOT NULL")
+    ranked = rank_by_uplift(candidates, by, lambda rank: f"least({rank}, {size} + 1)")
+    return ranked.where(f"score_rank <= {size}").drop("n_ranked")
 
 
 def top_customers(scored: DataFrame, by: Sequence[str] = (), k: int = TOP_CUSTOMERS) -> DataFrame:
@@ -69,12 +90,12 @@ def recommendation_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 def score_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the non-null uplifts."""
     scores = scored.where("uplift_score IS NOT NULL").select(*by, "client_id", "uplift_score")
-    return summarize_ranked(rank_by_uplift(scores, by), by)
+    ranked = rank_by_value(scores, "uplift_score", by, around_quantiles(QUARTILES.values()))
+    return summarize_ranked(ranked, "rank - 1", by)
 
 
-def summarize_ranked(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``score_summary`` for ``n_ranked`` scored rows that have their ``score_rank`` already."""
-    position = "n_ranked - score_rank"
+def summarize_ranked(ranked: DataFrame, position: str, by: Sequence[str] = ()) -> DataFrame:
+    """``score_summary`` for ``n_ranked`` scores whose ``position`` from the lowest is known."""
     return ranked.groupBy(*by).agg(
         *named(
             n="count(uplift_score)",
@@ -129,7 +150,7 @@ def ranked_gain(
         selected = f"score_rank <= {budget_size('n_ranked', budget)}"
         totals = arm_totals(f"int({selected})")
         rows.append(record(budget_pct=budget, n_selected=f"count_if({selected})", **totals))
-    groups = ranked_outcomes(scored, by).groupBy(*by)
+    groups = rank_by_uplift(outcomes(scored, by), by, between_budgets(budgets)).groupBy(*by)
     totals = groups.agg(*named(budgets=f"array({', '.join(rows)})"))
     per_budget = totals.selectExpr(*by, "inline(budgets)")
     return per_budget.selectExpr(*by, "budget_pct", "n_selected", f"{GAIN} AS gain")

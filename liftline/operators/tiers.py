@@ -19,7 +19,7 @@ from liftline.functions.expressions import (
 )
 from liftline.functions.numbers import ceil_div, double_literal, exact_sum
 from liftline.operators.members import attach_members
-from liftline.operators.ranking import exact_quantile, value_below, with_rank
+from liftline.operators.ranking import around_quantiles, exact_quantile, rank_by_value, value_below
 from liftline.operators.totals import lifetime_features
 
 TIER_LABELS = ("Low", "Medium-low", "Medium-high", "High")
@@ -78,8 +78,9 @@ def lifetime_values(members: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def fit_quartiles(customers: DataFrame) -> QuartileFit:
-    """Find the exact, interpolated quartiles of ``ltv_proxy`` with a distributed sort."""
-    ranked = with_rank(customers.select("client_id", "ltv_proxy"), ["ltv_proxy", "client_id"])
+    """The exact, interpolated quartiles of ``ltv_proxy``, sorting only the values near them."""
+    values = customers.select("client_id", "ltv_proxy")
+    ranked = rank_by_value(values, "ltv_proxy", segments=around_quantiles(QUARTILES.values()))
     edges = ranked.agg(
         *named(
             **{name: exact_quantile("ltv_proxy", "rank - 1", p) for name, p in QUARTILES.items()},
@@ -115,7 +116,7 @@ def with_tiers(customers: DataFrame, labels: Sequence[str] = TIER_LABELS) -> Dat
 
 def with_rank_tiers(customers: DataFrame, labels: Sequence[str] = TIER_LABELS) -> DataFrame:
     """Add ``value_rank`` and cut the ranking into four tiers whose sizes differ by at most one."""
-    ranked = with_rank(customers, ["ltv_proxy", "client_id"], rank="value_rank")
+    ranked = rank_by_value(customers, "ltv_proxy", rank="value_rank")
     tier = _label(ceil_div("4 * value_rank", "n_ranked"), labels)
     return ranked.withColumn("ltv_cluster", tier).drop("n_ranked")
 

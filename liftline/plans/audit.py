@@ -74,6 +74,16 @@ def raw_data_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return local_frame(spark, columns, _PROFILE_SCHEMA)
 
 
+def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first five rows of every raw table, in the order of its columns, as JSON."""
+
+    def first_rows(table: DataFrame) -> DataFrame:
+        rows = profiling.preview(table, table.columns)
+        return rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS row_json")
+
+    return _per_table(spark, data_dir, first_rows)
+
+
 def low_cardinality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of every flag-like raw column: one with at most ten distinct values."""
     return _per_table(spark, data_dir, profiling.low_cardinality_counts)

@@ -1,4 +1,4 @@
-"""Judging and comparing models on their logged validation predictions."""
+"""Evaluating and comparing models on their logged validation predictions."""
 
 from __future__ import annotations
 

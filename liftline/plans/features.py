@@ -20,7 +20,7 @@ _SOURCES = ("loyalty_members", "purchases", "products")
 
 
 def parse_member_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Read both card dates as timestamps and mark unreadable text, or with ``strict`` fail on it."""
+    """Read both card dates as timestamps; mark unreadable text, or with ``strict`` fail on it."""
     parsed = parse_card_dates(read_table(spark, data_dir, "loyalty_members"), strict)
     return parsed.select("client_id", *CARD_DATES, *CARD_DATES.values())
 
@@ -67,7 +67,7 @@ def model_inputs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every member's pre-cutoff behaviour and lifetime spend, with the cutoff and a report."""
+    """Store every member's pre-cutoff behaviour and lifetime spend, the cutoff, and a report."""
     out = Workspace.open(spark, out_dir)
     members, purchases, products = read_tables(spark, data_dir, *_SOURCES)
     features.require_sources(members, purchases, products)

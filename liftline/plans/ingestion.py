@@ -20,7 +20,7 @@ from liftline.sources.workspace import Workspace
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one copy of each raw table's shards unless there is one, and report each copy's shape."""
+    """Store one copy of each raw table's shards unless there is one, and report its shape."""
     store = Workspace.open(spark, out_dir).folder(outputs.RAW_STORE)
 
     def load(table: str) -> tuple:

@@ -12,7 +12,7 @@ from liftline.models.bundle import Bundle, save_bundle
 from liftline.models.encoding import FeatureEncoding
 from liftline.models.forests import ForestPair
 from liftline.operators import targeting
-from liftline.operators.ranking import rank_by_uplift
+from liftline.operators.ranking import sort_by_uplift
 from liftline.operators.tiers import DEPLOYED_THRESHOLDS
 from liftline.plans import inputs, outputs
 from liftline.runtime import map_parallel, materialize, run_parallel
@@ -76,12 +76,12 @@ def store_contact_list(out: Workspace, forests: ForestPair, cohort: DataFrame) -
     decided = materialize(_decide(forests, cohort))
     is_scored = "uplift_score IS NOT NULL"
     contacts, n_scored = run_parallel(
-        out.spark, lambda: rank_by_uplift(decided).drop("n_ranked"), decided.where(is_scored).count
+        out.spark, lambda: sort_by_uplift(decided).drop("n_ranked"), decided.where(is_scored).count
     )
     scored = derive(contacts.where(is_scored), n_ranked=f"{n_scored}L")
     sections = {
         "Recommendations": targeting.recommendation_summary(decided),
-        "Uplift scores": targeting.summarize_ranked(scored),
+        "Uplift scores": targeting.summarize_ranked(scored, "n_ranked - score_rank"),
         "Included customers by value tier": targeting.recommended_tier_mix(decided),
         "Top customers": contacts.where(f"score_rank <= {targeting.TOP_CUSTOMERS}"),
     }

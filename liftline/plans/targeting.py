@@ -44,7 +44,8 @@ def incremental_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the mean and spread of the extra conversions of random targeting at each budget."""
-    return targeting.random_baseline(spread(inputs.holdout_predictions(spark, data_dir)), _PER_MODEL)
+    predictions = inputs.holdout_predictions(spark, data_dir)
+    return targeting.random_baseline(spread(predictions), _PER_MODEL)
 
 
 def approx_budget_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,13 @@ def ltv_tiers(lines: str = "purchases") -> str:
                        WHEN ltv_proxy <= edges[3] THEN 'Medium-low'
                        WHEN ltv_proxy <= edges[4] THEN 'Medium-high' ELSE 'High' END AS by_value
         FROM edged),
-    judged AS (
+    checked AS (
         SELECT *, len(list_distinct(edges)) < 5
                   OR (SELECT count(DISTINCT by_value) FROM cut) < 4 AS used_fallback
         FROM cut)
     SELECT client_id, ltv_proxy, if(used_fallback, ltv_cluster, by_value) AS ltv_cluster,
            used_fallback
-    FROM judged
+    FROM checked
     """
 
 

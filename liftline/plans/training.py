@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from liftline.functions.expressions import named
 from liftline.models import search, tlearner
-from liftline.models.encoding import ENCODING_FILE, FeatureEncoding, with_offending_column
+from liftline.models.encoding import (
+    ENCODING_FILE,
+    FeatureEncoding,
+    gender_vocabulary,
+    with_offending_column,
+)
 from liftline.models.forests import ForestPair
 from liftline.models.learners import Learner, standard_learner
 from liftline.models.tlearner import TLearner, TLearnerModel
@@ -22,7 +27,7 @@ from liftline.plans import inputs, outputs
 from liftline.plans.evaluation import stored_board, upsert_board, write_comparison_report
 from liftline.runtime import local_frame, map_parallel, materialize, run_parallel, spread
 from liftline.schema import ARMS
-from liftline.sources.tables import union_shards
+from liftline.sources.tables import read_tables, union_shards
 from liftline.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -40,6 +45,17 @@ class Design(NamedTuple):
     encoding: FeatureEncoding
 
 
+def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the labelled members per gender, to spot stray spellings before they are encoded."""
+    members, labels = read_tables(spark, data_dir, "loyalty_members", "uplift_train")
+    return gender_vocabulary(members.join(labels, "client_id", "semi"))
+
+
+def unusable_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labelled customers that no model can learn from, with the column at fault."""
+    return _unusable(inputs.labelled_inputs(spark, data_dir))
+
+
 def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the labelled cohort as feature vectors, with a gender vocabulary learned from it."""
     out = Workspace.open(spark, out_dir)
@@ -133,16 +149,14 @@ def model_folder(out: Workspace, algo: str) -> Workspace:
 
 def encode_cohort(out: Workspace, cohort: DataFrame) -> Design:
     """Encode a stored cohort's usable rows; store the encoding and the rows that were set aside."""
-    checked = with_offending_column(cohort)
-    unusable = checked.where("offending_column IS NOT NULL").select(*_LABELS, "offending_column")
     encoding, n_set_aside = run_parallel(
         out.spark,
         lambda: FeatureEncoding.fit(cohort),
-        lambda: out.write_table(outputs.SET_ASIDE, unusable).count(),
+        lambda: out.write_table(outputs.SET_ASIDE, _unusable(cohort)).count(),
     )
     logger.info("set aside %d labelled rows; see %s", n_set_aside, out.path(outputs.SET_ASIDE))
     out.folder(outputs.MODELS).write_json(ENCODING_FILE, encoding.to_dict())
-    encoded = encoding.transform(checked.where("offending_column IS NULL"))
+    encoded = encoding.transform(with_offending_column(cohort).where("offending_column IS NULL"))
     return Design(encoded.select(*_LABELS, "features"), encoding)
 
 
@@ -228,6 +242,11 @@ def cross_validate(design: Design, learner: Learner, n_folds: int = sampling.N_F
     return quality.select("fold", *sizes, "n_validation", *QUALITY_COLUMNS)
 
 
+def _unusable(cohort: DataFrame) -> DataFrame:
+    checked = with_offending_column(cohort).select(*_LABELS, "offending_column")
+    return checked.where("offending_column IS NOT NULL")
+
+
 def _split_from_raw(out: Workspace, data_dir: str) -> Design:
     return store_split(out, materialize(inputs.labelled_inputs(out.spark, data_dir)))
 

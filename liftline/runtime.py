@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def collect_bounded(summary: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Collect all rows of a summary, or fail if there are more of ``what`` than ``max_rows``."""
-    rows = summary.coalesce(1).take(max_rows + 1)
+    rows = summary.take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows:,} {what}")
     return rows

@@ -49,7 +49,7 @@ def file_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> Data
 
 
 def append_stream(rows: DataFrame, folder: Workspace, pace: Pace) -> DataFrame:
-    """Append a stream's rows to the table in ``folder``, each exactly once, and return the table."""
+    """Append a stream's rows to the table in ``folder``, each exactly once, and return it."""
     path = folder.path("table")
     _run(rows.writeStream.format("parquet").option("path", path), folder, pace)
     return folder.spark.read.schema(rows.schema).parquet(path)

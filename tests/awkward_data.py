@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 from liftline.schema import GENDERS, NUMERIC_INPUTS, POINT_COLUMNS
 
 NAN = float("nan")
-TEXT, INT, LONG, DOUBLE, TIME = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us")
+TEXT, TIME = pa.string(), pa.timestamp("us")
+INT, LONG, DOUBLE = pa.int32(), pa.int64(), pa.float64()
 
 # The cutoff then falls into the hour that New York skipped when its clocks went forward.
 LAST_PURCHASE = datetime(2024, 3, 24, 2, 30)
@@ -42,7 +43,12 @@ SCHEMAS = {
         "first_issue_date": TEXT,
         "first_redeem_date": TEXT,
     },
-    "products": {"product_id": TEXT, "net_weight": DOUBLE, "is_own_trademark": INT, "is_alcohol": INT},
+    "products": {
+        "product_id": TEXT,
+        "net_weight": DOUBLE,
+        "is_own_trademark": INT,
+        "is_alcohol": INT,
+    },
     "purchases": {**_LINE, "store_id": TEXT, "loaded_at": TIME},
     "purchases_delta": {"till_note": TEXT, "loaded_at": TIME, **dict(reversed(_LINE.items()))},
     "uplift_train": {"client_id": TEXT, "treatment_flg": INT, "target": INT},
@@ -226,16 +232,17 @@ def _member(rng, client):
 
 
 def _lines(rng, buyers, n_receipts, latest):
-    edges = [latest, CUTOFF, CUTOFF + timedelta(seconds=1), CUTOFF - timedelta(microseconds=1), None]
+    edges = [latest, CUTOFF, CUTOFF + timedelta(seconds=1), CUTOFF - timedelta.resolution, None]
     amounts = [0.0, -0.0, 0.1, 0.2, -49.99, 120.5, 1999.99, 3146.66, NAN, None]
     lines = []
     for number in range(n_receipts):
         moment = latest - timedelta(minutes=rng.randrange(70 * 24 * 60))
+        prices = [rng.randrange(90_000) / 100 for _ in range(9)]
         receipt = {
             "client_id": rng.choice(buyers),
             "transaction_id": f"t{rng.randrange(900)}",
             "transaction_datetime": edges[number % 5] if number < 40 else moment,
-            "purchase_sum": rng.choice([*amounts, *(rng.randrange(90_000) / 100 for _ in range(9))]),
+            "purchase_sum": rng.choice(amounts + prices),
             **{name: rng.choice([0.0, -0.0, 1.5, -30.0, NAN, None]) for name in POINT_COLUMNS},
             "store_id": rng.choice(["s1", "s2", None]),
         }

@@ -159,8 +159,8 @@ def _stated_values(channel, body):
 def _typed(name, value):
     if name == "gender":
         return value if value in GENDERS else None
-    is_text = isinstance(value, str)
-    if is_text and not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", value):
+    decimal_text = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+    if isinstance(value, str) and not re.fullmatch(decimal_text, value):
         return None
     if isinstance(value, (list, dict)) or math.isinf(number := Decimal(value)):
         return None

@@ -27,7 +27,7 @@ def test_the_list_covers_the_cohort_in_rank_order(finished, sample_dir):
     expected = sql_rows(sample_dir, f"SELECT {columns} FROM ({CONTACT_LIST})")
     found = [(*row[:3], row.uplift_score is None) for row in contacts]
     assert_same_rows(found, [tuple(row.values()) for row in expected])
-    in_order = sorted(contacts, key=lambda row: 9 if row.uplift_score is None else -row.uplift_score)
+    in_order = sorted(contacts, key=lambda c: (c.uplift_score is None, -(c.uplift_score or 0)))
     assert [row.score_rank for row in in_order] == list(range(1, len(contacts) + 1))
     for row in contacts:
         assert (row.recommendation == "Include") == ((row.uplift_score or 0) > 0)

@@ -72,17 +72,28 @@ def test_the_searched_model_is_never_chosen(spark, awkward_dir):
     assert leaderboard.best_predictions(scored).collect() == []
 
 
-def test_each_resample_has_the_qini_of_its_copied_rows(spark, awkward_dir):
-    ranked = metrics.ranked_outcomes(inputs.holdout_predictions(spark, awkward_dir), ["algo"])
-    weighted = ranked.selectExpr("*", "explode(sequence(1, 25)) AS resample")
-    resamples = defaultdict(list)
-    for row in weighted.selectExpr("*", f"{bootstrap.copies(5)} AS n").sort("score_rank").collect():
-        resamples[row.algo, row.resample] += [(row.treatment_flg, row.target)] * row.n
-    expected = [(*key, len(rows), float(by_hand.qini(rows))) for key, rows in resamples.items() if rows]
-    found = bootstrap.resampled_qini(ranked, ["algo"], n_resamples=25, n_bins=20, seed=5)
+@pytest.mark.parametrize("block_rows", [9, 1024])
+def test_each_resample_has_the_qini_of_its_copied_rows(spark, awkward_dir, monkeypatch, block_rows):
+    monkeypatch.setattr(bootstrap, "MIN_BLOCK_ROWS", block_rows)
+    expected = []
+    for algo, rows in by_algo(awkward_dir).items():
+        outcomes = by_hand.in_rank_order(rows)
+        sizes = np.bincount(np.arange(len(rows)) // block_rows)
+        copies = np.hstack([bootstrap.draw_copies(5, i, 25, n) for i, n in enumerate(sizes)])
+        for resample, counts in enumerate(copies.tolist()):
+            drawn = [outcome for outcome, n in zip(outcomes, counts) for _ in range(n)]
+            if drawn:
+                expected.append((algo, resample, len(drawn), float(by_hand.qini(drawn))))
+    scored = inputs.holdout_predictions(spark, awkward_dir)
+    found = bootstrap.resampled_qini(scored, ["algo"], n_resamples=25, n_bins=20, seed=5)
     assert_same_rows(found.drop("n_points").collect(), expected)
 
 
+def test_copies_have_mean_and_variance_one():
+    copies = bootstrap.draw_copies(seed=1, block=0, n_resamples=200, n_rows=5000)[1:]
+    assert (copies.mean(), copies.var()) == pytest.approx((1, 1), abs=0.01)
+
+
 def test_bootstrap_interval_agrees_with_classic_resampling(spark, sample_dir):
     intervals = evaluation.qini_bootstrap(spark, sample_dir).collect()
     groups, rng = by_algo(sample_dir), np.random.default_rng(0)

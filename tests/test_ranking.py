@@ -1,5 +1,6 @@
 """Distributed ranks and quantiles, against a local sort."""
 
+import math
 import random
 from itertools import groupby
 
@@ -8,47 +9,71 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftline import runtime
-from liftline.operators.ranking import exact_quantile, with_rank
+from liftline.operators import ranking
+from liftline.operators.ranking import around_quantiles, exact_quantile, rank_by_value, with_rank
 from tests.support import settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
-def skewed_rows():
+def skewed(spark):
+    """Rows with a hot group and a hot value, and each row with its rank and group size."""
     rng = random.Random(3)
     groups = ["hot"] * 6 + ["cold", "", None]
-    values = [0.0] * 5 + [-0.0, -2.5, 7.0]
-    return [(rng.choice(groups), rng.choice([*values, rng.random()]), i) for i in range(3000)]
-
-
-@pytest.mark.parametrize("max_summary_rows", [runtime.MAX_SUMMARY_ROWS, 2])
-def test_ranks_span_partitions(spark, skewed_rows, monkeypatch, max_summary_rows):
-    monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", max_summary_rows)
-    rows = spark.createDataFrame(skewed_rows, "kind string, value double, id int")
-    with settings(spark, NO_COALESCING):
-        ranked = with_rank(rows, [F.desc("value"), "id"], ["kind"]).collect()
+    values = [0.0] * 5 + [-0.0, -2.5, 1e-300, -1e308, math.inf, None]
+    rows = [
+        (rng.choice(groups), rng.choice([rng.choice(values), rng.gauss(0, 0.1)]), f"c{number}")
+        for number in range(3000)
+    ]
     expected = set()
-    in_order = sorted(skewed_rows, key=lambda row: (repr(row[0]), -row[1], row[2]))
+    in_order = sorted(rows, key=lambda row: (repr(row[0]), row[1] is None, row[1:]))
     for _, members in groupby(in_order, key=lambda row: row[0]):
         members = list(members)
         expected |= {(*row, rank, len(members)) for rank, row in enumerate(members, start=1)}
-    assert set(ranked) == expected
+    return runtime.local_frame(spark, rows, "kind string, value double, client_id string"), expected
+
+
+@pytest.fixture(params=["small", "large buckets", "many groups"])
+def limits(spark, request, monkeypatch):
+    """Lowers the size limits, so that few rows take the paths that are meant for many."""
+    if request.param == "large buckets":
+        monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 3)
+    if request.param == "many groups":
+        monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", 2)
+    with settings(spark, NO_COALESCING):
+        yield
+
+
+def test_both_rankings_equal_a_local_sort(skewed, limits):
+    rows, expected = skewed
+    order = [F.asc_nulls_last("value"), "client_id"]
+    assert set(with_rank(rows, order, ["kind"]).collect()) == expected
+    assert set(rank_by_value(rows, "value", ["kind"]).collect()) == expected
+
+
+def test_segments_are_exact_without_exact_ranks(skewed, limits):
+    rows, expected = skewed
+    found = rank_by_value(rows, "value", ["kind"], lambda rank: f"{rank} DIV 70").collect()
+    assert len(found) == len(expected) and set(found) != expected
+    assert {(row[2], row[3] // 70) for row in found} == {(r[2], r[3] // 70) for r in expected}
 
 
-def test_a_group_of_equal_values_is_spread_over_tasks(spark):
-    rows = spark.range(40_000).selectExpr("'only' AS kind", "1D AS value", "id")
+def test_a_large_group_of_equal_values_is_spread_over_tasks(spark):
+    n_rows = 2 * ranking.MAX_WINDOW_ROWS
+    rows = spark.range(n_rows).selectExpr("'only' AS kind", "1D AS value", "id AS client_id")
     with settings(spark, NO_COALESCING):
-        ranked = with_rank(rows, ["value", "id"], ["kind"])
+        ranked = rank_by_value(rows, "value", ["kind"])
         sizes = ranked.groupBy(F.spark_partition_id()).count().collect()
-    assert max(size for _, size in sizes) < 10_000
-    assert ranked.where("rank != id + 1").isEmpty()
+    assert max(size for _, size in sizes) < n_rows / 4
+    assert ranked.where("rank != client_id + 1").isEmpty()
 
 
-@pytest.mark.parametrize("n", [1, 2, 6, 101])
+@pytest.mark.parametrize("n", [1, 2, 6, 1001])
 def test_quantiles_interpolate(spark, n):
-    values = np.random.default_rng(n).integers(0, 40, n).astype(float).tolist()
-    ranked = with_rank(spark.createDataFrame(enumerate(values), "id int, x double"), ["x", "id"])
+    values = np.random.default_rng(n).uniform(100, 110, n).round(2).tolist()
     points = [0.0, 0.25, 0.5, 0.75, 0.975, 1.0]
+    rows = runtime.local_frame(spark, enumerate(values), "client_id int, x double")
+    ranked = rank_by_value(rows, "x", segments=around_quantiles(points))
     found = ranked.selectExpr(*(exact_quantile("x", "rank - 1", p) for p in points)).first()
-    assert list(found) == pytest.approx(np.quantile(values, points))
+    assert list(found) == pytest.approx(np.quantile(values, points), rel=1e-12)

@@ -83,15 +83,16 @@ def test_answers_match_brute_force(spark, awkward_dir):
         treated, control = (by_hand.probability(trees, customer) for trees in forests.values())
         decision = "Include" if treated > control else "Exclude"
         reasons = by_hand.reasons(forests, customer)
-        answer = (True, None, treated - control, treated, control, decision, 3146.66, "Low", reasons)
-        assert_same_rows([row[1:]], [answer])
+        scores = (treated - control, treated, control)
+        assert_same_rows([row[1:]], [(True, None, *scores, decision, 3146.66, "Low", reasons)])
 
 
 def test_retries_get_identical_answers(spark, large_dir):
     answers = {row[0]: row[1:] for row in requests.score_requests(spark, large_dir).collect()}
     retries = sql_rows(
         large_dir,
-        "SELECT list(request_id) ids FROM scoring_requests GROUP BY channel, body HAVING count() > 1",
+        "SELECT list(request_id) AS ids FROM scoring_requests"
+        " GROUP BY channel, body HAVING count(*) > 1",
     )
     assert retries
     for retry in retries:

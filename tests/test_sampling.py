@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, sql_rows
 
 def cohort_of(spark, sizes):
     strata = spark.createDataFrame(
-        [(*stratum, size) for stratum, size in sizes.items()], "treatment_flg int, target int, n int"
+        [(*stratum, size) for stratum, size in sizes.items()],
+        "treatment_flg int, target int, n int",
     )
     rows = strata.selectExpr("*", "explode(sequence(1, n)) AS i")
     return rows.selectExpr("to_json(struct(*)) AS client_id", "treatment_flg", "target")

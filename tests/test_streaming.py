@@ -70,7 +70,7 @@ def test_monitor_counts_late_requests_in_their_own_hour(
         requests.stream_request_monitor(spark, inbox.deliver(0, 1), out.root, FILE_BY_FILE)
     table = requests.stream_request_monitor(spark, inbox.deliver(2), out.root, FILE_BY_FILE)
 
-    uplifts = dict(score_requests(spark, awkward_dir).select("request_id", "uplift_score").collect())
+    uplifts = {r.request_id: r.uplift_score for r in score_requests(spark, awkward_dir).collect()}
     hours = defaultdict(list)
     for row in inbox.rows:
         hours[row["received_at"].replace(minute=0), row["channel"]] += [uplifts[row["request_id"]]]

@@ -1,4 +1,4 @@
-"""Trained models, judged on held-out rows, against an independent solver, and by round trips."""
+"""Trained models, checked on held-out rows, against an independent solver, and by round trips."""
 
 import json
 import logging
