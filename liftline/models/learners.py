@@ -69,7 +69,7 @@ class Learner:
 
         A forest sends each row down all its trees in every pass, so it gains from more of them.
         """
-        rows_per_merge = 250 if self.family in _FOREST_FAMILIES else 5_000
+        rows_per_merge = 1_000 if self.family in _FOREST_FAMILIES else 5_000
         return math.ceil(max(math.sqrt(n_rows / rows_per_merge), n_rows / _MAX_PARTITION_ROWS))
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from liftline.functions.expressions import named, pick, record
 from liftline.models.encoding import ENCODING_FILE, FeatureEncoding
 from liftline.models.learners import Learner, standard_learner, with_probability
+from liftline.operators.combine import union_shards
 from liftline.operators.metrics import with_uplift
 from liftline.runtime import local_frame, map_parallel
 from liftline.schema import ARMS
-from liftline.sources.tables import union_shards
 from liftline.sources.workspace import Workspace
 
 _KINDS_FILE = "model_kinds.json"

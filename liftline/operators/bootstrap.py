@@ -22,7 +22,7 @@ from liftline.functions.expressions import derive, named, over
 from liftline.functions.numbers import ceil_div
 from liftline.functions.uplift import ARM_TOTALS
 from liftline.operators import metrics
-from liftline.operators.joins import join_null_safe
+from liftline.operators.combine import join_null_safe
 from liftline.operators.ranking import rank_by_uplift
 from liftline.runtime import materialize, spread
 from liftline.schema import SEED

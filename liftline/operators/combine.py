@@ -1,8 +1,9 @@
-"""Joins in which a null key is a value like any other."""
+"""Unions by column name, and joins in which a null key is a value like any other."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from liftline.functions.expressions import quoted
 
 
+def union_shards(shards: Iterable[DataFrame]) -> DataFrame:
+    """Stack shards by column name, keeping every row. A column that a shard lacks is null."""
+    return reduce(lambda stack, shard: stack.unionByName(shard, allowMissingColumns=True), shards)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,16 @@ from liftline.functions.expressions import derive, named, one_row_each, record
 from liftline.functions.numbers import double_literal
 from liftline.functions.times import elapsed_days, time_literal
 from liftline.operators import totals
+from liftline.operators.combine import union_shards
 from liftline.operators.members import parse_card_dates
-from liftline.operators.receipts import dedup_receipts, identified, leakage_cutoff
+from liftline.operators.receipts import (
+    dedup_receipts,
+    identified,
+    leakage_cutoff,
+    pre_cutoff,
+    receipts_by_first_shard,
+)
+from liftline.operators.tiers import LIFETIME_VALUE
 from liftline.runtime import lookup_table, materialize
 from liftline.schema import (
     ACTIVITY_FEATURES,
@@ -34,6 +43,14 @@ BACKFILL_DAYS = (14, 28, 42, 56)
 _RECENCY_FILLER = f"max(recency_days_pre) + {RECENCY_OFFSET_DAYS}"
 
 
+class Snapshot(NamedTuple):
+    """A view of the history: the first ``n_shards`` shards, and card events up to some time."""
+
+    cutoff: datetime | None
+    n_shards: int = 1
+    redeemed_as_of: datetime | None = datetime.max
+
+
 def require_sources(members: DataFrame, purchases: DataFrame, products: DataFrame) -> None:
     """Fail before any work is done if a raw table lacks a column that the features need."""
     require_columns(members, MEMBER_COLUMNS, "loyalty_members")
@@ -46,7 +63,7 @@ def customer_features(
     purchases: DataFrame,
     products: DataFrame,
     cutoff: datetime | None,
-    redeemed_as_of: datetime | None = None,
+    redeemed_as_of: datetime | None = datetime.max,
 ) -> DataFrame:
     """One row per member: card details, behaviour up to the cutoff, and lifetime spend.
 
@@ -61,12 +78,17 @@ def features_from_totals(
     members: DataFrame,
     history: DataFrame,
     cutoff: datetime | None,
-    redeemed_as_of: datetime | None = None,
+    redeemed_as_of: datetime | None = datetime.max,
 ) -> DataFrame:
     """Finish ``customer_features`` from each customer's receipt and product totals."""
     joined = _cards(members).join(history, "client_id", "left")
-    redeemed_by = time_literal(redeemed_as_of or datetime.max)
-    return joined.selectExpr(*_feature_table(time_literal(cutoff), redeemed_by))
+    return joined.selectExpr(*_feature_table(time_literal(cutoff), time_literal(redeemed_as_of)))
+
+
+def for_scoring(features: DataFrame) -> DataFrame:
+    """The feature table without what imputation and tiers do not need; value in whole cents."""
+    unused = ("first_redeem_date", "first_purchase_dt_pre", "last_purchase_dt_pre")
+    return derive(features, ltv_proxy=LIFETIME_VALUE).drop(*unused, *LIFETIME_FEATURES)
 
 
 def recency_filler(features: DataFrame) -> float | None:
@@ -94,42 +116,58 @@ def backfill_model_inputs(
     products: DataFrame,
     days_back: Sequence[int] = BACKFILL_DAYS,
 ) -> DataFrame:
-    """Every member's model inputs as they stood at several cutoffs, redemptions included.
+    """Every member's model inputs as they stood at several cutoffs, redemptions included."""
+    latest = leakage_cutoff(purchases, days=0)
+    cutoffs = {days: latest and latest - timedelta(days=days) for days in days_back}
+    snapshots = {days: Snapshot(cutoff, redeemed_as_of=cutoff) for days, cutoff in cutoffs.items()}
+    lines = pre_cutoff(purchases, cutoffs[min(days_back)])
+    inputs = snapshot_inputs(members, [lines], products, snapshots)
+    return inputs.selectExpr("client_id", "snapshot AS cutoff_days", "cutoff", *MODEL_INPUTS)
+
 
-    The purchases are shuffled as often as for a single cutoff: rows are multiplied by the cutoffs
-    only after lines have been reduced to receipts and to customer-product pairs.
+def snapshot_inputs(
+    members: DataFrame,
+    shards: Sequence[DataFrame],
+    products: DataFrame,
+    snapshots: Mapping[int, Snapshot],
+) -> DataFrame:
+    """Every member's model inputs, ``cutoff`` and ``ltv_proxy`` in each numbered ``snapshot``.
+
+    The purchases are shuffled as often as for a single snapshot: rows are multiplied only after
+    lines have been reduced to receipts and to customer-product pairs.
     """
-    latest = time_literal(leakage_cutoff(purchases, days=0))
-    cutoffs = {days: f"({latest} - make_dt_interval({days}))" for days in days_back}
-    each_cutoff = one_row_each([record(cutoff_days=d, cutoff=at) for d, at in cutoffs.items()])
-    key = ["client_id", "cutoff_days"]
-
-    lines = purchases.where(f"transaction_datetime <= {cutoffs[min(days_back)]}")
-    receipts = dedup_receipts(lines).selectExpr("*", each_cutoff)
-    per_receipt = totals.receipt_totals(receipts, "cutoff", key)
-    per_product = totals.product_totals(_products_bought_by(lines, cutoffs), products, key)
-    cards = _cards(members).selectExpr("*", each_cutoff)
-    joined = cards.join(per_receipt, key, "left").join(per_product, key, "left")
-    features = materialize(
-        joined.selectExpr("cutoff_days", "cutoff", *_feature_table("cutoff", "cutoff")).drop(
-            *LIFETIME_FEATURES, "ltv_proxy"
-        )
+    lines = union_shards(derive(rows, shard=str(number)) for number, rows in enumerate(shards))
+    each_snapshot = one_row_each(
+        [
+            record(snapshot=n, cutoff=time_literal(at), n_shards=seen, as_of=time_literal(as_of))
+            for n, (at, seen, as_of) in snapshots.items()
+        ]
     )
+    key = ["client_id", "snapshot"]
+    receipts = receipts_by_first_shard(lines).selectExpr("*", each_snapshot)
+    per_receipt = totals.receipt_totals(receipts.where("shard < n_shards"), "cutoff", key)
+    per_product = totals.product_totals(_products_bought_in(lines, snapshots), products, key)
+    cards = _cards(members).selectExpr("*", each_snapshot)
+    joined = cards.join(per_receipt, key, "left").join(per_product, key, "left")
+    features = joined.selectExpr("snapshot", "cutoff", *_feature_table("cutoff", "as_of"))
+    features = materialize(for_scoring(features))
 
-    fillers = features.groupBy("cutoff_days").agg(*named(filler=_RECENCY_FILLER))
-    filled = features.join(lookup_table(fillers), "cutoff_days")
-    return derive(filled, **_imputed("cutoff", "filler")).selectExpr(*key, "cutoff", *MODEL_INPUTS)
+    fillers = features.groupBy("snapshot").agg(*named(filler=_RECENCY_FILLER))
+    features = features.join(lookup_table(fillers), "snapshot")
+    filled = derive(features, **_imputed("cutoff", "filler"))
+    return filled.selectExpr(*key, "cutoff", *MODEL_INPUTS, "ltv_proxy")
 
 
-def _products_bought_by(lines: DataFrame, cutoffs: dict[int, str]) -> DataFrame:
-    """``products_bought`` at each of several cutoffs, from one aggregation."""
-    snapshots = [
-        record(cutoff_days=days, **totals.line_totals(f"transaction_datetime <= {cutoff}"))
-        for days, cutoff in cutoffs.items()
+def _products_bought_in(lines: DataFrame, snapshots: Mapping[int, Snapshot]) -> DataFrame:
+    """``products_bought`` in each snapshot, from one aggregation."""
+    counts = "shard < {} AND transaction_datetime <= {}".format
+    views = [
+        record(snapshot=n, **totals.line_totals(counts(view.n_shards, time_literal(view.cutoff))))
+        for n, view in snapshots.items()
     ]
     pairs = identified(lines).groupBy("client_id", "product_id")
-    bought = pairs.agg(*named(snapshots=f"array({', '.join(snapshots)})"))
-    return bought.selectExpr("client_id", "product_id", "inline(snapshots)").where("n_lines > 0")
+    bought = pairs.agg(*named(views=f"array({', '.join(views)})"))
+    return bought.selectExpr("client_id", "product_id", "inline(views)").where("n_lines > 0")
 
 
 def _cards(members: DataFrame) -> DataFrame:

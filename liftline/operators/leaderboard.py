@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +29,6 @@ PREDICTION_COLUMNS = (
     "p_control",
 )
 
-MAX_COMPARED_MODELS = 50
-
 _AGREEMENT_SCHEMA = (
     "algo_a string, algo_b string, n_common long, n_same_recommendation long,"
     " n_both_selected long, uplift_correlation double"
@@ -64,9 +61,9 @@ def best_predictions(scored: DataFrame, candidates: Sequence[str] = CANDIDATES)
 def model_agreement(scored: DataFrame, budget_pct: int = AUDIENCE_PCT) -> DataFrame:
     """For each pair of models: shared customers, recommendations and audience, and correlation.
 
-    Each customer's scores are pivoted into one row, from which one aggregation reads all pairs.
+    Each score is set beside the customer's pivoted other scores, so no pairs of rows are formed.
     """
-    found = collect_bounded(scored.select("algo").distinct(), "models", MAX_COMPARED_MODELS)
+    found = collect_bounded(scored.select("algo").distinct(), "models")
     algos = [text_literal(algo) for algo in sorted(row.algo for row in found)]
     if len(algos) < 2:
         return local_frame(scored.sparkSession, [], _AGREEMENT_SCHEMA)
@@ -80,18 +77,25 @@ def model_agreement(scored: DataFrame, budget_pct: int = AUDIENCE_PCT) -> DataFr
         pivot[f"selected_{i}"] = f"bool_or({selected}) FILTER (WHERE algo = {algo})"
     customers = ranked.groupBy("client_id").agg(*named(**pivot))
 
-    def agreement(a: int, b: int) -> str:
-        x = f"IF(uplift_{b} IS NULL, NULL, uplift_{a})"
-        y = f"IF(uplift_{a} IS NULL, NULL, uplift_{b})"
-        spread = f"sqrt({sample_variance(x)}) * sqrt({sample_variance(y)})"
-        return record(
-            algo_a=algos[a],
-            algo_b=algos[b],
-            n_common=f"count({x})",
-            n_same_recommendation=f"count_if((uplift_{a} > 0) = (uplift_{b} > 0))",
-            n_both_selected=f"count_if(selected_{a} AND selected_{b})",
-            uplift_correlation=f"try_divide(covar_samp({x}, {y}), {spread})",
-        )
-
-    pairs = combinations(range(len(algos)), 2)
-    return customers.selectExpr(one_row_each([agreement(a, b) for a, b in pairs]))
+    sides = [
+        record(algo_a=algo, uplift=f"uplift_{i}", selected=f"selected_{i}")
+        for i, algo in enumerate(algos[:-1])
+    ]
+    figures = ", ".join(_agreement_with(algos[i], i) for i in range(1, len(algos)))
+    per_model = customers.selectExpr("*", one_row_each(sides)).groupBy("algo_a")
+    pairs = per_model.agg(*named(figures=f"array({figures})"))
+    return pairs.selectExpr("algo_a", "inline(figures)").where("algo_a < algo_b")
+
+
+def _agreement_with(algo: str, column: int) -> str:
+    """Aggregates that compare ``uplift`` and ``selected`` with one pivoted model's."""
+    own = f"IF(uplift_{column} IS NULL, NULL, uplift)"
+    other = f"IF(uplift IS NULL, NULL, uplift_{column})"
+    deviations = f"sqrt({sample_variance(own)}) * sqrt({sample_variance(other)})"
+    return record(
+        algo_b=algo,
+        n_common=f"count({own})",
+        n_same_recommendation=f"count_if((uplift > 0) = (uplift_{column} > 0))",
+        n_both_selected=f"count_if(selected AND selected_{column})",
+        uplift_correlation=f"try_divide(covar_samp({own}, {other}), {deviations})",
+    )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from liftline.functions.expressions import derive
 from liftline.functions.times import parse_timestamp
+from liftline.operators.combine import union_shards
 from liftline.schema import require_columns
-from liftline.sources.tables import union_shards
 
 # Each card date, and the column that marks its unreadable values.
 CARD_DATES = {"first_issue_date": "issue_unreadable", "first_redeem_date": "redeem_unreadable"}

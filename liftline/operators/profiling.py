@@ -18,8 +18,8 @@ from liftline.functions.expressions import (
     text_literal,
 )
 from liftline.functions.numbers import comparable, percentage
+from liftline.operators.combine import union_shards
 from liftline.runtime import local_frame
-from liftline.sources.tables import union_shards
 
 LOW_CARDINALITY = 10
 PREVIEW_ROWS = 5

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.expressions import derive, named, over, quoted
-from liftline.operators.joins import join_null_safe
+from liftline.operators.combine import join_null_safe
 from liftline.runtime import lookup_table, materialize
 
 # The most rows that a window may sort in one task.

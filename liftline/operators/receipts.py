@@ -44,14 +44,12 @@ def dedup_receipts(purchases: DataFrame) -> DataFrame:
     All eight receipt columns identify a receipt: an id with two totals is two receipts. They are
     also the shuffle key, which spreads a very busy card over the cluster. Works on streams too.
     """
-    require_columns(purchases, RECEIPT_COLUMNS, "purchases")
-    amounts = [f"{comparable(name)} AS {name}" for name in ("purchase_sum", *POINT_COLUMNS)]
-    return purchases.selectExpr(
-        "client_id",
-        "transaction_id",
-        "CAST(transaction_datetime AS TIMESTAMP_NTZ) AS transaction_datetime",
-        *amounts,
-    ).distinct()
+    return _comparable_lines(purchases).selectExpr(*RECEIPT_COLUMNS).distinct()
+
+
+def receipts_by_first_shard(lines: DataFrame) -> DataFrame:
+    """``dedup_receipts`` for lines with a ``shard`` number, keeping each receipt's lowest."""
+    return _comparable_lines(lines).groupBy(*RECEIPT_COLUMNS).agg(*named(shard="min(shard)"))
 
 
 def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -111,3 +109,12 @@ def receipt_conflicts(receipts: DataFrame) -> DataFrame:
         )
     )
     return per_id.where("n_versions > 1")
+
+
+def _comparable_lines(purchases: DataFrame) -> DataFrame:
+    require_columns(purchases, RECEIPT_COLUMNS, "purchases")
+    return derive(
+        purchases,
+        transaction_datetime="CAST(transaction_datetime AS TIMESTAMP_NTZ)",
+        **{name: comparable(name) for name in ("purchase_sum", *POINT_COLUMNS)},
+    )

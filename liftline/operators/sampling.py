@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from liftline.functions.expressions import derive, named, over
 from liftline.functions.uplift import budget_size
-from liftline.operators.joins import join_null_safe
+from liftline.operators.combine import join_null_safe
 from liftline.operators.ranking import with_rank
 from liftline.runtime import collect_bounded, local_frame, lookup_table
 from liftline.schema import BUDGETS, SEED

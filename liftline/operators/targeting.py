@@ -25,7 +25,7 @@ from liftline.functions.uplift import (
     arm_totals,
     budget_size,
 )
-from liftline.operators.joins import join_null_safe
+from liftline.operators.combine import join_null_safe
 from liftline.operators.metrics import outcomes
 from liftline.operators.ranking import (
     Segments,

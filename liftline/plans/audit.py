@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.operators import coverage, profiling, receipts
+from liftline.operators.combine import union_shards
 from liftline.operators.requests import range_check
 from liftline.plans import inputs, outputs
 from liftline.runtime import collect_bounded, local_frame, map_parallel
 from liftline.sources.reports import render_table
-from liftline.sources.tables import RAW_TABLES, read_table, read_tables, union_shards
+from liftline.sources.tables import RAW_TABLES, read_table, read_tables
 from liftline.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)

@@ -13,11 +13,9 @@ from liftline.operators.members import CARD_DATES, attach_members, parse_card_da
 from liftline.plans import inputs, outputs
 from liftline.runtime import materialize, run_parallel
 from liftline.schema import LINE_COLUMNS
-from liftline.sources.tables import read_table, read_tables
+from liftline.sources.tables import FEATURE_SOURCES, read_table, read_tables
 from liftline.sources.workspace import Workspace
 
-_SOURCES = ("loyalty_members", "purchases", "products")
-
 
 def parse_member_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read both card dates as timestamps; mark unreadable text, or with ``strict`` fail on it."""
@@ -63,13 +61,13 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the model inputs as they stood 14, 28, 42 and 56 days ago, for backtests."""
-    return features.backfill_model_inputs(*read_tables(spark, data_dir, *_SOURCES))
+    return features.backfill_model_inputs(*read_tables(spark, data_dir, *FEATURE_SOURCES))
 
 
 def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every member's pre-cutoff behaviour and lifetime spend, the cutoff, and a report."""
     out = Workspace.open(spark, out_dir)
-    members, purchases, products = read_tables(spark, data_dir, *_SOURCES)
+    members, purchases, products = read_tables(spark, data_dir, *FEATURE_SOURCES)
     features.require_sources(members, purchases, products)
     cutoff, stored_receipts = run_parallel(
         spark,
@@ -100,7 +98,7 @@ def stored_cutoff(out: Workspace) -> datetime | None:
 
 def modeling_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impute and tier the members' features, attach them to both cohorts, and store all three."""
-    members, purchases, products = read_tables(spark, data_dir, *_SOURCES)
+    members, purchases, products = read_tables(spark, data_dir, *FEATURE_SOURCES)
     cutoff = receipts.leakage_cutoff(purchases)
     table = materialize(features.customer_features(members, purchases, products, cutoff))
     out = Workspace.open(spark, out_dir)

@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline.operators.combine import union_shards
 from liftline.operators.receipts import without_nan
 from liftline.operators.targeting import with_recommendation
 from liftline.plans import inputs, outputs
 from liftline.runtime import local_frame, map_parallel
 from liftline.sources.ingest import ingest_once
-from liftline.sources.tables import (
-    PURCHASE_SHARDS,
-    RAW_TABLES,
-    read_tables,
-    table_path,
-    union_shards,
-)
+from liftline.sources.tables import PURCHASE_SHARDS, RAW_TABLES, read_tables, table_path
 from liftline.sources.workspace import Workspace
 
 

@@ -15,7 +15,7 @@ from liftline.operators.metrics import with_uplift
 from liftline.operators.receipts import dedup_receipts, leakage_cutoff
 from liftline.runtime import materialize, run_parallel
 from liftline.schema import MODEL_INPUTS
-from liftline.sources.tables import read_table, read_tables, union_shards
+from liftline.sources.tables import FEATURE_SOURCES, read_table, read_tables
 from liftline.sources.workspace import Workspace
 
 
@@ -35,16 +35,12 @@ def member_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.with_tiers(materialize(member_values(spark, data_dir)))
 
 
-def member_inputs(
-    spark: SparkSession, data_dir: str, shards: tuple[str, ...] = ("purchases",)
-) -> DataFrame:
+def member_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's imputed model inputs and ``ltv_proxy``; cheap to read repeatedly."""
-    members, products, *parts = read_tables(spark, data_dir, "loyalty_members", "products", *shards)
-    purchases = union_shards(parts)
+    members, purchases, products = read_tables(spark, data_dir, *FEATURE_SOURCES)
     cutoff = leakage_cutoff(purchases)
     table = features.customer_features(members, purchases, products, cutoff)
-    needed = [name for name in table.columns if name in ("first_issue_date", *MODEL_INPUTS)]
-    table = materialize(table.selectExpr("client_id", *needed, f"{tiers.LIFETIME_VALUE} ltv_proxy"))
+    table = materialize(features.for_scoring(table))
     imputed = features.impute(table, cutoff, features.recency_filler(table))
     return imputed.selectExpr("client_id", *MODEL_INPUTS, "ltv_proxy")
 
@@ -61,11 +57,9 @@ def labelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_members(labels, features.model_inputs(member_inputs(spark, data_dir)))
 
 
-def unlabelled_inputs(
-    spark: SparkSession, data_dir: str, shards: tuple[str, ...] = ("purchases",)
-) -> DataFrame:
+def unlabelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers to score, with their inputs, value and tier, which are null for non-members."""
-    tiered = tiers.with_tiers(member_inputs(spark, data_dir, shards))
+    tiered = tiers.with_tiers(member_inputs(spark, data_dir))
     return attach_members(read_table(spark, data_dir, "uplift_test"), tiered)
 
 

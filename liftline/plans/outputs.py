@@ -1,4 +1,4 @@
-"""Where each output lies inside a job's output folder. Jobs that share a folder never collide."""
+"""Where each output lies inside a job's output folder."""
 
 RAW_STORE = "raw"
 

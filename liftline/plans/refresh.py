@@ -1,38 +1,22 @@
-"""Keeping stored customer tables current as purchase shards arrive, without rereading old ones.
-
-Beside its rows, a store keeps a ledger of the receipts that it has counted, so that a receipt sent
-again adds nothing. Rows, ledger and the list of applied shards are committed together: a shard is
-applied completely or not at all, and never twice.
-"""
+"""Applying newly arrived purchase shards to the stored customer tables."""
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftline.functions.expressions import derive, named
-from liftline.functions.times import time_literal
-from liftline.operators import totals
-from liftline.operators.features import features_from_totals
-from liftline.operators.joins import unseen_rows
-from liftline.operators.receipts import dedup_receipts, identified, leakage_cutoff, pre_cutoff
 from liftline.plans import outputs
-from liftline.runtime import run_parallel
-from liftline.schema import LIFETIME_FEATURES, LINE_COLUMNS
-from liftline.sources.tables import PURCHASE_SHARDS, read_tables, union_shards
-from liftline.sources.versioned import VersionedTable
+from liftline.sources.tables import PURCHASE_SHARDS, read_tables
 from liftline.sources.workspace import Workspace
-
-logger = logging.getLogger(__name__)
+from liftline.stores import FeatureStore, LifetimeStore
 
 
 def lifetime_features_merge(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    shards: tuple[str, ...] = PURCHASE_SHARDS,
+    shards: Sequence[str] = PURCHASE_SHARDS,
 ) -> DataFrame:
     """Merge each new purchase shard into the stored lifetime table, counting no receipt twice."""
     store = LifetimeStore(Workspace.open(spark, out_dir).folder(outputs.LIFETIME_STORE))
@@ -45,7 +29,7 @@ def customer_features_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    shards: tuple[str, ...] = PURCHASE_SHARDS,
+    shards: Sequence[str] = PURCHASE_SHARDS,
 ) -> DataFrame:
     """Bring the stored feature table up to date with each new shard, which may move the cutoff."""
     store = FeatureStore(Workspace.open(spark, out_dir).folder(outputs.FEATURE_STORE))
@@ -53,109 +37,3 @@ def customer_features_refresh(
     for name, lines in zip(shards, parts):
         store.apply(name, lines, members, products)
     return store.read()
-
-
-class LifetimeStore:
-    """Every customer's lifetime features. A merge writes only the customers that it changes."""
-
-    def __init__(self, folder: Workspace) -> None:
-        self._table = VersionedTable(folder, ["client_id"])
-
-    def read(self) -> DataFrame:
-        """The table, with what the latest shard did to each row as ``merge_action``."""
-        latest = len(self._table.notes().get("shards", []))
-        action = f"IF(merge_number = {latest}, merge_action, 'unchanged')"
-        return derive(self._table.read(), merge_action=action).drop("merge_number")
-
-    def merge(self, shard: str, lines: DataFrame) -> None:
-        """Add the unseen receipts among ``lines``, unless a shard of that name was merged."""
-        table, notes = self._table, self._table.notes()
-        if _is_applied(shard, notes):
-            return
-        shards = [*notes.get("shards", []), shard]
-        ledger = _extend_ledger(table, notes.get("receipts", []), dedup_receipts(identified(lines)))
-        gains = totals.lifetime_features(table.read_staged(ledger[-1:]))
-        changed = derive(gains, n_stored="0L")
-        if notes:
-            stored = table.read().select("client_id", *LIFETIME_FEATURES, *named(n_stored="1L"))
-            changed = totals.add_up(changed.unionByName(stored.join(gains, "client_id", "semi")))
-        action = "IF(n_stored = 0, 'inserted', 'updated')"
-        rows = derive(changed, merge_action=action, merge_number=str(len(shards))).drop("n_stored")
-        table.upsert(rows, shards=shards, receipts=ledger)
-
-
-class FeatureStore:
-    """The customer feature table, kept equal to a rebuild from all shards applied so far.
-
-    The store holds each customer's totals, ledgers of counted receipts and customer-product pairs,
-    and the lines that still lie after the cutoff. A line keeps the product flags that it had when
-    it was counted, so a reclassified catalogue calls for a new store.
-    """
-
-    def __init__(self, folder: Workspace) -> None:
-        self._table = VersionedTable(folder, ["client_id"])
-
-    def read(self) -> DataFrame:
-        """The feature table, with its ``cutoff`` in every row."""
-        return self._table.read()
-
-    def apply(self, shard: str, lines: DataFrame, members: DataFrame, products: DataFrame) -> None:
-        """Count ``lines``, and earlier ones that the new cutoff has passed, into the table."""
-        table, notes = self._table, self._table.notes()
-        if _is_applied(shard, notes):
-            return
-        previous = notes.get("cutoff") and datetime.fromisoformat(notes["cutoff"])
-        cutoff = max(filter(None, [previous, leakage_cutoff(lines)]), default=None)
-
-        known = identified(lines)
-        uncounted = known.select("client_id", "transaction_datetime", *LINE_COLUMNS)
-        if notes:
-            uncounted = uncounted.unionByName(table.read_staged([notes["waiting"]]))
-        due = pre_cutoff(uncounted, cutoff)
-        bought = due.where("product_id IS NOT NULL").select("client_id", "product_id").distinct()
-        later = uncounted.where(f"transaction_datetime > {time_literal(cutoff)}")
-        receipts, pairs, waiting = run_parallel(
-            lines.sparkSession,
-            lambda: _extend_ledger(table, notes.get("receipts", []), dedup_receipts(known)),
-            lambda: _extend_ledger(table, notes.get("pairs", []), bought),
-            lambda: table.stage("waiting", later),
-        )
-
-        parts = [
-            totals.receipt_totals(table.read_staged(receipts[-1:]), time_literal(cutoff)),
-            totals.product_totals(totals.single_lines(due), products).drop("n_distinct_products"),
-            totals.variety_totals(table.read_staged(pairs[-1:])),
-        ]
-        if notes:
-            counted = table.read_staged(notes["receipts"])
-            parts += [table.read_staged([notes["totals"]]), _matured(counted, previous, cutoff)]
-        history = table.stage("totals", totals.add_up(union_shards(parts)))
-        features = features_from_totals(members, table.read_staged([history]), cutoff)
-        table.replace(
-            derive(features, cutoff=time_literal(cutoff)),
-            shards=[*notes.get("shards", []), shard],
-            cutoff=cutoff and cutoff.isoformat(),
-            receipts=receipts,
-            pairs=pairs,
-            waiting=waiting,
-            totals=history,
-        )
-
-
-def _is_applied(shard: str, notes: dict) -> bool:
-    applied = shard in notes.get("shards", [])
-    if applied:
-        logger.info("shard %s is in the store already", shard)
-    return applied
-
-
-def _extend_ledger(table: VersionedTable, ledger: list[str], entries: DataFrame) -> list[str]:
-    """Write the entries that a ledger's folders lack, and return the folders, the new one last."""
-    fresh = unseen_rows(entries, table.read_staged(ledger)) if ledger else entries
-    return [*ledger, table.stage("ledgers", fresh)]
-
-
-def _matured(receipts: DataFrame, previous: datetime | None, cutoff: datetime | None) -> DataFrame:
-    """The pre-cutoff totals of known receipts that lie between the previous and the new cutoff."""
-    passed = pre_cutoff(receipts, cutoff).where(f"transaction_datetime > {time_literal(previous)}")
-    return totals.receipt_totals(passed, time_literal(cutoff)).drop(*LIFETIME_FEATURES)

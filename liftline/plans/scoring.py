@@ -12,11 +12,14 @@ from liftline.models.bundle import Bundle, save_bundle
 from liftline.models.encoding import FeatureEncoding
 from liftline.models.forests import ForestPair
 from liftline.operators import targeting
+from liftline.operators.combine import union_shards
+from liftline.operators.features import Snapshot, snapshot_inputs
 from liftline.operators.ranking import sort_by_uplift
-from liftline.operators.tiers import DEPLOYED_THRESHOLDS
+from liftline.operators.receipts import leakage_cutoff
+from liftline.operators.tiers import DEPLOYED_THRESHOLDS, with_tiers
 from liftline.plans import inputs, outputs
 from liftline.runtime import map_parallel, materialize, run_parallel
-from liftline.sources.tables import PURCHASE_SHARDS, read_table
+from liftline.sources.tables import PURCHASE_SHARDS, read_table, read_tables
 from liftline.sources.workspace import Workspace
 
 CONTACT_SCHEMA = (
@@ -47,13 +50,22 @@ def contact_list_changes(
     spark: SparkSession, data_dir: str, bundle_dir: str | None = None
 ) -> DataFrame:
     """List the customers whose recommendation or tier changes with the later purchase shard."""
-    forests = inputs.deployed_bundle(spark, data_dir, bundle_dir).forests
+    members, products, *shards = read_tables(
+        spark, data_dir, "loyalty_members", "products", *PURCHASE_SHARDS
+    )
+    views = {n: Snapshot(leakage_cutoff(union_shards(shards[:n])), n_shards=n) for n in (1, 2)}
+    bundle, both = run_parallel(
+        spark,
+        lambda: inputs.deployed_bundle(spark, data_dir, bundle_dir),
+        lambda: snapshot_inputs(members, shards, products, views),
+    )
+    cohort = read_table(spark, data_dir, "uplift_test")
 
-    def decisions(shards: tuple[str, ...]) -> DataFrame:
-        return materialize(_decide(forests, inputs.unlabelled_inputs(spark, data_dir, shards)))
+    def decisions(view: int) -> DataFrame:
+        tiered = with_tiers(both.where(f"snapshot = {view}"))
+        return materialize(_decide(bundle.forests, tiered.join(cohort, "client_id", "semi")))
 
-    old, new = map_parallel(spark, decisions, [PURCHASE_SHARDS[:1], PURCHASE_SHARDS])
-    return targeting.changed_decisions(old, new)
+    return targeting.changed_decisions(*map_parallel(spark, decisions, views))
 
 
 def score_members_from_bundle(

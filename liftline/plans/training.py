@@ -22,12 +22,13 @@ from liftline.models.forests import ForestPair
 from liftline.models.learners import Learner, standard_learner
 from liftline.models.tlearner import TLearner, TLearnerModel
 from liftline.operators import leaderboard, sampling
+from liftline.operators.combine import union_shards
 from liftline.operators.metrics import QUALITY_COLUMNS, model_quality
 from liftline.plans import inputs, outputs
 from liftline.plans.evaluation import stored_board, upsert_board, write_comparison_report
 from liftline.runtime import local_frame, map_parallel, materialize, run_parallel, spread
 from liftline.schema import ARMS
-from liftline.sources.tables import read_tables, union_shards
+from liftline.sources.tables import read_tables
 from liftline.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from liftline.operators.combine import union_shards
 from liftline.sources import files
-from liftline.sources.tables import union_shards
 from liftline.sources.workspace import Workspace
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.runtime import map_parallel
 
 RAW_TABLES = ("loyalty_members", "products", "purchases", "uplift_train", "uplift_test")
+FEATURE_SOURCES = ("loyalty_members", "purchases", "products")
 PURCHASE_SHARDS = ("purchases", "purchases_delta")
 
 
@@ -32,8 +32,3 @@ def register_views(spark: SparkSession, data_dir: str, names: Iterable[str] = RA
     """Make raw tables available to ``spark.sql`` under their names."""
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
-def union_shards(shards: Iterable[DataFrame]) -> DataFrame:
-    """Stack shards by column name, keeping every row. A column that a shard lacks is null."""
-    return reduce(lambda stack, shard: stack.unionByName(shard, allowMissingColumns=True), shards)

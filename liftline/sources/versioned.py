@@ -16,10 +16,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from liftline.operators.joins import join_null_safe
+from liftline.operators.combine import join_null_safe
 from liftline.sources import files
 from liftline.sources.workspace import Workspace
 
+_DATA = "data"
 _VERSIONS = "versions"
 
 # Reading folds at most this many folders together; the upsert after that rewrites them as one.
@@ -67,7 +68,7 @@ class VersionedTable:
 
     def stage(self, kind: str, rows: DataFrame) -> str:
         """Write rows to a new subfolder and return its name, for a version's notes to record."""
-        name = f"{kind}/{uuid.uuid4().hex}"
+        name = f"{_DATA}/{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder.path(name))
         return name
 
@@ -75,6 +76,12 @@ class VersionedTable:
         """The rows of subfolders that ``stage`` wrote."""
         return self.folder.spark.read.parquet(*map(self.folder.path, names))
 
+    def superseded(self) -> list[str]:
+        """The folders that the latest version does not need. Clear them only while no job runs."""
+        in_use = json.dumps(self._latest())
+        names = files.list_names(self.folder.spark, self.folder.path(_DATA))
+        return [self.folder.path(f"{_DATA}/{name}") for name in names if name not in in_use]
+
     def _overlay(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         return join_null_safe(table, rows.select(*self.key), self.key, "anti").unionByName(rows)
 
