@@ -50,7 +50,7 @@ def record(**fields: object) -> str:
 
 def over(by: Sequence[str], order: str | None = None) -> str:
     """The window clause for whole groups or, given an order, for running totals within them."""
-    clause = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
+    clause = f"PARTITION BY {', '.join(by)}" if by else ""
     if order:
         clause += f" ORDER BY {order}"
     return f"OVER ({clause})"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from liftline.functions.expressions import derive, named, over, quoted
 from liftline.operators.combine import join_null_safe
-from liftline.runtime import lookup_table, materialize
+from liftline.runtime import Summary, lookup_table, materialize
 
 # The most rows that a window may sort in one task.
 MAX_WINDOW_ROWS = 100_000
@@ -37,15 +37,11 @@ def with_rank(
     placed = materialize(
         derive(ordered, _part="spark_partition_id()", _place="monotonically_increasing_id()")
     )
-    slices = placed.groupBy(*by, "_part").agg(*named(_start="min(_place)", _size="count(*)"))
-    shifts = slices.selectExpr(
-        *by,
-        "_part",
-        f"sum(_size) {over(by, '_part')} - _size - _start + 1 AS _shift",
-        f"sum(_size) {over(by)} AS n_ranked",
+    slices = placed.groupBy(*by, "_part").agg(*named(_start="min(_place)", _rows="count(*)"))
+    offsets = lookup_table(_with_offsets(slices, by, "_part"))
+    return join_null_safe(placed, offsets, [*by, "_part"]).selectExpr(
+        *map(quoted, rows.columns), f"_offset + _place - _start + 1 AS {rank}", "n_ranked"
     )
-    shifted = join_null_safe(placed, lookup_table(shifts), [*by, "_part"])
-    return shifted.selectExpr(*map(quoted, rows.columns), f"_place + _shift AS {rank}", "n_ranked")
 
 
 def rank_by_value(
@@ -65,11 +61,11 @@ def rank_by_value(
     # Buckets keep the order of the values, and are under 1% wide from a thousandth upwards.
     bucketed = derive(rows, _bucket=f"sign({value}) * rint(128 * log1p(1e3 * abs({value}))) + 0D")
     bucket = [*by, "_bucket"]
-    spans = lookup_table(_bucket_spans(bucketed, by, segments))
+    spans = Summary.compute(_bucket_spans(bucketed, by, segments))
     kept = [quoted(name) for name in rows.columns]
 
     def placed(condition: str) -> DataFrame:
-        return join_null_safe(bucketed, spans.where(condition), bucket)
+        return join_null_safe(bucketed, spans.for_join(condition), bucket)
 
     def numbered(part: DataFrame, place: str) -> DataFrame:
         return part.selectExpr(*kept, f"_before + {place} AS {rank}", "_total AS n_ranked")
@@ -78,7 +74,7 @@ def rank_by_value(
     ranked = numbered(placed(f"_is_cut AND _size <= {MAX_WINDOW_ROWS}"), place)
     ranked = ranked.union(numbered(placed("NOT _is_cut"), "1"))
     is_large = f"_is_cut AND _size > {MAX_WINDOW_ROWS}"
-    if spans.where(is_large).isEmpty():
+    if spans.rows.where(is_large).isEmpty():
         return ranked
     large = with_rank(placed(is_large), [F.expr(value), "client_id"], bucket, "_nth")
     return ranked.union(numbered(large, "_nth"))
@@ -119,11 +115,18 @@ def exact_quantile(value: str, position: str, quantile: float) -> str:
 
 def _bucket_spans(bucketed: DataFrame, by: Sequence[str], segments: Segments) -> DataFrame:
     """Per bucket: its size, the rows before it and in its group, and whether a cut falls in it."""
-    sizes = bucketed.groupBy(*by, "_bucket").agg(*named(_size="count(*)"))
-    spans = derive(
-        sizes,
-        _before=f"sum(_size) {over(by, '_bucket NULLS LAST')} - _size",
-        n_ranked=f"sum(_size) {over(by)}",
+    sizes = bucketed.groupBy(*by, "_bucket").agg(*named(_rows="count(*)"))
+    is_cut = f"({segments('(_offset + 1)')}) != ({segments('(_offset + _rows)')})"
+    columns = named(_size="_rows", _before="_offset", _total="n_ranked", _is_cut=is_cut)
+    return _with_offsets(sizes, by, "_bucket NULLS LAST").select(*by, "_bucket", *columns)
+
+
+def _with_offsets(pieces: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """For pieces of groups with ``_rows`` rows each, add the rows before each and in its group."""
+    # The last key is always true. It spares a warning about windows over a whole table.
+    group = [*by, "_rows > 0"]
+    return derive(
+        pieces,
+        _offset=f"sum(_rows) {over(group, order)} - _rows",
+        n_ranked=f"sum(_rows) {over(group)}",
     )
-    is_cut = f"({segments('(_before + 1)')}) != ({segments('(_before + _size)')})"
-    return derive(spans, _is_cut=is_cut).withColumnRenamed("n_ranked", "_total")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftline.functions.expressions import derive, named, pick, record
+from liftline.functions.expressions import derive, named, over, pick, record
 from liftline.functions.numbers import percentage
 
 N_REASONS = 5
@@ -105,8 +105,9 @@ def global_importance(explained: DataFrame, feature_names: Sequence[str]) -> Dat
             mean_abs_shap_uplift="avg(abs(treatment - shap_control[position]))",
         )
     )
+    ranking = over(["n_customers"], "mean_abs_shap_uplift DESC, position")
     return means.selectExpr(
         f"{pick(feature_names, 'position')} AS feature",
         "* EXCEPT (position)",
-        "row_number() OVER (ORDER BY mean_abs_shap_uplift DESC, position) AS importance_rank",
+        f"row_number() {ranking} AS importance_rank",
     )

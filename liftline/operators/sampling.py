@@ -21,7 +21,7 @@ from liftline.functions.expressions import derive, named, over
 from liftline.functions.uplift import budget_size
 from liftline.operators.combine import join_null_safe
 from liftline.operators.ranking import with_rank
-from liftline.runtime import collect_bounded, local_frame, lookup_table
+from liftline.runtime import Summary, collect_bounded, local_frame
 from liftline.schema import BUDGETS, SEED
 
 STRATA = ("treatment_flg", "target")
@@ -54,13 +54,13 @@ def stratified_split(
         StructType(list(counts.schema)).add("validation_quota", "long"),
     )
     entries = derive(
-        join_null_safe(cohort, strata, STRATA),
+        join_null_safe(cohort, F.broadcast(strata), STRATA),
         _ticket=f"xxhash64('split', {seed}, client_id)",
         n_population="stratum_rows",
         n_selected="validation_quota",
     )
     last = _last_winners(entries, STRATA, len(sizes))
-    return join_null_safe(entries, last, STRATA).select(
+    return join_null_safe(entries, last.for_join(), STRATA).select(
         *cohort.columns,
         "stratum_rows",
         "validation_quota",
@@ -82,7 +82,7 @@ def sample_exact(customers: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -
     if population <= n:
         return counted
     entries = derive(counted, _ticket=f"xxhash64('sample', {seed}, client_id)", n_selected=f"{n}L")
-    last = _last_winners(entries, ["n_selected"], 1).first()["_last_ticket"]
+    last = _last_winners(entries, ["n_selected"], 1).rows.first()["_last_ticket"]
     return entries.where(f"_ticket <= {last}L").select(*counted.columns)
 
 
@@ -94,7 +94,7 @@ def random_selections(
     entries = _budget_entries(counted, budgets, n_draws, seed)
     draw = ["budget_pct", "draw"]
     last = _last_winners(entries, draw, n_groups * len(set(budgets)) * n_draws)
-    return entries.join(last, draw).where(_WINS).select(*draw, "client_id", "n_selected")
+    return entries.join(last.for_join(), draw).where(_WINS).select(*draw, "client_id", "n_selected")
 
 
 def random_selection_totals(
@@ -110,7 +110,7 @@ def random_selection_totals(
     entries = _budget_entries(counted, budgets, n_draws, seed)
     draw = [*by, "budget_pct", "n_selected", "draw"]
     totals = _last_winners(entries, draw, n_groups * len(set(budgets)) * n_draws, sums)
-    return totals.select(*draw, *sums)
+    return totals.rows.select(*draw, *sums)
 
 
 def _with_population(customers: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
@@ -118,8 +118,8 @@ def _with_population(customers: DataFrame, by: Sequence[str]) -> tuple[DataFrame
     if not by:
         population = customers.count()
         return derive(customers, n_population=f"{max(population, 1)}L"), min(population, 1)
-    sizes = lookup_table(customers.groupBy(*by).agg(*named(n_population="count(*)")))
-    return join_null_safe(customers, sizes, by), sizes.count()
+    sizes = Summary.compute(customers.groupBy(*by).agg(*named(n_population="count(*)")))
+    return join_null_safe(customers, sizes.for_join(), by), sizes.n_rows
 
 
 def _budget_entries(
@@ -136,15 +136,15 @@ def _budget_entries(
 
 def _last_winners(
     entries: DataFrame, draw: Sequence[str], n_draws: int, sums: Mapping[str, str] | None = None
-) -> DataFrame:
+) -> Summary:
     """Per draw: its last winning ticket, and ``sums`` over the winners.
 
     ``entries`` has a ``_ticket`` per customer and draw, beside the draw's ``n_population`` and
     ``n_selected``. A result is accepted only if all ``n_draws`` draws have exactly that size.
     """
     for width in _BAND_WIDTHS:
-        found = lookup_table(_search_band(entries, draw, width, sums or {}))
-        if found.count() == n_draws:
+        found = Summary.compute(_search_band(entries, draw, width, sums or {}))
+        if found.n_rows == n_draws:
             return found
     raise ValueError("cannot draw an exact number of customers: client_id is not unique")
 

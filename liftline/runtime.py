@@ -1,7 +1,7 @@
 """How jobs use the cluster: durable intermediate results, size-checked collects, parallel actions.
 
-Every collect and every explicit broadcast in the library goes through this module, behind a limit
-on the number of rows.
+Whatever the library collects beyond a single row goes through this module, behind a limit on the
+number of rows. Only rows that have passed such a limit are broadcast on request.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -83,12 +83,30 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def lookup_table(summary: DataFrame) -> DataFrame:
-    """Compute a summary for joining: broadcast if it proves small, else stored and shuffled."""
-    head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SUMMARY_ROWS:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+class Summary(NamedTuple):
+    """A computed table that is expected to be small, and the number of rows that it has."""
+
+    rows: DataFrame
+    n_rows: int
+
+    @classmethod
+    def compute(cls, table: DataFrame) -> Summary:
+        """Keep the rows in memory if they prove few, and in the shared folder otherwise."""
+        head = table.limit(MAX_SUMMARY_ROWS + 1).toArrow()
+        if head.num_rows <= MAX_SUMMARY_ROWS:
+            return cls(table.sparkSession.createDataFrame(head, table.schema), head.num_rows)
+        stored = materialize(table)
+        return cls(stored, stored.count())
+
+    def for_join(self, condition: str = "true") -> DataFrame:
+        """The rows that meet a condition, to be broadcast if few and shuffled otherwise."""
+        rows = self.rows.where(condition)
+        return F.broadcast(rows) if self.n_rows <= MAX_SUMMARY_ROWS else rows
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Compute a summary that is only needed as one side of a join."""
+    return Summary.compute(table).for_join()
 
 
 def spread(rows: DataFrame) -> DataFrame:
