@@ -36,7 +36,7 @@ from liftline.operators.ranking import (
 )
 from liftline.operators.sampling import N_DRAWS, random_selection_totals
 from liftline.operators.tiers import QUARTILES, SKETCH_ACCURACY, TIER_LABELS
-from liftline.runtime import lookup_table, run_parallel
+from liftline.runtime import lookup_table, run_parallel, spread
 from liftline.schema import BUDGETS, SEED
 
 AUDIENCE_PCT = 20
@@ -180,11 +180,11 @@ def random_baseline(
 def budget_sweep(
     scored: DataFrame, budgets: Sequence[int] = BUDGETS, n_draws: int = N_DRAWS, seed: int = SEED
 ) -> DataFrame:
-    """Ranked against random targeting at each budget, on one model's predictions."""
+    """Ranked against random targeting at each budget, on one model's stored predictions."""
     ranked, random = run_parallel(
         scored.sparkSession,
         lambda: ranked_gain(scored, (), budgets),
-        lambda: random_baseline(scored, (), budgets, n_draws, seed),
+        lambda: random_baseline(spread(scored), (), budgets, n_draws, seed),
     )
     return ranked.join(random.drop("n_selected"), "budget_pct", "left").selectExpr(
         "budget_pct",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftline.operators import targeting
 from liftline.operators.leaderboard import best_predictions
+from liftline.operators.metrics import outcomes
 from liftline.plans import inputs, outputs
 from liftline.runtime import materialize, run_parallel, spread
 from liftline.sources.workspace import Workspace
@@ -56,12 +57,14 @@ def approx_budget_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare uplift-ranked with random targeting at eight budgets, for the best model."""
     best = best_predictions(inputs.holdout_predictions(spark, data_dir))
-    return store_budget_sweep(Workspace.open(spark, out_dir), best)
+    # One model's rows may fill only a few of the log's files, so deal them out again.
+    balanced = materialize(outcomes(best).repartition("client_id"))
+    return store_budget_sweep(Workspace.open(spark, out_dir), balanced)
 
 
 def store_budget_sweep(out: Workspace, predictions: DataFrame) -> DataFrame:
     """Export the sweep of one model's predictions, and report it with the gain of the whole set."""
-    sweep = materialize(targeting.budget_sweep(spread(predictions)).coalesce(1).sort("budget_pct"))
+    sweep = materialize(targeting.budget_sweep(predictions).coalesce(1).sort("budget_pct"))
     whole = targeting.incremental_gain(predictions).where("audience = 'All'")
     sections = {"Gain of the whole validation set": whole, "Gain by budget": sweep}
     run_parallel(

@@ -59,6 +59,6 @@ def hourly_traffic(requests: DataFrame, forests: ForestPair) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """The request stream, dealt out to all cores: a batch is often a single file."""
+    """The request stream, dealt out over the cluster, because a batch is often one large file."""
     stream = file_stream(spark, table_path(data_dir, "scoring_requests"), REQUEST_SCHEMA, pace)
-    return stream.repartition(spark.sparkContext.defaultParallelism, "request_id")
+    return stream.repartition("request_id")
