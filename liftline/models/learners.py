@@ -1,4 +1,4 @@
-"""The MLlib learners that estimate one arm's chance of buying."""
+"""The learners that estimate one arm's chance of buying."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from typing import Any
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftline.models.logistic import NewtonLogistic
 from liftline.runtime import materialize
 from liftline.schema import SEED
 
@@ -30,15 +31,14 @@ class Learner:
     seed: int = SEED
 
     def estimator(self, n_rows: int) -> Estimator:
-        """The MLlib estimator for an arm with ``n_rows`` training rows."""
+        """The estimator for an arm with ``n_rows`` training rows."""
         settings = dict(self.settings)
-        if self.family in ("logistic_regression", "l1_logistic"):
+        if self.family == "logistic_regression":
+            return NewtonLogistic(**settings)
+        if self.family == "l1_logistic":
             # C weighs the summed log loss against the penalty, while MLlib minimises the mean.
-            return LogisticRegression(
-                regParam=1 / (settings.pop("C") * n_rows),
-                elasticNetParam=float(self.family == "l1_logistic"),
-                **settings,
-            )
+            penalty = 1 / (settings.pop("C") * n_rows)
+            return LogisticRegression(regParam=penalty, elasticNetParam=1.0, **settings)
         if self.family in _FOREST_FAMILIES:
             # On 0/1 targets, variance picks the same splits as Gini impurity. MLlib's classifier
             # would merge sibling leaves that favour the same class, and lose their probabilities.
@@ -75,7 +75,7 @@ class Learner:
 
 # The three learners that are compared for every campaign.
 STANDARD_SETTINGS = {
-    "logistic_regression": {"C": 1.0, "maxIter": 1000, "tol": 1e-7, "standardization": False},
+    "logistic_regression": {"C": 1.0, "maxIter": 1000},
     "random_forest": {
         "numTrees": 300,
         "maxDepth": 8,
@@ -101,8 +101,8 @@ def standard_learner(algo: str) -> Learner:
 
 def with_probability(model: Model, rows: DataFrame, name: str) -> DataFrame:
     """Add the chance of buying that a fitted model gives each row's ``features``."""
-    vectors = rows.withColumn("_vector", array_to_vector("features"))
-    predicted = model.setFeaturesCol("_vector").transform(vectors)
-    is_forest = isinstance(model, RandomForestRegressionModel)
-    chance = F.col("prediction") if is_forest else vector_to_array("probability")[1]
+    vectors = rows.withColumns({"_x": F.col("features"), "features": array_to_vector("features")})
+    predicted = model.transform(vectors).withColumn("features", F.col("_x"))
+    is_classifier = model.hasParam("probabilityCol")
+    chance = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
     return predicted.select(*rows.columns, chance.alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from liftline.functions.expressions import named, pick, record
 from liftline.models.encoding import ENCODING_FILE, FeatureEncoding
 from liftline.models.learners import Learner, standard_learner, with_probability
+from liftline.models.logistic import LogisticModel
 from liftline.operators.combine import union_shards
 from liftline.operators.metrics import with_uplift
 from liftline.runtime import local_frame, map_parallel
@@ -21,7 +22,12 @@ from liftline.sources.workspace import Workspace
 _KINDS_FILE = "model_kinds.json"
 _MODEL_KINDS = {
     kind.__name__: kind
-    for kind in (LogisticRegressionModel, RandomForestRegressionModel, GBTClassificationModel)
+    for kind in (
+        LogisticModel,
+        LogisticRegressionModel,
+        RandomForestRegressionModel,
+        GBTClassificationModel,
+    )
 }
 
 
@@ -110,9 +116,8 @@ def logistic_coefficients(rows: DataFrame) -> DataFrame:
         if not all(counts[arm]):
             return arm, n_rows, None, None, None, None
         model = standard_learner("logistic_regression").fit(arm_rows(rows, arm), n_rows)
-        objective = model.summary.objectiveHistory[-1] * n_rows
-        weights = model.coefficients.toArray().tolist()
-        return arm, n_rows, objective, model.intercept, weights, model.summary.totalIterations
+        fitted = ("objective", "intercept", "weights", "iterations")
+        return arm, n_rows, *map(model.getOrDefault, fitted)
 
     return local_frame(
         rows.sparkSession,

@@ -21,6 +21,7 @@ from liftline.runtime import local_frame, materialize
 from tests import by_hand
 from tests.support import QUICK_LEARNERS, assert_same_rows, sql_rows
 
+DESIGN_SCHEMA = "client_id string, treatment_flg int, target int, features array<double>"
 THREE_FEATURES = FeatureEncoding((), ("persuadable", "loyalty", "noise"))
 
 
@@ -33,8 +34,7 @@ def planted(spark):
         flag, features = number % 2, [float(rng.integers(2)), rng.random(), rng.normal(0, 1000)]
         chance = 0.05 + 0.5 * features[1] + 0.4 * flag * features[0]
         rows.append((f"c{number}", flag, int(rng.random() < chance), features))
-    schema = "client_id string, treatment_flg int, target int, features array<double>"
-    return materialize(stratified_split(local_frame(spark, rows, schema)))
+    return materialize(stratified_split(local_frame(spark, rows, DESIGN_SCHEMA)))
 
 
 def assert_fits_well(rows, min_auc):
@@ -92,7 +92,7 @@ def test_an_unknown_algo_fails_before_any_work(spark):
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "small_dir", "awkward_dir"])
-def test_logistic_fit_reaches_the_minimum_that_newton_finds(spark, request, folder):
+def test_logistic_fit_reaches_the_minimum_of_a_local_solver(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     for fit in training.logistic_coefficients(spark, data_dir).collect():
         flag = int(fit.arm == "treatment")
@@ -106,6 +106,22 @@ def test_logistic_fit_reaches_the_minimum_that_newton_finds(spark, request, fold
         assert 1 <= fit.n_iterations <= 1000
 
 
+@pytest.mark.parametrize("scale", [1e3, 1e6])
+def test_logistic_fit_converges_despite_one_enormous_customer(spark, scale):
+    rng = np.random.default_rng(1)
+    visits = rng.poisson(6, 2000)
+    x = np.column_stack([np.ones(2000), visits, 500 * visits + rng.normal(0, 300, 2000)])
+    y = (rng.random(2000) < 0.1 + visits / 20).astype(int)
+    x[0, 1:] *= scale
+    rows = [(f"c{i}", 1, int(y[i]), x[i, 1:].tolist()) for i in range(2000)]
+    fit = tlearner.logistic_coefficients(local_frame(spark, rows, DESIGN_SCHEMA)).first()
+    found = np.array([fit.intercept, *fit.weights])
+    assert fit.n_iterations < 50
+    assert fit.objective == pytest.approx(by_hand.logistic_objective(x, y, found))
+    for nudge in rng.normal(1, 1e-3, (200, 3)):
+        assert by_hand.logistic_objective(x, y, found * nudge) >= fit.objective - 1e-6
+
+
 def test_search_tries_every_family_even_without_time(planted):
     result = search.search_arm(tlearner.arm_rows(planted, "treatment"), seconds=0)
     assert [trial.learner.family for trial in result.trials] == list(search.SEARCH_SPACE)
