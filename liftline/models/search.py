@@ -28,7 +28,7 @@ SearchSpace = Mapping[str, Mapping[str, Sequence[Any]]]
 # MLlib cannot draw thresholds at random, so its extra trees are grown on all rows, without a
 # bootstrap, and choose among few thresholds.
 SEARCH_SPACE: SearchSpace = {
-    "l1_logistic": {"C": (0.01, 0.03, 0.1, 0.3, 1.0), "maxIter": (100,)},
+    "l1_logistic": {"C": (0.01, 0.03, 0.1, 0.3, 1.0), "maxIter": (100,), "tol": (1e-4,)},
     "random_forest": {
         "numTrees": (25, 50, 100, 200),
         "maxDepth": (4, 6, 8, 10),

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from liftline.functions.expressions import derive
 from liftline.operators.features import customer_features
+from liftline.operators.receipts import dedup_receipts
 from liftline.operators.requests import validate_requests
+from liftline.operators.totals import products_bought
 from liftline.plans import audit, experiment, explanations, features, requests, scoring, targeting
 from liftline.sources.tables import read_table, read_tables
 from tests.awkward_data import CUTOFF
@@ -33,6 +36,16 @@ def test_features_shuffle_only_pre_aggregated_purchases(spark, awkward_dir, plan
     assert not re.search("store_id|loaded_at|net_weight|Python|Window|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("reduce_lines", [dedup_receipts, products_bought])
+def test_a_card_with_a_third_of_all_lines_is_spread_over_tasks(spark, large_dir, reduce_lines):
+    owner = "IF(pmod(xxhash64(transaction_id), 3) = 0, 'house', client_id)"
+    lines = derive(read_table(spark, large_dir, "purchases"), client_id=owner)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = reduce_lines(lines).selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+
+
 def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, awkward_dir, plan_of):
     assert "BroadcastHashJoin" in plan_of(features.product_mix(spark, awkward_dir))
     with settings(spark, NO_BROADCAST):
