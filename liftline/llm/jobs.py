@@ -4,14 +4,41 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftline.llm import curriculum, decontamination, language, near_duplicates, token_files
+from liftline.llm import (
+    curriculum,
+    decontamination,
+    extraction,
+    language,
+    near_duplicates,
+    page_layouts,
+    quality,
+    secret_scan,
+    token_counts,
+    token_files,
+    url_filter,
+)
+from liftline.runtime import local_frame
 from liftline.sources.tables import read_table
 from liftline.sources.workspace import Workspace
 
 TOKEN_FOLDER = "tokens"
+EXTRACTOR_FOLDER = "models/main_text"
+
+TOKEN_LIMIT = 512
+
+# A document that breaks one of these rules is unusable by any standard.
+BASE_RULES = ("too_short", "repeated_passages")
+
+# Each rule's host, path and verdict.
+URL_RULES = (
+    ("net", "/", url_filter.BLOCK),
+    ("example.net", "/en/", url_filter.ALLOW),
+    ("example.com", "/de/", url_filter.BLOCK),
+    ("org", "/fr/", url_filter.ALLOW),
+)
 
 MIX_BUDGET = 1.5
 MIX_MAX_EPOCHS = 2
@@ -21,6 +48,39 @@ MIX_MAX_EPOCHS = 2
 STANDARD_SCHEDULES = ((2.25, 3.0, 3.75), (1.75, 1.0, 0.25), (2.0, 2.0, 2.0))
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, limit: int = TOKEN_LIMIT, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Count each document's tokens, and say how many of its code points fit within a limit."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_counts.with_prefix_tokens(docs, tokenizer_path).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+        token_counts.chars_within(limit).alias("n_chars_within_limit"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document holds secrets, with counts and a digest of those of known shapes."""
+    kinds = [shape.kind for shape in secret_scan.SHAPES]
+
+    def only(*wanted: str) -> Column:
+        return F.filter("secrets", lambda find: find["kind"].isin(*wanted))
+
+    def listed(finds: Column) -> Column:
+        each = F.transform(finds, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(each, ",")
+
+    return secret_scan.with_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(only(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the standard mix takes from each document, and when training reads it."""
     planned = standard_mix(read_table(spark, data_dir, "documents"))
@@ -49,6 +109,35 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and say whether it passes the base rules and the whole cascade."""
+    docs = quality.with_statistics(read_table(spark, data_dir, "documents"))
+    judged = quality.with_quality(docs, quality.plan_cascade(docs, measured=quality.STATISTICS))
+    base = " OR ".join(quality.RULES[name] for name in BASE_RULES)
+    base_failed = F.expr(quality.condition(base, quality.STATISTICS)).alias("base_failed")
+    return judged.select("doc_id", *quality.STATISTICS, base_failed, "kept")
+
+
+def page_texts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Extract every page's main text, with a saved model or else one trained on common layouts."""
+    if model_dir is None:
+        folder = Workspace.open(spark, out_dir).folder(EXTRACTOR_FOLDER)
+        trees = extraction.fit_extractor(page_layouts.labelled_pages(spark), folder)
+    else:
+        trees = extraction.load_extractor(Workspace.open(spark, model_dir))
+    pages = extraction.with_main_text(read_table(spark, data_dir, "pages"), trees)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the standard rules and else by its host's links."""
+    rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
+    judged = url_filter.with_url_verdict(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out from learning."""
     held_out = F.expr("crc32(CAST(doc_id AS STRING)) % 4 <=> 2")

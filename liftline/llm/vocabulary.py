@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Mapping
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,8 @@ def is_byte_level_bpe(definition: str) -> bool:
     """Whether a tokenizer is a plain byte-level BPE, for which chunks are independent."""
     spec = json.loads(definition)
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+    added = spec.get("added_tokens", ())
+    specials = [token["content"] for token in added]
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         model.get("type") == "BPE"
@@ -74,11 +77,10 @@ def is_byte_level_bpe(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and all(
-            not any(map(token.get, ("single_word", "lstrip", "rstrip")))
-            and set(token["content"]).isdisjoint(WHITE_SPACE)
-            for token in spec.get("added_tokens", ())
-        )
+        and all(chr(code) in model["vocab"] for code in _SPELLING)
+        and not any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip"))
+        and set("".join(specials)).isdisjoint(WHITE_SPACE)
+        and not any(one in other for one, other in permutations(specials, 2))
     )
 
 
