@@ -43,7 +43,7 @@ def utf8(texts: pa.Array) -> list[bytes]:
 class Memo(dict):
     """Remembers the results of a function, and starts afresh once it holds ``capacity`` of them."""
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 500_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], capacity: int = 800_000) -> None:
         super().__init__()
         self._compute, self._capacity = compute, capacity
 

@@ -191,15 +191,15 @@ def _chunk_encoder(definition: str, dtype: type) -> Callable:
     splitter, tokenize = Splitter(tokenizer), tokenizer.model.tokenize
     code = np.dtype(dtype).char
 
-    def encode_piece(piece: str) -> bytes:
-        return array(code, [token.id for token in tokenize(spell(piece))]).tobytes()
-
     def encode_chunk(chunk: str) -> bytes:
         if splitter.special.search(chunk):
             return array(code, tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-        return b"".join([pieces[piece] for piece in splitter.pieces(chunk)])
+        pieces = splitter.pieces(chunk)
+        if len(pieces) == 1:
+            return array(code, [token.id for token in tokenize(spell(chunk))]).tobytes()
+        return b"".join(map(chunks.__getitem__, pieces))
 
-    pieces, chunks = Memo(encode_piece), Memo(encode_chunk)
+    chunks = Memo(encode_chunk)
     return lambda texts: map_chunks(texts, chunks, dtype)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Callable, Mapping
 from itertools import permutations
 
@@ -43,7 +44,9 @@ _LATIN_PIECE = re.compile(
 
 # A vocabulary spells a printable byte as itself, and the others, in order, from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
@@ -77,7 +80,7 @@ def is_byte_level_bpe(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and all(chr(code) in model["vocab"] for code in _SPELLING)
+        and all(byte in model["vocab"] for byte in _SPELLING)
         and not any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip"))
         and set("".join(specials)).isdisjoint(WHITE_SPACE)
         and not any(one in other for one, other in permutations(specials, 2))
@@ -95,6 +98,8 @@ class Splitter:
 
     def pieces(self, text: str) -> list[str]:
         """The stretches of a text within which tokens may merge. Special strings count as text."""
+        if text.isascii():
+            return [text] if text.removeprefix(" ").isalpha() else _LATIN_PIECE.findall(text)
         if _BEYOND_LATIN.search(text):
             return [text[start:end] for _, (start, end) in self._pre_tokenize(text)]
         return _LATIN_PIECE.findall(text)
@@ -102,7 +107,7 @@ class Splitter:
 
 def spell(piece: str) -> str:
     """A piece in the vocabulary's alphabet, which has one character per byte."""
-    return piece.encode().decode("latin-1").translate(_SPELLING)
+    return charmap_decode(piece.encode(), None, _SPELLING)[0]
 
 
 def map_chunks(
