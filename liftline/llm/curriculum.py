@@ -11,94 +11,72 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import derive, let, named, quoted
-from liftline.llm.frames import WORD, broadcast_if_small, shuffle_partitions, unused_name
+from liftline.functions.expressions import let, named, record
+from liftline.llm.frames import (
+    WORD,
+    broadcast_if_small,
+    shuffle_partitions,
+    unused_name,
+    with_fields,
+)
 from liftline.runtime import collect_bounded, local_frame, materialize
 from liftline.schema import SEED, require_columns
 
-MAX_SOURCES = 100_000
-
 Source = str | None
 Schedules = Mapping[Source, Sequence[float]]
 
 _PLAN = "source string, source_size long, target double, rate array<double>, demand array<double>"
 
 
-def with_curriculum(
-    docs: DataFrame,
-    schedules: Schedules | Callable[[list[Source]], Schedules],
-    budget: float = 1.0,
-    max_epochs: float = 2,
-    size: Column | None = None,
-    seed: int = SEED,
-    max_sources: int = MAX_SOURCES,
-) -> DataFrame:
-    """Add ``size``, ``source_size``, the source's ``target``, and the training ``positions``.
-
-    The sources share ``budget`` times the corpus's size, and none gives more than ``max_epochs``
-    times its own. ``size`` counts words by default; pass a token count to mix by tokens. A document
-    has one position per reading. It is read whole or not at all, namely if its middle comes before
-    the target, so a source misses its target by at most half of its largest document.
+@dataclass(frozen=True)
+class Mix:
+    """The sources share ``budget`` times the corpus, none giving over ``max_epochs`` times its own.
 
-    ``schedules`` may be a function of the sources, which it gets by code point, null last. A null
-    source is a source of its own, and one without a schedule is never read. A null or empty text has
-    size 0. Each repeated row is a document, and neither null ids nor ties need any care, as the
-    order comes from a hash of id and text. Reruns agree, however the rows are partitioned.
+    ``schedules`` may be a function of the sources, which it gets by code point, null last. A source
+    without a schedule is never read. ``size`` is SQL; name a token count there to mix by tokens.
     """
-    require_columns(docs, ["doc_id", "text", "source"], "the documents")
-    if budget < 0 or max_epochs <= 0:
-        raise ValueError("the budget must not be negative, and max_epochs must be positive")
-    spark = docs.sparkSession
-    size = F.regexp_count("text", F.lit(WORD)) if size is None else size
-    own, draw, bucket, plan = (unused_name(docs, s) for s in ("size", "draw", "bucket", "plan"))
-
-    # A source's queue is cut into buckets by the first bits of the draw, so no task gets all of it.
-    n_bits = (4 * shuffle_partitions(spark)).bit_length()
-    number = F.shiftright(draw, 64 - n_bits).alias("number")
-    queued = docs.withColumns(
-        {own: F.greatest(size.cast("long"), F.lit(0)), draw: F.xxhash64(F.lit(seed), "doc_id", "text")}
-    ).withColumn(bucket, F.struct(F.col("source").cast("string").alias("source"), number))
-    buckets = materialize(queued.groupBy(bucket).agg(F.sum(own)).toDF("bucket", "size"))
 
-    totals = buckets.groupBy("bucket.source").agg(*named(size="sum(size)", n_buckets="count(*)"))
-    sources = collect_bounded(totals, "sources (see max_sources)", max_sources)
-    sources.sort(key=lambda row: (row.source is None, row.source))
-    sizes = {row.source: row.size for row in sources}
-    rates = _on_common_knots(schedules(list(sizes)) if callable(schedules) else schedules, sizes)
-    weights = {source: _integral(rate)[-1] for source, rate in rates.items()}
-    targets = capped_targets(sizes, weights, budget * sum(sizes.values()), max_epochs)
-    rates = {s: rate * (targets[s] / weights[s] if weights[s] else 0) for s, rate in rates.items()}
+    schedules: Schedules | Callable[[list[Source]], Schedules]
+    budget: float = 1.0
+    max_epochs: float = 2
+    size: str = f"regexp_count(text, r'{WORD}')"
+    seed: int = SEED
+    max_sources: int = 100_000
+
+    def __post_init__(self) -> None:
+        if self.budget < 0 or self.max_epochs <= 0:
+            raise ValueError("the budget must not be negative, and max_epochs must be positive")
 
-    rows = [(s, sizes[s], targets[s], r.tolist(), _integral(r).tolist()) for s, r in rates.items()]
-    per_bucket = _bucket_plans(buckets, local_frame(spark, rows, _PLAN)).toDF(bucket, plan)
-    per_bucket = broadcast_if_small(per_bucket, sum(row.n_buckets for row in sources))
-    so_far = Window.partitionBy(bucket).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
-    middle = unused_name(docs, "middle")
-    placed = queued.withColumn(middle, F.sum(own).over(so_far) - F.col(own) / 2)
-    total_rate = sum(rates.values()) if rates else np.zeros(2)
-    planned = derive(
-        placed.join(per_bucket, bucket),
-        size=own,
-        source_size=f"{plan}.source_size",
-        target=f"{plan}.target",
-        positions=_positions(f"{plan}.before + {middle}", plan, total_rate, max_epochs),
-    )
-    return planned.drop(own, draw, bucket, plan, middle)
 
+def with_curriculum(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Add ``size``, ``source_size``, the source's ``target``, and the training ``positions``.
 
-def in_training_order(planned: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per reading of a document, range-sorted by its ``position``, then by ``doc_id``.
+    A document has one position per reading. However long, it is read whole or not at all, namely if
+    its middle comes before the target, which a source thus misses by half a document at most.
 
-    The result has only ``columns`` if they are given, and otherwise all but ``positions``.
+    A null source is a source of its own, and a null or empty text has size 0. Each repeated row is
+    a document. The order comes from a hash of id and text, so ids may be null or tie, and reruns
+    agree however the rows are partitioned.
     """
-    readings = planned.withColumn("position", F.explode("positions")).drop("positions")
-    ordered = readings.orderBy("position", "doc_id")
-    return ordered if columns is None else ordered.select(*map(quoted, columns))
+    planned, plan = _plan(docs, mix)
+    return with_fields(planned, F.col(plan)).drop(plan)
+
+
+def in_training_order(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Each row, unchanged, once per reading in ``with_curriculum``, range-sorted by position.
+
+    Ties go by ``doc_id``.
+    """
+    planned, plan = _plan(docs, mix)
+    position = unused_name(docs, "position")
+    readings = planned.withColumn(position, F.explode(F.col(plan)["positions"])).drop(plan)
+    return readings.orderBy(position, "doc_id").drop(position)
 
 
 def capped_targets(
@@ -115,6 +93,58 @@ def capped_targets(
     return targets
 
 
+def _plan(docs: DataFrame, mix: Mix) -> tuple[DataFrame, str]:
+    """The documents with the results of ``with_curriculum`` in one new column, and its name."""
+    require_columns(docs, ["doc_id", "text", "source"], "the documents")
+    size, draw, bucket, middle, plan = (
+        unused_name(docs, stem) for stem in ("size", "draw", "bucket", "middle", "plan")
+    )
+    # A source's queue is cut into buckets by the draw's first bits, so no task gets all of it.
+    n_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
+    key = record(source="string(source)", number=f"shiftright({draw}, {64 - n_bits})")
+    queued = (
+        docs.withColumn(size, F.expr(f"greatest(bigint({mix.size}), 0)"))
+        .withColumn(draw, F.xxhash64(F.lit(mix.seed), "doc_id", "text"))
+        .withColumn(bucket, F.expr(key))
+    )
+    buckets = materialize(queued.groupBy(bucket).agg(F.sum(size)).toDF("bucket", "size"))
+    per_bucket, total_rate = _bucket_plans(buckets, mix)
+    so_far = Window.partitionBy(bucket).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
+    placed = queued.withColumn(middle, F.sum(size).over(so_far) - F.col(size) / 2)
+    results = record(
+        size=size,
+        source_size=f"{plan}.source_size",
+        target=f"{plan}.target",
+        positions=_positions(f"{plan}.before + {middle}", plan, total_rate, mix.max_epochs),
+    )
+    planned = placed.join(per_bucket.toDF(bucket, plan), bucket).withColumn(plan, F.expr(results))
+    return planned.drop(size, draw, bucket, middle), plan
+
+
+def _bucket_plans(buckets: DataFrame, mix: Mix) -> tuple[DataFrame, np.ndarray]:
+    """Each bucket's source plan and the size ``before`` it, and all sources' rates added up."""
+    totals = buckets.groupBy("bucket.source").agg(*named(size="sum(size)", n_buckets="count(*)"))
+    found = collect_bounded(totals, "sources (see max_sources)", mix.max_sources)
+    found.sort(key=lambda row: (row.source is None, row.source))
+    sizes = {row.source: row.size for row in found}
+    schedules = mix.schedules(list(sizes)) if callable(mix.schedules) else mix.schedules
+    shapes = _on_common_knots(schedules, sizes)
+    weights = {source: _integral(shape)[-1] for source, shape in shapes.items()}
+    targets = capped_targets(sizes, weights, mix.budget * sum(sizes.values()), mix.max_epochs)
+    rates = {s: shape * targets[s] / (weights[s] or 1) for s, shape in shapes.items()}
+    rows = [(s, sizes[s], targets[s], r.tolist(), _integral(r).tolist()) for s, r in rates.items()]
+    sources = F.broadcast(local_frame(buckets.sparkSession, rows, _PLAN))
+
+    earlier = Window.partitionBy("bucket.source").orderBy("bucket.number")
+    plans = (
+        buckets.withColumn("before", F.sum("size").over(earlier) - F.col("size"))
+        .join(sources, F.expr("bucket.source <=> source"))
+        .select("bucket", F.struct("before", "source_size", "target", "rate", "demand"))
+    )
+    total_rate = sum(rates.values()) if rates else np.zeros(2)
+    return broadcast_if_small(plans, sum(row.n_buckets for row in found)), total_rate
+
+
 def _on_common_knots(schedules: Schedules, sources: Mapping[Source, int]) -> dict:
     """Every source's schedule on one grid of moments, fine enough to change none of them."""
     given = {source: np.asarray(schedules.get(source, [0]), float) for source in sources}
@@ -131,14 +161,6 @@ def _integral(rate: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(rate[:-1] + rate[1:])]) / (2 * (len(rate) - 1))
 
 
-def _bucket_plans(buckets: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each bucket with its source's plan and the size of the source's buckets ``before`` it."""
-    earlier = Window.partitionBy("bucket.source").orderBy("bucket.number")
-    placed = buckets.withColumn("before", F.sum("size").over(earlier) - F.col("size"))
-    joined = placed.join(F.broadcast(sources), F.expr("bucket.source <=> source"))
-    return joined.select("bucket", F.struct("before", "source_size", "target", "rate", "demand"))
-
-
 def _positions(offset: str, plan: str, total_rate: np.ndarray, max_epochs: float) -> str:
     """The positions at which training reaches ``offset`` in each pass over a source's queue."""
     n_steps = len(total_rate) - 1

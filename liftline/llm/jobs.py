@@ -40,13 +40,15 @@ URL_RULES = (
     ("org", "/fr/", url_filter.ALLOW),
 )
 
-MIX_BUDGET = 1.5
-MIX_MAX_EPOCHS = 2
-
 # Weights at the start, middle and end of training: one rises, one falls and one stays. Their
 # integrals are 3, 1 and 2.
 STANDARD_SCHEDULES = ((2.25, 3.0, 3.75), (1.75, 1.0, 0.25), (2.0, 2.0, 2.0))
 
+# The sources, by name, take these schedules in turn.
+STANDARD_MIX = curriculum.Mix(
+    lambda sources: dict(zip(sources, cycle(STANDARD_SCHEDULES))), budget=1.5, max_epochs=2
+)
+
 
 def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = TOKEN_LIMIT, tokenizer_path: str | None = None
@@ -83,7 +85,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the standard mix takes from each document, and when training reads it."""
-    planned = standard_mix(read_table(spark, data_dir, "documents"))
+    planned = curriculum.with_curriculum(read_table(spark, data_dir, "documents"), STANDARD_MIX)
     taken = (F.col("size") * F.size("positions")).alias("taken")
     mixed = planned.select("doc_id", "size", "source_size", "target", taken, "positions")
     return mixed.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
@@ -144,13 +146,3 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.fit_language_model(docs.where("NOT held_out"))
     return language.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
-
-
-def standard_mix(docs: DataFrame) -> DataFrame:
-    """Plan a curriculum in which the sources, by name, take the standard schedules in turn."""
-    return curriculum.with_curriculum(
-        docs,
-        lambda sources: dict(zip(sources, cycle(STANDARD_SCHEDULES))),
-        MIX_BUDGET,
-        MIX_MAX_EPOCHS,
-    )
