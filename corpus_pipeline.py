@@ -32,7 +32,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """List the documents in training order, each as often as the standard mix reads it."""
-    return curriculum.in_training_order(jobs.standard_mix(docs), docs.columns)
+    return curriculum.in_training_order(docs, jobs.STANDARD_MIX)
 
 
 def write_tokens(
