@@ -54,7 +54,6 @@ _OPTIONS = {
     "budget_pct": {"type": int, "help": "percentage of the customers who can be contacted"},
     "algos": {"nargs": "+", "help": "the models to compare"},
     "seconds": {"type": float, "help": "time budget of the search, per arm"},
-    "max_trials": {"type": int, "help": "trial budget of the search, per arm"},
     "shards": {"nargs": "+", "help": "the purchase shards, oldest first"},
     "tables": {"nargs": "+", "help": "the tables to audit"},
     "strict": {"action": "store_true", "help": "fail on unreadable values"},
@@ -87,6 +86,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="folder with one <table>.parquet per raw table")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            type=lambda setting: setting.partition("=")[::2],
+            help="a Spark setting, such as spark.liftline.maxCategories=50000",
+        )
         parameters = inspect.signature(job).parameters
         for option in (option for option in _OPTIONS if option in parameters):
             command.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
@@ -107,4 +114,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, n_shown = jobs()[arguments.pop("job")], arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("liftline").setLevel(logging.INFO)
-    job(build_session(), **arguments).show(n_shown, truncate=False)
+    spark = build_session(settings=dict(arguments.pop("conf")))
+    job(spark, **arguments).show(n_shown, truncate=False)

@@ -8,13 +8,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from liftline.functions.expressions import derive, text_literal
+from liftline.functions.expressions import derive, text_array
 from liftline.functions.numbers import nan_to_null
-from liftline.runtime import collect_bounded
+from liftline.runtime import Limit, collect_bounded
 from liftline.schema import GENDERS, NUMERIC_INPUTS, require_columns
 
 ENCODING_FILE = "feature_columns.json"
-MAX_CATEGORIES = 1_000
+MAX_CATEGORIES = Limit("spark.liftline.maxCategories", 10_000)
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,12 @@ class FeatureEncoding:
         """
         require_columns(inputs, ["gender", *self.numeric_inputs], "the model inputs")
         numbers = [f"CAST({name} AS DOUBLE)" for name in self.numeric_inputs]
-        flags = [f"double(gender <=> {text_literal(name)})" for name in self.gender_categories]
-        vector = f"array({', '.join(numbers + flags)})"
+        # The indicators are cut out of one constant array, so the code is as short for any number.
+        width = len(self.gender_categories)
+        zeros = f"array_repeat(0D, {width})"
+        place = f"int(coalesce(array_position({text_array(self.gender_categories)}, gender), 0))"
+        flags = f"slice(concat({zeros}, array(1D), {zeros}), {width + 2} - {place}, {width})"
+        vector = f"concat(array({', '.join(numbers)}), {flags})"
         return derive(inputs, features=f"IF({self._is_complete}, {vector}, NULL)")
 
     def to_dict(self) -> dict[str, Any]:

@@ -21,11 +21,11 @@ from liftline.models.encoding import FeatureEncoding
 from liftline.models.tree_math import Tree
 from liftline.operators.metrics import with_uplift
 from liftline.operators.reasons import with_top_features
-from liftline.runtime import collect_columns
+from liftline.runtime import Limit, collect_columns
 from liftline.schema import ARMS, require_columns
 
-# Forests are sent to every executor. At 48 bytes a node, this keeps them under 100 MB.
-MAX_NODES = 2_000_000
+# Forests are sent to every executor. At 48 bytes a node, the default keeps them under 100 MB.
+MAX_NODES = Limit("spark.liftline.maxForestNodes", 2_000_000)
 
 # Executors then need NumPy and PyArrow only, not an installed copy of the library.
 cloudpickle.register_pickle_by_value(tree_math)

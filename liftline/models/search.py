@@ -1,7 +1,7 @@
 """Choosing one arm's model family and settings by AUC, within a time budget.
 
 Every family is tried with cheap settings. The search then climbs: it tries the untested neighbours
-of the best trial so far, side by side, until none is better or time or trials run out.
+of the best trial so far, side by side, until none is better or the time is up.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 
 from liftline.models.learners import Learner, with_probability
 from liftline.operators.sampling import stratified_split
-from liftline.runtime import MAX_PARALLEL_ACTIONS, map_parallel, materialize
+from liftline.runtime import map_parallel, materialize
 from liftline.schema import SEED
 
 SEARCH_SECONDS = 120
-MAX_TRIALS = 10
 
 SearchSpace = Mapping[str, Mapping[str, Sequence[Any]]]
 
@@ -70,13 +69,12 @@ class SearchResult(NamedTuple):
 def search_arm(
     rows: DataFrame,
     seconds: float = SEARCH_SECONDS,
-    max_trials: int = MAX_TRIALS,
     space: SearchSpace = SEARCH_SPACE,
     seed: int = SEED,
 ) -> SearchResult:
     """Search on one arm's training rows, a quarter of which is held back to score the trials.
 
-    The result is repeatable as long as it is ``max_trials`` or the climb that ends the search.
+    The result is repeatable unless it is the clock that ends the search.
     """
     deadline = time.monotonic() + seconds
     examples = rows.select("client_id", "treatment_flg", "target", "features")
@@ -89,16 +87,16 @@ def search_arm(
         auc = BinaryClassificationEvaluator(rawPredictionCol="chance", labelCol="target", numBins=0)
         return Trial(learner, auc.evaluate(scored))
 
-    trials: list[Trial] = []
-    pending = [_starting_point(family, space, seed) for family in space]
-    while pending:
-        trials += map_parallel(rows.sparkSession, run, pending)
-        best = max(trials, key=lambda trial: trial.auc)
-        tried = [trial.learner for trial in trials]
-        room = min(max_trials - len(trials), MAX_PARALLEL_ACTIONS)
-        if room <= 0 or time.monotonic() >= deadline:
-            break
-        pending = [step for step in _neighbours(best.learner, space) if step not in tried][:room]
+    def run_in_time(learner: Learner) -> Trial | None:
+        return run(learner) if time.monotonic() < deadline else None
+
+    spark = rows.sparkSession
+    trials = map_parallel(spark, run, [_starting_point(family, space, seed) for family in space])
+    best = None
+    while (leader := max(trials, key=lambda trial: trial.auc)) is not best:
+        best, tried = leader, [trial.learner for trial in trials]
+        steps = [step for step in _neighbours(best.learner, space) if step not in tried]
+        trials += filter(None, map_parallel(spark, run_in_time, steps))
     return SearchResult(trials, best, best.learner.fit(split, n_rows), n_rows)
 
 

@@ -88,7 +88,7 @@ def rank_by_uplift(
 
 
 def sort_by_uplift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ranks of ``rank_by_uplift`` on rows that are stored in that order."""
+    """The ranks of ``rank_by_uplift``, all exact, on stored rows that are cheap to read again."""
     return with_rank(scored, [F.desc_nulls_last("uplift_score"), "client_id"], by, "score_rank")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftline.models.bundle import Bundle, save_bundle
 from liftline.models.learners import Learner, standard_learner
-from liftline.models.search import MAX_TRIALS, SEARCH_SECONDS
+from liftline.models.search import SEARCH_SECONDS
 from liftline.models.tlearner import saved_trees
 from liftline.operators.leaderboard import CANDIDATES
 from liftline.plans import (
@@ -48,7 +48,6 @@ class Campaign:
     out: Workspace
     learners: Sequence[Learner] = tuple(map(standard_learner, CANDIDATES))
     search_seconds: float = SEARCH_SECONDS
-    max_trials: int = MAX_TRIALS
 
     def run(self) -> DataFrame:
         """Run from the first unfinished stage on, and read the exported contact list back."""
@@ -98,7 +97,7 @@ class Campaign:
 
     def _search_models(self) -> None:
         design = training.stored_split(self.out)
-        training.search_models(self.out, design, self.search_seconds, self.max_trials)
+        training.search_models(self.out, design, self.search_seconds)
 
     def _build_bundle(self) -> None:
         thresholds = tiers.store_thresholds(self.out, self.out.read_table(outputs.TIERED_FEATURES))

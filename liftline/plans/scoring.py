@@ -99,7 +99,7 @@ def store_contact_list(out: Workspace, forests: ForestPair, cohort: DataFrame) -
     }
     run_parallel(
         out.spark,
-        lambda: out.write_csv(outputs.CONTACT_CSV, contacts),
+        lambda: out.write_csv(outputs.CONTACT_CSV, contacts.orderBy("score_rank")),
         lambda: out.write_report(outputs.CONTACT_REPORT, "Contact list", sections),
     )
     return contacts

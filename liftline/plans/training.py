@@ -106,11 +106,10 @@ def automl_search(
     data_dir: str,
     out_dir: str | None = None,
     seconds: float = search.SEARCH_SECONDS,
-    max_trials: int = search.MAX_TRIALS,
 ) -> DataFrame:
     """Search families and settings for each arm, and add the chosen pair to the comparison."""
     out = Workspace.open(spark, out_dir)
-    return search_models(out, _split_from_raw(out, data_dir), seconds, max_trials)
+    return search_models(out, _split_from_raw(out, data_dir), seconds)
 
 
 def cross_validated_forest(
@@ -207,13 +206,13 @@ def compare_models(out: Workspace, design: Design, learners: Sequence[Learner])
     )
 
 
-def search_models(out: Workspace, design: Design, seconds: float, max_trials: int) -> DataFrame:
+def search_models(out: Workspace, design: Design, seconds: float) -> DataFrame:
     """Do the work of ``automl_search`` on a split, whose validation rows never steer the choice."""
     training = design.rows.where(_TRAIN)
     tlearner.trainable_sizes(training)
 
     def search_arm(arm: str) -> search.SearchResult:
-        return search.search_arm(tlearner.arm_rows(training, arm), seconds, max_trials)
+        return search.search_arm(tlearner.arm_rows(training, arm), seconds)
 
     results = dict(zip(ARMS, map_parallel(out.spark, search_arm, ARMS)))
     pair = TLearnerModel({arm: result.model for arm, result in results.items()}, design.encoding)

@@ -33,6 +33,17 @@ Result = TypeVar("Result")
 _checkpoint_lock = threading.Lock()
 
 
+class Limit(NamedTuple):
+    """The most rows that a job collects, unless the session's ``setting`` names another number."""
+
+    setting: str
+    default: int
+
+
+# Strata, models, columns and the like.
+MAX_GROUPS = Limit("spark.liftline.maxGroups", 100_000)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make Spark checkpoint into it.
 
@@ -58,20 +69,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def collect_bounded(summary: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:
+def collect_bounded(summary: DataFrame, what: str, max_rows: int | Limit = MAX_GROUPS) -> list[Row]:
     """Collect all rows of a summary, or fail if there are more of ``what`` than ``max_rows``."""
-    rows = summary.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows:,} {what}")
-    return rows
+    return _fetch_bounded(summary, lambda head: head.collect(), what, max_rows)
 
 
-def collect_columns(table: DataFrame, what: str, max_rows: int) -> dict[str, np.ndarray]:
+def collect_columns(table: DataFrame, what: str, max_rows: int | Limit) -> dict[str, np.ndarray]:
     """``collect_bounded`` by way of Arrow, into one array per column."""
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        raise ValueError(f"expected at most {max_rows:,} {what}")
-    return {name: head[name].to_numpy() for name in head.column_names}
+    rows = _fetch_bounded(table, lambda head: head.toArrow(), what, max_rows)
+    return {name: rows[name].to_numpy() for name in rows.column_names}
+
+
+def _fetch_bounded(
+    table: DataFrame, fetch: Callable[[DataFrame], Result], what: str, max_rows: int | Limit
+) -> Result:
+    advice = ""
+    if isinstance(max_rows, Limit):
+        advice = f"; raise {max_rows.setting} to allow more"
+        max_rows = int(table.sparkSession.conf.get(max_rows.setting, str(max_rows.default)))
+    rows = fetch(table.limit(max_rows + 1))
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows:,} {what}{advice}")
+    return rows
 
 
 def local_frame(
@@ -109,13 +128,15 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return Summary.compute(table).for_join()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scanned or materialized table ahead of costly per-row work.
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether a scanned or materialized table has a partition for every core."""
+    return rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism
 
-    A table that has enough partitions already is left where it is.
-    """
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a table ahead of costly per-row work, unless it has one already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows if fills_cluster(rows) else rows.repartition(cores)
 
 
 def map_parallel(

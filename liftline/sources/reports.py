@@ -6,9 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftline.runtime import collect_bounded, map_parallel
+from liftline.runtime import Limit, collect_bounded, map_parallel
 
-MAX_REPORT_ROWS = 10_000
+MAX_REPORT_ROWS = Limit("spark.liftline.maxReportRows", 10_000)
 
 Section = DataFrame | str
 

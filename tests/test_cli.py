@@ -9,8 +9,10 @@ from liftline.streaming.runner import Pace
 
 
 def test_a_job_runs_with_its_options(spark, awkward_dir, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["table_audit", awkward_dir, "--tables", "products", "coupons"])
+    given = {}
+    monkeypatch.setattr(cli, "build_session", lambda settings: given.update(settings) or spark)
+    cli.main(["table_audit", awkward_dir, "--tables", "products", "coupons", "--conf", "a.b=c=d"])
+    assert given == {"a.b": "c=d"}
     printed = capsys.readouterr().out
     assert "products" in printed and "coupons" in printed and "uplift_train" not in printed
 

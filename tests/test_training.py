@@ -130,9 +130,25 @@ def test_search_tries_every_family_even_without_time(planted):
 
 def test_search_climbs_to_better_settings(planted):
     space = {"l1_logistic": {"C": (1e-6, 1e-5, 1e-4, 1.0, 2.0)}}
-    result = search.search_arm(tlearner.arm_rows(planted, "treatment"), max_trials=3, space=space)
-    assert [trial.learner.settings["C"] for trial in result.trials] == [1e-4, 1.0, 1e-5]
-    assert result.best == result.trials[1] and result.best.auc > 0.7
+    result = search.search_arm(tlearner.arm_rows(planted, "treatment"), space=space)
+    assert [trial.learner.settings["C"] for trial in result.trials] == [1e-4, 1.0, 1e-5, 2.0]
+    assert result.best.auc == max(trial.auc for trial in result.trials) > 0.7
+
+
+def test_a_tree_family_climbs_for_as_long_as_it_gains(spark):
+    # Made up for the test: each level of a tree can find one more of four causes of buying.
+    causes = np.random.default_rng(2).random((1_200, 4)) < 0.2
+    rows = [(f"c{i}", 1, int(own.any()), (1.0 * own).tolist()) for i, own in enumerate(causes)]
+    forest = {
+        "maxDepth": (0, 1, 2, 3, 4),
+        "numTrees": (1, 2, 3),
+        "minInstancesPerNode": (1, 2, 3),
+        "featureSubsetStrategy": ("all",),
+    }
+    examples = local_frame(spark, rows, DESIGN_SCHEMA)
+    result = search.search_arm(examples, space={"extra_trees": forest})
+    assert (result.best.learner.settings["maxDepth"], result.best.auc) == (4, 1)
+    assert len(result.trials) == 16
 
 
 @pytest.mark.slow
