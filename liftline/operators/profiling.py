@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from liftline.functions.expressions import (
     derive,
+    let,
     named,
     one_row_each,
     pick,
@@ -31,8 +32,18 @@ _MERGE_GROUPS = 256
 
 
 def preview(table: DataFrame, order: Sequence[str] = (), n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` rows in the given order, or any ``n`` rows without reading the rest."""
-    return (table.orderBy(*map(quoted, order)) if order else table).limit(n)
+    """The first ``n`` rows in the given order, or any ``n`` rows without reading the rest.
+
+    A pass over the leading column alone finds how far the first rows reach. That bound goes to the
+    scan, which can then skip every file and row group beyond it.
+    """
+    if not order:
+        return table.limit(n)
+    leading = F.col(quoted(order[0]))
+    if dict(table.dtypes)[order[0]] in ("string", "int", "bigint"):
+        bound = table.select(leading).orderBy(leading).limit(n).agg(F.max(leading)).first()[0]
+        table = table.where(leading.isNull() | (leading <= F.lit(bound)))
+    return table.orderBy(*map(quoted, order)).limit(n)
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -182,13 +193,21 @@ def _value_counts(table: DataFrame) -> DataFrame:
 
 
 def _as_text(value: str, dtype: str) -> str:
-    """A value as text. Doubles are written without an exponent wherever a decimal holds them."""
+    """A value as text. A double gets the fewest digits that identify it, and no exponent."""
     plain = f"CAST({value} AS STRING)"
     if dtype != "double":
         return plain
-    decimal = f"try_cast({value} AS DECIMAL(38, 20))"
-    digits = rf"regexp_replace(format_number({decimal}, 20), r',|(?<=\d)0+$', '')"
-    return f"IF(CAST({decimal} AS DOUBLE) = {value}, {digits}, {plain})"
+    # The cast does not always find the shortest digits, so each number of them is tried.
+    forms = f"transform(sequence(0, 17), n -> format_string('%.' || n || 'e', abs({value})))"
+    shortest = f"split(filter({forms}, form -> double(form) = abs({value}))[0], 'e')"
+    written = (
+        "CASE WHEN whole <= 0 THEN '0.' || repeat('0', -whole) || digits"
+        " WHEN whole >= length(digits) THEN rpad(digits, whole, '0') || '.0'"
+        " ELSE left(digits, whole) || '.' || substr(digits, whole + 1) END"
+    )
+    expanded = let("digits", "replace(parts[0], '.')", let("whole", "int(parts[1]) + 1", written))
+    signed = f"IF({value} < 0, '-', '') || {let('parts', shortest, expanded)}"
+    return f"IF(abs({value}) < double('Infinity'), {signed}, {plain})"
 
 
 def _keys(table: DataFrame, key: str, tag: int) -> DataFrame:

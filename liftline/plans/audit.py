@@ -1,8 +1,9 @@
-"""Data audits. They report what they find and never fail because of it."""
+"""Data audits. They report bad data and unreadable tables, and fail only if Spark itself does."""
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, TypeVar
 
@@ -38,6 +39,11 @@ _PROFILE_SCHEMA = (
     " null_pct double, n_unique long"
 )
 
+# Spark's error conditions for files that are missing, damaged or not a table that it can hold.
+_LOAD_FAILURE = re.compile(
+    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|PARQUET_TYPE_\w+)[.\]].*"
+)
+
 Finding = TypeVar("Finding")
 
 
@@ -76,11 +82,13 @@ def raw_data_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first five rows of every raw table, in the order of its columns, as JSON."""
+    """Number the first five rows of every raw table, in the order of its columns, as JSON."""
 
     def first_rows(table: DataFrame) -> DataFrame:
-        rows = profiling.preview(table, table.columns)
-        return rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS row_json")
+        in_order = "posexplode(sort_array(collect_list(struct(*)))) AS (position, row)"
+        rows = profiling.preview(table, table.columns).selectExpr(in_order)
+        as_json = "to_json(row, map('ignoreNullFields', 'false')) AS row_json"
+        return rows.selectExpr("position + 1 AS row_number", as_json)
 
     return _per_table(spark, data_dir, first_rows)
 
@@ -159,9 +167,11 @@ def _examine(
         try:
             return check(read_table(spark, data_dir, name)), None
         except (PySparkException, Py4JJavaError) as error:
-            message = str(getattr(error, "java_exception", error)).splitlines()[0]
-            logger.warning("table %s could not be loaded: %s", name, message)
-            return None, message
+            failure = _LOAD_FAILURE.search(str(error))
+            if failure is None:
+                raise
+            logger.warning("table %s could not be loaded: %s", name, failure[0])
+            return None, failure[0]
 
     outcomes = dict(zip(names, map_parallel(spark, attempt, names)))
     findings = {name: found for name, (found, error) in outcomes.items() if error is None}
