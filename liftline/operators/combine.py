@@ -1,4 +1,4 @@
-"""Unions by column name, and joins in which a null key is a value like any other."""
+"""Unions by column name, joins in which null keys match, and filters that spare a shuffle."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import quoted
+from liftline.functions.expressions import named, quoted
+
+# A Bloom filter has at most this many 64-bit words, whatever the number of keys. Up to ten million
+# keys, it lets through fewer than one other row in a hundred.
+FILTER_WORDS = 1 << 22
 
 
 def union_shards(shards: Iterable[DataFrame]) -> DataFrame:
@@ -25,15 +29,26 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns, and a few others. Nulls are equal.
+
+    ``rows`` are not shuffled: the keys are hashed into a Bloom filter of fixed size, which is
+    broadcast. Very many keys only make it let more of the other rows through.
+    """
+    types = {field.name: field.dataType for field in rows.schema}
+    hashed = F.xxhash64(*(F.col(quoted(name)).cast(types[name]) for name in keys.columns))
+    word = f"shiftright(_hash, 18) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    words = keys.select(hashed.alias("_hash")).groupBy(*named(_word=word))
+    bloom = F.broadcast(words.agg(*named(_bits=f"bit_or({bits})")))
+    is_set = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+    return rows.withColumn("_hash", hashed).join(bloom, is_set, "semi").drop("_hash")
+
+
 def unseen_rows(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of ``arrivals`` that equal no row of a much larger ``history``.
 
-    An anti-join cannot broadcast its left side, so it would always shuffle the whole history.
-    History is first narrowed to the rows whose hash occurs among the arrivals, a join that Spark
-    runs as a broadcast if those hashes prove small. The exact comparison then sees only these.
+    Only the part of the history that may hold an arrival is shuffled for the exact comparison.
     """
-    columns = arrivals.columns
-    fingerprint = F.xxhash64(*columns)
-    wanted = arrivals.select(fingerprint.alias("_fingerprint"))
-    suspects = history.select(*columns).join(wanted, fingerprint == F.col("_fingerprint"), "semi")
-    return join_null_safe(arrivals, suspects, columns, "anti")
+    suspects = possibly_among(history.select(*map(quoted, arrivals.columns)), arrivals)
+    return join_null_safe(arrivals, suspects, arrivals.columns, "anti")

@@ -31,6 +31,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def signature(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of the data files at ``path``; ``None`` without any."""
+    if not exists(spark, path):
+        return None
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

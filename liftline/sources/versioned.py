@@ -16,15 +16,48 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from liftline.operators.combine import join_null_safe
+from liftline.functions.expressions import derive, over, quoted
+from liftline.operators.combine import join_null_safe, possibly_among, union_shards
 from liftline.sources import files
 from liftline.sources.workspace import Workspace
 
 _DATA = "data"
 _VERSIONS = "versions"
 
-# Reading folds at most this many folders together; the upsert after that rewrites them as one.
+# A table is read from at most this many folders, and the upsert after that merges the newest ones.
 MAX_LAYERS = 8
+# A folder is rewritten once the later ones together have reached this share of its size.
+REWRITE_SHARE = 0.5
+
+
+@dataclass(frozen=True)
+class VersionLog:
+    """Small documents in ``folder``, numbered from 1 without gaps. Each appears whole, and once."""
+
+    folder: Workspace
+
+    def latest(self) -> dict[str, Any] | None:
+        """The last document, found by bisection so that a long log is never listed."""
+        found, missing = 0, 1
+        while self.folder.has(self._name(missing)):
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            if self.folder.has(self._name(middle)):
+                found = middle
+            else:
+                missing = middle
+        return self.folder.read_json(self._name(found)) if found else None
+
+    def append(self, latest: dict[str, Any] | None, **content: Any) -> None:
+        """Add the document after ``latest``, or fail if another job has done so meanwhile."""
+        number = latest["number"] + 1 if latest else 1
+        text = json.dumps({"number": number, **content})
+        files.publish_text(self.folder.spark, self.folder.path(self._name(number)), text)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{_VERSIONS}/{number:012d}.json"
 
 
 @dataclass(frozen=True)
@@ -43,28 +76,34 @@ class VersionedTable:
         latest = self._latest()
         return latest["notes"] if latest else {}
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the latest version. Given ``keys``, only theirs, and no other is shuffled."""
         latest = self._latest()
         if latest is None:
             raise FileNotFoundError(f"there is no table in {self.folder.root}")
-        reader = self.folder.spark.read.schema(StructType.fromJson(latest["schema"]))
-        table, *changes = (reader.parquet(self.folder.path(name)) for name in latest["layers"])
-        for rows in changes:
-            table = self._overlay(table, rows)
-        return table
+        layers = self._open(latest["layers"], StructType.fromJson(latest["schema"]))
+        if keys is None:
+            return self._overlay(*layers)
+        keys = keys.select(*self.key)
+        narrowed = self._overlay(*(possibly_among(layer, keys) for layer in layers))
+        return join_null_safe(narrowed, keys, self.key, "semi")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._latest(), [], rows, notes)
+        self._commit(self._latest(), [self.stage("rows", rows)], rows.schema, notes)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the rows with the same keys and add the others. Only ``rows`` are written."""
+        """Replace the rows with the same keys and add the others, at a cost that follows ``rows``.
+
+        The table keeps its columns and gains new ones. A row is null in those that it came without.
+        """
         latest = self._latest()
-        layers = latest["layers"] if latest else []
-        if len(layers) >= MAX_LAYERS:
-            layers, rows = [], self._overlay(self.read(), rows)
-        self._commit(latest, layers, rows, notes)
+        schema = _widened(StructType.fromJson(latest["schema"]) if latest else rows.schema, rows)
+        layers = [*(latest["layers"] if latest else []), self.stage("rows", rows)]
+        if len(layers) > MAX_LAYERS:
+            start = self._first_to_merge(layers)
+            layers[start:] = [self.stage("rows", self._overlay(*self._open(layers[start:], schema)))]
+        self._commit(latest, layers, schema, notes)
 
     def stage(self, kind: str, rows: DataFrame) -> str:
         """Write rows to a new subfolder and return its name, for a version's notes to record."""
@@ -82,22 +121,38 @@ class VersionedTable:
         names = files.list_names(self.folder.spark, self.folder.path(_DATA))
         return [self.folder.path(f"{_DATA}/{name}") for name in names if name not in in_use]
 
-    def _overlay(self, table: DataFrame, rows: DataFrame) -> DataFrame:
-        return join_null_safe(table, rows.select(*self.key), self.key, "anti").unionByName(rows)
+    def _open(self, layers: Sequence[str], schema: StructType) -> list[DataFrame]:
+        reader = self.folder.spark.read.schema(schema)
+        return [reader.parquet(self.folder.path(name)) for name in layers]
+
+    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
+        """Each key's newest row. The changes are settled first, so the base meets a single join."""
+        if not changes:
+            return base
+        stacked = union_shards(derive(rows, _age=f"{-n}") for n, rows in enumerate(changes))
+        ranked = derive(stacked, _age=f"rank() {over(list(map(quoted, self.key)), '_age')}")
+        newest = ranked.where("_age = 1").drop("_age") if len(changes) > 1 else changes[0]
+        return join_null_safe(base, stacked.select(*self.key), self.key, "anti").unionByName(newest)
+
+    def _first_to_merge(self, layers: Sequence[str]) -> int:
+        """The oldest folder that is due for a rewrite, or else the last but one."""
+        sizes = [files.size(self.folder.spark, self.folder.path(name)) for name in layers]
+        due = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= REWRITE_SHARE * size)
+        return min([*due, len(layers) - 2])
 
     def _latest(self) -> dict[str, Any] | None:
-        names = files.list_names(self.folder.spark, self.folder.path(_VERSIONS))
-        complete = [name for name in names if name.endswith(".json")]
-        return self.folder.read_json(f"{_VERSIONS}/{complete[-1]}") if complete else None
+        return VersionLog(self.folder).latest()
 
     def _commit(
-        self, latest: dict | None, layers: list[str], rows: DataFrame, notes: dict[str, Any]
+        self, latest: dict | None, layers: list[str], schema: StructType, notes: dict[str, Any]
     ) -> None:
-        version = {
-            "number": latest["number"] + 1 if latest else 1,
-            "layers": [*layers, self.stage("rows", rows)],
-            "schema": rows.schema.jsonValue(),
-            "notes": notes,
-        }
-        path = self.folder.path(f"{_VERSIONS}/{version['number']:012d}.json")
-        files.publish_text(self.folder.spark, path, json.dumps(version))
+        VersionLog(self.folder).append(latest, layers=layers, schema=schema.jsonValue(), notes=notes)
+
+
+def _widened(stored: StructType, rows: DataFrame) -> StructType:
+    """The stored columns and then the new ones of ``rows``. No column may change its type."""
+    types = {field.name: field.dataType.simpleString() for field in stored}
+    changed = [name for name, dtype in rows.dtypes if types.get(name, dtype) != dtype]
+    if changed:
+        raise ValueError(f"an upsert cannot change the type of: {', '.join(changed)}")
+    return StructType([*stored, *(field for field in rows.schema if field.name not in types)])

@@ -12,14 +12,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from liftline.functions.expressions import derive, named
+from liftline.functions.expressions import derive
 from liftline.functions.times import time_literal
 from liftline.operators import totals
-from liftline.operators.combine import union_shards, unseen_rows
+from liftline.operators.combine import union_shards
 from liftline.operators.features import features_from_totals
 from liftline.operators.receipts import dedup_receipts, identified, leakage_cutoff, pre_cutoff
 from liftline.runtime import run_parallel
 from liftline.schema import LIFETIME_FEATURES, LINE_COLUMNS
+from liftline.sources.ledger import Ledger
 from liftline.sources.versioned import VersionedTable
 from liftline.sources.workspace import Workspace
 
@@ -44,15 +45,17 @@ class LifetimeStore:
         if _is_applied(shard, notes):
             return
         shards = [*notes.get("shards", []), shard]
-        ledger = _extend_ledger(table, notes.get("receipts", []), dedup_receipts(identified(lines)))
-        gains = totals.lifetime_features(table.read_staged(ledger[-1:]))
+        arrivals = dedup_receipts(identified(lines))
+        ledger = _receipt_ledger(table, notes, arrivals).extended(arrivals)
+        unseen = ledger.newest()
+        gains = totals.lifetime_features(unseen)
         changed = derive(gains, n_stored="0L")
         if notes:
-            stored = table.read().select("client_id", *LIFETIME_FEATURES, *named(n_stored="1L"))
-            changed = totals.add_up(changed.unionByName(stored.join(gains, "client_id", "semi")))
+            stored = table.read(keys=unseen).select("client_id", *LIFETIME_FEATURES)
+            changed = totals.add_up(changed.unionByName(derive(stored, n_stored="1L")))
         action = "IF(n_stored = 0, 'inserted', 'updated')"
         rows = derive(changed, merge_action=action, merge_number=str(len(shards))).drop("n_stored")
-        table.upsert(rows, shards=shards, receipts=ledger)
+        table.upsert(rows, shards=shards, receipts=ledger.batches)
 
 
 class FeatureStore:
@@ -85,20 +88,22 @@ class FeatureStore:
         due = pre_cutoff(uncounted, cutoff)
         bought = due.where("product_id IS NOT NULL").select("client_id", "product_id").distinct()
         later = uncounted.where(f"transaction_datetime > {time_literal(cutoff)}")
+        arrivals = dedup_receipts(known)
+        counted = _receipt_ledger(table, notes, arrivals)
+        paired = Ledger(table.folder.folder("pairs"), bought.schema, notes.get("pairs", ()))
         receipts, pairs, waiting = run_parallel(
             lines.sparkSession,
-            lambda: _extend_ledger(table, notes.get("receipts", []), dedup_receipts(known)),
-            lambda: _extend_ledger(table, notes.get("pairs", []), bought),
+            lambda: counted.extended(arrivals),
+            lambda: paired.extended(bought),
             lambda: table.stage("waiting", later),
         )
 
         parts = [
-            totals.receipt_totals(table.read_staged(receipts[-1:]), time_literal(cutoff)),
+            totals.receipt_totals(receipts.newest(), time_literal(cutoff)),
             totals.product_totals(totals.single_lines(due), products).drop("n_distinct_products"),
-            totals.variety_totals(table.read_staged(pairs[-1:])),
+            totals.variety_totals(pairs.newest()),
         ]
         if notes:
-            counted = table.read_staged(notes["receipts"])
             parts += [table.read_staged([notes["totals"]]), _matured(counted, previous, cutoff)]
         history = table.stage("totals", totals.add_up(union_shards(parts)))
         features = features_from_totals(members, table.read_staged([history]), cutoff)
@@ -106,8 +111,8 @@ class FeatureStore:
             derive(features, cutoff=time_literal(cutoff)),
             shards=[*notes.get("shards", []), shard],
             cutoff=cutoff and cutoff.isoformat(),
-            receipts=receipts,
-            pairs=pairs,
+            receipts=receipts.batches,
+            pairs=pairs.batches,
             waiting=waiting,
             totals=history,
         )
@@ -120,13 +125,12 @@ def _is_applied(shard: str, notes: dict) -> bool:
     return applied
 
 
-def _extend_ledger(table: VersionedTable, ledger: list[str], entries: DataFrame) -> list[str]:
-    """Write the entries that a ledger's folders lack, and return the folders, the new one last."""
-    fresh = unseen_rows(entries, table.read_staged(ledger)) if ledger else entries
-    return [*ledger, table.stage("ledgers", fresh)]
+def _receipt_ledger(table: VersionedTable, notes: dict, arrivals: DataFrame) -> Ledger:
+    folder, batches = table.folder.folder("receipts"), notes.get("receipts", ())
+    return Ledger(folder, arrivals.schema, batches, time="transaction_datetime")
 
 
-def _matured(receipts: DataFrame, previous: datetime | None, cutoff: datetime | None) -> DataFrame:
+def _matured(receipts: Ledger, previous: datetime | None, cutoff: datetime | None) -> DataFrame:
     """The pre-cutoff totals of known receipts that lie between the previous and the new cutoff."""
-    passed = pre_cutoff(receipts, cutoff).where(f"transaction_datetime > {time_literal(previous)}")
+    passed = receipts.between(previous, cutoff)
     return totals.receipt_totals(passed, time_literal(cutoff)).drop(*LIFETIME_FEATURES)

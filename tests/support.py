@@ -2,10 +2,13 @@
 
 import csv
 import math
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark import inheritable_thread_target
 
 from liftline.models.learners import Learner
 
@@ -75,14 +78,38 @@ def assert_same_rows(actual, expected):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def side_by_side(spark, calls, n_threads=6):
+    """Finish independent calls, and return their futures. Small Spark jobs mostly wait in turn."""
+    with ThreadPoolExecutor(n_threads) as pool:
+        return {k: pool.submit(inheritable_thread_target(spark)(call)) for k, call in calls.items()}
+
+
+def shuffled_rows(spark, action):
+    """The number of rows that all shuffles write in the course of an action."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 def _sort_key(row):
