@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftline.operators import bootstrap, leaderboard, metrics
 from liftline.operators.tiers import attach_tiers
 from liftline.plans import inputs, outputs
-from liftline.runtime import materialize
+from liftline.runtime import materialize, run_parallel
 from liftline.sources.reports import Section
 from liftline.sources.versioned import VersionedTable
 from liftline.sources.workspace import Workspace
@@ -59,10 +59,10 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank all models by Qini coefficient, and write the comparison report."""
-    board = materialize(leaderboard.with_board_rank(_logged_quality(spark, data_dir)))
-    write_comparison_report(Workspace.open(spark, out_dir), board)
-    return board
+    """Rank all models by Qini coefficient, and store the comparison as a table and a report."""
+    board = materialize(_logged_quality(spark, data_dir))
+    store_comparison(Workspace.open(spark, out_dir), board)
+    return leaderboard.with_board_rank(board)
 
 
 def best_model_predictions(
@@ -89,6 +89,17 @@ def stored_board(out: Workspace) -> VersionedTable:
     return VersionedTable(out.folder(outputs.LEADERBOARD), _PER_MODEL)
 
 
+def store_comparison(
+    out: Workspace, board: DataFrame, details: Mapping[str, Section] | None = None
+) -> None:
+    """Replace the comparison: the report, and the table through which later jobs update it."""
+    run_parallel(
+        out.spark,
+        lambda: stored_board(out).replace(board),
+        lambda: write_comparison_report(out, board, details),
+    )
+
+
 def upsert_board(out: Workspace, rows: DataFrame) -> bool:
     """Replace or add models' rows on the stored board. Without a board, say so and do nothing."""
     board = stored_board(out)
