@@ -33,7 +33,7 @@ def exact_sum(value: str, where: str | None = None) -> str:
     return f"(sum({units}){only} / {_UNITS})"
 
 
-def ceil_div(dividend: str, divisor: str) -> str:
+def ceil_div(dividend: str, divisor: str | int) -> str:
     """Whole-number division of non-negative integers, rounded up."""
     return f"((({dividend}) + ({divisor}) - 1) DIV ({divisor}))"
 

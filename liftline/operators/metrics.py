@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from liftline.functions.expressions import derive, named, over
 from liftline.functions.numbers import ceil_div
 from liftline.functions.uplift import ARM_TOTALS, GAIN, UPLIFT, arm_totals
-from liftline.operators.ranking import rank_by_uplift, rank_by_value
+from liftline.operators.ranking import nested_cells, rank_by_uplift
 from liftline.runtime import run_parallel
 from liftline.schema import require_columns
 
@@ -46,29 +46,25 @@ def outcomes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def arm_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ROC AUC of each arm's model on that arm's rows; null without both outcomes.
 
-    This is the Mann-Whitney statistic. Tied scores share their mean rank and so count half.
+    This is the share of buyer and non-buyer pairs that the scores put in order, ties counting half.
+    Rows are counted per score, and neighbouring counts are merged into ever wider cells. Each merge
+    adds the pairs that span its parts, so one scan suffices and no customer is ever shuffled.
     """
-    own_scores = scored.selectExpr(
-        *by,
-        "client_id",
-        "treatment_flg",
-        "target",
-        "IF(treatment_flg = 1, p_treatment, p_control) AS score",
-    )
-    ranked = rank_by_value(own_scores, "score", [*by, "treatment_flg"])
-    ties = ranked.groupBy(*by, "treatment_flg", "score").agg(
-        *named(n="count(*)", buyers="count_if(target = 1)", mid_rank="(min(rank) + max(rank)) / 2")
-    )
+    arm = [*by, "treatment_flg"]
+    own_scores = scored.groupBy(*arm, *named(score="IF(treatment_flg = 1, p_treatment, p_control)"))
+    ties = own_scores.agg(*named(n="count(*)", buyers="double(count_if(target = 1))"))
+    coarse, fine, _ = nested_cells("score")
+    cells = derive(ties, pairs="buyers * (n - buyers) / 2", coarse=coarse, fine=fine)
+    for *wider, part in (["coarse", "fine", "score"], ["coarse", "fine"], ["coarse"]):
+        others_below = f"sum(n - buyers) {over([*arm, *wider], part)} - (n - buyers)"
+        merged = derive(cells, pairs=f"pairs + buyers * ({others_below})").groupBy(*arm, *wider)
+        cells = merged.agg(*named(n="sum(n)", buyers="sum(buyers)", pairs="sum(pairs)"))
 
     def auc(flag: int) -> str:
-        buyers, others, rank_sum = (
-            f"sum(CAST({term} AS DOUBLE)) FILTER (WHERE treatment_flg = {flag})"
-            for term in ("buyers", "n - buyers", "buyers * mid_rank")
-        )
-        return f"try_divide({rank_sum} - {buyers} * ({buyers} + 1) / 2, {buyers} * {others})"
+        return f"max(try_divide(pairs, buyers * (n - buyers))) FILTER (WHERE treatment_flg = {flag})"
 
     sizes = arm_totals("n")
-    return ties.groupBy(*by).agg(
+    return cells.groupBy(*by).agg(
         *named(
             n_treated=sizes["n_treated"],
             n_control=sizes["n_control"],

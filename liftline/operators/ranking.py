@@ -7,12 +7,12 @@ Both read their input more than once, so materialize it first if it is costly.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import derive, named, over, quoted
+from liftline.functions.expressions import derive, named, one_row_each, over, quoted, record
 from liftline.operators.combine import join_null_safe
 from liftline.runtime import Summary, lookup_table, materialize
 
@@ -92,6 +92,43 @@ def sort_by_uplift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_rank(scored, [F.desc_nulls_last("uplift_score"), "client_id"], by, "score_rank")
 
 
+def nested_cells(value: str) -> list[str]:
+    """Ever finer cells in the order of a number: 1.6% wide, a millionth wide, and the number itself.
+
+    A coarse cell has 16,384 fine ones, so one task can order a cell's parts however many rows it has.
+    """
+    fine = f"(sign({value}) * rint(1048576 * (746 + coalesce(ln(abs({value})), 0))) + 0D)"
+    return [f"(rint({fine} / 16384) + 0D)", fine, f"({value} + 0D)"]
+
+
+def order_statistics(
+    rows: DataFrame, value: str, by: Sequence[str], ranks: Mapping[int, str]
+) -> DataFrame:
+    """Per group and ``point``, the exact ``value`` at that point's rank, beside ``n_population``.
+
+    ``ranks`` are SQL over ``n_population`` that counts from 1 at the lowest value. Three histograms
+    narrow each rank down from cell to cell. No row is shuffled, and ties cost nothing.
+    """
+    numbers = rows.selectExpr(*by, f"double({value}) AS _value").where("_value IS NOT NULL")
+    points = one_row_each([record(point=point, _rank=rank) for point, rank in ranks.items()])
+    key, outer, wanted = [*by, "_outer"], "0D", None
+    for cell in nested_cells("_value"):
+        inside = derive(numbers, _outer=outer, _cell=cell)
+        if wanted is not None:
+            inside = join_null_safe(inside, wanted.select(*key), key, "semi")
+        sizes = inside.groupBy(*key, "_cell").agg(*named(_rows="count(*)"))
+        cells = _with_offsets(sizes, key, "_cell")
+        if wanted is None:
+            cells = derive(cells, n_population="n_ranked").selectExpr("*", points)
+        else:
+            cells = join_null_safe(cells, wanted, key)
+        holding = cells.where("_rank > _offset AND _rank <= _offset + _rows")
+        narrowed = named(_outer="_cell", _rank="_rank - _offset")
+        wanted = lookup_table(holding.select(*by, "point", "n_population", *narrowed))
+        outer = cell
+    return wanted.selectExpr(*by, "point", "_outer AS value", "n_population")
+
+
 def around_quantiles(quantiles: Iterable[float]) -> Segments:
     """Segments that single out the two neighbours of each quantile."""
     below = [f"floor({quantile}D * (n_ranked - 1))" for quantile in quantiles]

@@ -10,14 +10,14 @@ just the few around it, about the square root of the population, are shuffled an
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftline.functions.expressions import derive, named, over
+from liftline.functions.expressions import derive, named, over, record
 from liftline.functions.uplift import budget_size
 from liftline.operators.combine import join_null_safe
 from liftline.operators.ranking import with_rank
@@ -35,6 +35,7 @@ N_FOLDS = 5
 _BAND_WIDTHS = (5, 20, 80)
 
 _WINS = "_ticket <= _last_ticket"
+_LIKELY_PLACE = f"(_ticket * {2.0**-64!r}D + 0.5D) * n_population"
 
 
 def stratified_split(
@@ -87,13 +88,23 @@ def sample_exact(customers: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -
 
 
 def random_selections(
-    customers: DataFrame, budgets: Sequence[int] = BUDGETS, n_draws: int = N_DRAWS, seed: int = SEED
+    customers: DataFrame,
+    budgets: Sequence[int] = BUDGETS,
+    n_draws: int = N_DRAWS,
+    seed: int = SEED,
+    nested: bool = False,
 ) -> DataFrame:
-    """List the members of ``n_draws`` independent audiences of exact size for each budget."""
-    counted, n_groups = _with_population(customers.select("client_id"), ())
-    entries = _budget_entries(counted, budgets, n_draws, seed)
+    """List the members of ``n_draws`` independent audiences of exact size for each budget.
+
+    If they are ``nested``, each draw's audience for a budget is part of that for any larger one.
+    """
+    population = customers.count()
+    counted = derive(customers.select("client_id"), n_population=f"{max(population, 1)}L")
+    per_budget = counted.withColumn("budget_pct", F.explode(F.lit(sorted(set(budgets)))))
+    sized = derive(per_budget, n_selected=budget_size("n_population", "budget_pct"))
     draw = ["budget_pct", "draw"]
-    last = _last_winners(entries, draw, n_groups * len(set(budgets)) * n_draws)
+    entries = _with_tickets(sized, ["draw"] if nested else draw, n_draws, seed)
+    last = _last_winners(entries, draw, min(population, 1) * len(set(budgets)) * n_draws)
     return entries.join(last.for_join(), draw).where(_WINS).select(*draw, "client_id", "n_selected")
 
 
@@ -105,74 +116,112 @@ def random_selection_totals(
     n_draws: int = N_DRAWS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Evaluate additive aggregates over each group's ``random_selections``, never listing them."""
-    counted, n_groups = _with_population(customers, by)
-    entries = _budget_entries(counted, budgets, n_draws, seed)
-    draw = [*by, "budget_pct", "n_selected", "draw"]
-    totals = _last_winners(entries, draw, n_groups * len(set(budgets)) * n_draws, sums)
-    return totals.rows.select(*draw, *sums)
+    """Evaluate additive aggregates over each group's nested ``random_selections``, unlisted.
 
+    A customer needs one ticket per draw for all budgets together, and none for a budget of 100%.
+    """
+    groups = customers.groupBy(*by).agg(*named(n_population="count(*)", **sums))
+    groups = Summary.compute(groups.where("n_population > 0"))
+    whole = ["100 AS budget_pct", "n_population AS n_selected", _each_draw(n_draws)]
+    totals = groups.rows.where(F.lit(100 in budgets)).selectExpr(*by, *whole, *sums)
+    shares = sorted(set(budgets) - {100})
+    if not shares or not groups.n_rows:
+        return totals
+    if by:
+        counted = join_null_safe(customers, groups.for_join().select(*by, "n_population"), by)
+    else:
+        counted = derive(customers, n_population=f"{groups.rows.first().n_population}L")
+    entries = _with_tickets(counted, ["draw"], n_draws, seed)
+    n_expected = groups.n_rows * len(shares) * n_draws
+    drawn = _widening(lambda width: _nested_totals(entries, by, shares, sums, width), n_expected)
+    return totals.unionByName(drawn.rows)
 
-def _with_population(customers: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add the size of each row's group as ``n_population``, and count the groups."""
-    if not by:
-        population = customers.count()
-        return derive(customers, n_population=f"{max(population, 1)}L"), min(population, 1)
-    sizes = Summary.compute(customers.groupBy(*by).agg(*named(n_population="count(*)")))
-    return join_null_safe(customers, sizes.for_join(), by), sizes.n_rows
 
+def _each_draw(n_draws: int) -> str:
+    return f"explode(sequence(1, {n_draws})) AS draw"
 
-def _budget_entries(
-    counted: DataFrame, budgets: Sequence[int], n_draws: int, seed: int
-) -> DataFrame:
-    """One row, with a ticket of its own, for each customer in each draw of each budget."""
-    hashed = derive(counted, _hash=f"xxhash64('audience', {seed}, client_id)")
-    per_budget = hashed.withColumn("budget_pct", F.explode(F.lit(sorted(set(budgets)))))
-    per_draw = derive(per_budget, n_selected=budget_size("n_population", "budget_pct")).selectExpr(
-        "*", f"explode(sequence(1, {n_draws})) AS draw"
-    )
-    return derive(per_draw, _ticket="xxhash64(_hash, budget_pct, draw)")
+
+def _with_tickets(customers: DataFrame, draw: Sequence[str], n_draws: int, seed: int) -> DataFrame:
+    """One row per customer and draw, with a ticket for each value of the ``draw`` columns."""
+    hashed = derive(customers, _hash=f"xxhash64('audience', {seed}, client_id)")
+    per_draw = hashed.selectExpr("*", _each_draw(n_draws))
+    return derive(per_draw, _ticket=f"xxhash64(_hash, {', '.join(draw)})")
 
 
-def _last_winners(
-    entries: DataFrame, draw: Sequence[str], n_draws: int, sums: Mapping[str, str] | None = None
-) -> Summary:
-    """Per draw: its last winning ticket, and ``sums`` over the winners.
+def _last_winners(entries: DataFrame, draw: Sequence[str], n_draws: int) -> Summary:
+    """The last winning ticket of each of ``n_draws`` draws.
 
     ``entries`` has a ``_ticket`` per customer and draw, beside the draw's ``n_population`` and
-    ``n_selected``. A result is accepted only if all ``n_draws`` draws have exactly that size.
+    ``n_selected``.
     """
+    return _widening(lambda width: _search_band(entries, draw, width), n_draws)
+
+
+def _widening(search: Callable[[float], DataFrame], n_draws: int) -> Summary:
+    """Search ever wider bands, until all ``n_draws`` draws are found with exactly their size."""
     for width in _BAND_WIDTHS:
-        found = Summary.compute(_search_band(entries, draw, width, sums or {}))
+        found = Summary.compute(search(width))
         if found.n_rows == n_draws:
             return found
     raise ValueError("cannot draw an exact number of customers: client_id is not unique")
 
 
-def _search_band(
-    entries: DataFrame, draw: Sequence[str], width: float, sums: Mapping[str, str]
-) -> DataFrame:
+def _margin(n_selected: str, width: float) -> str:
+    return f"{width}D * (1 + sqrt({n_selected} * (1 - {n_selected} / n_population)))"
+
+
+def _search_band(entries: DataFrame, draw: Sequence[str], width: float) -> DataFrame:
     """``_last_winners`` for the draws whose last winning ticket lies inside the band."""
-    margin = f"{width}D * (1 + sqrt(n_selected * (1 - n_selected / n_population)))"
-    lead = f"n_selected - (_ticket * {2.0**-64!r}D + 0.5D) * n_population"
+    margin, lead = _margin("n_selected", width), f"n_selected - {_LIKELY_PLACE}"
     # The tickets below the band share a cell, so they shrink to one row before the shuffle.
     contenders = derive(
         entries.where(f"{lead} >= -{margin}"), _cell=f"IF({lead} > {margin}, {-(2**63)}L, _ticket)"
     )
     cells = contenders.groupBy(*draw, "_cell").agg(
-        *named(_rows="count(*)", _ticket="max(_ticket)", _wanted="max(n_selected)", **sums)
+        *named(_rows="count(*)", _ticket="max(_ticket)", _wanted="max(n_selected)")
     )
     placed = derive(cells, _place=f"sum(_rows) {over(draw, '_cell')}")
     winners = placed.groupBy(*draw).agg(
         *named(
             _last_ticket="max(IF(_place = _wanted, _ticket, NULL))",
             _is_exact="bool_or(_wanted IN (0, _place))",
-            **{name: f"sum(IF(_place <= _wanted, {name}, 0))" for name in sums},
         )
     )
     return winners.where("_is_exact").drop("_is_exact")
 
 
+def _nested_totals(
+    entries: DataFrame,
+    by: Sequence[str],
+    budgets: Sequence[int],
+    sums: Mapping[str, str],
+    width: float,
+) -> DataFrame:
+    """``sums`` over the winners of each draw and budget whose last one lies inside a band."""
+    sizes = {budget: budget_size("n_population", budget) for budget in budgets}
+    is_close = " OR ".join(f"abs({k} - _likely) <= {_margin(k, width)}" for k in sizes.values())
+    # The tickets between two bands share a cell, so they shrink to one row before the shuffle.
+    cell = named(
+        _gap=" + ".join(f"int(_likely > {k})" for k in sizes.values()),
+        _cell=f"IF({is_close}, _ticket, NULL)",
+    )
+    draw = [*by, "n_population", "draw"]
+    cells = derive(entries, _likely=_LIKELY_PLACE).groupBy(*draw, *cell)
+    cells = cells.agg(*named(_rows="count(*)", _ticket="max(_ticket)", **sums))
+    placed = derive(cells, _place=f"sum(_rows) {over(draw, '_ticket')}")
+    per_budget = [
+        record(
+            budget_pct=budget,
+            n_selected=k,
+            _is_exact=f"bool_or({k} IN (0, _place))",
+            **{name: f"sum(IF(_place <= {k}, {name}, 0))" for name in sums},
+        )
+        for budget, k in sizes.items()
+    ]
+    totals = placed.groupBy(*draw).agg(*named(budgets=f"array({', '.join(per_budget)})"))
+    return totals.selectExpr(*by, "draw", "inline(budgets)").where("_is_exact").drop("_is_exact")
+
+
 def _quotas(sizes: Mapping[tuple, int], share: float) -> dict[tuple, int]:
     """Divide a share of all rows among strata by largest remainder, ties to the lower stratum."""
     total = sum(sizes.values())

@@ -77,3 +77,16 @@ def test_quantiles_interpolate(spark, n):
     ranked = rank_by_value(rows, "x", segments=around_quantiles(points))
     found = ranked.selectExpr(*(exact_quantile("x", "rank - 1", p) for p in points)).first()
     assert list(found) == pytest.approx(np.quantile(values, points), rel=1e-12)
+
+
+@pytest.mark.parametrize("limits", ["small", "many groups"], indirect=True)
+def test_order_statistics_equal_a_local_sort(skewed, limits):
+    rows, _ = skewed
+    rows = rows.union(rows.selectExpr("'close'", "1 + value * 1e-9", "client_id"))
+    ranks = {k: f"1 + (n_population - 1) * {k} DIV 20" for k in range(21)}
+    found = ranking.order_statistics(rows, "value", ["kind"], ranks).collect()
+    values = rows.where("value IS NOT NULL").collect()
+    assert len(found) == 5 * 21
+    for row in found:
+        own = sorted(value for kind, value, _ in values if kind == row.kind)
+        assert (row.value, row.n_population) == (own[(len(own) - 1) * row.point // 20], len(own))

@@ -67,6 +67,24 @@ def test_a_band_that_misses_is_widened(spark, monkeypatch):
     assert set(sampling.random_selections(customers, [10, 50, 100], 30).collect()) == fully_sorted
 
 
+def test_totals_of_nested_draws_do_not_depend_on_the_bands(spark, monkeypatch):
+    def totals(widths):
+        monkeypatch.setattr(sampling, "_BAND_WIDTHS", widths)
+        sums = {"n": "count(*)", "ids": "sum(client_id)"}
+        return set(sampling.random_selection_totals(customers, sums, n_draws=5).collect())
+
+    customers = spark.range(30_000).toDF("client_id")
+    fully_sorted = totals([10**6])
+    assert totals([0, 5]) == fully_sorted and len(fully_sorted) == 5 * len(BUDGETS)
+    assert all(row.n == row.n_selected for row in fully_sorted)
+
+
+def test_a_budget_for_everyone_needs_no_draw(spark):
+    without_ids = spark.range(10)
+    totals = sampling.random_selection_totals(without_ids, {"n": "count(*)"}, (), [100], n_draws=2)
+    assert totals.collect() == [(100, 10, 1, 10), (100, 10, 2, 10)]
+
+
 def test_repeated_ids_are_refused_when_they_spoil_the_size(spark):
     with pytest.raises(ValueError, match="not unique"):
         sampling.sample_exact(spark.range(10).selectExpr("'same' AS client_id"), 3)
@@ -124,7 +142,7 @@ def test_baseline_summarises_exactly_the_listed_selections(spark, awkward_dir):
     expected = []
     for algo, n in scores.groupBy("algo").count().collect():
         draws = defaultdict(list)
-        for row in sampling.random_selections(scores.where(scores.algo == algo)).collect():
+        for row in sampling.random_selections(scores[scores.algo == algo], nested=True).collect():
             draws[row.budget_pct, row.draw].append(outcomes[algo, row.client_id])
         for budget in BUDGETS:
             gains = [by_hand.gain(draws[budget, draw]) for draw in range(1, 21)]
