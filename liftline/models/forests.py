@@ -56,7 +56,11 @@ class ForestPair:
 
         Rows that lack a numeric input, or fail the SQL condition ``only``, get null scores.
         """
-        return self._apply(self.encoding.transform(inputs), only, explain=False)
+        return self.score_encoded(self.encoding.transform(inputs), only)
+
+    def score_encoded(self, encoded: DataFrame, only: str = "true") -> DataFrame:
+        """``score`` for rows that have their ``features`` already."""
+        return self._apply(encoded, only, explain=False)
 
     def explain(self, inputs: DataFrame, only: str = "true") -> DataFrame:
         """``score``, and add each feature's exact Shapley value in each arm.

@@ -96,6 +96,17 @@ def recency_filler(features: DataFrame) -> float | None:
     return features.selectExpr(_RECENCY_FILLER).first()[0]
 
 
+def recency_filler_from_lines(
+    members: DataFrame, purchases: DataFrame, cutoff: datetime | None
+) -> float | None:
+    """``recency_filler`` without the feature table, from two columns of the purchases."""
+    lines = identified(pre_cutoff(purchases, cutoff))
+    last = "max(CAST(transaction_datetime AS TIMESTAMP_NTZ))"
+    recency = f"CAST({elapsed_days(last, time_literal(cutoff))} AS DOUBLE)"
+    buyers = lines.groupBy("client_id").agg(*named(recency_days_pre=recency))
+    return recency_filler(buyers.join(members, "client_id", "semi"))
+
+
 def impute(features: DataFrame, cutoff: datetime | None, filler: float | None) -> DataFrame:
     """Prepare the feature table for modelling.
 

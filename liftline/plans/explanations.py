@@ -6,9 +6,11 @@ Jobs that take ``bundle_dir`` use the bundle saved there instead of the data fol
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftline.functions.uplift import IS_RECOMMENDED
 from liftline.models.forests import ForestPair
+from liftline.models.response import response_curves
 from liftline.operators import reasons, targeting
 from liftline.operators.sampling import sample_exact
 from liftline.plans import inputs, outputs
@@ -16,6 +18,7 @@ from liftline.runtime import materialize
 from liftline.sources.tables import read_table
 from liftline.sources.workspace import Workspace
 
+N_EXAMPLES = 3
 _SAMPLE_TASKS = 4
 
 
@@ -71,39 +74,59 @@ def global_importance(
     """Report which features drive each arm and the uplift, over all validation customers."""
     cohort = inputs.holdout_customers(spark, data_dir)
     forests, customers = _scorable(spark, data_dir, bundle_dir, cohort)
-    encoded = forests.encoding.transform(customers)
-    return store_importance(Workspace.open(spark, out_dir), forests, encoded)
+    return store_importance(Workspace.open(spark, out_dir), forests, forests.explain(customers))
 
 
 def sampled_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
     """Estimate the features' importance from a random sample of 5,000 validation customers."""
-    cohort = inputs.holdout_customers(spark, data_dir)
-    forests, customers = _scorable(spark, data_dir, bundle_dir, cohort)
-    encoded = forests.encoding.transform(materialize(customers))
-    importance = store_sampled_importance(Workspace.open(spark, out_dir), forests, encoded)
+    forests, history = inputs.with_forests(spark, data_dir, bundle_dir, inputs.History.open)
+    scorable = forests.encoding.complete_rows(history.card_inputs())
+    population = inputs.holdout_customers(spark, data_dir).join(scorable, "client_id", "semi")
+    drawn = sample_exact(materialize(population))
+    encoded = forests.encoding.transform(history.cohort_inputs(drawn))
+    explained = explain_sample(forests, encoded)
+    importance = store_importance(Workspace.open(spark, out_dir), forests, explained)
     return importance.withColumnRenamed("n_customers", "n_sampled").drop("importance_rank")
 
 
-def store_importance(out: Workspace, forests: ForestPair, encoded: DataFrame) -> DataFrame:
-    """Explain encoded customers and export the features' importance, most important first."""
-    explained = forests.explain_encoded(encoded)
+def uplift_response_curves(
+    spark: SparkSession, data_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
+    """Show how uplift and recommendations change over each input's range, all else held equal."""
+    cohort = read_table(spark, data_dir, "uplift_test")
+    return response_curves(*_scorable(spark, data_dir, bundle_dir, cohort))
+
+
+def store_importance(out: Workspace, forests: ForestPair, explained: DataFrame) -> DataFrame:
+    """Export the features' importance among explained customers, most important first."""
     importance = reasons.global_importance(explained, forests.encoding.feature_names)
     ranking = materialize(importance.orderBy("importance_rank"))
     out.write_csv(outputs.IMPORTANCE_CSV, ranking)
     return ranking
 
 
-def store_sampled_importance(out: Workspace, forests: ForestPair, encoded: DataFrame) -> DataFrame:
-    """``store_importance`` for a sample of stored customers, gathered into a few full batches."""
-    sample = sample_exact(encoded).select("client_id", "features")
-    return store_importance(out, forests, sample.repartition(_SAMPLE_TASKS, "client_id"))
+def explain_sample(forests: ForestPair, encoded: DataFrame) -> DataFrame:
+    """Explain a sample of encoded customers, gathered into a few full batches."""
+    gathered = encoded.select("client_id", "features").repartition(_SAMPLE_TASKS, "client_id")
+    return forests.explain_encoded(gathered)
+
+
+def store_examples(out: Workspace, customers: DataFrame) -> None:
+    """Report the scores and ``top_features`` of three stored customers, drawn at random."""
+    drawn = materialize(customers.orderBy(F.xxhash64("client_id")).limit(N_EXAMPLES))
+    scores = drawn.select("client_id", "p_treatment", "p_control", "uplift_score")
+    sections = {
+        "Scores": scores.orderBy("client_id"),
+        "Reasons": reasons.reason_rows(drawn).orderBy("client_id", "reason_rank"),
+    }
+    out.write_report(outputs.EXAMPLE_REPORT, "Example explanations", sections)
 
 
 def _scorable(
     spark: SparkSession, data_dir: str, bundle_dir: str | None, cohort: DataFrame
 ) -> tuple[ForestPair, DataFrame]:
     """The forests, and the model inputs of the cohort's members who have all of them."""
-    forests, members = inputs.with_forests(spark, data_dir, bundle_dir, inputs.member_inputs)
-    return forests, forests.encoding.complete_rows(members).join(cohort, "client_id", "semi")
+    forests, history = inputs.with_forests(spark, data_dir, bundle_dir, inputs.History.open)
+    return forests, forests.encoding.complete_rows(history.cohort_inputs(cohort))

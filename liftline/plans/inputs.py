@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.models.bundle import Bundle
 from liftline.models.encoding import FeatureEncoding
 from liftline.models.forests import ForestPair
-from liftline.operators import features, tiers
+from liftline.operators import features, tiers, totals
+from liftline.operators.combine import possibly_among
 from liftline.operators.members import attach_members
 from liftline.operators.metrics import with_uplift
 from liftline.operators.receipts import dedup_receipts, leakage_cutoff
@@ -19,6 +23,70 @@ from liftline.sources.tables import FEATURE_SOURCES, read_table, read_tables
 from liftline.sources.workspace import Workspace
 
 
+@dataclass
+class History:
+    """The raw tables and their cutoff, from which a job builds just the model inputs it needs.
+
+    Whoever's inputs are built, they are the ones that the whole tables give.
+    """
+
+    members: DataFrame
+    purchases: DataFrame
+    products: DataFrame
+    cutoff: datetime | None
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str) -> History:
+        """Open a data folder's tables and find the cutoff."""
+        members, purchases, products = read_tables(spark, data_dir, *FEATURE_SOURCES)
+        return cls(members, purchases, products, leakage_cutoff(purchases))
+
+    def member_inputs(self) -> DataFrame:
+        """Every member's imputed model inputs and ``ltv_proxy``; cheap to read repeatedly."""
+        table = materialize(self._features(self.members, self.purchases, self.purchases))
+        return self._imputed(table, features.recency_filler(table))
+
+    def cohort_inputs(self, cohort: DataFrame) -> DataFrame:
+        """``member_inputs`` of a cohort alone. Others' purchases are dropped as they are read."""
+        members, lines = self.members.join(cohort, "client_id", "semi"), self._lines_of(cohort)
+        table, filler = run_parallel(
+            cohort.sparkSession,
+            lambda: materialize(self._features(members, lines, lines)),
+            lambda: self._filler,
+        )
+        return self._imputed(table, filler)
+
+    def tiered_inputs(self, cohort: DataFrame) -> DataFrame:
+        """A cohort with its inputs, value and tier, which are null for non-members.
+
+        Tiers need everyone's receipts, but the product mix is built for the cohort alone.
+        """
+        table = materialize(self._features(self.members, self.purchases, self._lines_of(cohort)))
+        imputed = self._imputed(table, features.recency_filler(table))
+        return attach_members(cohort, tiers.with_tiers(imputed))
+
+    def card_inputs(self) -> DataFrame:
+        """Every member's inputs as if they had never bought. They are null where the true ones are."""
+        nothing = self.purchases.limit(0)
+        return self._imputed(self._features(self.members, nothing, nothing), self._filler)
+
+    @cached_property
+    def _filler(self) -> float | None:
+        return features.recency_filler_from_lines(self.members, self.purchases, self.cutoff)
+
+    def _lines_of(self, cohort: DataFrame) -> DataFrame:
+        return possibly_among(self.purchases, cohort.select("client_id"))
+
+    def _features(self, members: DataFrame, for_receipts: DataFrame, for_mix: DataFrame) -> DataFrame:
+        receipts = dedup_receipts(for_receipts)
+        history = totals.customer_totals(receipts, for_mix, self.products, self.cutoff)
+        return features.for_scoring(features.features_from_totals(members, history, self.cutoff))
+
+    def _imputed(self, table: DataFrame, filler: float | None) -> DataFrame:
+        imputed = features.impute(table, self.cutoff, filler)
+        return imputed.selectExpr("client_id", *MODEL_INPUTS, "ltv_proxy")
+
+
 def all_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct receipts among all purchase lines."""
     return dedup_receipts(read_table(spark, data_dir, "purchases"))
@@ -37,12 +105,7 @@ def member_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's imputed model inputs and ``ltv_proxy``; cheap to read repeatedly."""
-    members, purchases, products = read_tables(spark, data_dir, *FEATURE_SOURCES)
-    cutoff = leakage_cutoff(purchases)
-    table = features.customer_features(members, purchases, products, cutoff)
-    table = materialize(features.for_scoring(table))
-    imputed = features.impute(table, cutoff, features.recency_filler(table))
-    return imputed.selectExpr("client_id", *MODEL_INPUTS, "ltv_proxy")
+    return History.open(spark, data_dir).member_inputs()
 
 
 def cohorts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -54,13 +117,13 @@ def cohorts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def labelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experiment's customers with their model inputs, which are null for non-members."""
     labels = read_table(spark, data_dir, "uplift_train")
-    return attach_members(labels, features.model_inputs(member_inputs(spark, data_dir)))
+    own = History.open(spark, data_dir).cohort_inputs(labels)
+    return attach_members(labels, features.model_inputs(own))
 
 
 def unlabelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers to score, with their inputs, value and tier, which are null for non-members."""
-    tiered = tiers.with_tiers(member_inputs(spark, data_dir))
-    return attach_members(read_table(spark, data_dir, "uplift_test"), tiered)
+    return History.open(spark, data_dir).tiered_inputs(read_table(spark, data_dir, "uplift_test"))
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

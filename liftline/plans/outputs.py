@@ -11,6 +11,7 @@ TEST_COHORT = "tables/test"
 SET_ASIDE = "tables/set_aside"
 SPLIT_DESIGN = "tables/split_design"
 VALIDATION_PREDICTIONS = "tables/validation_predictions"
+VALIDATION_REASONS = "tables/validation_reasons"
 LEADERBOARD = "tables/leaderboard"
 AUDIENCE = "tables/audience"
 REQUESTS = "tables/requests"
@@ -24,6 +25,8 @@ AUDIT_REPORT = "reports/data_audit.md"
 FEATURE_REPORT = "reports/customer_features.md"
 DATASET_REPORT = "reports/modeling_dataset.md"
 COMPARISON_REPORT = "reports/model_comparison.md"
+PROMOTION_REPORT = "reports/promotion.md"
+EXAMPLE_REPORT = "reports/example_explanations.md"
 SWEEP_REPORT = "reports/budget_sweep.md"
 CONTACT_REPORT = "reports/contact_list.md"
 

@@ -23,12 +23,18 @@ from liftline.models.learners import Learner, standard_learner
 from liftline.models.tlearner import TLearner, TLearnerModel
 from liftline.operators import leaderboard, sampling
 from liftline.operators.combine import union_shards
+from liftline.operators.members import attach_members
 from liftline.operators.metrics import QUALITY_COLUMNS, model_quality
 from liftline.plans import inputs, outputs
-from liftline.plans.evaluation import stored_board, upsert_board, write_comparison_report
+from liftline.plans.evaluation import (
+    store_comparison,
+    stored_board,
+    upsert_board,
+    write_comparison_report,
+)
 from liftline.runtime import local_frame, map_parallel, materialize, run_parallel, spread
 from liftline.schema import ARMS
-from liftline.sources.tables import read_tables
+from liftline.sources.tables import read_table, read_tables
 from liftline.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -54,7 +60,8 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusable_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labelled customers that no model can learn from, with the column at fault."""
-    return _unusable(inputs.labelled_inputs(spark, data_dir))
+    labels = read_table(spark, data_dir, "uplift_train")
+    return _unusable(attach_members(labels, inputs.History.open(spark, data_dir).card_inputs()))
 
 
 def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -195,8 +202,7 @@ def compare_models(out: Workspace, design: Design, learners: Sequence[Learner])
         out.spark,
         design.rows.where(_TRAIN).count,
         lambda: out.write_table(outputs.VALIDATION_PREDICTIONS, best),
-        lambda: stored_board(out).replace(board),
-        lambda: write_comparison_report(out, board, _set_aside_section(out)),
+        lambda: store_comparison(out, board, _set_aside_section(out)),
     )
     return quality.select(
         "algo",

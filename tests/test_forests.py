@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 from statistics import fmean
 
 import numpy as np
 import pytest
 
+from liftline import runtime
 from liftline.models import tree_math
-from liftline.models import forests as forests_module
 from liftline.models.bundle import Bundle, save_bundle
 from liftline.models.encoding import FeatureEncoding
 from liftline.models.forests import ForestPair
@@ -16,10 +17,11 @@ from liftline.operators.tiers import Thresholds
 from liftline.plans import explanations, outputs, scoring
 from liftline.plans.features_sql import MEMBER_INPUTS
 from liftline.plans.scoring_sql import CONTACT_LIST
+from liftline.schema import NUMERIC_INPUTS
 from liftline.sources.tables import read_table
 from tests import by_hand
 from tests.awkward_data import random_tree
-from tests.support import assert_same_rows, csv_rows, forests_of, sql_rows
+from tests.support import assert_same_rows, csv_rows, forests_of, settings, sql_rows
 
 
 def as_arrays(nodes):
@@ -170,6 +172,7 @@ def test_sampled_importance_is_close_to_the_exact_one(spark, large_dir):
         explanations.global_importance,
         explanations.sampled_importance,
         explanations.explained_campaign_audience,
+        explanations.uplift_response_curves,
     ],
 )
 def test_no_customers_give_no_rows(spark, empty_dir, job):
@@ -188,6 +191,33 @@ def test_contact_list_is_exported_in_rank_order_with_a_report(spark, large_dir,
     assert [row["client_id"] in report for row in exported[:11]] == [True] * 10 + [False]
 
 
+def test_the_export_is_in_rank_order_without_any_broadcast(spark, small_dir, out, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", 0)
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffling):
+        n_rows = scoring.contact_list(spark, small_dir, out.root).count()
+    exported = csv_rows(out.path(outputs.CONTACT_CSV))
+    assert [int(row["score_rank"]) for row in exported] == list(range(1, n_rows + 1))
+
+
+def test_response_curves_equal_rescoring_every_customer(spark, awkward_dir):
+    cohort = sql_rows(awkward_dir, f"FROM ({MEMBER_INPUTS}) SEMI JOIN uplift_test USING (client_id)")
+    customers, forests = list(filter(None, map(by_hand.encode, cohort))), forests_of(awkward_dir)
+    expected = []
+    for name, point in product(NUMERIC_INPUTS, range(11)):
+        value = sorted(c[name] for c in customers)[max(-(-len(customers) * point // 10), 1) - 1]
+        treated, control = (
+            np.array([by_hand.probability(trees, {**c, name: value}) for c in customers])
+            for trees in forests.values()
+        )
+        means = map(fmean, (treated, control, treated - control))
+        expected.append((name, point, value, len(customers), *means, int(sum(treated > control))))
+    assert_same_rows(explanations.uplift_response_curves(spark, awkward_dir).collect(), expected)
+
+
 def test_bundle_keeps_scores_and_thresholds(spark, awkward_dir, out):
     thresholds = Thresholds(1.0, 2.0, 3.0, ("bronze", "silver", "gold", "it's platinum"))
     save_bundle(out, read_table(spark, awkward_dir, "forest_trees"), FeatureEncoding(), thresholds)
@@ -203,12 +233,12 @@ def test_incomplete_bundle_names_every_missing_piece(spark, awkward_dir, out):
         Bundle.load(out)
 
 
-def test_unusable_forests_are_refused(spark, awkward_dir, monkeypatch):
+def test_unusable_forests_are_refused(spark, awkward_dir):
     trees = read_table(spark, awkward_dir, "forest_trees")
     with pytest.raises(ValueError, match="treatment forest, control forest"):
         ForestPair.from_table(trees.limit(0), FeatureEncoding())
     with pytest.raises(ValueError, match="not in the feature order"):
         ForestPair.from_table(trees, FeatureEncoding(gender_categories=()))
-    monkeypatch.setattr(forests_module, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="at most 10 forest nodes"):
-        ForestPair.from_table(trees, FeatureEncoding())
+    with settings(spark, {"spark.liftline.maxForestNodes": "10"}):
+        with pytest.raises(ValueError, match="at most 10 forest nodes; raise spark.liftline.maxF"):
+            ForestPair.from_table(trees, FeatureEncoding())

@@ -1,6 +1,7 @@
 """The properties of the physical plans that let the jobs scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -9,7 +10,18 @@ from liftline.operators.features import customer_features
 from liftline.operators.receipts import dedup_receipts
 from liftline.operators.requests import validate_requests
 from liftline.operators.totals import products_bought
-from liftline.plans import audit, experiment, explanations, features, requests, scoring, targeting
+from liftline.plans import (
+    audit,
+    evaluation,
+    experiment,
+    explanations,
+    features,
+    inputs,
+    requests,
+    scoring,
+    targeting,
+)
+from liftline.sources.ledger import Ledger
 from liftline.sources.tables import read_table, read_tables
 from tests.awkward_data import CUTOFF
 from tests.support import settings
@@ -86,3 +98,31 @@ def test_top_customers_are_limited_before_the_shuffle(spark, awkward_dir, plan_o
 
 def test_all_key_overlaps_share_one_shuffle(spark, awkward_dir, plan_of):
     assert plan_of(audit.key_overlap(spark, awkward_dir)).count("Exchange hash") == 1
+
+
+def test_a_cohorts_filter_lies_below_the_purchase_shuffles(spark, awkward_dir, plan_of, monkeypatch):
+    built = []
+    monkeypatch.setattr(inputs, "materialize", lambda rows: built.append(rows) or rows)
+    explanations.sampled_importance(spark, awkward_dir)
+    with settings(spark, NO_BROADCAST):
+        (plan,) = (plan_of(table.select("*")) for table in built)
+    for keys in (r"client_id#\d+, product_id", ".*transaction_id"):
+        below = re.split(rf"Exchange hashpartitioning\({keys}", plan)[1]
+        assert re.search("BroadcastHashJoin.*LeftSemi", below.split("FileScan")[0])
+
+
+def test_auc_reads_no_ids_and_scans_once(spark, awkward_dir, plan_of):
+    plan = plan_of(evaluation.arm_auc(spark, awkward_dir))
+    assert "client_id" not in plan and plan.count("FileScan") == 1
+
+
+def test_previews_push_a_bound_to_every_scan(spark, awkward_dir, plan_of):
+    plan = plan_of(audit.table_previews(spark, awkward_dir))
+    assert len(re.findall(r"PushedFilters: \[(Or\()?IsNull", plan)) == plan.count("FileScan") == 5
+
+
+def test_a_ledger_reads_only_the_days_in_question(spark, awkward_dir, out, plan_of):
+    receipts = dedup_receipts(read_table(spark, awkward_dir, "purchases"))
+    ledger = Ledger(out, receipts.schema, time="transaction_datetime").extended(receipts)
+    matured = ledger.between(CUTOFF - timedelta(days=2), CUTOFF)
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >=", plan_of(matured))
