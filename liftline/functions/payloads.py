@@ -14,8 +14,10 @@ _BROKEN_FORM = r"(\A|&)[^&=]++(&|\z)|%(?!\p{XDigit}{2})"
 # Sign, point, exponent and outer spaces. A cast alone would also take "NaN", "1d" and hex.
 _DECIMAL_TEXT = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 
-# Tells a number that is too small for a double from a true zero.
-_NOT_ZERO = r"\A[^eE1-9]*+[1-9]"
+# A JSON member whose value is a number. In valid JSON, a quote after a letter always ends a string.
+_NUMBER_MEMBER = (
+    r"(?<=\w)(\x22\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=[\s,}])"
+)
 
 # Up to here a double holds every whole number.
 _EXACT_IN_DOUBLES = 2**53
@@ -26,9 +28,11 @@ def json_documents(body: str, names: Sequence[str]) -> str:
 
     Spark stops reading after the first value and ignores whatever follows it. The body is
     therefore parsed inside an array, ahead of an end marker that only a clean parse reaches.
+    Spark would also round numbers to doubles, so they are put in quotes first.
     """
     members = ", ".join(f"{name} STRING" for name in names)
-    wrapped = f"""concat('[', {body}, ',{{"_end":', xxhash64({body}), '}}]')"""
+    exact = f"""regexp_replace({body}, r'{_NUMBER_MEMBER}', '$1"$2"')"""
+    wrapped = f"""concat('[', {exact}, ',{{"_end":', xxhash64({body}), '}}]')"""
     return f"from_json({wrapped}, 'ARRAY<STRUCT<{members}, _end STRING>>', {_STRICT_JSON})"
 
 
@@ -82,12 +86,25 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
-def whole_number(number: str, text: str, dtype: str) -> str:
-    """The ``number`` parsed from ``text`` as an integer; null if it has a fraction or overflows."""
-    digits = f"try_cast({text} AS DECIMAL(38, 19))"
+def whole_number(number: str, text: str) -> str:
+    """The ``number`` parsed from ``text`` as a long; null if it has any fraction or overflows.
+
+    A double may have rounded the fraction away, so it is the digits that decide.
+    """
+    fraction = rf"regexp_extract({text}, r'\.(\d*)')"
+    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE](\S*)') AS DOUBLE), 0)"
+    # The value is its significant digits followed by this many zeros.
+    trailing = "length(digits) - length(trim(TRAILING '0' FROM digits))"
+    zeros = f"{trailing} - length({fraction}) + {exponent}"
+    spelled = f"IF({number} < 0, '-', '') || btrim(digits, '0') || repeat('0', int({zeros}))"
+    by_digits = (
+        f"CASE WHEN btrim(digits, '0') = '' THEN 0 WHEN {zeros} < 0 THEN NULL"
+        f" WHEN abs({number}) < {_EXACT_IN_DOUBLES} THEN bigint({number})"
+        f" ELSE try_cast({spelled} AS BIGINT) END"
+    )
+    digits = rf"replace(regexp_extract({text}, r'([\d.]+)'), '.')"
     return (
-        f"CASE WHEN {number} != rint({number}) OR abs({number}) > 1e19 THEN NULL"
-        f" WHEN {number} = 0 AND {text} RLIKE r'{_NOT_ZERO}' THEN NULL"
-        f" WHEN abs({number}) < {_EXACT_IN_DOUBLES} THEN try_cast({number} AS {dtype})"
-        f" WHEN {number} IS NOT NULL AND {digits} % 1 = 0 THEN try_cast({digits} AS {dtype}) END"
+        f"CASE WHEN {number} IS NULL OR {number} != rint({number}) OR abs({number}) > 1e19 THEN NULL"
+        f" WHEN {text} = string(try_cast({number} AS BIGINT)) THEN bigint({number})"
+        f" ELSE {let('digits', digits, by_digits)} END"
     )

@@ -162,7 +162,7 @@ def _typed(field: Field) -> str:
     elif field.dtype == "double":
         value = payloads.finite(number)
     else:
-        value = payloads.whole_number(number, text, field.dtype)
+        value = f"try_cast({payloads.whole_number(number, text)} AS {field.dtype})"
     if field.optional:
         value = f"IF({text} IS NULL, 0, {value})"
     elif field.optional_in_forms:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline.functions.expressions import derive
+from liftline.models.encoding import with_offending_column
 from liftline.operators import requests
+from liftline.operators.drift import input_drift
 from liftline.plans import inputs, outputs
-from liftline.runtime import spread
+from liftline.runtime import materialize, spread
 from liftline.schema import MODEL_INPUTS
 from liftline.sources.tables import read_table
 from liftline.sources.workspace import Workspace
@@ -38,5 +41,13 @@ def score_requests(spark: SparkSession, data_dir: str, bundle_dir: str | None =
     return bundle.answer_requests(_raw_requests(spark, data_dir))
 
 
+def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day and field how far valid requests differ from the customers trained on."""
+    labelled = with_offending_column(inputs.labelled_inputs(spark, data_dir))
+    baseline = materialize(labelled.where("offending_column IS NULL").select(*MODEL_INPUTS))
+    accepted = requests.validate_requests(_raw_requests(spark, data_dir)).where("is_valid")
+    return input_drift(baseline, derive(accepted, request_day="date(received_at)"), ["request_day"])
+
+
 def _raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "scoring_requests"))

@@ -10,6 +10,7 @@ from liftline.functions.uplift import IS_RECOMMENDED
 from liftline.models.forests import ForestPair
 from liftline.operators.requests import validate_requests
 from liftline.plans import inputs, outputs
+from liftline.runtime import fills_cluster
 from liftline.sources.tables import table_path
 from liftline.sources.workspace import Workspace
 from liftline.streaming.runner import Pace, append_stream, file_stream, upsert_stream
@@ -59,6 +60,8 @@ def hourly_traffic(requests: DataFrame, forests: ForestPair) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """The request stream, dealt out over the cluster, because a batch is often one large file."""
-    stream = file_stream(spark, table_path(data_dir, "scoring_requests"), REQUEST_SCHEMA, pace)
-    return stream.repartition("request_id")
+    """The request stream, dealt out over the cluster unless its files are enough to fill it."""
+    path = table_path(data_dir, "scoring_requests")
+    stream = file_stream(spark, path, REQUEST_SCHEMA, pace)
+    so_far = spark.read.schema(REQUEST_SCHEMA).parquet(path)
+    return stream if fills_cluster(so_far) else stream.repartition("request_id")

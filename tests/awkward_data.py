@@ -201,6 +201,8 @@ def request_bodies():
     document, form = json.dumps(REQUEST), urlencode(REQUEST)
     values = ["45", "45.0", "45.5", "4.5e1", "-0", "-1", "13", "14", "120", "121", "1e-30", "1e999"]
     values += ["2147483648", "9007199254740993", "9223372036854775807", "9223372036854775808"]
+    values += ["45.00000000000000001", "4503599627370496.5", "1e-400", "9007199254740993.0", "0e-9"]
+    values += ["4500e-2", "-9.223372036854775808E+18", "0.9223372036854775807e19", "1e19", "1e18"]
     values += ["true", "false", "null", "[45]", '{"age": 45}', '{"a": 1, "a": 2}', "0.5", "1"]
     texts = [" 45 ", "+45", "45.", ".5", "", " ", "45d", "0x2D", "NaN", "Infinity", "4_5", "45\n"]
     texts += ["true", "null", "４５", "1e", "1e-999999999", "F", "f", " F", "Ｆ", "a=b&c"]
@@ -215,6 +217,8 @@ def request_bodies():
     documents += [document.replace("37", "NaN"), document.replace("37", "037"), form]
     documents += [document.replace('"age"', '"Age"'), document.replace('"age"', '"\\u0061ge"')]
     documents += [json.dumps({"note": "x" * 50_000, "_end": 1, "inner": {"age": 3}, **REQUEST})]
+    documents += [f'{document[:-1]}, "n": {extra}}}' for extra in ("9" * 1_500, "1.", "01", "1 2")]
+    documents += [json.dumps({'a"': ': 5, "age": 5,', "b": {"age": 1.5}, **REQUEST})]
     forms = [None, "", form, f"{form}&", f"{form}&ping", f"{form}&note=100%", f"Age=3&{form}"]
     forms += [form.replace("age=", "%61ge="), form.replace("&has_redeemed=1", ""), document]
     bodies += [("api", body) for body in documents] + [("form", body) for body in forms]

@@ -122,6 +122,19 @@ def reasons(forests, customer):
     return [(feature, uplift[feature], words[uplift[feature] > 0]) for feature in strongest]
 
 
+def bin_counts(rows, baseline, field):
+    """The rows per gender, or per decile bin of the baseline's values of a numeric field."""
+    values = [row[field] for row in rows]
+    if field == "gender":
+        known = [values.count(gender) for gender in GENDERS]
+        return [*known, len(values) - sum(known)]
+    ordered = sorted(row[field] for row in baseline)
+    edges = [ordered[-(-len(ordered) * k // 10) - 1] for k in range(1, 10)]
+    excess = np.subtract.outer(np.array(values, float), np.array(edges, float))
+    bins = (excess > 1e-6).sum(axis=1) + (abs(excess) <= 1e-6).sum(axis=1) // 2
+    return np.bincount(bins, minlength=10).tolist()
+
+
 def read_request(channel, body):
     """A request's typed fields and its (field, reason) failures; no fields if it is unreadable."""
     stated = _stated_values(channel, body)

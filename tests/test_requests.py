@@ -1,14 +1,17 @@
 """Parsing, validating and answering requests. Every body here is made up for the test."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from liftline.operators.requests import FIELDS, validate_requests
 from liftline.plans import requests
+from liftline.plans.features_sql import MEMBER_INPUTS
+from liftline.plans.training_sql import DESIGN_MATRIX
 from liftline.schema import MODEL_INPUTS
-from tests import by_hand
+from tests import awkward_data, by_hand
 from tests.awkward_data import REQUEST
 from tests.support import assert_same_rows, forests_of, sql_rows
 
@@ -70,6 +73,40 @@ def test_error_names_each_field_with_its_rule(spark):
     )
 
 
+def test_bodies_beyond_the_json_parsers_limits_are_unreadable(spark):
+    def members(excess):
+        return [
+            f'"{"n" * (50_000 + excess)}": 1',
+            f'"digits": [{"9" * (1_000 + excess)}]',
+            f'"deep": {"[" * (998 + excess)}{"]" * (998 + excess)}',
+        ]
+
+    bodies = [("api", f"{json.dumps(REQUEST)[:-1]}, {extra}}}") for extra in members(0) + members(1)]
+    checked = validate_requests(spark.createDataFrame(bodies, "channel string, body string"))
+    assert [row.bad_fields for row in checked.collect()] == [[]] * 3 + [["body"]] * 3
+
+
+def test_drift_equals_binning_by_hand(spark, data_dir):
+    baseline = sql_rows(data_dir, f"FROM ({MEMBER_INPUTS}) SEMI JOIN ({DESIGN_MATRIX}) USING (client_id)")
+    days = defaultdict(list)
+    for raw, fields, failures in expectations(data_dir).values():
+        if not failures:
+            days[raw["received_at"].date()].append(fields)
+    expected = []
+    for field in MODEL_INPUTS:
+        usual = by_hand.bin_counts(baseline, baseline, field)
+        for day, sent in days.items():
+            counts = by_hand.bin_counts(sent, baseline, field)
+            b, r = (np.maximum(np.divide(each, sum(each)), 1e-4) for each in (usual, counts))
+            expected.append((day, field, usual, counts, float((r - b) @ np.log(r / b))))
+    assert_same_rows(requests.request_input_drift(spark, data_dir).collect(), expected)
+
+
+def test_an_empty_baseline_gives_no_drift(spark, tmp_path):
+    folder = awkward_data.write_folder(tmp_path, {**awkward_data.tables(), "uplift_train": []})
+    assert requests.request_input_drift(spark, folder).collect() == []
+
+
 def test_answers_match_brute_force(spark, awkward_dir):
     forests, expected = forests_of(awkward_dir), expectations(awkward_dir)
     answers = requests.score_requests(spark, awkward_dir).collect()
