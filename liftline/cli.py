@@ -17,6 +17,7 @@ from liftline.plans import (
     explanations,
     features,
     ingestion,
+    promotion,
     refresh,
     requests,
     scoring,
@@ -24,6 +25,7 @@ from liftline.plans import (
     tiers,
     training,
 )
+from liftline.plans.stages import STAGES
 from liftline.session import build_session
 from liftline.streaming import purchases as purchase_streams
 from liftline.streaming import requests as request_streams
@@ -38,6 +40,7 @@ _JOB_MODULES = (
     tiers,
     experiment,
     training,
+    promotion,
     evaluation,
     targeting,
     scoring,
@@ -51,6 +54,7 @@ _JOB_MODULES = (
 _OPTIONS = {
     "out_dir": {"help": "output folder (default: a new one under spark.checkpoint.dir)"},
     "bundle_dir": {"help": "a saved model bundle to use instead of forest_trees"},
+    "stage": {"choices": list(STAGES), "help": "the stage to run"},
     "budget_pct": {"type": int, "help": "percentage of the customers who can be contacted"},
     "algos": {"nargs": "+", "help": "the models to compare"},
     "seconds": {"type": float, "help": "time budget of the search, per arm"},
@@ -96,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         parameters = inspect.signature(job).parameters
         for option in (option for option in _OPTIONS if option in parameters):
-            command.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
+            required = parameters[option].default is inspect.Parameter.empty
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, required=required, **_OPTIONS[option])
         if "pace" in parameters:
             command.add_argument(
                 "--every",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from liftline.models.forests import ForestPair
 from liftline.operators.requests import validate_requests
 from liftline.operators.targeting import with_recommendation
 from liftline.operators.tiers import Thresholds
+from liftline.sources.versioned import VersionLog
 from liftline.sources.workspace import Workspace
 
 THRESHOLDS_FILE = "ltv_thresholds.json"
@@ -48,6 +50,16 @@ def save_bundle(
     folder.write_json(THRESHOLDS_FILE, thresholds.to_dict())
 
 
+def publish_bundle(
+    folder: Workspace, trees: DataFrame, encoding: FeatureEncoding, thresholds: Thresholds
+) -> None:
+    """Replace a folder's bundle as a whole: it is saved aside, and takes over with one rename."""
+    log, release = VersionLog(folder), f"release-{uuid.uuid4().hex}"
+    current = log.latest()
+    save_bundle(folder.folder(release), trees, encoding, thresholds)
+    log.append(current, release=release)
+
+
 @dataclass(frozen=True)
 class Bundle:
     """A forest pair with the thresholds that place new customers in value tiers."""
@@ -57,7 +69,9 @@ class Bundle:
 
     @classmethod
     def load(cls, folder: Workspace) -> Bundle:
-        """Load a saved bundle, or fail naming every piece that is missing."""
+        """Load the bundle last published or saved in a folder, or fail naming all that it lacks."""
+        if current := VersionLog(folder).latest():
+            folder = folder.folder(current["release"])
         missing = [piece for piece, name in _PIECES.items() if not folder.has(name)]
         if missing:
             raise FileNotFoundError(f"the bundle in {folder.root} lacks: {', '.join(missing)}")

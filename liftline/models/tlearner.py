@@ -19,7 +19,7 @@ from liftline.runtime import local_frame, map_parallel
 from liftline.schema import ARMS
 from liftline.sources.workspace import Workspace
 
-_KINDS_FILE = "model_kinds.json"
+KINDS_FILE = "model_kinds.json"
 _MODEL_KINDS = {
     kind.__name__: kind
     for kind in (
@@ -52,15 +52,15 @@ class TLearnerModel(Model):
 
         map_parallel(folder.spark, save_arm, ARMS)
         folder.write_json(ENCODING_FILE, self.encoding.to_dict())
-        folder.write_json(_KINDS_FILE, {arm: type(self.models[arm]).__name__ for arm in ARMS})
+        folder.write_json(KINDS_FILE, {arm: type(self.models[arm]).__name__ for arm in ARMS})
 
     @classmethod
     def load(cls, folder: Workspace) -> TLearnerModel:
         """Load a saved pair, or fail naming every piece that is missing."""
-        missing = [name for name in (*ARMS, ENCODING_FILE, _KINDS_FILE) if not folder.has(name)]
+        missing = [name for name in (*ARMS, ENCODING_FILE, KINDS_FILE) if not folder.has(name)]
         if missing:
             raise FileNotFoundError(f"the model in {folder.root} lacks: {', '.join(missing)}")
-        kinds = folder.read_json(_KINDS_FILE)
+        kinds = folder.read_json(KINDS_FILE)
         models = {arm: _MODEL_KINDS[kinds[arm]].load(folder.path(arm)) for arm in ARMS}
         return cls(models, FeatureEncoding.from_dict(folder.read_json(ENCODING_FILE)))
 
@@ -129,7 +129,7 @@ def logistic_coefficients(rows: DataFrame) -> DataFrame:
 
 def saved_trees(folder: Workspace) -> tuple[DataFrame, FeatureEncoding]:
     """Read a saved forest pair as the table of trees, and the encoding, that a bundle holds."""
-    if set(folder.read_json(_KINDS_FILE).values()) != {RandomForestRegressionModel.__name__}:
+    if set(folder.read_json(KINDS_FILE).values()) != {RandomForestRegressionModel.__name__}:
         raise ValueError(f"the models in {folder.root} are not forests")
     encoding = FeatureEncoding.from_dict(folder.read_json(ENCODING_FILE))
     # MLlib numbers a tree's nodes from 0 at the root, and gives a leaf -1 for all that it lacks.

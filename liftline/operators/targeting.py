@@ -67,6 +67,13 @@ def select_by_budget(
     return ranked.where(f"score_rank <= {size}").drop("n_ranked")
 
 
+def with_entry_budget(scored: DataFrame, budgets: Sequence[int] = BUDGETS) -> DataFrame:
+    """Add ``budget_pct``: the smallest of the budgets whose audience holds the customer."""
+    cases = (f"WHEN score_rank <= {budget_size('n_ranked', b)} THEN {b}" for b in sorted(budgets))
+    ranked = rank_by_uplift(scored, (), between_budgets(budgets))
+    return derive(ranked, budget_pct=f"CASE {' '.join(cases)} END").drop("score_rank", "n_ranked")
+
+
 def top_customers(scored: DataFrame, by: Sequence[str] = (), k: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``k`` customers with the highest uplift in each group, for a small ``k``.
 

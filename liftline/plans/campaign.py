@@ -1,119 +1,131 @@
-"""The whole campaign from one entry point: raw tables in, ranked contact list out."""
+"""Running a campaign, from raw tables to a ranked contact list: as a whole, or stage by stage."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftline.models.bundle import Bundle, save_bundle
-from liftline.models.learners import Learner, standard_learner
 from liftline.models.search import SEARCH_SECONDS
-from liftline.models.tlearner import saved_trees
-from liftline.operators.leaderboard import CANDIDATES
-from liftline.plans import (
-    audit,
-    explanations,
-    features,
-    inputs,
-    outputs,
-    scoring,
-    targeting,
-    tiers,
-    training,
-)
+from liftline.operators.targeting import with_entry_budget
+from liftline.plans import outputs, scoring, targeting
+from liftline.plans.stages import DEPLOYED_ALGO, STAGES, Setup
+from liftline.runtime import local_frame, lookup_table, map_parallel
+from liftline.sources import files
+from liftline.sources.tables import RAW_TABLES, table_path
+from liftline.sources.versioned import VersionLog
 from liftline.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# Whichever pair wins the comparison, the forests are the ones that can be explained and deployed.
-DEPLOYED_ALGO = "random_forest"
+# A whole campaign explains a sample of its validation customers, and not every one.
+CAMPAIGN_STAGES = tuple(name for name in STAGES if name != "explanation")
+CORE_STAGES = (
+    "customer_features",
+    "modeling_dataset",
+    "train_and_compare_models",
+    "explanation",
+    "budget_sweep",
+    "contact_list",
+)
 
 
 def campaign_end_to_end(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seconds: float = SEARCH_SECONDS
+) -> DataFrame:
+    """Run all batch stages and return the contact list; the same ``out_dir`` resumes a run.
+
+    If a raw table or a setting has changed since, the run starts over instead.
+    """
+    return Campaign(data_dir, Workspace.open(spark, out_dir), search_seconds=seconds).run()
+
+
+def campaign_stage(
+    spark: SparkSession, data_dir: str, out_dir: str, stage: str, seconds: float = SEARCH_SECONDS
+) -> DataFrame:
+    """Run one stage of a campaign from what earlier stages have stored in ``out_dir``."""
+    campaign = Campaign(data_dir, Workspace.open(spark, out_dir), search_seconds=seconds)
+    return local_frame(spark, [(stage, campaign.run_alone(stage))], "stage string, seconds double")
+
+
+def stages_from_stored_outputs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run all batch stages and return the contact list; the same ``out_dir`` resumes a run."""
-    return Campaign(data_dir, Workspace.open(spark, out_dir)).run()
+    """Run the core stages as separate jobs, and list what they found for each labelled customer."""
+    out = Workspace.open(spark, out_dir)
+    for stage in CORE_STAGES:
+        campaign_stage(spark, data_dir, out.root, stage)
+    return stored_findings(out)
+
+
+def stored_findings(out: Workspace) -> DataFrame:
+    """Each labelled customer's split and the winning algo, read from an output folder.
+
+    Validation customers also get the winner's scores, the smallest budget that reaches them, that
+    budget's gain, and the forests' reasons.
+    """
+    predictions = out.read_table(outputs.VALIDATION_PREDICTIONS)
+    scores = ["p_treatment", "p_control", "uplift_score"]
+    sweep = out.read_csv(outputs.SWEEP_CSV, targeting.SWEEP_SCHEMA)
+    gains = lookup_table(sweep).selectExpr("budget_pct", "incremental_gain_uplift AS budget_gain")
+    validated = with_entry_budget(predictions.select("client_id", *scores)).join(gains, "budget_pct")
+    labelled = out.read_table(outputs.SPLIT_DESIGN).drop("features")
+    return (
+        labelled.withColumn("algo", F.lit(predictions.first().algo))
+        .join(validated, "client_id", "left")
+        .join(out.read_table(outputs.VALIDATION_REASONS), "client_id", "left")
+        .select(*labelled.columns, "algo", *scores, "budget_pct", "budget_gain", "top_features")
+    )
 
 
 @dataclass(frozen=True)
-class Campaign:
-    """The stages of a campaign. Each reads only the raw tables and what earlier stages stored."""
-
-    data_dir: str
-    out: Workspace
-    learners: Sequence[Learner] = tuple(map(standard_learner, CANDIDATES))
-    search_seconds: float = SEARCH_SECONDS
+class Campaign(Setup):
+    """Runs stages, and records which have finished on which raw files and with which settings."""
 
     def run(self) -> DataFrame:
         """Run from the first unfinished stage on, and read the exported contact list back."""
         if DEPLOYED_ALGO not in (learner.family for learner in self.learners):
             raise ValueError(f"a campaign needs a {DEPLOYED_ALGO} learner")
-        resuming = True
-        for name, stage in self.stages().items():
-            marker = f"{outputs.PROGRESS}/{name}.json"
-            resuming = resuming and self.out.has(marker)
-            if resuming:
-                logger.info("stage %s has finished already", name)
-                continue
-            logger.info("starting stage %s", name)
-            started = time.monotonic()
-            stage()
-            self.out.write_json(marker, {"seconds": round(time.monotonic() - started, 1)})
+        basis, progress = self._basis(), self._progress.latest()
+        if progress and progress["basis"] == basis:
+            finished = progress["finished"]
+            logger.info("finished already: %s", ", ".join(finished) or "nothing")
+        else:
+            # Recorded before any output changes, so that an earlier run can never be resumed.
+            finished = {}
+            self._record(basis, finished)
+        for name in CAMPAIGN_STAGES:
+            if name not in finished:
+                finished[name] = self._timed(name)
+                self._record(basis, finished)
         return self.out.read_csv(outputs.CONTACT_CSV, scoring.CONTACT_SCHEMA)
 
-    def stages(self) -> dict[str, Callable[[], None]]:
-        """The stages by name, in running order."""
-        return {
-            "raw_data_audit": self._audit,
-            "customer_features": self._build_features,
-            "modeling_dataset": self._build_cohorts,
-            "train_and_compare_models": self._compare_models,
-            "automl_search": self._search_models,
-            "ltv_thresholds": self._build_bundle,
-            "sampled_importance": self._explain,
-            "budget_sweep": self._sweep_budgets,
-            "contact_list": self._list_contacts,
-        }
-
-    def _audit(self) -> None:
-        audit.raw_data_audit(self.out.spark, self.data_dir, self.out.root)
-
-    def _build_features(self) -> None:
-        features.customer_features(self.out.spark, self.data_dir, self.out.root)
-
-    def _build_cohorts(self) -> None:
-        table = self.out.read_table(outputs.CUSTOMER_FEATURES)
-        cohorts = inputs.cohorts(self.out.spark, self.data_dir)
-        features.store_modeling_dataset(self.out, table, features.stored_cutoff(self.out), cohorts)
+    def run_alone(self, name: str) -> float:
+        """Run one stage and return its seconds. A later ``run`` in this folder starts over."""
+        self._record(None, {})
+        return self._timed(name)
 
-    def _compare_models(self) -> None:
-        design = training.store_split(self.out, self.out.read_table(outputs.TRAIN_COHORT))
-        training.compare_models(self.out, design, self.learners)
+    @property
+    def _progress(self) -> VersionLog:
+        return VersionLog(self.out.folder(outputs.PROGRESS))
 
-    def _search_models(self) -> None:
-        design = training.stored_split(self.out)
-        training.search_models(self.out, design, self.search_seconds)
+    def _record(self, basis: dict | None, finished: dict[str, float]) -> None:
+        self._progress.append(self._progress.latest(), basis=basis, finished=finished)
 
-    def _build_bundle(self) -> None:
-        thresholds = tiers.store_thresholds(self.out, self.out.read_table(outputs.TIERED_FEATURES))
-        trees, encoding = saved_trees(training.model_folder(self.out, DEPLOYED_ALGO))
-        save_bundle(self.out.folder(outputs.BUNDLE), trees, encoding, thresholds)
+    def _timed(self, name: str) -> float:
+        started = time.monotonic()
+        self.run_stage(name)
+        return round(time.monotonic() - started, 1)
 
-    def _explain(self) -> None:
-        validation = self.out.read_table(outputs.SPLIT_DESIGN).where("split = 'validation'")
-        explanations.store_sampled_importance(self.out, self._bundle().forests, validation)
-
-    def _sweep_budgets(self) -> None:
-        targeting.store_budget_sweep(self.out, self.out.read_table(outputs.VALIDATION_PREDICTIONS))
-
-    def _list_contacts(self) -> None:
-        cohort = self.out.read_table(outputs.TEST_COHORT)
-        scoring.store_contact_list(self.out, self._bundle().forests, cohort)
-
-    def _bundle(self) -> Bundle:
-        return Bundle.load(self.out.folder(outputs.BUNDLE))
+    def _basis(self) -> dict:
+        """All that the outputs depend on."""
+        spark, paths = self.out.spark, [table_path(self.data_dir, name) for name in RAW_TABLES]
+        signatures = map_parallel(spark, lambda path: files.signature(spark, path), paths)
+        return {
+            "tables": dict(zip(RAW_TABLES, signatures)),
+            "learners": list(map(repr, self.learners)),
+            "search_seconds": self.search_seconds,
+        }

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.functions.expressions import derive
-from liftline.models.bundle import Bundle, save_bundle
+from liftline.models.bundle import Bundle, publish_bundle
 from liftline.models.encoding import FeatureEncoding
 from liftline.models.forests import ForestPair
 from liftline.operators import targeting
@@ -73,14 +73,19 @@ def score_members_from_bundle(
 ) -> DataFrame:
     """Save the deployed models as a bundle, load it afresh, and score and tier all members."""
     folder = Workspace.open(spark, out_dir).folder(outputs.BUNDLE)
+    bundle, members = run_parallel(
+        spark,
+        lambda: deploy_forests(folder, data_dir),
+        lambda: inputs.member_inputs(spark, data_dir),
+    )
+    return bundle.score_customers(members).select("client_id", *_SCORES, "ltv_proxy", "ltv_cluster")
 
-    def redeploy() -> Bundle:
-        trees = read_table(spark, data_dir, "forest_trees")
-        save_bundle(folder, trees, FeatureEncoding(), DEPLOYED_THRESHOLDS)
-        return Bundle.load(folder)
 
-    bundle, members = run_parallel(spark, redeploy, lambda: inputs.member_inputs(spark, data_dir))
-    return bundle.score_customers(members).select("client_id", *_SCORES, "ltv_proxy", "ltv_cluster")
+def deploy_forests(folder: Workspace, data_dir: str) -> Bundle:
+    """Publish a data folder's forests with their metadata as a bundle, and load it afresh."""
+    trees = read_table(folder.spark, data_dir, "forest_trees")
+    publish_bundle(folder, trees, FeatureEncoding(), DEPLOYED_THRESHOLDS)
+    return Bundle.load(folder)
 
 
 def store_contact_list(out: Workspace, forests: ForestPair, cohort: DataFrame) -> DataFrame:

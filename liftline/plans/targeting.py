@@ -11,6 +11,12 @@ from liftline.plans import inputs, outputs
 from liftline.runtime import materialize, run_parallel, spread
 from liftline.sources.workspace import Workspace
 
+SWEEP_SCHEMA = (
+    "budget_pct int, n_selected long, incremental_gain_uplift double,"
+    " incremental_gain_random_mean double, incremental_gain_random_std double,"
+    " improvement_pct double"
+)
+
 _PER_MODEL = ("algo",)
 
 

@@ -1,14 +1,19 @@
-"""The whole campaign, stopped and resumed."""
+"""The campaign: whole, stopped and resumed, on changed inputs, and stage by stage."""
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from liftline.plans import outputs, scoring, targeting, training
-from liftline.plans.campaign import Campaign, campaign_end_to_end
+from liftline.plans import campaign, outputs, scoring, stages, targeting, training
+from liftline.plans.campaign import CAMPAIGN_STAGES, Campaign
 from liftline.plans.scoring_sql import CONTACT_LIST
+from liftline.plans.training_sql import DESIGN_MATRIX
+from liftline.sources.tables import table_path
 from liftline.sources.workspace import Workspace
-from tests.support import QUICK_LEARNERS, assert_same_rows, sql_rows
+from tests import awkward_data, by_hand
+from tests.support import QUICK_LEARNERS, assert_same_rows, csv_rows, sql_rows
 
 
 def quick_campaign(data_dir, out):
@@ -37,7 +42,7 @@ def test_every_stage_leaves_its_outputs(finished):
     out, _ = finished
     for table in (outputs.VALIDATION_PREDICTIONS, outputs.IMPORTANCE_CSV, outputs.SWEEP_CSV):
         assert out.has_table(table)
-    assert len(list(Path(out.path("reports")).glob("*.md"))) == 6
+    assert len(list(Path(out.path("reports")).glob("*.md"))) == 7
     comparison = Path(out.path(outputs.COMPARISON_REPORT)).read_text(encoding="utf-8")
     assert comparison.count("| automl |") == 1 and "trial_aucs" in comparison
 
@@ -48,9 +53,43 @@ def test_the_campaigns_bundle_can_be_deployed(spark, finished, sample_dir):
     assert sorted(rescored.collect()) == contacts
 
 
-def test_a_finished_campaign_needs_no_input(spark, finished):
+def test_a_finished_campaign_does_no_work_again(finished, sample_dir, monkeypatch):
     out, contacts = finished
-    assert sorted(campaign_end_to_end(spark, "/nowhere", out.root).collect()) == contacts
+    monkeypatch.setattr(Campaign, "run_stage", pytest.fail)
+    assert sorted(quick_campaign(sample_dir, out).run().collect()) == contacts
+
+
+def test_other_inputs_or_settings_never_reuse_a_stage(spark, small_dir, tmp_path, out, monkeypatch):
+    ran, stop_at = [], []
+
+    def run_stage(_, name):
+        if name in stop_at:
+            raise OSError(stop_at.pop())
+        ran.append(name)
+
+    def stages_run_by(attempt):
+        ran.clear()
+        attempt.run()
+        return tuple(ran)
+
+    monkeypatch.setattr(Campaign, "run_stage", run_stage)
+    out.write_csv(outputs.CONTACT_CSV, spark.range(1))
+    first = quick_campaign(awkward_data.write_folder(tmp_path / "data", {}), out)
+    assert (stages_run_by(first), stages_run_by(first)) == (CAMPAIGN_STAGES, ())
+    for change in ({"data_dir": small_dir}, {"learners": QUICK_LEARNERS[1:]}, {"search_seconds": 1}):
+        assert stages_run_by(replace(first, **change)) == CAMPAIGN_STAGES == stages_run_by(first)
+
+    cohort = Path(table_path(first.data_dir, "uplift_test"))
+    awkward_data.write_table(cohort, "uplift_test", [{"client_id": "newcomer"}])
+    assert stages_run_by(first) == CAMPAIGN_STAGES
+
+    first.run_alone("budget_sweep")
+    assert stages_run_by(first) == CAMPAIGN_STAGES
+
+    stop_at.append(CAMPAIGN_STAGES[0])
+    with pytest.raises(OSError):
+        replace(first, data_dir=small_dir).run()
+    assert stages_run_by(first) == CAMPAIGN_STAGES
 
 
 def test_a_resumed_run_equals_an_uninterrupted_one(finished, sample_dir, out, monkeypatch):
@@ -63,3 +102,35 @@ def test_a_resumed_run_equals_an_uninterrupted_one(finished, sample_dir, out, mo
             quick_campaign(sample_dir, out).run()
         monkeypatch.setattr(training, "compare_models", pytest.fail)
     assert sorted(quick_campaign(sample_dir, out).run().collect()) == finished[1]
+
+
+@pytest.mark.parametrize("name", [name for name, stage in stages.STAGES.items() if stage.needs])
+def test_a_stage_names_the_stored_inputs_that_it_lacks(spark, small_dir, out, name):
+    with pytest.raises(FileNotFoundError, match=", ".join(stages.STAGES[name].needs)):
+        campaign.campaign_stage(spark, small_dir, out.root, name)
+
+
+def test_stages_run_alone_and_only_the_first_reads_purchases(spark, awkward_dir, tmp_path, out):
+    for name in ("uplift_train", "uplift_test"):
+        shutil.copy(table_path(awkward_dir, name), tmp_path)
+    for name in campaign.CORE_STAGES:
+        data_dir = awkward_dir if name == "customer_features" else str(tmp_path)
+        quick_campaign(data_dir, Workspace(spark.newSession(), out.root)).run_alone(name)
+
+    rows = campaign.stored_findings(out).collect()
+    labels = sql_rows(awkward_dir, f"SELECT client_id, treatment_flg, target FROM ({DESIGN_MATRIX})")
+    assert_same_rows([row[:3] for row in rows], [tuple(row.values()) for row in labels])
+    assert len({row.algo for row in rows}) == 1
+    assert {row[5:] for row in rows if row.split == "train"} == {(None,) * 6}
+    validation = [row for row in rows if row.split == "validation"]
+    for line in csv_rows(out.path(outputs.SWEEP_CSV)):
+        chosen = [row for row in validation if row.budget_pct <= int(line["budget_pct"])]
+        top = by_hand.in_rank_order(validation)[: int(line["n_selected"])]
+        assert by_hand.in_rank_order(chosen) == top
+        gains = [row.budget_gain for row in chosen if row.budget_pct == int(line["budget_pct"])]
+        assert gains == pytest.approx([by_hand.gain(top)] * len(gains))
+    examples = Path(out.path(outputs.EXAMPLE_REPORT)).read_text(encoding="utf-8")
+    assert examples.count("creases uplift") == 15
+    assert {len(row.top_features) for row in validation} == {5}
+    assert csv_rows(out.path(outputs.IMPORTANCE_CSV))[0]["n_customers"] == str(len(validation))
+    assert len(csv_rows(out.path(outputs.CONTACT_CSV))) == len(awkward_data.tables()["uplift_test"])
