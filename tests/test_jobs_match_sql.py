@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, row by row and type by type."""
 
+from functools import partial
+
 import pytest
 
 from liftline.plans import (
@@ -25,7 +27,7 @@ from liftline.plans import (
     training_sql,
 )
 from liftline.streaming import purchases, purchases_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 EXPECTED = {
     ingestion.ingest_raw_tables: ingestion_sql.INGEST_RAW_TABLES,
@@ -88,17 +90,30 @@ EXPECTED = {
 
 NEED_PREDICTIONS = (evaluation.qini_curve, evaluation.qini_coefficient)
 
+CASES = [
+    (job, folder)
+    for folder in ("sample_dir", "awkward_dir", "empty_dir")
+    for job in EXPECTED
+    if folder != "empty_dir" or job not in NEED_PREDICTIONS
+]
+
 
-@pytest.mark.parametrize("job", EXPECTED)
-def test_on_sample_data(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, EXPECTED[job])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of every comparison that this test run has selected."""
 
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
 
-@pytest.mark.parametrize("job", EXPECTED)
-def test_on_awkward_rows(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED[job])
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    calls = {
+        (job, folder): partial(compare, job, request.getfixturevalue(folder))
+        for job, folder in CASES
+        if {"job": job, "folder": folder} in selected
+    }
+    return side_by_side(spark, calls)
 
 
-@pytest.mark.parametrize("job", [job for job in EXPECTED if job not in NEED_PREDICTIONS])
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, EXPECTED[job])
+@pytest.mark.parametrize(("job", "folder"), CASES)
+def test_job_equals_its_sql(comparisons, job, folder):
+    comparisons[job, folder].result()
