@@ -149,7 +149,8 @@ def _on_common_knots(schedules: Schedules, sources: Mapping[Source, int]) -> dic
     """Every source's schedule on one grid of moments, fine enough to change none of them."""
     given = {source: np.asarray(schedules.get(source, [0]), float) for source in sources}
     for source, weights in given.items():
-        if weights.ndim != 1 or not len(weights) or not np.all(np.isfinite(weights) & (weights >= 0)):
+        is_list = weights.ndim == 1 and len(weights) > 0
+        if not is_list or not np.all(np.isfinite(weights) & (weights >= 0)):
             raise ValueError(f"the schedule of {source!r} must list finite weights, none negative")
     n_steps = math.lcm(*(max(len(weights) - 1, 1) for weights in given.values()))
     knots = np.linspace(0, 1, n_steps + 1)
@@ -169,7 +170,7 @@ def _positions(offset: str, plan: str, total_rate: np.ndarray, max_epochs: float
         f"array({', '.join(f'{value!r}D' for value in values.tolist())})"
         for values in (total_rate, _integral(total_rate))
     )
-    # Within step k the rate is linear, so the demand is quadratic in the elapsed share u of the step.
+    # Within step k the rate is linear, so demand is quadratic in the step's elapsed share u.
     root = f"sqrt(greatest(pow({rate}[k], 2) + 2 * ({rate}[k + 1] - {rate}[k]) * rest, 0))"
     elapsed = let(
         "rest",

@@ -169,7 +169,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 
 def _shingles(texts: DataFrame, key: str, matching: Matching) -> DataFrame:
-    """One row per shingle of each text: its ``key``, its first word's ``position``, its ``hash``."""
+    """One row per shingle: its text's ``key``, its first word's ``position`` and its ``hash``."""
     width = matching.shingle_words
     # Upper case, unlike lower case, also undoes the change from a sharp s to SS.
     words = f"regexp_extract_all(upper(text), {text_literal(matching.word_pattern)}, 0)"

@@ -59,7 +59,8 @@ def fit_extractor(
     n_pages = pages.agg(F.approx_count_distinct("draw")).first()[0]
     if not n_pages:
         raise ValueError("there are no labelled pages to learn from")
-    sample = pages.where(F.pmod("draw", F.lit(n_pages)) < boosting.max_pages).dropDuplicates(["draw"])
+    is_drawn = F.pmod("draw", F.lit(n_pages)) < boosting.max_pages
+    sample = pages.where(is_drawn).dropDuplicates(["draw"])
     # A layout that depends on the pages alone gives the same model on any cluster.
     n_tasks = -(-min(n_pages, boosting.max_pages) // PAGES_PER_TASK)
     laid_out = sample.repartitionById(n_tasks, F.pmod("draw", F.lit(n_tasks)).cast("int"))
@@ -107,9 +108,9 @@ def with_main_text(pages: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Add ``text``: the article in each page's whole ``html``, one block a line, in page order.
 
     Character references are decoded, and white space within a block, line breaks included, becomes
-    one space. Null or empty HTML gives an empty text, and broken, very long or deeply nested HTML is
-    read to its end. A node with even odds is dropped. Pages are read on their own, so repeated rows
-    get the same text and nulls in other columns do not matter.
+    one space. Null or empty HTML gives an empty text, and broken, very long or deeply nested HTML
+    is read to its end. A node with even odds is dropped. Pages are read on their own, so repeated
+    rows get the same text and nulls in other columns do not matter.
     """
     require_columns(pages, ["html"], "the pages")
 
@@ -132,7 +133,8 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             matrix = forest.feature_matrix().T
             offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
             features = pa.ListArray.from_arrays(offsets, matrix.ravel())
-            yield pa.record_batch({"features": features, "label": 1.0 * (forest.below(is_main) > 0)})
+            labels = (forest.below(is_main) > 0).astype(float)
+            yield pa.record_batch({"features": features, "label": labels})
 
 
 def _main_runs(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:

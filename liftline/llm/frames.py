@@ -37,7 +37,7 @@ def document_key() -> Column:
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark ``n_rows`` short rows for broadcast if they are few, and else leave them to a shuffle."""
+    """Mark ``n_rows`` short rows for broadcast if they are few, or else leave them to a shuffle."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 

@@ -124,13 +124,15 @@ def _prediction(model: LanguageModel) -> Column:
     return F.arrow_udf(predict, "lang_pred string, score double")("text")
 
 
-def _draw_examples(labelled: DataFrame, training: Training) -> tuple[DataFrame, dict[str, list[int]]]:
+def _draw_examples(
+    labelled: DataFrame, training: Training
+) -> tuple[DataFrame, dict[str, list[int]]]:
     """Store a sample of distinct texts, and list each language's draws in ascending order.
 
     A text's draw is its hash, so the sample does not depend on the order or layout of the rows.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"), "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")
+    usable = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
+        "string(lang) AS lang", "text", "shiftrightunsigned(xxhash64(text), 1) AS draw"
     )
     counts = usable.groupBy("lang").agg(F.approx_count_distinct("draw"))
     counts = collect_bounded(counts, "languages (see max_languages)", training.max_languages)
@@ -145,7 +147,9 @@ def _draw_examples(labelled: DataFrame, training: Training) -> tuple[DataFrame,
     return examples, drawn
 
 
-def _kernel_sums(examples: DataFrame, landmarks: Landmarks, languages: tuple[str, ...]) -> np.ndarray:
+def _kernel_sums(
+    examples: DataFrame, landmarks: Landmarks, languages: tuple[str, ...]
+) -> np.ndarray:
     """K'K beside K'Y, where K holds kernel values and Y marks each example's language."""
     n_landmarks = len(landmarks.scale)
 
@@ -155,7 +159,8 @@ def _kernel_sums(examples: DataFrame, landmarks: Landmarks, languages: tuple[str
             for start, end in slice_by_bytes(batch["text"], SLICE_BYTES):
                 kernel = landmarks.kernel(batch["text"][start:end].to_pylist())
                 labels = batch["lang"][start:end].to_numpy(zero_copy_only=False)
-                sums += kernel.T @ np.hstack([kernel, labels[:, None] == np.array(languages, object)])
+                targets = labels[:, None] == np.array(languages, object)
+                sums += kernel.T @ np.hstack([kernel, targets])
         rows = pa.array([row.tobytes() for row in sums])
         yield pa.record_batch([np.arange(n_landmarks), rows], names=["landmark", "sums"])
 

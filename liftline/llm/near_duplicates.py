@@ -3,7 +3,7 @@
 Copies share a fingerprint, so they are merged before any search. One tree, grown on a sample, cuts
 the distinct fingerprints into shards. A fingerprint lives in one shard, and visits each later
 shard whose boundary its radius overlaps. Every shard then grows a tree of its own and answers its
-residents and visitors. The sample decides only how even the shards are, never which pairs are found.
+residents and visitors. The sample decides how even the shards are, never which pairs are found.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ def drop_near_duplicates(
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's key and fingerprint, and for each fingerprint the key of its group's first."""
+    """Each document's key and fingerprint, and per fingerprint the key of its group's first."""
     require_columns(docs, ["doc_id", "text"], "the documents")
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     signed = materialize(docs.select(document_key().alias("key"), fingerprint))

@@ -56,7 +56,8 @@ class _Site:
     def page(self) -> str:
         column = self._article() + self._some(0.3, self._links, self._comments, self._form)
         if self._chance(0.4):
-            column = f"<main>{column}</main>" if self._chance(self._semantic) else self._wrap(column)
+            is_semantic = self._chance(self._semantic)
+            column = f"<main>{column}</main>" if is_semantic else self._wrap(column)
         sides = [self._some(0.25, self._sidebar, self._advert) for _ in range(2)]
         top = self._some(0.5, self._header, self._menu, self._advert, self._notice)
         bottom = self._some(0.2, self._advert, self._notice) + self._some(0.8, self._footer)
@@ -117,7 +118,8 @@ class _Site:
 
     def _form(self) -> str:
         label = f"<label>{self._words(1, 4)}</label><input>"
-        return self._box(Mark.FORM, f"<form>{self._some(0.4, self._title, self._line)}{label}</form>")
+        prompt = self._some(0.4, self._title, self._line)
+        return self._box(Mark.FORM, f"<form>{prompt}{label}</form>")
 
     def _comments(self) -> str:
         entries = []

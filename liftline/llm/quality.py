@@ -59,8 +59,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """Add five counts over each whole text, all 0 for a null or empty one.
 
     ``n_words`` and ``word_chars`` count runs of anything but ASCII white space, and their code
-    points. ``n_symbols`` counts ``#*$%&|<>``. ``n_dup_lines`` counts lines with a word that equal an
-    earlier line, and ``n_repeat_words`` the words in eight-word windows that occur more than once.
+    points. ``n_symbols`` counts ``#*$%&|<>``. ``n_dup_lines`` counts lines with a word that equal
+    an earlier line, and ``n_repeat_words`` the words in eight-word windows found more than once.
     """
     require_columns(docs, ["text"], "the documents")
     measures = _measures("words")
@@ -69,7 +69,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def condition(rule: str, measured: Collection[str] = ()) -> str:
-    """A rule as SQL. The ``measured`` quantities are read from columns, the others from the text."""
+    """A rule as SQL. The ``measured`` quantities are read from columns, others from the text."""
     return rule.format(**_measures(_WORDS) | {name: name for name in measured})
 
 

@@ -54,7 +54,7 @@ class Vocabulary:
     max_order: int
 
     def presence(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit-length presence vectors as a sparse matrix: columns, row bounds, each row's value."""
+        """Unit-length presence vectors as a sparse matrix: columns, row bounds and row values."""
         grams, bounds = spectra(texts, self.max_order)
         columns = self.grams.searchsorted(grams)
         known = np.flatnonzero(self.grams.take(columns, mode="clip") == grams)

@@ -56,8 +56,8 @@ def with_url_verdict(
     code point. Rules with a null are ignored. ``seeds``, with ``host`` and ``verdict``, adds to the
     seeds that the rules give: hosts with most of their pages blocked, or more allowed than blocked.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and is allowed unless a rule says
-    otherwise. A page with null or empty ``html`` has no links, and a long one is read whole.
+    A URL that is null or lacks ``://`` has an empty host and path, and is allowed unless a rule
+    says otherwise. A page with null or empty ``html`` has no links, and a long one is read whole.
     Repeated rows all stay, and repeated links count once.
     """
     require_columns(pages, ["url", "html"], "the pages")
@@ -133,7 +133,8 @@ def host_scores(
         steps.append(materialize(arriving.agg(*named(score="sum(share)"))))
     # Rounded, so that the order of a sum cannot tip a host over a threshold.
     total = "round(sum(IF(verdict = '{}', score, 0)), 9)".format
-    return union_shards(steps).groupBy("host").agg(*named(trust=total(ALLOW), distrust=total(BLOCK)))
+    hosts = union_shards(steps).groupBy("host")
+    return hosts.agg(*named(trust=total(ALLOW), distrust=total(BLOCK)))
 
 
 def _seeds(ruled: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ class VantageTree:
         points, random = np.sort(points), np.random.default_rng(0)
         for level in range(depth):
             width = 1 << level
-            nodes, cuts = slice(width, 2 * width), np.arange(2 * width + 1) * len(points) >> level + 1
+            nodes = slice(width, 2 * width)
+            cuts = np.arange(2 * width + 1) * len(points) // (2 * width)
             starts, middles, ends = cuts[:-1:2], cuts[1::2], cuts[2::2]
             node = np.repeat(np.arange(width), ends - starts)
             vantage[nodes] = points[random.integers(starts, ends)]

@@ -16,7 +16,8 @@ def reshared(sizes, weights, total, max_epochs):
     capped = {}
     while True:
         free = {s: weights[s] for s in sizes if s not in capped}
-        shares = {s: (total - sum(capped.values())) * w / sum(free.values()) for s, w in free.items()}
+        left = total - sum(capped.values())
+        shares = {s: left * weight / sum(free.values()) for s, weight in free.items()}
         above = {s: max_epochs * sizes[s] for s in free if shares[s] > max_epochs * sizes[s]}
         if not above:
             return capped | shares
@@ -48,7 +49,10 @@ def test_training_order_follows_every_schedule(corpus):
     read = np.cumsum([row.size for row in readings])
     assert [row.positions.pop(0) for row in readings] == pytest.approx(read, abs=15)
     moments = np.linspace(0, 1, 100_001)
-    demand = {s: np.interp(moments, np.linspace(0, 1, len(w)), w).cumsum() for s, w in schedules.items()}
+    demand = {
+        source: np.interp(moments, np.linspace(0, 1, len(weights)), weights).cumsum()
+        for source, weights in schedules.items()
+    }
     scale = read[-1] / sum(demand.values())[-1]
     for source in schedules:
         due = np.interp(read, sum(demand.values()) * scale, demand[source] * scale)

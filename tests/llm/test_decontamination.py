@@ -34,9 +34,10 @@ def shingles(text):
 def brute_force(texts, items):
     counted = [Counter(shingles(item)) for item in items]
     holders = Counter(shingle for counts in counted for shingle in counts)
+    weights = {s: math.ceil(1000 * math.log(1 + len(items) / n)) for s, n in holders.items()}
 
     def weigh(counts):
-        return sum(n * math.ceil(1000 * math.log(1 + len(items) / holders[s])) for s, n in counts.items())
+        return sum(n * weights[shingle] for shingle, n in counts.items())
 
     best = {}
     for doc_id, found in enumerate(map(shingles, texts)):
@@ -76,7 +77,8 @@ def test_with_a_full_radius_matches_equal_brute_force(spark, benchmark, edited_l
 
 
 def test_the_default_radius_finds_nearly_all_edited_copies(spark, benchmark, edited_leaks):
-    found = {row[:2] for row in benchmark_matches(documents(spark, edited_leaks), benchmark).collect()}
+    matches = benchmark_matches(documents(spark, edited_leaks), benchmark)
+    found = {row[:2] for row in matches.collect()}
     expected = set(brute_force(edited_leaks, ITEMS))
     assert found <= expected and len(found) >= 0.99 * len(expected)
 
@@ -89,7 +91,8 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, matching):
     windows = [f ^ sum(1 << b for b in rng.sample(range(64), n)) for f in items for n in distances]
 
     def table(values, schema):
-        return local_frame(spark, [(i, 1, v - (v >> 63 << 64)) for i, v in enumerate(values)], schema)
+        rows = [(i, 1, bits - (bits >> 63 << 64)) for i, bits in enumerate(values)]
+        return local_frame(spark, rows, schema)
 
     pairs = decontamination.hamming_join(
         table(windows, "window int, size int, fingerprint long"),

@@ -51,7 +51,7 @@ def all_blocks(page):
         ("<P>one<b>word</B> \n two<br>three<p>next", ["oneword two three", "next"]),
         ("<div>before<p>in</p>after</div>", ["before", "in", "after"]),
         ('<p title="a>b" x=it\'s>text</p></div></b>', ["text"]),
-        ('<script>w("</p>")</SCRIPT ><style>p{}</style><!-- <p>no --><title>no</title>yes', ["yes"]),
+        ('<script>w("</p>")</SCRIPT ><style>p{}</style><!-- <p>no --><title>no</title>ok', ["ok"]),
         ('<p hidden>no<p style="display: none">no</p><svg><text>no</text></svg><svg/>yes', ["yes"]),
         ('<span class="text">a</span> <span class="text">b</span>c', ["a bc"]),
         ("<b><p>one</b> block<li>x<li>y", ["one block", "x", "y"]),
@@ -64,7 +64,8 @@ def test_parser(page, expected):
     assert all_blocks(page) == expected
 
 
-SOUP = "<p> </p> <div> </div> <li> <ul> <td> <tr> <a> </a> <svg> </svg> <!-- --> < > = ' x &".split()
+SOUP = "<p> </p> <div> </div> <li> <ul> <td> <tr> <a> </a> <svg> </svg> <!-- -->".split()
+SOUP += "<>='x&"
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -90,7 +91,8 @@ def test_sites_unlike_the_training_pages(spark, extractor):
     long_article = f"<article>{ARTICLE}{REMARK * 5_000}</article>"
     pages = [*SITES, "<div>" * 5_000 + ARTICLE, long_article, None, "", f"<nav>{LINKS}</nav>"]
     table = local_frame(spark, [(i, None, page) for i, page in enumerate(pages)], PAGES)
-    texts = [text.split("\n") for text in by_id(extraction.with_main_text(table, extractor), "text")]
+    extracted = extraction.with_main_text(table, extractor)
+    texts = [text.split("\n") for text in by_id(extracted, "text")]
     assert texts[:-4] == [BLOCKS] * (len(SITES) + 1)
     assert len(texts[-4]) == 5_004 and texts[-3:] == [[""]] * 3
 

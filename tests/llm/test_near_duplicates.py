@@ -34,7 +34,8 @@ def clustered_points():
     """Scattered points, loose clusters, and one cluster that fills a whole cube."""
     rng = random.Random(0)
     centres = [rng.getrandbits(64) for _ in range(1_200)]
-    near = [c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))) for c in centres[:300] * 4]
+    flips = (sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))) for _ in range(1_200))
+    near = [centre ^ flip for centre, flip in zip(centres[:300] * 4, flips)]
     cube = [centres[0] ^ corner << 20 for corner in range(1_024)]
     return np.unique(np.array(centres + near + cube, np.uint64))
 
@@ -62,7 +63,8 @@ def test_the_tree_halves_dense_clusters_and_prunes_most_leaves():
 def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_PASS", 10)
     chain = random.Random(1).sample(range(-500, 500), 1_000)
-    links = [*zip(chain, chain[1:]), *((9_999, spoke) for spoke in range(1_000, 1_500)), (7_000, 7_001)]
+    hub = [(9_999, spoke) for spoke in range(1_000, 1_500)]
+    links = [*zip(chain, chain[1:]), *hub, (7_000, 7_001)]
     random.Random(2).shuffle(links)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         labels = components.connected_components(local_frame(spark, links, "a long, b long"))
@@ -84,9 +86,10 @@ def test_groups_of_odd_texts_and_drifting_copies(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two, three = (prose(50, seed) for seed in "abc")
-    rows = [(None, one), (5, one), (5, one), (5, one.upper()), (9, one), (5, two), *[(None, three)] * 2]
+    rows = [(None, one), (5, one), (5, one), (5, one.upper()), (9, one), (5, two)]
+    rows += [(None, three)] * 2
     docs = local_frame(spark, [(*row, None, None, None) for row in rows], DOCUMENTS)
-    kept = [(row.text.lower(), row.doc_id) for row in near_duplicates.drop_near_duplicates(docs).collect()]
+    kept = near_duplicates.drop_near_duplicates(docs).selectExpr("lower(text)", "doc_id").collect()
     assert sorted(kept) == sorted([(one, 5), (two, 5), (three, None)])
 
 

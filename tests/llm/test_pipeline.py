@@ -20,8 +20,9 @@ def stored_ids(out, stage):
 
 def test_every_stages_decisions_reach_the_token_files(spark, tmp_path, out):
     item = prose(30, "item")
-    clean = [(i, prose(200, i, lang), lang, f"s{i % 3}", 0) for i, lang in enumerate(["aa", "bb"] * 60)]
-    unreadable = [(200, None, "aa", "s0", 0), (201, "1 2 3", None, "s0", 0), (202, "汉字", None, "s0", 0)]
+    langs = enumerate(["aa", "bb"] * 60)
+    clean = [(i, prose(200, i, lang), lang, f"s{i % 3}", 0) for i, lang in langs]
+    unreadable = [(i, text, None, "s0", 0) for i, text in enumerate([None, "1 2 3", "汉字"], 200)]
     copies = [(300, clean[0][1], "aa", "s1", 0), (301, clean[2][1].upper() + "\n", "aa", "s1", 0)]
     leaked = [(400, f"{prose(99, 'before')} {item}", "aa", "s2", 0)]
     docs = local_frame(spark, clean + unreadable + copies + leaked, DOCUMENTS)
@@ -31,7 +32,8 @@ def test_every_stages_decisions_reach_the_token_files(spark, tmp_path, out):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         listed = corpus_pipeline.run(spark, str(tmp_path), out.root).orderBy("start").collect()
 
-    identified, distinct, unleaked, mixed, _ = (stored_ids(out, n) for n, _ in corpus_pipeline.STAGES)
+    stored = (stored_ids(out, name) for name, _ in corpus_pipeline.STAGES)
+    identified, distinct, unleaked, mixed, _ = stored
     assert sorted(identified) == [*range(120), 300, 301, 400]
     assert sorted(distinct) == [*range(120), 400]
     assert sorted(unleaked) == [*range(120)]

@@ -42,7 +42,8 @@ def test_statistics_of_odd_and_repetitive_texts(spark):
     parts = ["a ", "a ", "a\n", "b😀 ", "<\r\n", "\n"]
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "la " * 50_000, *JUNK.values()]
     texts += ["".join(rng.choices(parts, k=rng.randint(5, 120))) for _ in range(200)]
-    measured = quality.with_statistics(documents(spark, texts)).select("doc_id", *quality.STATISTICS)
+    measured = quality.with_statistics(documents(spark, texts))
+    measured = measured.select("doc_id", *quality.STATISTICS)
     assert [row[1:] for row in sorted(measured.collect())] == list(map(statistics, texts))
 
 
@@ -51,7 +52,8 @@ def test_each_rule_catches_its_junk_in_any_order(spark):
     docs = documents(spark, [*JUNK.values(), *clean])
     cascade = quality.plan_cascade(docs)
     for steps in (cascade, cascade[::-1]):
-        assert by_id(quality.with_quality(docs, steps), "rejected_by") == [*quality.RULES, *[None] * 4]
+        reasons = by_id(quality.with_quality(docs, steps), "rejected_by")
+        assert reasons == [*quality.RULES, *[None] * 4]
 
 
 def test_rules_are_ordered_by_rejection_per_cost_among_the_survivors(spark):

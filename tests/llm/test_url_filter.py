@@ -75,7 +75,8 @@ def test_only_links_to_other_hosts_count_and_each_once(spark):
         '<link href="https://e.test/"><a data-href="https://f.test/">'
     )
     pages = local_frame(spark, [(1, "http://A.test", html), (2, None, html)], PAGES)
-    assert sorted(url_filter.host_links(pages).collect()) == [("a.test", "b.test"), ("a.test", "c.test")]
+    links = sorted(url_filter.host_links(pages).collect())
+    assert links == [("a.test", "b.test"), ("a.test", "c.test")]
 
 
 def test_scores_are_personalised_pagerank(spark):
