@@ -1,7 +1,7 @@
 """From raw documents to token files for training: ``run(spark, data_dir)``.
 
-Each stage takes ``(spark, docs, data_dir)``. Its result is stored as Parquet and is the next stage's
-``docs``, so a lost executor repeats work of one stage at most.
+Each stage takes ``(spark, docs, data_dir)``. Its result is stored as Parquet and is the next
+stage's ``docs``, so a lost executor repeats work of one stage at most.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataF
 
 
 def _stored_order(docs: DataFrame) -> list[Column | str]:
-    """By file name and row, which is how a sorted table is written. By id if it was never stored."""
+    """By file name and row, which is how a sorted table is written; by id if it is not stored."""
     try:
         place = docs.metadataColumn("_metadata")
     except AnalysisException:
