@@ -104,7 +104,7 @@ def whole_number(number: str, text: str) -> str:
     )
     digits = rf"replace(regexp_extract({text}, r'([\d.]+)'), '.')"
     return (
-        f"CASE WHEN {number} IS NULL OR {number} != rint({number}) OR abs({number}) > 1e19 THEN NULL"
+        f"CASE WHEN ({number} = rint({number}) AND abs({number}) <= 1e19) IS NOT TRUE THEN NULL"
         f" WHEN {text} = string(try_cast({number} AS BIGINT)) THEN bigint({number})"
         f" ELSE {let('digits', digits, by_digits)} END"
     )

@@ -14,7 +14,9 @@ from liftline.runtime import collect_bounded, spread
 GRID_STEPS = 10
 
 
-def response_curves(forests: ForestPair, customers: DataFrame, steps: int = GRID_STEPS) -> DataFrame:
+def response_curves(
+    forests: ForestPair, customers: DataFrame, steps: int = GRID_STEPS
+) -> DataFrame:
     """Per numeric input and grid point, the mean scores of stored customers who have all inputs.
 
     An input's grid runs through its values in equal steps of rank, from the lowest to the highest.
@@ -27,10 +29,12 @@ def response_curves(forests: ForestPair, customers: DataFrame, steps: int = GRID
     grid = order_statistics(cells, "value", ["place"], ranks)
 
     settings = {(point.place, point.value) for point in collect_bounded(grid, "grid points")}
-    each = [record(place=place, value=double_literal(x)) for place, x in sorted(settings or {(0, 0)})]
+    # Without customers there is no grid, and any one setting gives the result its columns.
+    each = [record(place=at, value=double_literal(x)) for at, x in sorted(settings or {(0, 0)})]
     before, after = "slice(features, 1, place)", "slice(features, place + 2, size(features))"
     variants = encoded.selectExpr("features", one_row_each(each))
-    scored = forests.score_encoded(derive(variants, features=f"{before} || array(value) || {after}"))
+    changed = f"concat({before}, array(value), {after})"
+    scored = forests.score_encoded(derive(variants, features=changed))
     means = scored.groupBy("place", "value").agg(
         *named(
             n_customers="count(*)",

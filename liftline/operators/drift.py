@@ -24,8 +24,8 @@ def input_drift(baseline: DataFrame, requests: DataFrame, by: Sequence[str]) ->
     """Per group of requests and model input: both sides' counts by bin, and their ``psi``.
 
     That is the population stability index. Numbers are binned at the deciles of the stored
-    ``baseline``, and genders by value, with one bin for all unknown ones. An empty baseline gives no
-    rows. Requests are read once, and only their counts are shuffled.
+    ``baseline``, and genders by value, with one bin for all unknown ones. An empty baseline gives
+    no rows. Requests are read once, and only their counts are shuffled.
     """
     edges = _decile_edges(baseline)
     expected = _bin_counts(baseline, edges, ()).toDF("field", "baseline_counts")
@@ -52,7 +52,9 @@ def _decile_edges(baseline: DataFrame) -> dict[str, list[float]]:
     return edges
 
 
-def _bin_counts(inputs: DataFrame, edges: Mapping[str, list[float]], by: Sequence[str]) -> DataFrame:
+def _bin_counts(
+    inputs: DataFrame, edges: Mapping[str, list[float]], by: Sequence[str]
+) -> DataFrame:
     """Per group and field, the number of rows in each bin."""
     other = len(GENDERS)
     gender = f"coalesce(nullifzero(array_position({text_array(GENDERS)}, gender)) - 1, {other})"
@@ -64,7 +66,7 @@ def _bin_counts(inputs: DataFrame, edges: Mapping[str, list[float]], by: Sequenc
 
 
 def _bin(value: str, edges: Sequence[float]) -> str:
-    """The edges below a value plus half of those equal to it, so a common value gets a middle bin."""
+    """The edges below a value plus half of those equal to it: a common value gets a middle bin."""
     halves = f"n + IF(abs({value} - edge) <= {TOLERANCE}D, 1, IF(edge < {value}, 2, 0))"
     cuts = ", ".join(map(double_literal, edges))
     return f"aggregate(array({cuts}), 0, (n, edge) -> {halves}) DIV 2"

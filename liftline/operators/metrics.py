@@ -61,7 +61,8 @@ def arm_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         cells = merged.agg(*named(n="sum(n)", buyers="sum(buyers)", pairs="sum(pairs)"))
 
     def auc(flag: int) -> str:
-        return f"max(try_divide(pairs, buyers * (n - buyers))) FILTER (WHERE treatment_flg = {flag})"
+        share = "try_divide(pairs, buyers * (n - buyers))"
+        return f"max({share}) FILTER (WHERE treatment_flg = {flag})"
 
     sizes = arm_totals("n")
     return cells.groupBy(*by).agg(

@@ -93,9 +93,9 @@ def sort_by_uplift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def nested_cells(value: str) -> list[str]:
-    """Ever finer cells in the order of a number: 1.6% wide, a millionth wide, and the number itself.
+    """Ever finer cells in the order of a number: 1.6% wide, a millionth wide, and the number.
 
-    A coarse cell has 16,384 fine ones, so one task can order a cell's parts however many rows it has.
+    A coarse cell has 16,384 fine ones, so one task can order its parts however many rows it has.
     """
     fine = f"(sign({value}) * rint(1048576 * (746 + coalesce(ln(abs({value})), 0))) + 0D)"
     return [f"(rint({fine} / 16384) + 0D)", fine, f"({value} + 0D)"]

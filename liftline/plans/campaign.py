@@ -71,7 +71,8 @@ def stored_findings(out: Workspace) -> DataFrame:
     scores = ["p_treatment", "p_control", "uplift_score"]
     sweep = out.read_csv(outputs.SWEEP_CSV, targeting.SWEEP_SCHEMA)
     gains = lookup_table(sweep).selectExpr("budget_pct", "incremental_gain_uplift AS budget_gain")
-    validated = with_entry_budget(predictions.select("client_id", *scores)).join(gains, "budget_pct")
+    entering = with_entry_budget(predictions.select("client_id", *scores))
+    validated = entering.join(gains, "budget_pct")
     labelled = out.read_table(outputs.SPLIT_DESIGN).drop("features")
     return (
         labelled.withColumn("algo", F.lit(predictions.first().algo))

@@ -66,7 +66,7 @@ class History:
         return attach_members(cohort, tiers.with_tiers(imputed))
 
     def card_inputs(self) -> DataFrame:
-        """Every member's inputs as if they had never bought. They are null where the true ones are."""
+        """Every member's inputs as if they had never bought: null just where the true ones are."""
         nothing = self.purchases.limit(0)
         return self._imputed(self._features(self.members, nothing, nothing), self._filler)
 
@@ -77,7 +77,9 @@ class History:
     def _lines_of(self, cohort: DataFrame) -> DataFrame:
         return possibly_among(self.purchases, cohort.select("client_id"))
 
-    def _features(self, members: DataFrame, for_receipts: DataFrame, for_mix: DataFrame) -> DataFrame:
+    def _features(
+        self, members: DataFrame, for_receipts: DataFrame, for_mix: DataFrame
+    ) -> DataFrame:
         receipts = dedup_receipts(for_receipts)
         history = totals.customer_totals(receipts, for_mix, self.products, self.cutoff)
         return features.for_scoring(features.features_from_totals(members, history, self.cutoff))

@@ -45,7 +45,8 @@ def retrain_and_promote(
     trees, encoding = saved_trees(training.model_folder(out, learner.family))
     rows = spread(materialize(cohort.join(design.rows.select("client_id", "split"), "client_id")))
     rows = _with_uplift(deployed.forests, rows, "deployed_uplift")
-    rows = materialize(_with_uplift(ForestPair.from_table(trees, encoding), rows, "candidate_uplift"))
+    candidate = ForestPair.from_table(trees, encoding)
+    rows = materialize(_with_uplift(candidate, rows, "candidate_uplift"))
 
     qini = _validation_qini(rows)
     promoted = qini["candidate"] > qini["deployed"]
@@ -77,6 +78,7 @@ def _with_uplift(forests: ForestPair, rows: DataFrame, name: str) -> DataFrame:
 
 def _validation_qini(rows: DataFrame) -> dict[str, float]:
     both = "stack(2, 'deployed', deployed_uplift, 'candidate', candidate_uplift)"
-    scores = rows.where("split = 'validation'").selectExpr(*_LABELS, f"{both} AS (pair, uplift_score)")
+    validation = rows.where("split = 'validation'")
+    scores = validation.selectExpr(*_LABELS, f"{both} AS (pair, uplift_score)")
     areas = qini_areas(scores, ["pair"]).select("pair", "qini_coefficient")
     return dict(sorted(collect_bounded(areas, "models")))

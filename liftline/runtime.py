@@ -134,7 +134,7 @@ def fills_cluster(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table ahead of costly per-row work, unless it has one already."""
+    """Give every core a share of a table ahead of costly per-row work, unless it has one."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if fills_cluster(rows) else rows.repartition(cores)
 

@@ -23,7 +23,7 @@ _UNDATED = "undated"
 class Ledger:
     """The rows in some ``batches`` of a folder. Whoever commits a list of batches owns the ledger.
 
-    With a ``time`` column, batches are partitioned by its day, and only the days in question are read.
+    With a ``time`` column, batches are partitioned by day, and only the days in question are read.
     """
 
     folder: Workspace
@@ -32,7 +32,7 @@ class Ledger:
     time: str | None = None
 
     def extended(self, entries: DataFrame) -> Ledger:
-        """This ledger and one more batch, which holds those of the distinct entries that are new."""
+        """This ledger and one more batch, with those of the distinct entries that are new."""
         if self.batches:
             entries = materialize(entries)
             entries = unseen_rows(entries, self._read(self._on_days_of(entries)))

@@ -102,7 +102,8 @@ class VersionedTable:
         layers = [*(latest["layers"] if latest else []), self.stage("rows", rows)]
         if len(layers) > MAX_LAYERS:
             start = self._first_to_merge(layers)
-            layers[start:] = [self.stage("rows", self._overlay(*self._open(layers[start:], schema)))]
+            merged = self._overlay(*self._open(layers[start:], schema))
+            layers[start:] = [self.stage("rows", merged)]
         self._commit(latest, layers, schema, notes)
 
     def stage(self, kind: str, rows: DataFrame) -> str:
@@ -146,7 +147,8 @@ class VersionedTable:
     def _commit(
         self, latest: dict | None, layers: list[str], schema: StructType, notes: dict[str, Any]
     ) -> None:
-        VersionLog(self.folder).append(latest, layers=layers, schema=schema.jsonValue(), notes=notes)
+        log = VersionLog(self.folder)
+        log.append(latest, layers=layers, schema=schema.jsonValue(), notes=notes)
 
 
 def _widened(stored: StructType, rows: DataFrame) -> StructType:

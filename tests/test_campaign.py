@@ -76,7 +76,8 @@ def test_other_inputs_or_settings_never_reuse_a_stage(spark, small_dir, tmp_path
     out.write_csv(outputs.CONTACT_CSV, spark.range(1))
     first = quick_campaign(awkward_data.write_folder(tmp_path / "data", {}), out)
     assert (stages_run_by(first), stages_run_by(first)) == (CAMPAIGN_STAGES, ())
-    for change in ({"data_dir": small_dir}, {"learners": QUICK_LEARNERS[1:]}, {"search_seconds": 1}):
+    changes = [{"data_dir": small_dir}, {"learners": QUICK_LEARNERS[1:]}, {"search_seconds": 1}]
+    for change in changes:
         assert stages_run_by(replace(first, **change)) == CAMPAIGN_STAGES == stages_run_by(first)
 
     cohort = Path(table_path(first.data_dir, "uplift_test"))
@@ -118,7 +119,8 @@ def test_stages_run_alone_and_only_the_first_reads_purchases(spark, awkward_dir,
         quick_campaign(data_dir, Workspace(spark.newSession(), out.root)).run_alone(name)
 
     rows = campaign.stored_findings(out).collect()
-    labels = sql_rows(awkward_dir, f"SELECT client_id, treatment_flg, target FROM ({DESIGN_MATRIX})")
+    columns = "client_id, treatment_flg, target"
+    labels = sql_rows(awkward_dir, f"SELECT {columns} FROM ({DESIGN_MATRIX})")
     assert_same_rows([row[:3] for row in rows], [tuple(row.values()) for row in labels])
     assert len({row.algo for row in rows}) == 1
     assert {row[5:] for row in rows if row.split == "train"} == {(None,) * 6}

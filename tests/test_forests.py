@@ -204,7 +204,8 @@ def test_the_export_is_in_rank_order_without_any_broadcast(spark, small_dir, out
 
 
 def test_response_curves_equal_rescoring_every_customer(spark, awkward_dir):
-    cohort = sql_rows(awkward_dir, f"FROM ({MEMBER_INPUTS}) SEMI JOIN uplift_test USING (client_id)")
+    listed = f"FROM ({MEMBER_INPUTS}) SEMI JOIN uplift_test USING (client_id)"
+    cohort = sql_rows(awkward_dir, listed)
     customers, forests = list(filter(None, map(by_hand.encode, cohort))), forests_of(awkward_dir)
     expected = []
     for name, point in product(NUMERIC_INPUTS, range(11)):

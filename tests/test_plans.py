@@ -100,7 +100,7 @@ def test_all_key_overlaps_share_one_shuffle(spark, awkward_dir, plan_of):
     assert plan_of(audit.key_overlap(spark, awkward_dir)).count("Exchange hash") == 1
 
 
-def test_a_cohorts_filter_lies_below_the_purchase_shuffles(spark, awkward_dir, plan_of, monkeypatch):
+def test_a_cohorts_filter_lies_below_the_shuffles(spark, awkward_dir, plan_of, monkeypatch):
     built = []
     monkeypatch.setattr(inputs, "materialize", lambda rows: built.append(rows) or rows)
     explanations.sampled_importance(spark, awkward_dir)

@@ -81,13 +81,15 @@ def test_bodies_beyond_the_json_parsers_limits_are_unreadable(spark):
             f'"deep": {"[" * (998 + excess)}{"]" * (998 + excess)}',
         ]
 
-    bodies = [("api", f"{json.dumps(REQUEST)[:-1]}, {extra}}}") for extra in members(0) + members(1)]
+    start = json.dumps(REQUEST)[:-1]
+    bodies = [("api", f"{start}, {extra}}}") for extra in members(0) + members(1)]
     checked = validate_requests(spark.createDataFrame(bodies, "channel string, body string"))
     assert [row.bad_fields for row in checked.collect()] == [[]] * 3 + [["body"]] * 3
 
 
 def test_drift_equals_binning_by_hand(spark, data_dir):
-    baseline = sql_rows(data_dir, f"FROM ({MEMBER_INPUTS}) SEMI JOIN ({DESIGN_MATRIX}) USING (client_id)")
+    usable = f"FROM ({MEMBER_INPUTS}) SEMI JOIN ({DESIGN_MATRIX}) USING (client_id)"
+    baseline = sql_rows(data_dir, usable)
     days = defaultdict(list)
     for raw, fields, failures in expectations(data_dir).values():
         if not failures:
