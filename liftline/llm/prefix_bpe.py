@@ -12,8 +12,8 @@ import json
 import math
 import re
 from array import array
-from itertools import accumulate
-from operator import sub
+from itertools import accumulate, compress, count
+from operator import ne, sub
 
 from liftline.llm.batches import Memo
 from liftline.llm.vocabulary import WHITE_SPACE, Splitter, is_byte_level_bpe, spell
@@ -40,18 +40,18 @@ class Merges:
             if left not in listed or right not in listed:
                 raise ValueError("prefix counts need each merge to come after those of its parts")
             listed.add(left + right)
-            if left in self.origins and right in self.origins and self.stay_apart((left, right)):
+            if left in self.origins and right in self.origins and self.stay_apart(left, right):
                 self._ranks[left, right] = rank
                 self.origins[left + right] = (rank, left, right)
         self.beginnings = {token[:end] for token in self.origins for end in range(len(token) + 1)}
 
-    def stay_apart(self, tokens: tuple[str, str]) -> bool:
+    def stay_apart(self, left: str, right: str) -> bool:
         """Whether the text of two tokens is encoded as just these two.
 
         Their merges are undone from the last to the first. At no time may the two parts that touch
         have had a merge that was due before the one just undone.
         """
-        (left, right), deadline = tokens, math.inf
+        deadline = math.inf
         while self._ranks.get((left, right), math.inf) >= deadline:
             left_rank, _, left_end = self.origins[left]
             right_rank, right_start, _ = self.origins[right]
@@ -65,12 +65,18 @@ class Merges:
 
 
 class PrefixCounter:
-    """Maps a chunk to its ``steps``: how each code point changes the count, as 16-bit integers."""
+    """Maps a chunk to its ``steps``: how each code point changes the count, as 16-bit integers.
+
+    It is fastest when asked in sorted order, in which neighbours share most of their table.
+    """
 
     def __init__(self, merges: Merges, splitter: Splitter) -> None:
         self._merges, self._splitter = merges, splitter
-        self._stay_apart = Memo(merges.stay_apart, 200_000)
+        self._stay_apart = Memo(lambda pair: merges.stay_apart(*pair.split(" ")), 300_000)
         self.steps = Memo(self._chunk_steps)
+        # The table of the latest piece. For each prefix: its last token, its number of tokens, and
+        # the earliest position from which a token could still grow beyond it.
+        self._spelled, self._last, self._counts, self._earliest = "", [""], [0], [0]
 
     def _chunk_steps(self, chunk: str) -> bytes:
         """A special token counts as the text that spells it until it is whole, and then as one."""
@@ -98,23 +104,31 @@ class PrefixCounter:
 
     def _piece_counts(self, piece: str) -> list[int]:
         """The tokens in each prefix of one piece, from the empty prefix on."""
-        spelled, stay_apart = spell(piece), self._stay_apart
+        counts = self._byte_counts(spell(piece))
+        if piece in _LONG_CONTRACTIONS:
+            return [0, 1, 2, counts[-1]]
+        if piece.isascii():
+            return counts
+        return [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
+
+    def _byte_counts(self, spelled: str) -> list[int]:
+        """Fill the table, keeping the entries for the beginning that the latest piece shares."""
         tokens, beginnings = self._merges.origins, self._merges.beginnings
-        last, counts, earliest = [""], [0], 0
-        for end in range(1, len(spelled) + 1):
+        last, counts, reach, stay_apart = self._last, self._counts, self._earliest, self._stay_apart
+        kept = next(compress(count(1), map(ne, f"{spelled} ", f"{self._spelled}\n")))
+        del last[kept:], counts[kept:], reach[kept:]
+        self._spelled, earliest = spelled, reach[-1]
+        for end in range(kept, len(spelled) + 1):
             while (token := spelled[earliest:end]) not in beginnings:
                 earliest += 1
             start = earliest
-            while token not in tokens or (start and not stay_apart[last[start], token]):
+            while token not in tokens or (start and not stay_apart[f"{last[start]} {token}"]):
                 start += 1
                 token = token[1:]
             last.append(token)
             counts.append(counts[start] + 1)
-        if piece in _LONG_CONTRACTIONS:
-            counts[2] = 2
-        if len(spelled) == len(piece):
-            return counts
-        return [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
+            reach.append(earliest)
+        return counts
 
 
 def _steps(counts: list[int]) -> bytes:

@@ -18,7 +18,7 @@ from liftline.llm.prefix_bpe import Merges, PrefixCounter
 from liftline.llm.vocabulary import Splitter, load_tokenizer, map_chunks, read_tokenizer
 from liftline.schema import require_columns
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 
 def with_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> Da
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chunk_steps = PrefixCounter(merges, Splitter(load_tokenizer(definition))).steps
         for texts in text_slices(batches, SLICE_BYTES):
-            steps, bounds = map_chunks(texts, chunk_steps, np.int16)
+            steps, bounds = map_chunks(texts, chunk_steps, np.int16, in_order=True)
             starts = bounds + np.arange(len(bounds))
             running = np.insert(steps, bounds[:-1], 0).cumsum(dtype=np.int32)
             running -= np.repeat(running[starts[:-1]], np.diff(starts))

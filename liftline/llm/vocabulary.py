@@ -16,6 +16,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -111,17 +112,23 @@ def spell(piece: str) -> str:
 
 
 def map_chunks(
-    texts: pa.Array, results: Mapping[str, bytes], dtype: type
+    texts: pa.Array, results: Mapping[str, bytes], dtype: type, in_order: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Join the numbers that ``results`` holds for each chunk, and say where each text's begin."""
+    """Join the numbers that ``results`` holds for each chunk, and say where each text's begin.
+
+    Each distinct chunk is looked up once; with ``in_order``, after all that sort before it.
+    """
     encoded = utf8(texts)
     data, text_starts = b"".join(encoded), boundaries(map(len, encoded))
     starts = _chunk_starts(data, text_starts)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
     chunks = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-    found = pa.array(list(map(results.__getitem__, distinct)), pa.large_binary())
-    _, offsets, values = found.take(chunks.indices).buffers()
+    distinct, places = chunks.dictionary, chunks.indices
+    if in_order:
+        order = pc.sort_indices(distinct).cast(pa.int32())
+        distinct, places = distinct.take(order), pc.inverse_permutation(order).take(places)
+    found = list(map(results.__getitem__, distinct.to_numpy(zero_copy_only=False)))
+    _, offsets, values = pa.array(found, pa.large_binary()).take(places).buffers()
     first_chunks = np.searchsorted(starts, text_starts)
     bounds = np.frombuffer(offsets, np.int64, len(starts))[first_chunks] // np.dtype(dtype).itemsize
     return np.frombuffer(values, dtype, bounds[-1]), bounds
