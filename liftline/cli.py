@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,7 +52,7 @@ _JOB_MODULES = (
 )
 
 # The job parameters that have a command-line option. A job offers those that it takes.
-_OPTIONS = {
+OPTIONS = {
     "out_dir": {"help": "output folder (default: a new one under spark.checkpoint.dir)"},
     "bundle_dir": {"help": "a saved model bundle to use instead of forest_trees"},
     "stage": {"choices": list(STAGES), "help": "the stage to run"},
@@ -64,11 +65,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions whose arguments start with ``spark, data_dir``."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -76,11 +77,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = _JOB_MODULES, options: Mapping[str, dict] = OPTIONS
+) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="liftline", description="Marketing uplift on Spark.")
+    parser = argparse.ArgumentParser(prog="liftline", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -99,10 +102,10 @@ def build_parser() -> argparse.ArgumentParser:
             help="a Spark setting, such as spark.liftline.maxCategories=50000",
         )
         parameters = inspect.signature(job).parameters
-        for option in (option for option in _OPTIONS if option in parameters):
+        for option in (option for option in options if option in parameters):
             required = parameters[option].default is inspect.Parameter.empty
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, required=required, **_OPTIONS[option])
+            command.add_argument(flag, required=required, **options[option])
         if "pace" in parameters:
             command.add_argument(
                 "--every",
@@ -114,10 +117,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    options: Mapping[str, dict] = OPTIONS,
+) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, n_shown = jobs()[arguments.pop("job")], arguments.pop("show")
+    arguments = vars(build_parser(modules, options).parse_args(argv))
+    job, n_shown = jobs(modules)[arguments.pop("job")], arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("liftline").setLevel(logging.INFO)
     spark = build_session(settings=dict(arguments.pop("conf")))
