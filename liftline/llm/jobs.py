@@ -98,10 +98,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", "similarity", "item_ids")
 
 
-def token_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
     """Write all documents as token files in id order, and list what the files hold for each."""
     folder = Workspace.open(spark, out_dir).path(TOKEN_FOLDER)
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder)
+    docs = read_table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, folder, tokenizer_path=tokenizer_path)
     return token_files.read_checksums(spark, folder)
 
 
