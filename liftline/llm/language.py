@@ -36,7 +36,9 @@ class Training:
     """Bounds and settings of a fit.
 
     It learns from about ``examples_per_language`` distinct texts of each language, and never from
-    more than twice as many. Of those, ``landmarks_per_language`` leave the cluster.
+    more than twice as many. Of those, ``landmarks_per_language`` leave the cluster, or fewer if
+    there would be over ``max_landmarks``. A text of over ``landmark_chars`` code points is a
+    landmark only for want of others. A fit fails before it sends tasks over ``max_model_bytes``.
     """
 
     examples_per_language: int = 2_000
@@ -44,6 +46,9 @@ class Training:
     max_order: int = 4
     penalty: float = 0.01
     max_languages: int = 200
+    max_landmarks: int = 2_048
+    landmark_chars: int = 20_000
+    max_model_bytes: int = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -75,10 +80,14 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     if not drawn:
         return LanguageModel()
     languages = tuple(sorted(drawn))
-    chosen = {draw for draws in drawn.values() for draw in draws[: training.landmarks_per_language]}
+    n_each = min(training.landmarks_per_language, max(training.max_landmarks // len(languages), 1))
+    chosen = {draw for draws in drawn.values() for draw in draws[:n_each]}
     texts = examples.where(F.col("draw").isin(chosen)).select("text").distinct()
     texts = sorted(row.text for row in collect_bounded(texts, "landmarks", 2 * len(chosen)))
     landmarks = Landmarks.of(texts, training.max_order)
+    n_bytes = landmarks.bits.nbytes + len(landmarks.bits) * (8 + 4 * len(languages))
+    if n_bytes > training.max_model_bytes:
+        raise ValueError(f"the model needs {n_bytes:,} bytes, which is over max_model_bytes")
     among_landmarks = np.concatenate([landmarks.kernel([text]) for text in texts])
     gram, moments = np.hsplit(_kernel_sums(examples, landmarks, languages), [len(texts)])
     coefficients = ridge_coefficients(among_landmarks, gram, moments, training.penalty)
@@ -127,7 +136,7 @@ def _prediction(model: LanguageModel) -> Column:
 def _draw_examples(
     labelled: DataFrame, training: Training
 ) -> tuple[DataFrame, dict[str, list[int]]]:
-    """Store a sample of distinct texts, and list each language's draws in ascending order.
+    """Store a sample of distinct texts, and list each language's draws, landmarks first.
 
     A text's draw is its hash, so the sample does not depend on the order or layout of the rows.
     """
@@ -142,7 +151,8 @@ def _draw_examples(
     examples = materialize(sample.drop("share").dropDuplicates(["lang", "draw"]))
     most = (2 * training.examples_per_language + 20) * len(counts)
     drawn: dict[str, list[int]] = {}
-    for lang, draw in sorted(collect_bounded(examples.select("lang", "draw"), "examples", most)):
+    listed = examples.select("lang", F.length("text") > training.landmark_chars, "draw")
+    for lang, _, draw in sorted(collect_bounded(listed, "examples", most)):
         drawn.setdefault(lang, []).append(draw)
     return examples, drawn
 
