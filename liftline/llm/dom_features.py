@@ -67,15 +67,24 @@ class Forest:
         share, link_density = _ratio(chars, chars[root]), _ratio(linked, chars)
         headlines, paragraphs = self.below(has(Mark.HEADLINE)), self.below(has(Mark.PARAGRAPH))
         prose = self.of_children(chars * has(Mark.PARAGRAPH))
+        in_header = self.above(has(Mark.HEADER)) > 0
         # Sites also give names like "with-sidebar" to wrappers, and wrap whole pages in a form.
-        is_wrapper = (headlines > 0) & (paragraphs > 0) & ~has(Mark.HEADER)
+        leads = (headlines > 0) & (self.before(has(Mark.HEADLINE) & ~in_header) == 0)
+        is_wrapper = leads & (n_runs > headlines) & ~has(Mark.HEADER)
         is_furniture = has(_FURNITURE) & ~is_wrapper
         in_furniture = self.above(is_furniture) > 0
         is_body = has(_BODY) & ~in_furniture
         is_article = has(Mark.ARTICLE) & ~in_furniture
         in_side_matter = self.above(is_furniture & has(_FURNITURE & ~int(Mark.HEADER))) > 0
         is_headline = has(Mark.HEADLINE) & ~in_side_matter & (link_density < 0.5)
-        free_chars = self.below((own_chars - nodes.link_chars) * ~in_furniture)
+        free = (own_chars - nodes.link_chars) * ~in_furniture
+        free_chars = self.below(free)
+        # The smallest elements that hold a headline and further text, and those richest in blocks.
+        has_more = free_chars > self.below(free_chars * is_headline)
+        is_story = (self.below(is_headline) > 0) & has_more
+        is_story &= self.of_children(is_story) == 0
+        in_blocks = self.of_children(self.of_children(free))
+        richness = self._share_of_best(in_blocks + self.of_children(in_blocks) / 2)
         return {
             **{f"is_{mark.name}": has(mark) | has(mark)[element] for mark in Mark},
             "depth": self.depth,
@@ -95,6 +104,9 @@ class Forest:
             "holds_body": self.below(is_body),
             "beside_article": self._is_beside(is_article),
             "beside_body": self._is_beside(is_body),
+            "beside_story": self._is_beside(is_story),
+            "beside_richest": self._is_beside(richness == 1),
+            "in_rich": self.above(richness > 0.5),
             "under_headline": self.above(self.of_children(is_headline) * ~self.is_root),
             "headlines_before": self.before(is_headline) + self.below(is_headline),
             "page_headlines": self.below(is_headline)[root],
@@ -134,6 +146,9 @@ class Forest:
                 pages[self.page[members[0]]].append((text, members))
         return pages
 
+    def _share_of_best(self, values: np.ndarray) -> np.ndarray:
+        return _ratio(values, np.maximum.reduceat(values, np.flatnonzero(self.is_root))[self.page])
+
     def _is_beside(self, is_marked: np.ndarray) -> np.ndarray:
         """Whether a page has marked nodes, but none of them holds this node or is held by it."""
         held = self.below(is_marked)

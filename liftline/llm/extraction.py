@@ -71,7 +71,8 @@ def fit_extractor(
         maxIter=boosting.n_trees,
         maxDepth=boosting.max_depth,
         stepSize=boosting.step_size,
-        minInstancesPerNode=10,
+        minInstancesPerNode=20,
+        featureSubsetStrategy="0.5",
         seed=SEED,
     )
     model = classifier.fit(materialize(nodes.withColumn("features", array_to_vector("features"))))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftline.llm.dom import ATTRIBUTE_WORDS, Mark
 from liftline.schema import SEED
 
-N_PAGES = 500
+N_PAGES = 1_000
 
 _SEMANTIC_TAGS = {
     Mark.MENU: "nav",
@@ -51,7 +51,10 @@ class _Site:
         self.main_blocks: list[str] = []
         self._random = random.Random(seed)
         self._semantic = self._random.choice((0, 0.5, 1))
-        self._telling = self._random.choice((0, 0.8, 1, 1, 1))
+        self._telling = self._random.choice((0, 0, 0.8, 1, 1, 1))
+        self._paragraph = self._random.choice(("p",) * 6 + ("div",))
+        self._wraps_passages = self._chance(0.15)
+        self._uses_tables = self._chance(0.1)
 
     def page(self) -> str:
         column = self._article() + self._some(0.3, self._links, self._comments, self._form)
@@ -65,18 +68,26 @@ class _Site:
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
 
     def _article(self) -> str:
-        head = self._main(self._random.choice(("h1",) * 7 + ("h2",)), self._words(1, 12))
-        if self._chance(0.15 * self._telling):
-            head = self._box(Mark.HEADER, head)
+        tag = self._random.choice(("h1",) * 8 + ("h2", None))
+        head = self._main(tag, self._words(1, 12)) if tag else ""
+        if tag and self._chance(0.25):
+            head = self._box(Mark.HEADER, head) if self._chance(0.6) else f"<div>{head}</div>"
         parts = []
         for _ in range(round(self._random.lognormvariate(1.4, 0.9)) or 1):
-            parts.append(self._passage())
+            passage = self._passage()
+            parts.append(f"<div>{passage}</div>" if self._wraps_passages else passage)
             parts.append(self._some(0.03 * self._telling, self._advert, self._links, self._form))
         tail = self._some(0.08 * self._telling, self._comments, self._footer, self._notice)
-        return self._box(Mark.CONTENT, head + self._wrap("".join(parts), "text") + tail)
+        body = self._wrap("".join(parts), "text") + tail
+        if self._chance(0.08 * self._telling):
+            return head + body
+        if self._chance(0.15):
+            return f"<div>{head}{self._box(Mark.CONTENT, body)}</div>"
+        return self._box(Mark.CONTENT, head + body)
 
     def _passage(self) -> str:
-        kind = self._random.choice(("p",) * 18 + ("h2", "h3", "ul", "table", "blockquote", "div"))
+        rare = ("h2", "h3", "ul", "table", "blockquote", "div")
+        kind = self._random.choice(rare) if self._chance(0.25) else self._paragraph
         if kind == "ul":
             return f"<ul>{''.join(self._main('li', self._words(1, 15)) for _ in range(3))}</ul>"
         if kind == "table":
@@ -104,7 +115,8 @@ class _Site:
         return self._box(Mark.SIDEBAR, self._some(0.6, self._title) + self._link_list(9))
 
     def _sidebar(self) -> str:
-        return self._box(Mark.SIDEBAR, self._some(0.6, self._title, self._line, self._links))
+        widgets = self._some(0.5, self._title, self._links, *[self._line] * 3)
+        return self._box(Mark.SIDEBAR, widgets)
 
     def _footer(self) -> str:
         return self._box(Mark.FOOTER, self._line() + self._some(0.4, self._menu))
@@ -122,14 +134,15 @@ class _Site:
         return self._box(Mark.FORM, f"<form>{prompt}{label}</form>")
 
     def _comments(self) -> str:
-        entries = []
+        byline = self._random.choice(("", "<div><b>{}</b></div>", '<a href="/">{}</a>'))
+        role, entries = self._random.choice((Mark.COMMENT, Mark.CONTENT, None)), []
         for _ in range(self._random.randint(1, 5)):
-            entry = f"<div><b>{self._words(1, 2)}</b></div><p>{self._prose(3.2)}</p>"
-            entries.append(self._box(self._random.choice((Mark.COMMENT, Mark.CONTENT)), entry))
+            entry = f"{byline.format(self._words(1, 2))}<p>{self._prose(3.2)}</p>"
+            entries.append(self._box(role, entry) if role else entry)
         return self._box(Mark.COMMENT, self._some(0.7, self._title) + "".join(entries))
 
     def _title(self) -> str:
-        return f"<h3>{self._words(1, 3)}</h3>"
+        return "<h{0}>{1}</h{0}>".format(self._random.randint(1, 4), self._words(1, 3))
 
     def _line(self) -> str:
         return self._random.choice(("<p>{}</p>", "{} ")).format(self._prose(2.6))
@@ -144,6 +157,8 @@ class _Site:
             return f"<{_SEMANTIC_TAGS[role]}>{inner}</{_SEMANTIC_TAGS[role]}>"
         is_telling = self._chance(self._telling)
         name = self._random.choice(ATTRIBUTE_WORDS[role].split()) if is_telling else "box"
+        if self._uses_tables:
+            return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
         return f'<div class="{name}">{inner}</div>'
 
     def _wrap(self, inner: str, name: str | None = None) -> str:

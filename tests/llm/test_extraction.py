@@ -27,7 +27,7 @@ SITES = [
     ARTICLE,
     f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}</article>"
     f'<section id="comments"><h2>Replies</h2><article>{REMARK * 3}</article></section></main>'
-    f"<aside>{REMARK}</aside><footer>Legal</footer>",
+    f"<aside><h1>More</h1>{REMARK}</aside><footer>Legal</footer>",
     f'<div id="cookieNotice">{REMARK}</div><div class="page has-sidebar"><div class="post-body">'
     f'{ARTICLE}<div class="ad-slot">Buy now</div></div><div class="sidebar">{LINKS}</div></div>',
     f'<div class="x1">{LINKS}</div><div class="x2">{ARTICLE}</div><div class="x3">© Site</div>',
