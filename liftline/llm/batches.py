@@ -1,14 +1,30 @@
-"""Helpers for code that runs inside a task, on Arrow batches."""
+"""Helpers for Python code that runs in tasks, on Arrow batches and in bounded memory."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+Built = TypeVar("Built")
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session has chosen a size.
+
+    By default a batch holds 10,000 documents, which the JVM and Python each buffer several times
+    over, outside the heap. Spark reads the setting when a query runs, so it has to stay set.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -40,15 +56,34 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """Wrap ``build`` so that the tasks of one Python worker share its result, such as a warm memo.
+
+    A worker keeps its copy of a broadcast value for as long as its tasks refer to it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
+
+
 class Memo(dict):
-    """Remembers the results of a function, and starts afresh once it holds ``capacity`` of them."""
+    """Remembers up to ``capacity`` results of a function.
+
+    When it is full it forgets the newer half, because the most frequent keys tend to come first.
+    """
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 800_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], capacity: int = 500_000) -> None:
         super().__init__()
         self._compute, self._capacity = compute, capacity
 
     def __missing__(self, key: Hashable) -> Any:
         if len(self) >= self._capacity:
-            self.clear()
+            for _ in range(self._capacity // 2, len(self)):
+                self.popitem()
         value = self[key] = self._compute(key)
         return value

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftline.llm.batches import runs, slice_by_bytes, text_slices
+from liftline.llm.batches import limit_batches, runs, slice_by_bytes, text_slices
 from liftline.llm.dom import parse
 from liftline.llm.dom_features import Forest
 from liftline.models import tree_math
@@ -114,6 +114,7 @@ def with_main_text(pages: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     rows get the same text and nulls in other columns do not matter.
     """
     require_columns(pages, ["html"], "the pages")
+    limit_batches(pages.sparkSession)
 
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for html in text_slices(batches, SLICE_BYTES):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.llm.batches import slice_by_bytes, text_slices
+from liftline.llm.batches import limit_batches, slice_by_bytes, text_slices
 from liftline.llm.frames import unused_name, with_fields
 from liftline.llm.string_kernel import Landmarks, Vocabulary, ridge_coefficients
 from liftline.runtime import collect_bounded, local_frame, materialize
@@ -102,8 +102,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     near 0 for a text unlike all of them. Ties go to the first language by code point, and repeated
     rows get the same answer.
     """
-    require_columns(docs, ["text"], "the documents")
-    return with_fields(docs, _prediction(model))
+    return with_fields(docs, _prediction(docs, model))
 
 
 def keep_identified(
@@ -119,11 +118,14 @@ def keep_identified(
     name = unused_name(docs, "language")
     found = F.col(name)
     is_wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
-    judged = docs.withColumn(name, _prediction(model))
+    judged = docs.withColumn(name, _prediction(docs, model))
     return judged.where(is_wanted & (found["score"] >= min_score)).drop(name)
 
 
-def _prediction(model: LanguageModel) -> Column:
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    require_columns(docs, ["text"], "the documents")
+    limit_batches(docs.sparkSession)
+
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches, SLICE_BYTES):
             names, scores = model.classify(texts.to_pylist())

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from liftline.llm.batches import runs, text_slices, utf8
+from liftline.llm.batches import limit_batches, runs, text_slices, utf8
 from liftline.llm.components import connected_components
 from liftline.llm.frames import document_key, unused_name
 from liftline.llm.vantage import NeighbourIndex, VantageTree
@@ -126,6 +126,7 @@ def drop_near_duplicates(
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each document's key and fingerprint, and per fingerprint the key of its group's first."""
     require_columns(docs, ["doc_id", "text"], "the documents")
+    limit_batches(docs.sparkSession)
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     signed = materialize(docs.select(document_key().alias("key"), fingerprint))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key")).alias("first")

@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.llm.batches import text_slices
+from liftline.llm.batches import limit_batches, once_per_worker, text_slices
 from liftline.llm.prefix_bpe import Merges, PrefixCounter
 from liftline.llm.vocabulary import Splitter, load_tokenizer, map_chunks, read_tokenizer
 from liftline.schema import require_columns
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 5 << 20
 
 
 def with_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -30,13 +30,16 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> Da
     rows get the same counts and nulls in other columns do not matter.
     """
     require_columns(docs, ["text"], "the documents")
+    limit_batches(docs.sparkSession)
     definition = read_tokenizer(docs.sparkSession, tokenizer_path)
     merges = Merges(definition)
+    counter = once_per_worker(
+        docs.sparkSession, lambda: PrefixCounter(merges, Splitter(load_tokenizer(definition)))
+    )
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        chunk_steps = PrefixCounter(merges, Splitter(load_tokenizer(definition))).steps
         for texts in text_slices(batches, SLICE_BYTES):
-            steps, bounds = map_chunks(texts, chunk_steps, np.int16, in_order=True)
+            steps, bounds = map_chunks(texts, counter().steps, np.int16, in_order=True)
             starts = bounds + np.arange(len(bounds))
             running = np.insert(steps, bounds[:-1], 0).cumsum(dtype=np.int32)
             running -= np.repeat(running[starts[:-1]], np.diff(starts))

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftline.llm.batches import Memo, boundaries, slice_by_bytes
+from liftline.llm.batches import Memo, boundaries, limit_batches, once_per_worker, slice_by_bytes
 from liftline.llm.vocabulary import (
     Splitter,
     is_byte_level_bpe,
@@ -41,7 +41,7 @@ from liftline.llm.vocabulary import (
 from liftline.schema import require_columns
 from liftline.sources import files
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 5 << 20
 SHARDS_PER_BLOCK = 1_000
 
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
@@ -81,16 +81,17 @@ def write_token_files(
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     spark = docs.sparkSession
+    limit_batches(spark)
     folder = files.qualified(spark, folder)
     definition = read_tokenizer(spark, tokenizer_path)
     n_ids = max(*load_tokenizer(definition).get_vocab().values(), layout.end_id) + 1
     dtype = np.uint16 if n_ids <= 1 << 16 else np.uint32
     make_encoder = _chunk_encoder if is_byte_level_bpe(definition) else _text_encoder
+    encoder = once_per_worker(spark, lambda: make_encoder(definition, dtype))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            encode = make_encoder(definition, dtype)
-            documents = _encode_documents(chain([first], batches), encode, layout.end_id)
+            documents = _encode_documents(chain([first], batches), encoder(), layout.end_id)
             yield _write_shard(_pack(documents, layout), folder)
 
     keys = [F.asc_nulls_last(key) for key in order]
@@ -125,7 +126,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_documents`` with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit words."""
+    """``read_documents`` with ``ids_crc32``, the CRC of the ids as little-endian 32-bit words."""
 
     def checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:-1])), pa.int64())

@@ -2,7 +2,7 @@
 
 Such a tokenizer never joins a visible character to the white space after it. A text is therefore
 the sum of its chunks, each a run of white space and the word that follows. Chunks repeat a great
-deal, so each distinct one is worked out once per task.
+deal, so each distinct one is worked out only once.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ _BEYOND_LATIN = re.compile(f"[^{_LATIN[0]}-{_LATIN[-1]}]")
 # The split pattern of byte-level tokenizers, for Latin text.
 _LATIN_PIECE = re.compile(
     f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+"
-    f"| ?[^{WHITE_SPACE}{_LETTERS}{_NUMBERS}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
+    f"| ?[^{WHITE_SPACE}{_LETTERS}{_NUMBERS}]+"
+    f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
 )
 
 # A vocabulary spells a printable byte as itself, and the others, in order, from U+0100 on.
@@ -73,6 +74,7 @@ def is_byte_level_bpe(definition: str) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     added = spec.get("added_tokens", ())
     specials = [token["content"] for token in added]
+    edge_rules = ("single_word", "lstrip", "rstrip")
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         model.get("type") == "BPE"
@@ -82,7 +84,7 @@ def is_byte_level_bpe(definition: str) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(byte in model["vocab"] for byte in _SPELLING)
-        and not any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip"))
+        and not any(token.get(flag) for token in added for flag in edge_rules)
         and set("".join(specials)).isdisjoint(WHITE_SPACE)
         and not any(one in other for one, other in permutations(specials, 2))
     )

@@ -37,16 +37,17 @@ def test_round_trip(spark, tmp_path, monkeypatch, name, layout):
     monkeypatch.setattr(token_files, "SLICE_BYTES", 100)
     monkeypatch.setattr(token_files, "SHARDS_PER_BLOCK", 3)
     folder = str(tmp_path / "with space")
+    docs, path = documents(spark, TEXTS).repartition(3), tokenizer_file(name)
     with settings(spark, MANY_SHARDS):
-        docs = documents(spark, TEXTS).repartition(3)
-        manifest = write_token_files(docs, folder, tokenizer_path=tokenizer_file(name), layout=layout)
+        manifest = write_token_files(docs, folder, tokenizer_path=path, layout=layout)
     assert manifest.selectExpr("count(*) > 3", "sum(n_documents)").first() == (True, len(TEXTS))
     expected = expected_documents(TEXTS, encoder(name), layout.end_id)
     assert sorted(read_documents(spark, folder).collect()) == expected
 
 
 def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
-    (entry,) = write_token_files(documents(spark, TEXTS[-2:-1]), tmp_path, layout=Layout(64, 4)).collect()
+    manifest = write_token_files(documents(spark, TEXTS[-2:-1]), tmp_path, layout=Layout(64, 4))
+    (entry,) = manifest.collect()
     stream = [*encoder()(TEXTS[-2]), 0]
     schema = pa.ipc.open_file(tmp_path / entry.file).schema
     assert schema.types[:2] == [pa.list_(pa.uint16(), 64), pa.list_(pa.bool_(), 64)]
