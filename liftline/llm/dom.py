@@ -97,6 +97,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING = {"class", "id", "role", "itemprop", "aria-label"}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names like "has-sidebar" and "tag-social" say nothing about what the element itself is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -237,7 +239,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING:
-            for word in _WORD.findall(value):
+            for word in _WORD.findall(_QUALIFIER.sub("", value)):
                 marks |= _WORD_MARKS.get(word.lower(), 0)
         is_hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
     return marks, is_hidden

@@ -51,65 +51,30 @@ class Forest:
         """Each node's sum over its children."""
         return np.bincount(self.nodes.parent, values * ~self.is_root, len(values))
 
+    def has(self, marks: int) -> np.ndarray:
+        """Whether each node has any of the marks."""
+        return self.nodes.marks & int(marks) > 0
+
     def features(self) -> dict[str, np.ndarray]:
         """Named features of every node. A run of text also has the marks of its element."""
-        nodes, root = self.nodes, self.root
-
-        def has(marks: int) -> np.ndarray:
-            return nodes.marks & int(marks) > 0
-
+        nodes, root, has = self.nodes, self.root, self.has
         element = np.where(has(Mark.TEXT), nodes.parent, self.index)
         outer = nodes.parent[element]
         own_chars = np.array([len(text.strip()) for text in nodes.texts])
-        chars, linked = self.below(own_chars), self.below(nodes.link_chars)
+        chars, n_runs = self.below(own_chars), self.below(has(Mark.TEXT))
         stops = self.below(np.array([text.count(".") + text.count(",") for text in nodes.texts]))
-        n_runs, size = self.below(has(Mark.TEXT)), nodes.end - self.index
-        share, link_density = _ratio(chars, chars[root]), _ratio(linked, chars)
-        headlines, paragraphs = self.below(has(Mark.HEADLINE)), self.below(has(Mark.PARAGRAPH))
+        link_density = _ratio(self.below(nodes.link_chars), chars)
         prose = self.of_children(chars * has(Mark.PARAGRAPH))
-        in_header = self.above(has(Mark.HEADER)) > 0
-        # Sites also give names like "with-sidebar" to wrappers, and wrap whole pages in a form.
-        leads = (headlines > 0) & (self.before(has(Mark.HEADLINE) & ~in_header) == 0)
-        is_wrapper = leads & (n_runs > headlines) & ~has(Mark.HEADER)
-        is_furniture = has(_FURNITURE) & ~is_wrapper
-        in_furniture = self.above(is_furniture) > 0
-        is_body = has(_BODY) & ~in_furniture
-        is_article = has(Mark.ARTICLE) & ~in_furniture
-        in_side_matter = self.above(is_furniture & has(_FURNITURE & ~int(Mark.HEADER))) > 0
-        is_headline = has(Mark.HEADLINE) & ~in_side_matter & (link_density < 0.5)
-        free = (own_chars - nodes.link_chars) * ~in_furniture
-        free_chars = self.below(free)
-        # The smallest elements that hold a headline and further text, and those richest in blocks.
-        has_more = free_chars > self.below(free_chars * is_headline)
-        is_story = (self.below(is_headline) > 0) & has_more
-        is_story &= self.of_children(is_story) == 0
-        in_blocks = self.of_children(self.of_children(free))
-        richness = self._share_of_best(in_blocks + self.of_children(in_blocks) / 2)
         return {
             **{f"is_{mark.name}": has(mark) | has(mark)[element] for mark in Mark},
             "depth": self.depth,
             "chars": chars,
-            "share_of_page": share,
-            "chars_per_node": _ratio(chars, size),
+            "share_of_page": _ratio(chars, chars[root]),
+            "chars_per_node": _ratio(chars, nodes.end - self.index),
             "link_density": link_density,
             "stop_density": _ratio(stops, chars),
             "n_runs": n_runs,
-            "n_paragraphs": paragraphs,
-            "n_headlines": self.below(is_headline)[element],
-            "free_share": _ratio(free_chars, free_chars[root]),
-            "in_furniture": in_furniture,
-            "in_side_matter": in_side_matter,
-            "in_article": self.above(is_article),
-            "in_body": self.above(is_body),
-            "holds_body": self.below(is_body),
-            "beside_article": self._is_beside(is_article),
-            "beside_body": self._is_beside(is_body),
-            "beside_story": self._is_beside(is_story),
-            "beside_richest": self._is_beside(richness == 1),
-            "in_rich": self.above(richness > 0.5),
-            "under_headline": self.above(self.of_children(is_headline) * ~self.is_root),
-            "headlines_before": self.before(is_headline) + self.below(is_headline),
-            "page_headlines": self.below(is_headline)[root],
+            "n_paragraphs": self.below(has(Mark.PARAGRAPH)),
             "position": _ratio(self.before(own_chars), chars[root]),
             "n_siblings": self.of_children(np.ones(len(chars)))[outer],
             "share_of_siblings": _ratio(chars, chars[outer]),
@@ -117,6 +82,7 @@ class Forest:
             "sibling_link_density": link_density[outer],
             "sibling_chars_per_run": _ratio(chars, n_runs)[outer],
             "prose_above": _ratio(self.above(prose), self.below(prose)[root]),
+            **self._surroundings(own_chars - nodes.link_chars),
         }
 
     def feature_matrix(self) -> np.ndarray:
@@ -146,6 +112,66 @@ class Forest:
                 pages[self.page[members[0]]].append((text, members))
         return pages
 
+    def _surroundings(self, unlinked: np.ndarray) -> dict[str, np.ndarray]:
+        """Where each node lies in relation to its page's furniture, headline and densest text."""
+        has = self.has
+        # Some sites wrap a whole page in a form, or give that wrapper a misleading name.
+        lead = self._first(has(Mark.HEADLINE) & (self.above(has(Mark.HEADER | Mark.COMMENT)) == 0))
+        is_wrapper = self.below(lead) > self.of_children(lead) * ~has(_BODY)
+        is_wrapper |= has(Mark.FORM) & (self.below(has(_BODY | Mark.MENU | Mark.FOOTER)) > 0)
+        is_furniture = has(_FURNITURE) & ~is_wrapper
+        in_furniture = self.above(is_furniture) > 0
+        in_side_matter = self.above(is_furniture & has(_FURNITURE & ~int(Mark.HEADER))) > 0
+        free = unlinked * ~in_furniture
+        free_chars = self.below(free)
+        is_body, is_article = has(_BODY) & ~in_furniture, has(Mark.ARTICLE) & ~in_furniture
+
+        may_lead = ~in_side_matter & (self.below(unlinked) > 0)
+        may_lead &= ~in_furniture | (self.above(is_body) > 0)
+        is_headline = has(Mark.HEADLINE) & may_lead
+        has_none = self.below(is_headline)[self.root] == 0
+        is_headline |= self._first(has(Mark.HEADING) & may_lead & has_none)
+        is_story = self._sections(is_headline, free_chars)
+        is_section = self._sections(has(Mark.HEADLINE | Mark.HEADING) & may_lead, free_chars)
+        in_blocks = self.of_children(self.of_children(free))
+        richness = self._share_of_best(in_blocks + self.of_children(in_blocks) / 2)
+
+        def beside_best(values: np.ndarray) -> np.ndarray:
+            return self._is_beside(self._share_of_best(values) == 1)
+
+        found = {
+            "free_share": _ratio(free_chars, free_chars[self.root]),
+            "in_furniture": in_furniture,
+            "in_side_matter": in_side_matter,
+            "in_article": self.above(is_article),
+            "in_body": self.above(is_body),
+            "in_series": self.above(is_body & (self.of_children(is_body)[self.nodes.parent] > 1)),
+            "in_rich": self.above(richness > 0.5),
+            "holds_body": self.below(is_body),
+            "beside_article": self._is_beside(is_article),
+            "beside_body": self._is_beside(is_body),
+            "beside_headline": self._is_beside(is_headline),
+            "beside_first_story": self._is_beside(self._first(is_story)),
+            "beside_top_story": beside_best(free_chars * is_story),
+            "beside_top_section": beside_best(free_chars * is_section),
+            "beside_first_section": self._is_beside(self._first(is_section)),
+            "sections_before": self.before(is_section) + is_section - self.above(is_section),
+            "share_of_story": _ratio(self.below(free_chars * is_story), free_chars)[self.root],
+            "beside_richest": beside_best(richness),
+            "under_headline": self.above(self.of_children(is_headline)),
+            "headlines_before": self.before(is_headline) + self.below(is_headline),
+            "page_has_headline": ~has_none,
+        }
+        return {**found, "n_beside": sum(v for name, v in found.items() if "beside" in name)}
+
+    def _sections(self, is_title: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The smallest elements that hold a title and further text."""
+        is_titled = (self.below(is_title) > 0) & (chars > self.below(chars * is_title))
+        return is_titled & (self.of_children((self.below(is_title) > 0) & ~is_titled) > 0)
+
+    def _first(self, is_marked: np.ndarray) -> np.ndarray:
+        return is_marked & (self.before(is_marked) == 0)
+
     def _share_of_best(self, values: np.ndarray) -> np.ndarray:
         return _ratio(values, np.maximum.reduceat(values, np.flatnonzero(self.is_root))[self.page])
 

@@ -43,7 +43,7 @@ class Boosting:
 
     max_pages: int = 20_000
     n_trees: int = 30
-    max_depth: int = 5
+    max_depth: int = 6
     step_size: float = 0.3
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftline.llm.dom import ATTRIBUTE_WORDS, Mark
 from liftline.schema import SEED
 
-N_PAGES = 1_000
+N_PAGES = 2_000
 
 _SEMANTIC_TAGS = {
     Mark.MENU: "nav",
