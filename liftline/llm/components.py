@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes logarithmically many passes (Boegeholz et al., "In-database connected component
     analysis", 2020). No task ever gathers a node's neighbours or a component's nodes.
     """
-    merges: list[DataFrame] = []
-    for number in count():
-        links = materialize(links.select("a", "b").mapInArrow(_thin_out, "a long, b long"))
-        if links.isEmpty():
-            break
+    links, merges = materialize(links.select("a", "b")), []
+    while not links.isEmpty():
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        priority = F.xxhash64("other", F.lit(number))
+        priority = F.xxhash64("other", F.lit(len(merges)))
         merged = materialize(ends.groupBy("node").agg(F.min_by("other", priority).alias("label")))
         merges.append(merged)
         for end in ("a", "b"):
             links = links.join(merged.toDF(end, "label"), end).drop(end)
             links = links.withColumnRenamed("label", end)
-        links = links.where("a != b").distinct()
+        links = materialize(links.where("a != b").distinct().mapInArrow(thin_out, "a long, b long"))
 
     labels = merges.pop() if merges else links.toDF("node", "label")
     for merged in reversed(merges):
@@ -60,7 +56,7 @@ def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[is_leaf], nodes[parent[is_leaf]]
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by stars, so that a dense cluster is never shuffled link by link."""
 
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:

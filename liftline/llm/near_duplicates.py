@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from liftline.llm.batches import limit_batches, runs, text_slices, utf8
-from liftline.llm.components import connected_components
+from liftline.llm.components import connected_components, thin_out
 from liftline.llm.frames import document_key, unused_name
 from liftline.llm.vantage import NeighbourIndex, VantageTree
 from liftline.runtime import materialize
@@ -60,12 +60,16 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_pairs(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    shard_size: int = SHARD_SIZE,
+    as_stars: bool = False,
 ) -> DataFrame:
     """Each pair ``a``, ``b`` of different fingerprints within ``max_distance`` bits, once.
 
     ``fingerprints`` is a stored table of distinct values of ``fingerprint``. A task holds about
-    ``shard_size`` of them at most, and takes its visitors a batch at a time.
+    ``shard_size`` of them at most, and takes its visitors a batch at a time. With ``as_stars``, it
+    passes on only as many links as it takes to connect the same fingerprints.
     """
     tree = _sharding_tree(fingerprints, shard_size)
 
@@ -83,12 +87,16 @@ def near_pairs(
         for a, b in _search_shards(batches, max_distance):
             yield pa.record_batch([a.view(np.int64), b.view(np.int64)], names=["a", "b"])
 
+    def search_for_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One function and not two steps, each of which would have a Python worker of its own.
+        return thin_out(search(batches))
+
     return (
         fingerprints.select("fingerprint")
         .mapInArrow(route, "shard long, is_visitor boolean, fingerprint long")
         .repartitionById(1 << tree.depth, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "is_visitor")
-        .mapInArrow(search, "a long, b long")
+        .mapInArrow(search_for_stars if as_stars else search, "a long, b long")
     )
 
 
@@ -131,7 +139,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     signed = materialize(docs.select(document_key().alias("key"), fingerprint))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key")).alias("first")
     distinct = materialize(signed.groupBy("fingerprint").agg(first))
-    labels = connected_components(near_pairs(distinct, max_distance)).toDF("fingerprint", "label")
+    links = near_pairs(distinct, max_distance, as_stars=True)
+    labels = connected_components(links).toDF("fingerprint", "label")
     labelled = materialize(distinct.join(labels, "fingerprint", "left"))
     linked, alone = labelled.where("label IS NOT NULL"), labelled.where("label IS NULL")
     # Stored, because Spark splits a hot key only in a join of two plain shuffles.
