@@ -24,9 +24,12 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add or replace one column for each field of a struct, which is computed once per row."""
+    """Add or replace one column for each field of a struct, which is computed once per row.
+
+    It passes through a generator, or else a later filter would repeat it for each field it names.
+    """
     name = unused_name(rows, "record")
-    extended = rows.withColumn(name, record)
+    extended = rows.withColumn(name, F.explode_outer(F.array(record)))
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

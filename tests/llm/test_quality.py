@@ -79,6 +79,10 @@ def test_a_rejected_document_meets_no_later_rule(spark):
     assert by_id(judged, "kept") == [False, True]
 
 
+def test_a_filter_does_not_repeat_the_measuring(spark, small_dir):
+    assert plan_of(jobs.document_quality(spark, small_dir).where("kept")).count("xxhash64") == 1
+
+
 def test_on_sample_data(spark, sample_dir):
     judged = jobs.document_quality(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(judged))
