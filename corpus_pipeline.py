@@ -54,8 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. ``out_dir`` gets their tables and the token files."""
+    """Apply all stages to ``documents``. ``out_dir`` gets their tables and the token files.
+
+    A trainer may be reading those, so a folder that has token files already is refused.
+    """
     out = Workspace.open(spark, out_dir)
+    if out.has(jobs.TOKEN_FOLDER):
+        raise FileExistsError(f"{out.root} has token files already")
     docs = read_table(spark, data_dir, "documents")
     *filters, (last_name, export) = STAGES
     for name, stage in filters:
