@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from liftline.llm import jobs, token_files
@@ -42,3 +43,5 @@ def test_every_stages_decisions_reach_the_token_files(spark, tmp_path, out):
     encode = encoder()
     for row in token_files.read_documents(spark, out.path(jobs.TOKEN_FOLDER)).collect():
         assert row.input_ids == [*encode(clean[row.doc_id][1]), 0]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), out.root)
