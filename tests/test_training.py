@@ -1,10 +1,11 @@
 """Trained models, checked on held-out rows, against an independent solver, and by round trips."""
 
 import json
-import logging
 import math
+from functools import partial
 from pathlib import Path
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,13 +16,15 @@ from liftline.models.forests import ForestPair
 from liftline.models.learners import standard_learner
 from liftline.models.tlearner import TLearner, TLearnerModel
 from liftline.operators.sampling import stratified_split
-from liftline.plans import inputs, outputs, training
+from liftline.plans import evaluation, inputs, outputs, training
 from liftline.plans.training_sql import DESIGN_MATRIX
 from liftline.runtime import local_frame, materialize
+from liftline.sources.workspace import Workspace
 from tests import by_hand
-from tests.support import QUICK_LEARNERS, assert_same_rows, sql_rows
+from tests.support import QUICK_LEARNERS, assert_same_rows, side_by_side, sql_rows
 
 DESIGN_SCHEMA = "client_id string, treatment_flg int, target int, features array<double>"
+STANDARD_JOBS = ("tlearner_logistic", "tlearner_forest", "tlearner_boosted")
 THREE_FEATURES = FeatureEncoding((), ("persuadable", "loyalty", "noise"))
 
 
@@ -151,20 +154,41 @@ def test_a_tree_family_climbs_for_as_long_as_it_gains(spark):
     assert len(result.trials) == 16
 
 
+@pytest.fixture(scope="module")
+def search_out(spark, tmp_path_factory):
+    return Workspace.open(spark, str(tmp_path_factory.mktemp("search")))
+
+
+@pytest.fixture(scope="module")
+def board_log():
+    with patch.object(evaluation, "logger") as logger:
+        yield logger
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, search_out, board_log):
+    """The rows of each training job with its standard settings, on the sample data."""
+
+    def run(name):
+        out_dir = search_out.root if name == "automl_search" else None
+        return getattr(training, name)(spark, sample_dir, out_dir).collect()
+
+    names = [*STANDARD_JOBS, "explain_trained_forest", "automl_search", "cross_validated_forest"]
+    return side_by_side(spark, {name: partial(run, name) for name in names})
+
+
 @pytest.mark.slow
-@pytest.mark.parametrize(
-    "job", [training.tlearner_logistic, training.tlearner_forest, training.tlearner_boosted]
-)
-def test_standard_learners_on_sample_data(spark, sample_dir, job):
-    rows = job(spark, sample_dir).collect()
+@pytest.mark.parametrize("name", STANDARD_JOBS)
+def test_standard_learners_on_sample_data(trained, sample_dir, name):
+    rows = trained[name].result()
     labels = sql_rows(sample_dir, f"SELECT client_id, treatment_flg, target FROM ({DESIGN_MATRIX})")
     assert_same_rows([row[:3] for row in rows], [tuple(row.values()) for row in labels])
     assert_fits_well(rows, min_auc=0.55)
 
 
 @pytest.mark.slow
-def test_explanations_of_a_trained_forest_add_up(spark, sample_dir):
-    rows = training.explain_trained_forest(spark, sample_dir).collect()
+def test_explanations_of_a_trained_forest_add_up(trained):
+    rows = trained["explain_trained_forest"].result()
     assert_fits_well(rows, min_auc=0.55)
     for row in rows:
         for arm in ("treatment", "control"):
@@ -175,10 +199,10 @@ def test_explanations_of_a_trained_forest_add_up(spark, sample_dir):
 
 
 @pytest.mark.slow
-def test_search_on_sample_data_goes_on_without_a_comparison(spark, sample_dir, out, caplog):
-    with caplog.at_level(logging.WARNING):
-        arms = training.automl_search(spark, sample_dir, out.root).collect()
-    assert "no model comparison" in caplog.text and not out.has(outputs.COMPARISON_REPORT)
+def test_search_on_sample_data_goes_on_without_a_comparison(trained, search_out, board_log):
+    arms, out = trained["automl_search"].result(), search_out
+    assert "no model comparison" in board_log.warning.call_args.args[0]
+    assert not out.has(outputs.COMPARISON_REPORT)
     assert [row.arm for row in arms] == ["treatment", "control"]
     for row in arms:
         assert len(row.trial_aucs) >= 4 and row.search_auc == max(row.trial_aucs)
@@ -190,8 +214,8 @@ def test_search_on_sample_data_goes_on_without_a_comparison(spark, sample_dir, o
 
 
 @pytest.mark.slow
-def test_cross_validation_uses_every_row_once(spark, sample_dir):
-    folds = sorted(training.cross_validated_forest(spark, sample_dir).collect())
+def test_cross_validation_uses_every_row_once(trained, sample_dir):
+    folds = sorted(trained["cross_validated_forest"].result())
     n_rows = len(sql_rows(sample_dir, DESIGN_MATRIX))
     assert [row.fold for row in folds] == [1, 2, 3, 4, 5]
     assert sum(row.n_validation for row in folds) == n_rows
