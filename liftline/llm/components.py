@@ -24,15 +24,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020). No task ever gathers a node's neighbours or a component's nodes.
     """
     links, merges = materialize(links.select("a", "b")), []
-    while not links.isEmpty():
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    while n_links := links.count():
+        # Fewer and fuller tasks as the graph shrinks: each can then merge more of it on its own.
+        n_tasks = max(-(-n_links // LINKS_PER_PASS), cores)
+        links = links.coalesce(n_tasks)
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         priority = F.xxhash64("other", F.lit(len(merges)))
-        merged = materialize(ends.groupBy("node").agg(F.min_by("other", priority).alias("label")))
+        merged = ends.groupBy("node").agg(F.min_by("other", priority).alias("label"))
+        merged = materialize(merged.coalesce(n_tasks))
         merges.append(merged)
         for end in ("a", "b"):
             links = links.join(merged.toDF(end, "label"), end).drop(end)
             links = links.withColumnRenamed("label", end)
-        links = materialize(links.where("a != b").distinct().mapInArrow(thin_out, "a long, b long"))
+        links = links.where("a != b").distinct().coalesce(n_tasks)
+        links = materialize(links.mapInArrow(thin_out, "a long, b long"))
 
     labels = merges.pop() if merges else links.toDF("node", "label")
     for merged in reversed(merges):
