@@ -107,7 +107,9 @@ def with_quality(docs: DataFrame, cascade: Sequence[Step] | None = None) -> Data
     """
     steps = plan_cascade(docs) if cascade is None else cascade
     cases = " ".join(f"WHEN {step.condition} THEN {text_literal(step.name)}" for step in steps)
-    judged = derive(docs, rejected_by=f"CASE {cases} END" if steps else "CAST(NULL AS STRING)")
+    first = f"CASE {cases} END" if steps else "CAST(NULL AS STRING)"
+    # No filter is pushed through a generator, so none on the verdict can repeat the cascade.
+    judged = derive(docs, rejected_by=f"explode_outer(array({first}))")
     return derive(judged, kept="rejected_by IS NULL")
 
 
