@@ -36,9 +36,14 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def is_small(n_rows: int) -> bool:
+    """Whether this many short rows may be broadcast."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark ``n_rows`` short rows for broadcast if they are few, or else leave them to a shuffle."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(n_rows) else rows
 
 
 def stored_for_join(rows: DataFrame) -> DataFrame:
@@ -47,6 +52,33 @@ def stored_for_join(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def with_lookup(rows: DataFrame, table: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the value from a ``table`` of two columns, a unique key and its value; else null.
+
+    A small table is broadcast. Otherwise, a key whose ``count`` of rows is over half a task's share
+    is joined in parts of about that size. There are at most two such keys per task. Spark would not
+    split them by itself if the next step groups or joins by the same key.
+    """
+    key, value = table.columns
+    twin, part, copy = (unused_name(rows, f"lookup_{stem}") for stem in ("key", "part", "copy"))
+    stored = materialize(table.toDF(twin, value))
+    same_key = F.col(key) == F.col(twin)
+    if is_small(stored.count()):
+        return rows.join(F.broadcast(stored), same_key, "left").drop(twin)
+
+    n_rows = counts.agg(F.sum("count")).first()[0] or 1
+    n_parts = F.ceil(F.col("count") / n_rows * 2 * shuffle_partitions(rows.sparkSession))
+    busy = counts.select(F.col(key).alias(twin), n_parts.alias(part)).where(F.col(part) > 1)
+    busy = F.broadcast(materialize(busy))
+    parts = rows.join(busy, same_key, "left").drop(twin)
+    # Unlike a hash, a row's partition also tells repeated rows apart, and a retry finds it again.
+    parts = parts.withColumn(part, F.expr(f"spark_partition_id() % nvl({part}, 1)"))
+    each_part = f"explode(sequence(0, nvl({part}, 1) - 1)) AS {copy}"
+    copies = stored.join(busy, twin, "left").selectExpr(twin, value, each_part)
+    same_part = F.col(part) == F.col(copy)
+    return parts.join(copies, same_key & same_part, "left").drop(twin, part, copy)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

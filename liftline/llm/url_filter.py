@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.expressions import derive, let, named
-from liftline.llm.frames import stored_for_join, unused_name
+from liftline.llm.frames import unused_name, with_lookup
 from liftline.operators.combine import union_shards
 from liftline.runtime import materialize
 from liftline.schema import require_columns
@@ -61,14 +61,14 @@ def with_url_verdict(
     Repeated rows all stay, and repeated links count once.
     """
     require_columns(pages, ["url", "html"], "the pages")
-    ruled = with_url_rule(pages, rules)
-    from_rules = _seeds(ruled)
+    located, name = _located(pages), unused_name(pages, "known")
+    hosts = materialize(located.groupBy("host").count())
+    host_rules = materialize(_rules_by_host(hosts, rules))
+    from_rules = _seeds(_apply_rules(located.select("host", "path"), hosts, host_rules, name))
     seeds = from_rules if seeds is None else from_rules.union(seeds.select("host", "verdict"))
     scores = host_scores(host_links(pages), seeds, propagation)
-    name = unused_name(ruled, "scores")
-    per_host = scores.select("host", F.struct("trust", "distrust").alias(name))
     scored = derive(
-        _join_by_host(ruled, per_host),
+        _apply_rules(located, hosts, host_rules.join(scores, "host", "full"), name),
         trust=f"coalesce({name}.trust, 0)",
         distrust=f"coalesce({name}.distrust, 0)",
     )
@@ -82,26 +82,10 @@ def with_url_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     Rules are looked up once per distinct host and parent domain, so there may be millions of them.
     """
-    require_columns(rules, ["host", "path", "verdict"], "the rules")
-    rules = rules.select("host", "path", "verdict").dropna()
-    most_labels, n_unknown = rules.selectExpr(
-        r"coalesce(max(size(split(host, r'\.'))), 1)",
-        f"count_if(verdict NOT IN ('{ALLOW}', '{BLOCK}'))",
-    ).first()
-    if n_unknown:
-        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
-    entry = "struct(length(host || path) AS length, verdict, host || path AS name, path)"
-    entries = rules.select(*named(domain=_lower("host"), entry=entry))
-
-    located = derive(pages, host=_host("url"), path=f"regexp_extract(nvl(url, ''), r'{_URL}', 2)")
-    domains = f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))"
-    hosts = located.select("host").distinct()
-    hosts = hosts.selectExpr("host", f"explode(array_distinct({domains})) AS domain")
-    name = unused_name(located, "rules")
-    per_host = hosts.join(entries, "domain").groupBy("host").agg(F.collect_set("entry").alias(name))
-    best = f"array_max(filter({name}, r -> startswith(path, r.path)))"
-    fitted = derive(_join_by_host(located, per_host), **{name: best})
-    return derive(fitted, rule=f"{name}.name", verdict=f"{name}.verdict").drop(name)
+    require_columns(pages, ["url"], "the pages")
+    located, name = _located(pages), unused_name(pages, "known")
+    hosts = materialize(located.groupBy("host").count())
+    return _apply_rules(located, hosts, _rules_by_host(hosts, rules), name).drop(name)
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -146,11 +130,36 @@ def _seeds(ruled: DataFrame) -> DataFrame:
     return ruled.where("host != ''").groupBy("host").agg(*named(verdict=verdict))
 
 
-def _join_by_host(pages: DataFrame, per_host: DataFrame) -> DataFrame:
-    """Add a table of hosts to pages. If it is too large to broadcast, Spark splits busy hosts."""
-    twin = unused_name(pages, "host")
-    hosts = stored_for_join(per_host.withColumnRenamed("host", twin))
-    return pages.join(hosts, F.col("host") == F.col(twin), "left").drop(twin)
+def _located(pages: DataFrame) -> DataFrame:
+    return derive(pages, host=_host("url"), path=f"regexp_extract(nvl(url, ''), r'{_URL}', 2)")
+
+
+def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host`` that has ``rules``, of its own or from a parent domain, with all of them."""
+    require_columns(rules, ["host", "path", "verdict"], "the rules")
+    rules = rules.select("host", "path", "verdict").dropna()
+    most_labels, n_unknown = rules.selectExpr(
+        r"coalesce(max(size(split(host, r'\.'))), 1)",
+        f"count_if(verdict NOT IN ('{ALLOW}', '{BLOCK}'))",
+    ).first()
+    if n_unknown:
+        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
+    entry = "struct(length(host || path) AS length, verdict, host || path AS name, path)"
+    entries = rules.select(*named(domain=_lower("host"), entry=entry))
+    domains = f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))"
+    hosts = hosts.selectExpr("host", f"explode(array_distinct({domains})) AS domain")
+    return hosts.join(entries, "domain").groupBy("host").agg(*named(rules="collect_set(entry)"))
+
+
+def _apply_rules(located: DataFrame, hosts: DataFrame, facts: DataFrame, name: str) -> DataFrame:
+    """Add the ``facts`` on each page's host as ``name``, and the best of their ``rules`` for it.
+
+    ``hosts`` has each host's ``count`` of pages.
+    """
+    known = facts.select("host", F.struct(*facts.drop("host").columns).alias(name))
+    informed = with_lookup(located, known, hosts)
+    best = f"array_max(filter({name}.rules, r -> startswith(path, r.path)))"
+    return derive(informed, rule=f"{best}.name", verdict=f"{best}.verdict")
 
 
 def _host(url: str) -> str:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,10 +11,14 @@ from liftline.llm import jobs, url_filter
 from liftline.llm.url_filter import Propagation
 from liftline.runtime import local_frame
 from tests.llm.corpus import PAGES, plan_of
-from tests.support import sql_rows
+from tests.support import settings, sql_rows
 
 RULES = "host string, path string, verdict string"
 SEEDS = "host string, verdict string"
+SHUFFLES_AS_PLANNED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 ODD_URLS = [
     None,
     "",
@@ -112,6 +117,20 @@ def test_distrust_flows_against_links_unless_trust_or_a_rule_outweighs_it(spark)
     assert blocked == {"spam.net", "farm.test", "feeder.test"} and len(judged) == len(links)
 
 
+@pytest.mark.parametrize("busy_url", ["'https://busy.net/'", "NULL"])
+def test_a_busy_host_is_spread_when_hosts_are_too_many_to_broadcast(spark, monkeypatch, busy_url):
+    url = f"IF(id % 3 = 0, {busy_url}, concat('https://h', id, IF(id % 2 = 0, '.net/', '.org/')))"
+    pages = spark.range(0, 24_000, 1, 24).selectExpr("id", f"{url} AS url", "'' AS html")
+    rules = local_frame(spark, jobs.URL_RULES, RULES)
+    expected = url_filter.with_url_verdict(pages, rules).collect()
+    monkeypatch.setattr("liftline.llm.frames.MAX_BROADCAST_ROWS", 100)
+    with settings(spark, {**SHUFFLES_AS_PLANNED, "spark.sql.shuffle.partitions": "24"}):
+        judged = url_filter.with_url_verdict(pages, rules)
+        found = judged.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in found) == sorted(expected)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 8
+
+
 def test_on_sample_data(spark, sample_dir):
     judged = jobs.url_verdicts(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange hash", plan_of(judged))
