@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline.functions.expressions import derive, named, text_literal
-from liftline.llm.frames import broadcast_if_small, document_key, stored_for_join, unused_name
+from liftline.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    is_small,
+    stored_for_join,
+    unused_name,
+)
+from liftline.operators.combine import possibly_among
 from liftline.runtime import materialize
 from liftline.schema import require_columns
 
@@ -147,6 +154,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     n_items, n_shingles = items.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
 
     shingles = _shingles(docs.select(document_key().alias("doc"), "text"), "doc", matching)
+    if not is_small(n_shingles):
+        # Only the few shingles that pass a Bloom filter of the benchmark's have to be shuffled.
+        shingles = possibly_among(shingles, items.selectExpr("explode(shingles.hash) AS hash"))
     known = shingles.join(broadcast_if_small(_known_shingles(items), n_shingles), "hash")
     signatures = items.select("item", "size", "item_fingerprint")
     candidates = hamming_join(_windows(known, matching), signatures, n_items, matching)

@@ -11,7 +11,7 @@ from liftline.llm import decontamination, jobs
 from liftline.llm.decontamination import Matching, benchmark_matches, with_contamination
 from liftline.runtime import local_frame
 from tests.llm.corpus import BENCHMARK, by_id, documents, plan_of, prose
-from tests.support import sql_rows
+from tests.support import settings, shuffled_rows, sql_rows
 
 OPENING = "which of the following statements is true about"
 ITEMS = [
@@ -123,6 +123,16 @@ def test_case_punctuation_and_distance_hide_nothing(spark, monkeypatch):
     assert [row[-3:] for row in sorted(marked.collect())] == [found, found, clean, clean]
 
 
+def test_clean_text_is_not_shuffled_for_a_large_benchmark(spark, benchmark, monkeypatch):
+    monkeypatch.setattr("liftline.llm.frames.MAX_BROADCAST_ROWS", 0)
+    n_words, found = 200_000, []
+    docs = documents(spark, [prose(n_words, "clean"), f"{prose(50, 'before')} {ITEMS[3]}"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = benchmark_matches(docs, benchmark)
+        assert shuffled_rows(spark, lambda: found.extend(matches.collect())) < n_words / 10
+    assert found == [(1, 3, 1, 50)]
+
+
 def test_an_empty_benchmark_marks_nothing(spark):
     marked = with_contamination(documents(spark, ITEMS), local_frame(spark, [], BENCHMARK))
     assert by_id(marked, "contaminated") == [False] * len(ITEMS)
