@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions.expressions import derive, let, named
-from liftline.llm.frames import unused_name, with_lookup
+from liftline.llm.frames import broadcast_if_small, unused_name, with_lookup
 from liftline.operators.combine import union_shards
 from liftline.runtime import materialize
 from liftline.schema import require_columns
@@ -103,18 +103,23 @@ def host_scores(
 
     Each step passes on only what arrived in the step before, so a score is the sum of all steps.
     What flows into a popular host is summed before the shuffle, and as both sides of each join are
-    stored tables, Spark splits the edges of such a host over several tasks.
+    stored tables, Spark splits the edges of such a host over several tasks. A step that starts
+    from few hosts does not shuffle the edges at all.
     """
     directions = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)"
     edges = materialize(links.selectExpr(f"{directions} AS (verdict, host, next)"))
     key = ["verdict", "host"]
     degrees = materialize(edges.groupBy(*key).agg(*named(degree="count(*)")))
+    edges = materialize(edges.join(degrees, key))
     steps = [materialize(derive(seeds.select(*key).dropna().distinct(), score="1D"))]
-    passed_on = f"{propagation.damping}D * score / degree"
-    while not steps[-1].where(F.col("score") > propagation.tolerance).isEmpty():
-        outgoing = materialize(steps[-1].join(degrees, key).select(*key, *named(share=passed_on)))
-        arriving = edges.join(outgoing, key).groupBy("verdict", F.col("next").alias("host"))
-        steps.append(materialize(arriving.agg(*named(score="sum(share)"))))
+    passed_on = f"sum({propagation.damping}D * score / degree)"
+    while True:
+        n_hosts, largest = steps[-1].selectExpr("count(*)", "coalesce(max(score), 0)").first()
+        if largest <= propagation.tolerance:
+            break
+        followed = edges.join(broadcast_if_small(steps[-1], n_hosts), key)
+        arriving = followed.groupBy("verdict", F.col("next").alias("host"))
+        steps.append(materialize(arriving.agg(*named(score=passed_on))))
     # Rounded, so that the order of a sum cannot tip a host over a threshold.
     total = "round(sum(IF(verdict = '{}', score, 0)), 9)".format
     hosts = union_shards(steps).groupBy("host")
