@@ -56,6 +56,16 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A view of the bytes of some strings, none of them null, and their ``boundaries`` in it."""
+    wide = values.cast(pa.large_binary())
+    if not len(wide):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """Wrap ``build`` so that the tasks of one Python worker share its result, such as a warm memo.
 

@@ -11,7 +11,10 @@ from liftline.llm import (
     curriculum,
     decontamination,
     extraction,
+    hard_negatives,
+    infilling,
     language,
+    lm_scoring,
     near_duplicates,
     page_layouts,
     quality,
@@ -29,6 +32,9 @@ EXTRACTOR_FOLDER = "models/main_text"
 
 TOKEN_LIMIT = 512
 
+# The rows for which negatives are mined, among all rows.
+ANCHORS = "vec_id % 100 = 0"
+
 # A document that breaks one of these rules is unusable by any standard.
 BASE_RULES = ("too_short", "repeated_passages")
 
@@ -152,3 +158,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.fit_language_model(docs.where("NOT held_out"))
     return language.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def training_triplets(spark: SparkSession, data_dir: str, anchors: str = ANCHORS) -> DataFrame:
+    """Give each anchor of the ``embeddings`` its closest positives, and hard negatives for each."""
+    return hard_negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), anchors)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model, with a seventh of them held out from learning."""
+    held_out = F.expr("crc32(CAST(doc_id AS STRING)) % 7 <=> 2")
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = lm_scoring.fit_corpus_model(docs.where("NOT held_out"))
+    return lm_scoring.score_documents(docs, model, keep=["doc_id", "held_out"]).selectExpr(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.lexicon.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "pow(10, -score / n_tokens) AS perplexity",
+    )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange documents for fill-in-the-middle, with digests of the result and its undoing."""
+    return infilling.with_infilling(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
