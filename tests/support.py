@@ -1,8 +1,8 @@
 """Comparing Spark results with DuckDB and with each other."""
 
 import csv
+import json
 import math
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -97,19 +97,41 @@ def side_by_side(spark, calls, n_threads=6):
         return {k: pool.submit(inheritable_thread_target(spark)(call)) for k, call in calls.items()}
 
 
-def shuffled_rows(spark, action):
-    """The number of rows that all shuffles write in the course of an action."""
-    context, tag = spark.sparkContext, uuid.uuid4().hex
-    context.addJobTag(tag)
+def task_metrics(spark, folder, action):
+    """The metrics of every task of an action, from an event log of its own in a new folder."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    folder.mkdir()
+    place = (jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()))
+    plain = jvm.org.apache.spark.SparkConf(False)
+    for feature in ("compress", "rolling.enabled"):
+        plain.set(f"spark.eventLog.{feature}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", *place, plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
     try:
         action()
+        context.listenerBus().waitUntilEmpty()
     finally:
-        context.removeJobTag(tag)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open(encoding="utf-8") as lines:
+        events = [json.loads(line) for line in lines if '"Task Metrics"' in line]
+    return [event["Task Metrics"] for event in events]
+
+
+def shuffled_rows(spark, folder, action):
+    """The number of rows that all shuffles write in the course of an action."""
+    tasks = task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def shuffled_bytes(spark, folder, action):
+    """The number of bytes that all shuffles write in the course of an action."""
+    tasks = task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
 def _sort_key(row):
