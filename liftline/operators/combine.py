@@ -35,14 +35,12 @@ def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     ``rows`` are not shuffled: the keys are hashed into a Bloom filter of fixed size, which is
     broadcast. Very many keys only make it let more of the other rows through.
     """
-    types = {field.name: field.dataType for field in rows.schema}
-    hashed = F.xxhash64(*(F.col(quoted(name)).cast(types[name]) for name in keys.columns))
-    word = f"shiftright(_hash, 18) & {FILTER_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
-    words = keys.select(hashed.alias("_hash")).groupBy(*named(_word=word))
-    bloom = F.broadcast(words.agg(*named(_bits=f"bit_or({bits})")))
-    is_set = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
-    return rows.withColumn("_hash", hashed).join(bloom, is_set, "semi").drop("_hash")
+    return _bloom_join(rows, keys, "semi")
+
+
+def surely_not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that ``possibly_among`` leaves out."""
+    return _bloom_join(rows, keys, "anti")
 
 
 def unseen_rows(arrivals: DataFrame, history: DataFrame) -> DataFrame:
@@ -52,3 +50,14 @@ def unseen_rows(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """
     suspects = possibly_among(history.select(*map(quoted, arrivals.columns)), arrivals)
     return join_null_safe(arrivals, suspects, arrivals.columns, "anti")
+
+
+def _bloom_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    types = {field.name: field.dataType for field in rows.schema}
+    hashed = F.xxhash64(*(F.col(quoted(name)).cast(types[name]) for name in keys.columns))
+    word = f"shiftright(_hash, 18) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    words = keys.select(hashed.alias("_hash")).groupBy(*named(_word=word))
+    bloom = F.broadcast(words.agg(*named(_bits=f"bit_or({bits})")))
+    is_set = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+    return rows.withColumn("_hash", hashed).join(bloom, is_set, how).drop("_hash")

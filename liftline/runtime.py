@@ -34,11 +34,15 @@ _checkpoint_lock = threading.Lock()
 
 
 class Limit(NamedTuple):
-    """The most rows that a job collects, unless the session's ``setting`` names another number."""
+    """The most that a job collects, unless the session's ``setting`` names another number."""
 
     setting: str
     default: int
 
+    def value(self, spark: SparkSession) -> int:
+        """The limit in this session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
 
 # Strata, models, columns and the like.
 MAX_GROUPS = Limit("spark.liftline.maxGroups", 100_000)
@@ -86,7 +90,7 @@ def _fetch_bounded(
     advice = ""
     if isinstance(max_rows, Limit):
         advice = f"; raise {max_rows.setting} to allow more"
-        max_rows = int(table.sparkSession.conf.get(max_rows.setting, str(max_rows.default)))
+        max_rows = max_rows.value(table.sparkSession)
     rows = fetch(table.limit(max_rows + 1))
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows:,} {what}{advice}")
