@@ -1,28 +1,37 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. Texts become hashed word shingles. A shingle weighs more the fewer items hold it.
-2. For each item size, a window of that size slides over every document. Its SimHash is taken over
-   the shingles that items of that size know, as any other could only blur it. Windows that provably
-   cannot match are skipped, so texts are read once and never shuffled.
+1. Texts become hashed word shingles. A shingle weighs more the fewer items hold it. Of a document
+   only the shingles that some item holds are kept, so texts are read once and never shuffled.
+2. No match can do without all of its item's rarest shingles. Around each of those, a window of the
+   item's size slides over a stretch of the document. Its SimHash is taken over the shingles that
+   items of that size know, as any other could only blur it.
 3. Fingerprints are cut into blocks. Two that are within the radius must nearly agree in one block,
-   so an equi-join on blocks finds every item within the radius of a window.
+   so an equi-join on blocks finds every item within the radius of a window. Items are indexed on
+   small shelves, and a stretch's rare shingles tell which shelves it has to search.
 4. Each such candidate is verified by its exact similarity: the share of the item's shingle weight,
-   repeats counted, that the window holds.
+   repeats counted, that the best window of the stretch holds.
+
+Windows are never copied. Their fingerprints and similarities are running sums, so the work is
+linear in a text's length however much it repeats itself, and a long text spreads over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import derive, named, text_literal
+from liftline.functions.expressions import derive, named, over, text_literal
+from liftline.functions.numbers import ceil_div
 from liftline.llm.frames import (
     broadcast_if_small,
     document_key,
     is_small,
+    split_by_keys,
     stored_for_join,
     unused_name,
 )
@@ -30,28 +39,39 @@ from liftline.operators.combine import possibly_among
 from liftline.runtime import materialize
 from liftline.schema import require_columns
 
-# Shares are summed as doubles, so a bound on them leaves room for rounding.
-_ROUNDING = 1e-9
+# Scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
+
+# Documents are cut into pages of this many shingles. A stretch is a whole number of pages.
+PAGE_SHINGLES = 1_024
+
+# Upper bounds on a similarity are whole numbers of these parts, which add up without rounding.
+_PARTS = 1 << 32
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as an item's appearance in a document.
 
-    Words are matches of ``word_pattern``, in any letter case. A verbatim copy is always at distance
+    Words are matches of ``word_pattern``, in any letter case: by default runs of letters and
+    digits, or single characters of a script without spaces. A verbatim copy is always at distance
     zero. One that keeps just 80% of an item is 9 bits away on average, and within the default
-    radius 99 times in 100.
+    radius 99 times in 100. A shelf holds about ``shelf_items`` items of one size.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 17
     n_blocks: int = 6
-    word_pattern: str = r"[\p{L}\p{M}\p{N}]+"
+    word_pattern: str = rf"[A-Z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
+    shelf_items: int = 32
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
-            raise ValueError("a shingle needs a word, and the similarity must lie in (0, 1]")
+        if min(self.shingle_words, self.shelf_items) < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("sizes must be positive, and the similarity must lie in (0, 1]")
         if self.radius < 0 or not 2 <= self.n_blocks <= 64:
             raise ValueError("the radius must not be negative, and there must be 2 to 64 blocks")
 
@@ -66,6 +86,16 @@ class Matching:
         """Fingerprints within the radius differ in at most this many bits of some block."""
         return self.radius // self.n_blocks
 
+    @property
+    def span(self) -> str:
+        """SQL for the shingles in a window of ``size`` words."""
+        return f"greatest(size - {self.shingle_words - 1}, 1)"
+
+    @property
+    def stretch(self) -> str:
+        """SQL for the number of such windows that start in one stretch."""
+        return f"({PAGE_SHINGLES} * {ceil_div(self.span, PAGE_SHINGLES)})"
+
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -73,8 +103,9 @@ def benchmark_matches(
     """One row per document and item in it: ``doc_id``, ``item_id``, ``similarity``, ``first_word``.
 
     The last two describe the best window, and among equals the earliest. Texts count whole, however
-    long. A document or item that is null or shorter than one shingle matches nothing. Null ids are
-    reported as they are, repeated rows once, and other columns are ignored.
+    long. An item with too few words is one shingle, and so matches wherever all of it stands, even
+    if it is one common word. A document or item that is null or has no word matches nothing. Null
+    ids are reported as they are, repeated rows once, and other columns are ignored.
     """
     matches = _matches(docs, benchmark, matching)
     return matches.select("doc.doc_id", "item_id", "similarity", "first_word")
@@ -103,17 +134,25 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the rows, with all their columns, that have none of the ``benchmark_matches``."""
     key = unused_name(docs, "key")
-    leaked = stored_for_join(_matches(docs, benchmark, matching).select("doc").distinct().toDF(key))
-    return docs.withColumn(key, document_key()).join(leaked, key, "anti").drop(key)
+    leaked = materialize(_matches(docs, benchmark, matching).select("doc").distinct().toDF(key))
+    keyed = docs.withColumn(key, document_key())
+    if is_small(leaked.count()):
+        return keyed.join(F.broadcast(leaked), key, "anti").drop(key)
+    suspects, clean = split_by_keys(keyed, leaked)
+    return clean.unionByName(suspects.join(leaked, key, "anti")).drop(key)
 
 
 def hamming_join(
-    windows: DataFrame, items: DataFrame, n_items: int, matching: Matching
+    windows: DataFrame,
+    items: DataFrame,
+    n_items: int,
+    matching: Matching,
+    on: Sequence[str] = ("size",),
 ) -> DataFrame:
-    """Pair each window, once, with every item of its ``size`` that is within the radius.
+    """Pair each window, once, with every item within the radius that agrees with it ``on`` columns.
 
-    Windows have a ``fingerprint``, and the ``n_items`` items an ``item_fingerprint``. An item is
-    filed under every value that one of its blocks takes when up to ``block_radius`` bits flip.
+    Windows have a ``fingerprint``, and the ``n_items`` items an ``item_fingerprint``. A window
+    looks up every value that one of its blocks takes when up to ``block_radius`` bits flip.
     """
     masks = [_long(sum(1 << bit for bit in block)) for block in matching.blocks]
     flips = [
@@ -126,138 +165,166 @@ def hamming_join(
     ]
     each_block = f"posexplode(array({', '.join(masks)})) AS (block, mask)"
     flip_table = ", ".join(f"array({', '.join(row)})" for row in flips)
-    index = (
-        items.selectExpr("*", each_block)
+    probes = (
+        windows.selectExpr("*", each_block)
         .selectExpr("*", f"explode(array({flip_table})[block]) AS flip")
-        .selectExpr(*items.columns, "block", "(item_fingerprint & mask) ^ flip AS bits")
+        .selectExpr(*windows.columns, "block", "(fingerprint & mask) ^ flip AS bits")
     )
-    probes = windows.selectExpr("*", each_block).selectExpr("*", "fingerprint & mask AS bits")
-    index = broadcast_if_small(index, n_items * sum(map(len, flips)))
+    index = items.selectExpr("*", each_block).selectExpr("*", "item_fingerprint & mask AS bits")
     difference = "(fingerprint ^ item_fingerprint)"
     first_close_block = " ".join(
         f"WHEN bit_count({difference} & {mask}) <= {matching.block_radius} THEN {number}"
         for number, mask in enumerate(masks)
     )
     return (
-        probes.join(index, ["size", "block", "bits"])
+        probes.join(broadcast_if_small(index, n_items * len(masks)), [*on, "block", "bits"])
         .where(f"bit_count({difference}) <= {matching.radius}")
         .where(f"block = CASE {first_close_block} END")
         .drop("block", "mask", "bits")
     )
 
 
+def item_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """One row per distinct item text and shingle ``hash``, with its ``weight`` and repeats ``n``.
+
+    Weights are inverse item frequencies in thousandths. Being whole numbers, they add up alike in
+    any order. An ``item`` has a ``size`` in words, an ``item_weight`` and a ``shelf``. Its rarest
+    shingles are marked by ``is_key``, as many as it takes for the rest to miss the similarity.
+    """
+    texts = benchmark.select(F.xxhash64("text").alias("item"), "text").distinct()
+    items = materialize(derive(_words(texts, "item", matching), size="size(words)"))
+    n_shelves = ceil_div("count(*)", matching.shelf_items)
+    shelves = items.groupBy("size").agg(*named(n_shelves=n_shelves))
+    positions = f"explode(sequence(0, {matching.span} - 1)) AS position"
+    placed = items.where("size > 0").selectExpr("*", positions)
+    shingles = placed.groupBy("item", "size", *named(hash=_shingle(matching.shingle_words)))
+    counted = shingles.agg(*named(n="count(*)"))
+    weight = f"ceil(1000 * ln(1 + {items.count()} / count(*)))"
+    weighted = counted.join(counted.groupBy("hash").agg(*named(weight=weight)), "hash")
+    from_commonest = f"sum(n * weight) {over(['item'], 'weight, hash')}"
+    return weighted.join(shelves, "size").selectExpr(
+        *weighted.columns,
+        "pmod(item, n_shelves) AS shelf",
+        f"sum(n * weight) {over(['item'])} AS item_weight",
+        f"{from_commonest} / item_weight >= {matching.min_similarity}D AS is_key",
+    )
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     require_columns(docs, ["doc_id", "text"], "the documents")
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    ids = benchmark.select(F.xxhash64("text").alias("item"), "item_id").distinct()
-    items = materialize(_weighted_items(benchmark, matching))
-    n_items, n_shingles = items.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    items = materialize(item_shingles(benchmark, matching))
+    n_shingles, n_items, widths = items.selectExpr(
+        "count(*)", "count(DISTINCT item)", f"collect_set(least(size, {matching.shingle_words}))"
+    ).first()
+    joinable = partial(broadcast_if_small, n_rows=n_shingles)
 
-    shingles = _shingles(docs.select(document_key().alias("doc"), "text"), "doc", matching)
+    shingles = _document_shingles(docs, widths or [matching.shingle_words], matching)
     if not is_small(n_shingles):
         # Only the few shingles that pass a Bloom filter of the benchmark's have to be shuffled.
-        shingles = possibly_among(shingles, items.selectExpr("explode(shingles.hash) AS hash"))
-    known = shingles.join(broadcast_if_small(_known_shingles(items), n_shingles), "hash")
-    signatures = items.select("item", "size", "item_fingerprint")
-    candidates = hamming_join(_windows(known, matching), signatures, n_items, matching)
-
-    n_held = "size(hashes) - size(array_remove(hashes, s.hash))"
-    shared = f"aggregate(shingles, 0L, (total, s) -> total + s.weight * least(s.n, {n_held}))"
-    contents = broadcast_if_small(items.select("item", "shingles", "item_weight"), n_shingles)
-    return (
-        derive(candidates.join(contents, "item"), similarity=f"{shared} / item_weight")
-        .where(F.col("similarity") >= matching.min_similarity)
-        .join(stored_for_join(ids), "item")
-        .groupBy("doc", "item_id")
-        .agg(
-            *named(
-                similarity="max(similarity)",
-                first_word="max_by(position, struct(similarity, -position))",
-            )
-        )
-    )
-
-
-def _shingles(texts: DataFrame, key: str, matching: Matching) -> DataFrame:
-    """One row per shingle: its text's ``key``, its first word's ``position`` and its ``hash``."""
-    width = matching.shingle_words
-    # Upper case, unlike lower case, also undoes the change from a sharp s to SS.
-    words = f"regexp_extract_all(upper(text), {text_literal(matching.word_pattern)}, 0)"
-    positions = f"IF(size(words) >= {width}, sequence(0, size(words) - {width}), NULL)"
-    shingle = ", ".join(f"words[position + {offset}]" for offset in range(width))
-    return (
-        # A generator keeps the optimizer from inlining, and so repeating, the split into words.
-        texts.selectExpr(key, f"explode_outer(array({words})) AS words")
-        .selectExpr(key, "words", f"explode({positions}) AS position")
-        .selectExpr(key, "position", f"xxhash64({shingle}) AS hash")
-    )
+        shingles = possibly_among(shingles, items.select("hash"))
+    hits = materialize(shingles.join(joinable(items.select("hash")), "hash", "semi").distinct())
+
+    fingerprint = _simhash(lambda vote: f"sum(n * weight * {vote})")
+    index = items.groupBy("item", "size", "shelf").agg(*named(item_fingerprint=fingerprint))
+    windows = _fingerprints(hits, items, joinable, matching)
+    candidates = hamming_join(windows, index, n_items, matching, on=["size", "shelf"])
+
+    pairs = candidates.select("doc", "size", "start", "item").distinct()
+    own = items.selectExpr("item", "hash", "n", "weight AS part", "item_weight AS whole")
+    shared = _hits_within(pairs, hits, matching).join(joinable(own), ["item", "hash"])
+    verified = _slide(shared, pairs.columns, matching).groupBy("doc", "item")
+    best = verified.agg(*named(best="max(struct(similarity, -position AS earliness))"))
+    ids = benchmark.select(F.xxhash64("text").alias("item"), "item_id").distinct()
+    per_id = best.join(stored_for_join(ids), "item").groupBy("doc", "item_id")
+    return per_id.agg(*named(similarity="max(best).similarity", first_word="-max(best).earliness"))
 
 
-def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct item text with its size, its weighted and counted shingles and its SimHash.
+def _fingerprints(
+    hits: DataFrame, items: DataFrame, joinable: Callable, matching: Matching
+) -> DataFrame:
+    """The distinct fingerprints of each stretch's promising windows, once for each shelf to search.
 
-    Weights are inverse item frequencies in thousandths. Being whole numbers, they add up alike in
-    any order.
+    A window is promising if it would reach the similarity with each of its shingles counted as
+    favourably as any item of its size allows.
     """
-    texts = benchmark.select(F.xxhash64("text").alias("item"), "text").distinct()
-    counted = _shingles(texts, "item", matching).groupBy("item", "hash").agg(*named(n="count(*)"))
-    weight = f"ceil(1000 * ln(1 + {texts.count()} / count(*)))"
-    weighted = counted.join(counted.groupBy("hash").agg(*named(weight=weight)), "hash")
-    items = weighted.groupBy("item").agg(
-        *named(
-            size="sum(n)",
-            item_weight="sum(n * weight)",
-            shingles="collect_list(struct(hash, weight, n))",
-        )
+    keys = items.where("is_key").select("hash", "size", "shelf").distinct()
+    ends = (f"greatest(position - {matching.span} + 1, 0)", "position")
+    starts = ", ".join(f"{end} DIV {matching.stretch} * {matching.stretch}" for end in ends)
+    opened = derive(hits.join(joinable(keys), "hash"), start=f"explode(array({starts}))")
+    stretch = ["doc", "size", "start"]
+    shelves = materialize(opened.select(*stretch, "shelf").distinct())
+    known = items.groupBy("hash", "size", "weight").agg(
+        *named(n="max(n)", part=f"1 + floor({_PARTS} * max(weight / item_weight))", whole=_PARTS)
     )
-    return derive(items, item_fingerprint=_simhash("shingles", "s.weight * s.n"))
+    within = _hits_within(shelves.select(*stretch).distinct(), hits, matching)
+    fingerprint = _simhash(lambda vote: _in_window(f"weight * {vote}", stretch))
+    windows = _slide(within.join(joinable(known), ["hash", "size"]), stretch, matching, fingerprint)
+    distinct = windows.selectExpr(*stretch, "figure AS fingerprint").distinct()
+    return distinct.join(shelves.hint("merge"), stretch)
 
 
-def _known_shingles(items: DataFrame) -> DataFrame:
-    """Per shingle and item size: its weight, and the largest share it has of an item's weight."""
-    return (
-        items.selectExpr("size", "item_weight", "inline(shingles)")
-        .groupBy("hash", "size", "weight")
-        .agg(*named(share="max(weight / item_weight)"))
-    )
+def _hits_within(stretches: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:
+    """Each stretch with every hit that one of its windows can hold."""
+    last = f"start + {matching.stretch} + {matching.span} - 2"
+    pages = f"explode(sequence(start DIV {PAGE_SHINGLES}, ({last}) DIV {PAGE_SHINGLES}))"
+    paged = derive(hits, page=f"position DIV {PAGE_SHINGLES}").hint("merge")
+    return derive(stretches, page=pages).join(paged, ["doc", "page"]).where(f"position <= {last}")
 
 
-def _windows(known: DataFrame, matching: Matching) -> DataFrame:
-    """The item-sized windows that can match, with the ``hashes`` in them and their ``fingerprint``.
+def _slide(rows: DataFrame, by: Sequence[str], matching: Matching, figure: str = "0") -> DataFrame:
+    """The windows, by their first ``position``, whose ``similarity`` is high enough.
 
-    Nothing is lost by leaving out a window that starts at an unknown shingle or ends with the same
-    known one as the window before it, for another holds all that it holds. Nor by leaving out one
-    whose shingles are too light to reach the similarity even if they all came from one item.
+    The similarity is the sum of their shingles' ``part`` over the ``whole``, where a shingle counts
+    at most ``n`` times. So an occurrence enters the sum once the window reaches it and has left the
+    n-th occurrence before it behind. Only windows that start at a shingle matter, for any other
+    holds no more than the next of those. ``figure`` is one more column, of ``_in_window`` sums.
     """
-    # On this scale a window's positions are within 1 of its first, whatever its size.
-    along = Window.partitionBy("doc", "size").orderBy(F.expr("position / (size - 0.5D)"))
-    inside = along.rangeBetween(Window.currentRow, 1)
-    windows = known.distinct().select(
-        "doc",
-        "size",
-        "position",
-        F.sum("share").over(inside).alias("reach"),
-        F.max("position").over(inside).alias("last"),
-        F.collect_list(F.struct("hash", "weight")).over(inside).alias("held"),
-    )
-    return (
-        windows.withColumn("is_new", F.col("last") > F.lag("last", 1, -1).over(along))
-        .where(F.col("is_new") & (F.col("reach") >= matching.min_similarity - _ROUNDING))
-        .selectExpr(
-            "doc",
-            "size",
-            "position",
-            "held.hash AS hashes",
-            # A generator again, or filters on the fingerprint would each compute it anew.
-            f"explode_outer(array({_simhash('held', 's.weight')})) AS fingerprint",
-        )
-    )
+    repeats = over([*by, "hash"], "position")
+    numbered = derive(rows.repartition(*by), nth=f"row_number() {repeats}")
+    is_enough = f"similarity >= {matching.min_similarity}D"
+    at_best = f"sum(IF(nth <= n, part, 0)) {over(by)} / whole"
+    hopeful = derive(numbered, similarity=at_best).where(is_enough)
+    displaced = f"lag(position) {over([*by, 'hash', 'nth % n'], 'position')}"
+    entering = derive(hopeful, entry=f"greatest({displaced}, position - {matching.span}) + 1")
+    events = entering.selectExpr("*", "stack(2, entry, 1, position, -1) AS (moment, change)")
+    summed = derive(events, similarity=f"{_in_window('part', by)} / whole", figure=figure)
+    return summed.where(f"change < 0 AND position < start + {matching.stretch} AND {is_enough}")
+
+
+def _in_window(term: str, by: Sequence[str]) -> str:
+    """Within ``_slide``, a sum over the window whose first shingle is about to leave."""
+    order = "ORDER BY moment, change DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"sum(change * {term}) OVER (PARTITION BY {', '.join(by)} {order})"
+
+
+def _document_shingles(docs: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
+    """One row per shingle of any of the widths: its ``doc``, first ``position`` and ``hash``."""
+    words = _words(docs.select(document_key().alias("doc"), "text"), "doc", matching)
+    last = f"size(words) - {min(widths)}"
+    placed = derive(words, position=f"explode(IF({last} >= 0, sequence(0, {last}), NULL))")
+    hashes = ", ".join(map(_shingle, sorted(widths)))
+    each = f"explode(array({hashes}))" if len(widths) > 1 else hashes
+    return placed.selectExpr("doc", "position", f"{each} AS hash")
+
+
+def _words(texts: DataFrame, key: str, matching: Matching) -> DataFrame:
+    # Upper case, unlike lower case, also undoes the change from a sharp s to SS.
+    words = f"regexp_extract_all(upper(text), {text_literal(matching.word_pattern)}, 0)"
+    # A generator keeps the optimizer from inlining, and so repeating, the split into words.
+    return texts.selectExpr(key, f"explode_outer(array({words})) AS words")
+
+
+def _shingle(width: int) -> str:
+    """The hash of so many ``words`` from ``position`` on, or of as many as there are."""
+    return f"xxhash64({', '.join(f'get(words, position + {offset})' for offset in range(width))})"
 
 
-def _simhash(shingles: str, weight: str) -> str:
-    """The bits on which most of the weight of an array's shingles, each called ``s``, says 1."""
-    vote = f"aggregate({shingles}, 0L, (v, s) -> v + (2 * getbit(s.hash, b) - 1) * {weight})"
-    return f"aggregate(sequence(0, 63), 0L, (f, b) -> f | IF({vote} > 0, shiftleft(1L, b), 0L))"
+def _simhash(total: Callable[[str], str]) -> str:
+    """The bits on which the ``total`` of the votes of each ``hash``, 1 or -1, is positive."""
+    votes = (total(f"(2 * getbit(hash, {bit}) - 1)") for bit in range(64))
+    bits = f"transform(array({', '.join(votes)}), (v, bit) -> IF(v > 0, shiftleft(1L, bit), 0L))"
+    return f"aggregate({bits}, 0L, (others, bit) -> others | bit)"
 
 
 def _long(bits: int) -> str:

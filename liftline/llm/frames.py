@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftline.functions.expressions import quoted
+from liftline.operators.combine import possibly_among, surely_not_among
 from liftline.runtime import materialize
 
 # A word is a run of anything but ASCII white space.
@@ -52,6 +54,16 @@ def stored_for_join(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a key of a stored one-column table, and the rest. Neither is shuffled.
+
+    Only the first need an exact join, so dropping a small share of a corpus moves little text.
+    """
+    packed = rows.select(*keys.columns, F.struct(*map(quoted, rows.columns)).alias("row"))
+    suspects, others = possibly_among(packed, keys), surely_not_among(packed, keys)
+    return suspects.select("row.*"), others.select("row.*")
+
+
 def with_lookup(rows: DataFrame, table: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the value from a ``table`` of two columns, a unique key and its value; else null.
 

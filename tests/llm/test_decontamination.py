@@ -11,7 +11,7 @@ from liftline.llm import decontamination, jobs
 from liftline.llm.decontamination import Matching, benchmark_matches, with_contamination
 from liftline.runtime import local_frame
 from tests.llm.corpus import BENCHMARK, by_id, documents, plan_of, prose
-from tests.support import settings, shuffled_rows, sql_rows
+from tests.support import settings, shuffled_rows, sql_rows, task_metrics
 
 OPENING = "which of the following statements is true about"
 ITEMS = [
@@ -48,6 +48,10 @@ def brute_force(texts, items):
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
 
 
+def collector(docs, benchmark, found):
+    return lambda: found.extend(benchmark_matches(docs, benchmark).collect())
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark):
     return local_frame(spark, enumerate(ITEMS), BENCHMARK)
@@ -119,18 +123,57 @@ def test_case_punctuation_and_distance_hide_nothing(spark, monkeypatch):
         None,
     ]
     marked = with_contamination(documents(spark, texts), local_frame(spark, rows, BENCHMARK))
-    found, clean = (True, [1, 2], 1), (False, [], 0)
-    assert [row[-3:] for row in sorted(marked.collect())] == [found, found, clean, clean]
+    found, only_short, clean = (True, [1, 2], 1), (True, [5], 1), (False, [], 0)
+    assert [row[-3:] for row in sorted(marked.collect())] == [found, found, only_short, clean]
 
 
-def test_clean_text_is_not_shuffled_for_a_large_benchmark(spark, benchmark, monkeypatch):
+def test_clean_text_is_not_shuffled_for_a_large_benchmark(spark, benchmark, monkeypatch, tmp_path):
     monkeypatch.setattr("liftline.llm.frames.MAX_BROADCAST_ROWS", 0)
     n_words, found = 200_000, []
     docs = documents(spark, [prose(n_words, "clean"), f"{prose(50, 'before')} {ITEMS[3]}"])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        matches = benchmark_matches(docs, benchmark)
-        assert shuffled_rows(spark, lambda: found.extend(matches.collect())) < n_words / 10
-    assert found == [(1, 3, 1, 50)]
+        n_rows = shuffled_rows(spark, tmp_path / "log", collector(docs, benchmark, found))
+    assert n_rows < n_words / 10 and found == [(1, 3, 1, 50)]
+
+
+def test_short_items_and_unspaced_scripts_match(spark):
+    items = ["Who wrote this play?", "two words", "Supercalifragilistic", "下列哪一项是正确的答案？"]
+    items += ["กรุงเทพอยู่ที่ไหน", "who wrote this play first", "东京", "?!"]
+    texts = [f"{prose(9, 'a')} {item} {prose(9, 'b')}" for item in items]
+    texts += ["WHO, WROTE THIS PLAY", "who wrote this", "第1题：下列哪一项是正确的答案呢", "twowords"]
+    table = local_frame(spark, enumerate(items), BENCHMARK)
+    found = by_id(with_contamination(documents(spark, texts), table), "item_ids")
+    assert found == [[0], [1], [2], [3], [4], [0, 5], [6], [], [0], [], [3], []]
+
+
+def test_repeats_count_no_more_often_than_in_the_item_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PAGE_SHINGLES", 8)
+    rng = random.Random(3)
+    items = [" ".join(rng.choices("0001", k=n_words)) for n_words in (6, 9, 9, 9, 14, 20, 30)]
+    texts = [" ".join(rng.choices("0001", k=rng.randrange(90))) for _ in range(60)]
+    table = local_frame(spark, enumerate(items), BENCHMARK)
+    everything = Matching(radius=64, n_blocks=64, shelf_items=1)
+    matches = benchmark_matches(documents(spark, texts), table, everything).collect()
+    assert {row[:2]: row.similarity for row in matches} == pytest.approx(brute_force(texts, items))
+    assert sum(row.similarity < 1 for row in matches) > 10
+
+
+def test_a_megabyte_of_zeros_is_spread_over_tasks_and_takes_seconds(spark, tmp_path):
+    items, found = [f"{prose(395, 'item')} 0 0 0 0 0", f"{prose(10, 'other')}{' 0' * 20}"], []
+    docs = documents(spark, ["0 " * 500_000, f"{'0 ' * 5_000} {items[1]} 0 0 0"])
+    action = collector(docs, local_frame(spark, enumerate(items), BENCHMARK), found)
+    tasks = task_metrics(spark, tmp_path / "log", action)
+    assert found == [(1, 1, 1, 5_000)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 400_000
+    assert sum(task["Executor CPU Time"] for task in tasks) < 60e9
+
+
+def test_contaminated_rows_go_even_if_they_are_too_many_to_broadcast(spark, benchmark, monkeypatch):
+    monkeypatch.setattr("liftline.llm.frames.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("liftline.operators.combine.FILTER_WORDS", 1)
+    docs = documents(spark, [*ITEMS, None, *(prose(30, seed) for seed in range(60))])
+    kept = decontamination.drop_contaminated(docs, benchmark).collect()
+    assert sorted(kept) == docs.collect()[len(ITEMS) :]
 
 
 def test_an_empty_benchmark_marks_nothing(spark):
