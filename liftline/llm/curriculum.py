@@ -25,12 +25,14 @@ from liftline.llm.frames import (
     unused_name,
     with_fields,
 )
-from liftline.runtime import collect_bounded, local_frame, materialize
+from liftline.runtime import Limit, collect_bounded, local_frame, materialize
 from liftline.schema import SEED, require_columns
 
 Source = str | None
 Schedules = Mapping[Source, Sequence[float]]
 
+MAX_SOURCES = Limit("spark.liftline.maxSources", 100_000)
+
 _PLAN = "source string, source_size long, target double, rate array<double>, demand array<double>"
 
 
@@ -47,7 +49,7 @@ class Mix:
     max_epochs: float = 2
     size: str = f"regexp_count(text, r'{WORD}')"
     seed: int = SEED
-    max_sources: int = 100_000
+    max_sources: int | Limit = MAX_SOURCES
 
     def __post_init__(self) -> None:
         if self.budget < 0 or self.max_epochs <= 0:
@@ -71,12 +73,14 @@ def with_curriculum(docs: DataFrame, mix: Mix) -> DataFrame:
 def in_training_order(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row, unchanged, once per reading in ``with_curriculum``, range-sorted by position.
 
-    Ties go by ``doc_id``.
+    Ties go by ``doc_id``. The order of the rows is the result: store it as it is, or hand it to
+    ``write_token_files`` without an order.
     """
     planned, plan = _plan(docs, mix)
     position = unused_name(docs, "position")
     readings = planned.withColumn(position, F.explode(F.col(plan)["positions"])).drop(plan)
-    return readings.orderBy(position, "doc_id").drop(position)
+    # The alias hides where the rows were stored before, which no longer says what comes first.
+    return readings.orderBy(position, "doc_id").drop(position).alias("readings")
 
 
 def capped_targets(

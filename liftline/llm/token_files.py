@@ -19,17 +19,25 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftline.llm.batches import Memo, boundaries, limit_batches, once_per_worker, slice_by_bytes
+from liftline.llm.batches import (
+    Memo,
+    boundaries,
+    limit_batches,
+    once_per_worker,
+    runs,
+    slice_by_bytes,
+)
 from liftline.llm.vocabulary import (
     Splitter,
     is_byte_level_bpe,
@@ -38,16 +46,22 @@ from liftline.llm.vocabulary import (
     read_tokenizer,
     spell,
 )
+from liftline.operators.ranking import with_rank
+from liftline.runtime import materialize
 from liftline.schema import require_columns
 from liftline.sources import files
 
 SLICE_BYTES = 5 << 20
 SHARDS_PER_BLOCK = 1_000
 
-_MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
+_SHARD = "file string, n_documents long, n_tokens long, n_sequences long"
+_MANIFEST = f"shard int, {_SHARD}"
+_ORIGIN = "struct<path: string, part: long>"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, input_ids array<int>"
 _CHECKSUMS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
+_MIXED_UP = "the rows are no longer in their stored order; name the order to write them in"
+
 # Documents as their ids, all their tokens in a row, and the offset at which each one ends.
 Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
@@ -68,7 +82,7 @@ class Layout:
 def write_token_files(
     docs: DataFrame,
     folder: str,
-    order: Sequence[str | Column] = ("doc_id",),
+    order: Sequence[str | Column] | None = ("doc_id",),
     tokenizer_path: str | None = None,
     layout: Layout = Layout(),
 ) -> DataFrame:
@@ -78,25 +92,36 @@ def write_token_files(
     Null keys sort last, ties go by a hash of the text, and a repeated row is written each time.
     Other columns are ignored, and an empty table gives a manifest without shards. Each partition
     of the sort becomes one shard. A folder that has a manifest already is refused.
+
+    With ``order=None`` the rows keep the order that they have, and are not shuffled. For a stored
+    table that is by file name and row, with one shard per file split. If its rows have been mixed
+    up since they were read, the job fails.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     spark = docs.sparkSession
     limit_batches(spark)
     folder = files.qualified(spark, folder)
+    if files.exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"a manifest already exists in {folder}")
     definition = read_tokenizer(spark, tokenizer_path)
     n_ids = max(*load_tokenizer(definition).get_vocab().values(), layout.end_id) + 1
     dtype = np.uint16 if n_ids <= 1 << 16 else np.uint32
     make_encoder = _chunk_encoder if is_byte_level_bpe(definition) else _text_encoder
     encoder = once_per_worker(spark, lambda: make_encoder(definition, dtype))
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            documents = _encode_documents(chain([first], batches), encoder(), layout.end_id)
-            yield _write_shard(_pack(documents, layout), folder)
-
-    keys = [F.asc_nulls_last(key) for key in order]
-    ordered = docs.orderBy(*keys, F.xxhash64("text")).select(F.col("doc_id").cast("long"), "text")
-    ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin, rows in groupby(_by_origin(batches), lambda batch: batch["origin"][:1]):
+            documents = _encode_documents(rows, encoder(), layout.end_id)
+            yield _write_shard(_pack(documents, layout), folder).append_column("origin", origin)
+
+    rows = _in_order(docs, order)
+    written = materialize(rows.mapInArrow(write_shards, f"{_SHARD}, origin {_ORIGIN}"))
+    if not written.groupBy("origin").count().where("count > 1").isEmpty():
+        raise ValueError(_MIXED_UP)
+    # Part numbers are padded to five digits only, so a longer name is a later file.
+    ranked = with_rank(written, [F.length("origin.path"), "origin"])
+    manifest = ranked.selectExpr("int(rank - 1) AS shard", *written.drop("origin").columns)
+    manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -176,6 +201,37 @@ class TokenShard:
                 unfinished = [ids[ends[-1] :]]
 
 
+def _in_order(docs: DataFrame, order: Sequence[str | Column] | None) -> DataFrame:
+    """Ids and texts with their ``origin``, a file split or partition, and their ``row`` in it."""
+    origin, row = F.struct(F.lit(""), F.spark_partition_id()), F.monotonically_increasing_id()
+    if order is not None:
+        docs = docs.orderBy(*map(F.asc_nulls_last, order), F.xxhash64("text"))
+    else:
+        # Spark reads files by size and not by name, so their partitions say nothing about order.
+        with suppress(AnalysisException):
+            place = docs.metadataColumn("_metadata")
+            origin, row = F.struct(place.file_path, place.file_block_start), place.row_index
+    placed = (origin.cast(_ORIGIN).alias("origin"), row.alias("row"))
+    return docs.select(F.col("doc_id").cast("long"), "text", *placed)
+
+
+def _by_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where the origin changes, and fail unless each origin's rows are in sequence."""
+    seen, current, last_row = set(), None, -1
+    for batch in batches:
+        paths, parts = batch["origin"].flatten()
+        numbers = parts.to_numpy() * len(batch) + paths.dictionary_encode().indices.to_numpy()
+        for start, end in runs(numbers):
+            origin = (paths[start].as_py(), parts[start].as_py())
+            rows = batch["row"][start:end].to_numpy()
+            goes_back = rows[0] < last_row if origin == current else origin in seen
+            if goes_back or (np.diff(rows) < 0).any():
+                raise ValueError(_MIXED_UP)
+            seen.add(origin)
+            current, last_row = origin, rows[-1]
+            yield batch[start:end]
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and location of a path as Spark writes it."""
     scheme, _, rest = str(path).partition(":")
@@ -256,9 +312,8 @@ def _sequences(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, length: int
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str) -> pa.RecordBatch:
-    """Write this task's file and return its row of the manifest."""
-    shard = TaskContext.get().partitionId()
-    name = f"shards/{shard:06d}-{uuid.uuid4().hex}.arrow"
+    """Write one file, and return its name and sizes for the manifest."""
+    name = f"shards/{uuid.uuid4().hex}.arrow"
     system, root = _locate(folder)
     system.create_dir(f"{root}/shards")
     first = next(batches)
@@ -271,7 +326,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str) -> pa.RecordBat
                 n_tokens += batch["attention_mask"].flatten().true_count
                 n_sequences += batch.num_rows
     sizes = {"n_documents": [n_documents], "n_tokens": [n_tokens], "n_sequences": [n_sequences]}
-    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [name], **sizes})
+    return pa.record_batch({"file": [name], **sizes})
 
 
 def _read_back(spark: SparkSession, folder: str, describe: Callable, schema: str) -> DataFrame:

@@ -86,11 +86,14 @@ def test_one_source_is_spread_over_all_tasks(spark):
     assert len(tasks) == 8 and max(tasks.values()) < 1_000
 
 
-def test_bad_settings_are_refused(corpus):
+def test_bad_settings_are_refused(spark, corpus):
     with pytest.raises(ValueError, match="schedule of 'late'"):
         with_curriculum(corpus, Mix({"late": [1, -1]}))
     with pytest.raises(ValueError, match="max_sources"):
         with_curriculum(corpus, Mix({}, max_sources=2))
+    with settings(spark, {"spark.liftline.maxSources": "2"}):
+        with pytest.raises(ValueError, match="raise spark.liftline.maxSources"):
+            with_curriculum(corpus, Mix({}))
 
 
 def test_on_sample_data(spark, sample_dir):

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from liftline.llm import jobs, token_files
 from liftline.llm.token_files import Layout, TokenShard, read_documents, write_token_files
@@ -45,6 +47,29 @@ def test_round_trip(spark, tmp_path, monkeypatch, name, layout):
     assert sorted(read_documents(spark, folder).collect()) == expected
 
 
+def test_a_stored_table_keeps_its_order_however_its_files_are_split(spark, tmp_path):
+    texts = [prose(40 + doc_id, doc_id) for doc_id in range(300)]
+    table = documents(spark, texts).toArrow()
+    (tmp_path / "docs").mkdir()
+    for part, rows in {99_998: table[:5], 99_999: table[5:10], 100_000: table[10:]}.items():
+        pq.write_table(rows, tmp_path / "docs" / f"part-{part}.parquet", row_group_size=20)
+    splits = {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, splits):
+        stored = spark.read.parquet(str(tmp_path / "docs"))
+        assert write_token_files(stored, tmp_path, order=None).count() > 4
+    assert sorted(read_documents(spark, tmp_path).collect()) == expected_documents(texts, encoder())
+
+
+@pytest.mark.parametrize(
+    "mix_up", [lambda d: d.orderBy(F.desc("doc_id")), lambda d: d.repartition(2, "doc_id")]
+)
+def test_a_stored_order_that_was_lost_is_noticed(spark, out, mix_up):
+    stored = out.write_table("docs", documents(spark, TEXTS).coalesce(1))
+    with pytest.raises((ValueError, PythonException), match="no longer in their stored order"):
+        write_token_files(mix_up(stored), out.path("tokens"), order=None)
+    assert not out.has("tokens/manifest")
+
+
 def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
     manifest = write_token_files(documents(spark, TEXTS[-2:-1]), tmp_path, layout=Layout(64, 4))
     (entry,) = manifest.collect()
@@ -66,7 +91,7 @@ def test_stray_files_are_ignored_and_a_finished_folder_is_kept(spark, tmp_path):
     write_token_files(documents(spark, ["one"]), tmp_path)
     # Made up for the test: what a task on a lost executor leaves behind.
     (tmp_path / "shards" / "000000-lost.arrow").write_bytes(b"ARROW1 half a file")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_token_files(documents(spark, ["two", "three"]), tmp_path)
     assert read_documents(spark, tmp_path).collect() == expected_documents(["one"], encoder())
 
