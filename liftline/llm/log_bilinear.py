@@ -162,6 +162,11 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
-    """Add to rows that may repeat. NumPy does that far faster in one dimension than in two."""
+    """Add to rows that may repeat.
+
+    NumPy has a fast loop for that, but only in one dimension, and only if the arrays' types are the
+    built-in objects and not the equal copies that unpickling makes.
+    """
     cells = np.arange(matrix.size).reshape(matrix.shape).take(rows, axis=0)
-    np.add.at(matrix.reshape(-1), cells.ravel(), terms.ravel())
+    built_in = matrix.dtype.type
+    np.add.at(matrix.reshape(-1).view(built_in), cells.ravel(), terms.ravel().view(built_in))
