@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
+from pyspark.ml import Model
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 
-from liftline.functions.expressions import derive
+from liftline.functions.expressions import derive, quoted
 from liftline.functions.uplift import RECOMMENDATION
 from liftline.models.encoding import ENCODING_FILE, FeatureEncoding
 from liftline.models.forests import ForestPair
+from liftline.models.persistence import FolderPersistence
+from liftline.operators.reasons import N_REASONS, with_top_features
 from liftline.operators.requests import validate_requests
 from liftline.operators.targeting import with_recommendation
 from liftline.operators.tiers import Thresholds
-from liftline.sources.versioned import VersionLog
+from liftline.schema import require_columns
+from liftline.sources.versioned import publish, published
 from liftline.sources.workspace import Workspace
 
 THRESHOLDS_FILE = "ltv_thresholds.json"
@@ -27,6 +29,9 @@ _PIECES = {
     "tier thresholds": THRESHOLDS_FILE,
 }
 
+# A request knows no lifetime spend, so this field stands in for it.
+REQUEST_VALUE = "total_revenue_pre"
+
 ANSWER_COLUMNS = (
     "request_id",
     "is_valid",
@@ -54,24 +59,40 @@ def publish_bundle(
     folder: Workspace, trees: DataFrame, encoding: FeatureEncoding, thresholds: Thresholds
 ) -> None:
     """Replace a folder's bundle as a whole: it is saved aside, and takes over with one rename."""
-    log, release = VersionLog(folder), f"release-{uuid.uuid4().hex}"
-    current = log.latest()
-    save_bundle(folder.folder(release), trees, encoding, thresholds)
-    log.append(current, release=release)
+    publish(folder, lambda release: save_bundle(release, trees, encoding, thresholds))
+
+
+class Bundle(Model, FolderPersistence):
+    """A forest pair with the thresholds that place new customers in value tiers.
+
+    As a pipeline stage, it adds the scores, ``recommendation`` and ``ltv_cluster`` to a table or
+    stream of model inputs, and ``top_features`` if ``numReasons`` is positive.
+    """
+
+    valueCol = Param(Params._dummy(), "valueCol", "what decides the tier", TypeConverters.toString)
+    numReasons = Param(Params._dummy(), "numReasons", "reasons per row", TypeConverters.toInt)
 
+    _DEFAULTS = {"valueCol": "ltv_proxy", "numReasons": 0}
 
-@dataclass(frozen=True)
-class Bundle:
-    """A forest pair with the thresholds that place new customers in value tiers."""
+    def __init__(self, forests: ForestPair, thresholds: Thresholds, **params: str | int) -> None:
+        super().__init__()
+        self.forests, self.thresholds = forests, thresholds
+        self._setDefault(**self._DEFAULTS)
+        self.setParams(**params)
 
-    forests: ForestPair
-    thresholds: Thresholds
+    def setParams(self, **params: str | int) -> Bundle:
+        """Set Params by their names."""
+        return self._set(**params)
+
+    def save_data(self, folder: Workspace) -> None:
+        """Store the four pieces of the bundle."""
+        trees = self.forests.to_table(folder.spark)
+        save_bundle(folder, trees, self.forests.encoding, self.thresholds)
 
     @classmethod
-    def load(cls, folder: Workspace) -> Bundle:
+    def load_data(cls, folder: Workspace) -> Bundle:
         """Load the bundle last published or saved in a folder, or fail naming all that it lacks."""
-        if current := VersionLog(folder).latest():
-            folder = folder.folder(current["release"])
+        folder = published(folder)
         missing = [piece for piece, name in _PIECES.items() if not folder.has(name)]
         if missing:
             raise FileNotFoundError(f"the bundle in {folder.root} lacks: {', '.join(missing)}")
@@ -79,20 +100,36 @@ class Bundle:
         forests = ForestPair.from_table(folder.read_table(_TREES), encoding)
         return cls(forests, Thresholds.from_dict(folder.read_json(THRESHOLDS_FILE)))
 
-    def score_customers(self, inputs: DataFrame) -> DataFrame:
-        """Add the scores, ``recommendation``, and ``ltv_cluster`` by the stored thresholds."""
-        scored = with_recommendation(self.forests.score(inputs))
-        return scored.withColumn("ltv_cluster", self.thresholds.classify())
+    def answer_requests(self, requests: DataFrame, value: str = REQUEST_VALUE) -> DataFrame:
+        """The ``ANSWER_COLUMNS`` that a ``RequestScorer`` with this bundle's pieces gives."""
+        scorer = RequestScorer(self.forests, self.thresholds, valueCol=value)
+        return scorer.transform(requests).selectExpr(*ANSWER_COLUMNS)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        value = self.getOrDefault(self.valueCol)
+        require_columns(dataset, [value], "the customers")
+        scored = with_recommendation(self._score(dataset))
+        return scored.withColumn("ltv_cluster", self.thresholds.classify(quoted(value)))
+
+    def _score(self, inputs: DataFrame, only: str = "true") -> DataFrame:
+        n_reasons, names = self.getOrDefault(self.numReasons), self.forests.encoding.feature_names
+        if n_reasons < 1:
+            return self.forests.score(inputs, only)
+        return with_top_features(self.forests.explain(inputs, only), names, n_reasons)
+
+
+class RequestScorer(Bundle):
+    """A bundle as a stage for raw requests: it validates, scores, explains and tiers each.
+
+    A rejected request gets its ``error`` and nulls. Any bundle's folder loads as such a stage.
+    """
 
-    def answer_requests(self, requests: DataFrame, value: str = "total_revenue_pre") -> DataFrame:
-        """Answer a table or stream of raw requests. A rejected one gets its error and nulls.
+    _DEFAULTS = {"valueCol": REQUEST_VALUE, "numReasons": N_REASONS}
 
-        A request knows no lifetime spend, so its field ``value`` stands in for it.
-        """
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         answers = derive(
-            self.forests.give_reasons(validate_requests(requests), only="is_valid"),
+            self._score(validate_requests(dataset), only="is_valid"),
             recommendation=f"IF(is_valid, {RECOMMENDATION}, NULL)",
-            ltv_proxy=f"IF(is_valid, {value}, NULL)",
+            ltv_proxy=f"IF(is_valid, {quoted(self.getOrDefault(self.valueCol))}, NULL)",
         )
-        tiered = answers.withColumn("ltv_cluster", self.thresholds.classify())
-        return tiered.selectExpr(*ANSWER_COLUMNS)
+        return answers.withColumn("ltv_cluster", self.thresholds.classify())

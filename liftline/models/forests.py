@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftline.functions.expressions import derive, text_array
@@ -47,6 +48,25 @@ class ForestPair:
             raise ValueError(f"missing {', '.join(missing)}")
         return cls(trees, encoding)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that ``from_table`` reads, with the trees numbered in their order."""
+        arms = [arm for arm in ARMS for _ in self.trees[arm]]
+        trees = [tree for arm in ARMS for tree in self.trees[arm]]
+        flat = Tree(*map(np.concatenate, zip(*trees)))
+        splits = {
+            "feature": np.array(self.encoding.feature_names, object)[flat.feature],
+            "threshold": flat.threshold,
+            "left_child": flat.left.astype(np.int32),
+            "right_child": flat.right.astype(np.int32),
+        }
+        is_leaf = flat.left == flat.right
+        fields = {name: pc.if_else(is_leaf, None, values) for name, values in splits.items()}
+        nodes = pa.record_batch({**fields, "cover": flat.cover, "p_buy": flat.value})
+        offsets = np.cumsum([0, *(len(tree.value) for tree in trees)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(offsets, nodes.to_struct_array())
+        table = pa.table({"tree_id": np.arange(len(trees)), "arm": arms, "nodes": lists})
+        return spark.createDataFrame(table)
+
     def base_value(self, arm: str) -> float:
         """The probability from which an arm's contributions start."""
         return tree_math.base_value(self.trees[arm])

@@ -13,6 +13,7 @@ from liftline.functions.expressions import named, pick, record
 from liftline.models.encoding import ENCODING_FILE, FeatureEncoding
 from liftline.models.learners import Learner, standard_learner, with_probability
 from liftline.models.logistic import LogisticModel
+from liftline.models.persistence import FolderPersistence
 from liftline.operators.combine import union_shards
 from liftline.operators.metrics import with_uplift
 from liftline.runtime import local_frame, map_parallel
@@ -31,7 +32,7 @@ _MODEL_KINDS = {
 }
 
 
-class TLearnerModel(Model):
+class TLearnerModel(Model, FolderPersistence):
     """One fitted model per arm. ``transform`` scores every row's ``features`` with both."""
 
     def __init__(self, models: Mapping[str, Model], encoding: FeatureEncoding) -> None:
@@ -44,7 +45,7 @@ class TLearnerModel(Model):
             dataset = with_probability(self.models[arm], dataset, f"p_{arm}")
         return with_uplift(dataset)
 
-    def save(self, folder: Workspace) -> None:
+    def save_data(self, folder: Workspace) -> None:
         """Store both models in MLlib's format, beside their feature order."""
 
         def save_arm(arm: str) -> None:
@@ -55,7 +56,7 @@ class TLearnerModel(Model):
         folder.write_json(KINDS_FILE, {arm: type(self.models[arm]).__name__ for arm in ARMS})
 
     @classmethod
-    def load(cls, folder: Workspace) -> TLearnerModel:
+    def load_data(cls, folder: Workspace) -> TLearnerModel:
         """Load a saved pair, or fail naming every piece that is missing."""
         missing = [name for name in (*ARMS, ENCODING_FILE, KINDS_FILE) if not folder.has(name)]
         if missing:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -60,6 +60,24 @@ class VersionLog:
         return f"{_VERSIONS}/{number:012d}.json"
 
 
+def publish(folder: Workspace, save: Callable[[Workspace], None]) -> Workspace:
+    """Replace a folder's model as a whole: it is saved aside, and takes over with one rename.
+
+    Earlier releases stay, for a job may still be loading one. Returns the new release's folder.
+    """
+    log, release = VersionLog(folder), f"release-{uuid.uuid4().hex}"
+    current = log.latest()
+    save(folder.folder(release))
+    log.append(current, release=release)
+    return folder.folder(release)
+
+
+def published(folder: Workspace) -> Workspace:
+    """The release last published in a folder, or else the folder itself."""
+    current = VersionLog(folder).latest()
+    return folder.folder(current["release"]) if current else folder
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The table in ``folder``, with one row per value of the ``key`` columns."""

@@ -54,6 +54,10 @@ class Workspace:
         """A subfolder as a workspace of its own."""
         return Workspace(self.spark, self.path(name))
 
+    def exists(self) -> bool:
+        """Whether the root itself exists."""
+        return files.exists(self.spark, self.root)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return files.exists(self.spark, self.path(name))
