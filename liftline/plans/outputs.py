@@ -17,9 +17,12 @@ AUDIENCE = "tables/audience"
 REQUESTS = "tables/requests"
 LIFETIME_STORE = "tables/lifetime_store"
 FEATURE_STORE = "tables/feature_store"
+VALUE_FORECAST = "tables/value_forecast"
 
 MODELS = "models"
 BUNDLE = "models/bundle"
+CALIBRATED_SCORER = "models/calibrated_scorer"
+SEGMENT_RULES = "models/segments"
 
 AUDIT_REPORT = "reports/data_audit.md"
 FEATURE_REPORT = "reports/customer_features.md"
@@ -29,6 +32,8 @@ PROMOTION_REPORT = "reports/promotion.md"
 EXAMPLE_REPORT = "reports/example_explanations.md"
 SWEEP_REPORT = "reports/budget_sweep.md"
 CONTACT_REPORT = "reports/contact_list.md"
+FORECAST_REPORT = "reports/value_forecast.md"
+SEGMENT_REPORT = "reports/uplift_segments.md"
 
 IMPORTANCE_CSV = "exports/feature_importance"
 SWEEP_CSV = "exports/budget_sweep"

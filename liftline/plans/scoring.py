@@ -5,21 +5,26 @@ Jobs that take ``bundle_dir`` use the bundle saved there instead of the data fol
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.functions.expressions import derive
 from liftline.models.bundle import Bundle, publish_bundle
+from liftline.models.calibration import ArmCalibration
 from liftline.models.encoding import FeatureEncoding
 from liftline.models.forests import ForestPair
 from liftline.operators import targeting
 from liftline.operators.combine import union_shards
 from liftline.operators.features import Snapshot, snapshot_inputs
+from liftline.operators.members import attach_members
 from liftline.operators.ranking import sort_by_uplift
 from liftline.operators.receipts import leakage_cutoff
 from liftline.operators.tiers import DEPLOYED_THRESHOLDS, with_tiers
 from liftline.plans import inputs, outputs
 from liftline.runtime import map_parallel, materialize, run_parallel
+from liftline.schema import ARMS
 from liftline.sources.tables import PURCHASE_SHARDS, read_table, read_tables
+from liftline.sources.versioned import publish
 from liftline.sources.workspace import Workspace
 
 CONTACT_SCHEMA = (
@@ -78,7 +83,28 @@ def score_members_from_bundle(
         lambda: deploy_forests(folder, data_dir),
         lambda: inputs.member_inputs(spark, data_dir),
     )
-    return bundle.score_customers(members).select("client_id", *_SCORES, "ltv_proxy", "ltv_cluster")
+    return bundle.transform(members).select("client_id", *_SCORES, "ltv_proxy", "ltv_cluster")
+
+
+def calibrate_arm_probabilities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Correct the forests by the current experiment's purchase rates, and rescore the cohort.
+
+    Forests and corrections are published as one ``PipelineModel``, and its loaded copy scores.
+    """
+    bundle, members = run_parallel(
+        spark,
+        lambda: inputs.deployed_bundle(spark, data_dir, bundle_dir),
+        lambda: inputs.member_inputs(spark, data_dir),
+    )
+    labelled, cohort = inputs.cohorts(spark, data_dir).values()
+    folder = Workspace.open(spark, out_dir).folder(outputs.CALIBRATED_SCORER)
+    fitted = Pipeline(stages=[bundle, ArmCalibration()]).fit(attach_members(labelled, members))
+    saved = publish(folder, lambda release: fitted.save(release.root))
+    scored = PipelineModel.load(saved.root).transform(attach_members(cohort, members))
+    calibrated = (f"calibrated_{name}" for name in (*ARMS, "uplift"))
+    return scored.select("client_id", "p_treatment", "p_control", *calibrated, "recommendation")
 
 
 def deploy_forests(folder: Workspace, data_dir: str) -> Bundle:
