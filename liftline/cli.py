@@ -17,11 +17,13 @@ from liftline.plans import (
     experiment,
     explanations,
     features,
+    forecast,
     ingestion,
     promotion,
     refresh,
     requests,
     scoring,
+    segments,
     targeting,
     tiers,
     training,
@@ -39,7 +41,9 @@ _JOB_MODULES = (
     features,
     refresh,
     tiers,
+    forecast,
     experiment,
+    segments,
     training,
     promotion,
     evaluation,

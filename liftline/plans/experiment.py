@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.operators import experiment, sampling
+from liftline.operators.receipts import dedup_receipts, leakage_cutoff
 from liftline.operators.tiers import attach_tiers
+from liftline.operators.timeline import spend_timeline
 from liftline.plans import inputs
 from liftline.runtime import materialize, spread
-from liftline.sources.tables import read_table
+from liftline.sources.tables import read_table, read_tables
 
 
 def arm_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,12 @@ def arm_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.arm_balance(inputs.labelled_inputs(spark, data_dir))
 
 
+def campaign_spend_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the spend gap between the arms day by day, before and after the leakage cutoff."""
+    purchases, labels = read_tables(spark, data_dir, "purchases", "uplift_train")
+    return spend_timeline(dedup_receipts(purchases), labels, leakage_cutoff(purchases))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled cohort 75/25, repeatably and with exact sizes per arm and outcome."""
     return sampling.stratified_split(read_table(spark, data_dir, "uplift_train"))

@@ -1,6 +1,6 @@
 """The results of the experiment's summaries, stated in DuckDB SQL."""
 
-from liftline.plans.features_sql import MEMBER_INPUTS
+from liftline.plans.features_sql import MEMBER_INPUTS, cutoff, receipts
 from liftline.plans.tiers_sql import LTV_TIERS
 from liftline.schema import NUMERIC_INPUTS
 
@@ -36,3 +36,27 @@ WITH cohort AS MATERIALIZED (FROM uplift_train JOIN ({MEMBER_INPUTS}) USING (cli
     """
     for name in NUMERIC_INPUTS
 )
+
+# Every customer gets a row for every day, whether or not they bought.
+CAMPAIGN_SPEND_TIMELINE = f"""
+WITH bought AS MATERIALIZED (
+    SELECT client_id, sum(purchase_sum) AS spend,
+           CAST(ceil((epoch_us(transaction_datetime) - epoch_us({cutoff()})) / 86400e6) AS INT)
+               AS day_offset
+    FROM ({receipts()}) WHERE transaction_datetime IS NOT NULL GROUP BY ALL),
+grid AS (
+    SELECT day_offset, treatment_flg = 1 AS t, treatment_flg = 0 AS c, coalesce(spend, 0) AS daily,
+           sum(coalesce(spend, 0)) FILTER (day_offset >= 1)
+               OVER (PARTITION BY client_id ORDER BY day_offset) AS total
+    FROM (SELECT DISTINCT day_offset FROM bought) LEFT JOIN uplift_train ON true
+    LEFT JOIN bought USING (client_id, day_offset))
+SELECT day_offset, count(*) FILTER (t) AS n_treated, count(*) FILTER (c) AS n_control,
+       avg(daily) FILTER (t) AS spend_treated, avg(daily) FILTER (c) AS spend_control,
+       spend_treated - spend_control AS gap,
+       sqrt(var_samp(daily) FILTER (t) / n_treated + var_samp(daily) FILTER (c) / n_control)
+           AS gap_se,
+       avg(total) FILTER (t) - avg(total) FILTER (c) AS total_gap,
+       sqrt(var_samp(total) FILTER (t) / n_treated + var_samp(total) FILTER (c) / n_control)
+           AS total_se
+FROM grid GROUP BY day_offset
+"""

@@ -63,6 +63,7 @@ EXPECTED = {
     experiment.response_rates: experiment_sql.RESPONSE_RATES,
     experiment.campaign_effect_by_tier: experiment_sql.CAMPAIGN_EFFECT_BY_TIER,
     experiment.arm_balance: experiment_sql.ARM_BALANCE,
+    experiment.campaign_spend_timeline: experiment_sql.CAMPAIGN_SPEND_TIMELINE,
     training.category_vocabulary: training_sql.CATEGORY_VOCABULARY,
     training.unusable_training_rows: training_sql.UNUSABLE_TRAINING_ROWS,
     training.design_matrix: training_sql.DESIGN_MATRIX,
