@@ -27,6 +27,7 @@ def out(spark, tmp_path_factory):
 def runs(spark, large_dir, out):
     calls = {
         "campaign": lambda: campaign.campaign_end_to_end(spark, large_dir, out.root).collect(),
+        "stages": lambda: campaign.stages_from_stored_outputs(spark, large_dir).collect(),
         "folds": lambda: training.cross_validated_forest(spark, large_dir).collect(),
     }
     return {name: run.result() for name, run in side_by_side(spark, calls).items()}
@@ -100,6 +101,14 @@ def test_the_contact_list_agrees_with_the_experiment(runs, large_dir, out):
     assert redeemers > others
 
 
+def test_the_winner_of_stages_that_run_alone_ranks_well(runs, out):
+    validation = [row for row in runs["stages"] if row.split == "validation"]
+    assert len(runs["stages"]) == training.stored_split(out).rows.count()
+    assert fmean(by_hand.auc(validation, flag) for flag in ARMS.values()) > 0.7
+    assert by_hand.qini(by_hand.in_rank_order(validation)) > 0
+    assert {len(row.top_features) for row in validation} == {5}
+
+
 def test_every_fold_ranks_well(runs):
     assert len(runs["folds"]) == 5
     for fold in runs["folds"]:
