@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from liftline.functions.expressions import derive, let, named
 from liftline.llm.frames import broadcast_if_small, unused_name, with_lookup
 from liftline.operators.combine import union_shards
-from liftline.runtime import materialize
+from liftline.runtime import collect_bounded, materialize
 from liftline.schema import require_columns
 
 ALLOW, BLOCK = "allow", "block"
 
+# The results of this many steps are added up at a time, so that no more have to be kept.
+STEPS_PER_SUM = 16
+
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*[\x22\x27]?(?:https?:)?//([^/?#\x22\x27\s<>]+)"
 
@@ -29,9 +32,9 @@ _LINKED_HOST = r"(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*[\x22\x27]?(?:https?:)?//([^/?
 class Propagation:
     """How scores spread, and when they block a host.
 
-    Scores are scaled so that a seed starts with 1, whatever the number of seeds. Spreading ends
-    once no host would gain more than ``tolerance`` in a step. A host is blocked if its distrust
-    reaches ``min_distrust`` and exceeds its trust.
+    Scores are scaled so that a seed starts with 1, whatever the number of seeds. Either kind
+    spreads until all hosts together lack at most ``tolerance`` of their exact scores. A host
+    is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.85
@@ -102,24 +105,33 @@ def host_scores(
     """The ``trust`` and ``distrust`` of each ``host`` that a seed's score reaches.
 
     Each step passes on only what arrived in the step before, so a score is the sum of all steps.
+    The total in motion shrinks by the damping at least, which bounds all that is still to come,
+    however thinly it is spread. By default that takes at most 54 steps, and about 14 more for each
+    tenfold number of seeds.
+
     What flows into a popular host is summed before the shuffle, and as both sides of each join are
     stored tables, Spark splits the edges of such a host over several tasks. A step that starts
     from few hosts does not shuffle the edges at all.
     """
     directions = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)"
     edges = materialize(links.selectExpr(f"{directions} AS (verdict, host, next)"))
-    key = ["verdict", "host"]
+    key, damping = ["verdict", "host"], propagation.damping
     degrees = materialize(edges.groupBy(*key).agg(*named(degree="count(*)")))
     edges = materialize(edges.join(degrees, key))
-    steps = [materialize(derive(seeds.select(*key).dropna().distinct(), score="1D"))]
-    passed_on = f"sum({propagation.damping}D * score / degree)"
+    sources = seeds.select(*key).dropna().where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
+    steps = [materialize(derive(sources, score="1D"))]
+    still_to_come = f"sum(score) * {damping / (1 - damping)}D"
     while True:
-        n_hosts, largest = steps[-1].selectExpr("count(*)", "coalesce(max(score), 0)").first()
-        if largest <= propagation.tolerance:
+        flows = steps[-1].groupBy("verdict").agg(*named(n_hosts="count(*)", rest=still_to_come))
+        unsettled = collect_bounded(flows.where(F.col("rest") > propagation.tolerance), "flows", 2)
+        if not unsettled:
             break
-        followed = edges.join(broadcast_if_small(steps[-1], n_hosts), key)
-        arriving = followed.groupBy("verdict", F.col("next").alias("host"))
-        steps.append(materialize(arriving.agg(*named(score=passed_on))))
+        moving = steps[-1].where(F.col("verdict").isin([flow.verdict for flow in unsettled]))
+        moving = broadcast_if_small(moving, sum(flow.n_hosts for flow in unsettled))
+        arriving = edges.join(moving, key).groupBy("verdict", F.col("next").alias("host"))
+        if len(steps) == STEPS_PER_SUM:
+            steps = [materialize(union_shards(steps).groupBy(*key).agg(*named(score="sum(score)")))]
+        steps.append(materialize(arriving.agg(*named(score=f"sum({damping}D * score / degree)"))))
     # Rounded, so that the order of a sum cannot tip a host over a threshold.
     total = "round(sum(IF(verdict = '{}', score, 0)), 9)".format
     hosts = union_shards(steps).groupBy("host")

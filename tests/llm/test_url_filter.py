@@ -84,19 +84,30 @@ def test_only_links_to_other_hosts_count_and_each_once(spark):
     assert links == [("a.test", "b.test"), ("a.test", "c.test")]
 
 
-def test_scores_are_personalised_pagerank(spark):
+@pytest.mark.parametrize("propagation", [Propagation(), Propagation(0.4, 1e-4)])
+def test_scores_are_personalised_pagerank(spark, propagation):
     rng = random.Random(0)
     links = {tuple(rng.sample(range(30), 2)) for _ in range(70)} | {(n, 0) for n in range(1, 30, 2)}
     seeds = [("1", "allow"), ("2", "allow"), ("2", "allow"), ("0", "block"), (None, "block")]
     table = local_frame(spark, [map(str, link) for link in links], "source string, target string")
-    scores = url_filter.host_scores(table, local_frame(spark, seeds, SEEDS), Propagation(0.4, 1e-4))
+    scores = url_filter.host_scores(table, local_frame(spark, seeds, SEEDS), propagation)
     found = {int(row.host): row for row in scores.collect()}
     forward = np.array([[(a, b) in links for b in range(30)] for a in range(30)], float)
     for name, edges, sources in (("trust", forward, [1, 2]), ("distrust", forward.T, [0])):
         walk = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        expected = np.linalg.solve(np.eye(30) - 0.4 * walk.T, np.isin(range(30), sources))
+        system = np.eye(30) - propagation.damping * walk.T
+        expected = np.linalg.solve(system, np.isin(range(30), sources))
         scored = [found[host][name] if host in found else 0 for host in range(30)]
-        assert scored == pytest.approx(expected, abs=2e-4)
+        assert np.abs(expected - scored).sum() <= propagation.tolerance
+
+
+@pytest.mark.parametrize("n_feeders", [800, 900, 5_000])
+def test_distrust_that_is_spread_thinly_still_reaches_a_hub(spark, n_feeders):
+    feeders = {f"feeder{number}.test": ["spam.net"] for number in range(n_feeders)}
+    pages = site(spark, {"spam.net": [], "hub.test": feeders, **feeders})
+    judged = url_filter.with_url_verdict(pages, local_frame(spark, jobs.URL_RULES, RULES))
+    blocked = dict(judged.where("verdict = 'block'").select("host", "distrust").collect())
+    assert blocked == pytest.approx({"spam.net": 1, "hub.test": 0.85**2})
 
 
 def test_distrust_flows_against_links_unless_trust_or_a_rule_outweighs_it(spark):
