@@ -3,7 +3,8 @@
 A few examples per language serve as Nystroem landmarks. Tasks compute the other examples' kernel
 values against them and send back only sums, from which one small linear system gives the model.
 Since the kernel is a product of presence vectors, the landmarks and coefficients are multiplied
-once ahead, and scoring a batch of texts is a single sparse-by-dense matrix product.
+once ahead, and scoring a batch of texts is a single sparse-by-dense matrix product. With hundreds
+of languages the two factors are far smaller than that product, and tasks apply them in turn.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftline.llm.batches import limit_batches, slice_by_bytes, text_slices
+from liftline.llm.batches import limit_batches, slice_by_bytes
 from liftline.llm.frames import unused_name, with_fields
 from liftline.llm.string_kernel import Landmarks, Vocabulary, ridge_coefficients
-from liftline.runtime import collect_bounded, local_frame, materialize
+from liftline.runtime import Limit, collect_bounded, local_frame, materialize
 from liftline.schema import require_columns
 
 UNDETERMINED = "und"
@@ -30,33 +31,45 @@ MIN_SCORE = 0.2
 SLICE_BYTES = 1 << 17
 FITTING_TASKS = 16
 
+# The most texts whose kernel values a task holds at a time.
+TEXTS_PER_PRODUCT = 1_024
+
+# Landmarks and coefficients are multiplied ahead if the result takes no more than this.
+MAX_FOLDED_BYTES = 32 << 20
+
+MAX_LANGUAGES = Limit("spark.liftline.maxLanguages", 4_096)
+MAX_MODEL_BYTES = Limit("spark.liftline.maxLandmarkBytes", 1 << 30)
+
+_HAS_LETTER = r"text RLIKE r'\p{L}'"
+
 
 @dataclass(frozen=True)
 class Training:
     """Bounds and settings of a fit.
 
-    It learns from about ``examples_per_language`` distinct texts of each language, and never from
-    more than twice as many. Of those, ``landmarks_per_language`` leave the cluster, or fewer if
-    there would be over ``max_landmarks``. A text of over ``landmark_chars`` code points is a
-    landmark only for want of others. A fit fails before it sends tasks over ``max_model_bytes``.
+    It learns from about ``examples_per_language`` distinct texts of each language. Of those,
+    ``landmarks_per_language`` leave the cluster, or fewer, down to one, if there would be over
+    ``max_landmarks``. A text of over ``landmark_chars`` code points is a landmark only for want of
+    others. A fit fails rather than exceed ``max_languages`` or send tasks over ``max_model_bytes``;
+    by default both are settings of the session.
     """
 
     examples_per_language: int = 2_000
     landmarks_per_language: int = 64
     max_order: int = 4
     penalty: float = 0.01
-    max_languages: int = 200
+    max_languages: int | Limit = MAX_LANGUAGES
     max_landmarks: int = 2_048
     landmark_chars: int = 20_000
-    max_model_bytes: int = 256 << 20
+    max_model_bytes: int | Limit = MAX_MODEL_BYTES
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and the weight that each n-gram of the landmarks has for each."""
+    """The learned languages, and the weight for each that every n-gram or landmark has."""
 
     languages: tuple[str, ...] = ()
-    vocabulary: Vocabulary | None = None
+    basis: Vocabulary | Landmarks | None = None
     weights: np.ndarray | None = None
 
     def classify(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +77,7 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             has_letter = np.array([any(map(str.isalpha, text)) for text in texts], bool)
-            outputs = self.vocabulary.project(texts, self.weights)[has_letter]
+            outputs = self.basis.project(texts, self.weights)[has_letter]
             names[has_letter] = np.array(self.languages, object)[outputs.argmax(axis=1)]
             scores[has_letter] = outputs.max(axis=1).clip(0, 1).round(6)
         return names, scores
@@ -76,21 +89,22 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     Copies of a text count once. Without any such row, the model knows no language.
     """
     require_columns(labelled, ["text", "lang"], "the labelled documents")
-    examples, drawn = _draw_examples(labelled, training)
-    if not drawn:
+    examples, n_languages = _draw_examples(labelled, training)
+    n_each = max(training.max_landmarks // max(n_languages, 1), 1)
+    n_each = min(n_each, training.landmarks_per_language)
+    is_long = F.length("text") > training.landmark_chars
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(is_long, "draw"))
+    chosen = examples.withColumn("place", place).where(f"place <= {n_each}").select("lang", "text")
+    if not (chosen := collect_bounded(chosen, "landmarks", n_each * n_languages)):
         return LanguageModel()
-    languages = tuple(sorted(drawn))
-    n_each = min(training.landmarks_per_language, max(training.max_landmarks // len(languages), 1))
-    chosen = {draw for draws in drawn.values() for draw in draws[:n_each]}
-    texts = examples.where(F.col("draw").isin(chosen)).select("text").distinct()
-    texts = sorted(row.text for row in collect_bounded(texts, "landmarks", 2 * len(chosen)))
+    languages, texts = (tuple(sorted(set(values))) for values in zip(*chosen))
     landmarks = Landmarks.of(texts, training.max_order)
-    n_bytes = landmarks.bits.nbytes + len(landmarks.bits) * (8 + 4 * len(languages))
-    if n_bytes > training.max_model_bytes:
-        raise ValueError(f"the model needs {n_bytes:,} bytes, which is over max_model_bytes")
+    _require_room(labelled, landmarks.nbytes, training.max_model_bytes)
     among_landmarks = np.concatenate([landmarks.kernel([text]) for text in texts])
     gram, moments = np.hsplit(_kernel_sums(examples, landmarks, languages), [len(texts)])
     coefficients = ridge_coefficients(among_landmarks, gram, moments, training.penalty)
+    if 4 * len(landmarks.vocabulary.grams) * len(languages) > MAX_FOLDED_BYTES:
+        return LanguageModel(languages, landmarks, coefficients)
     return LanguageModel(languages, landmarks.vocabulary, landmarks.gram_weights(coefficients))
 
 
@@ -113,8 +127,11 @@ def keep_identified(
 ) -> DataFrame:
     """Keep the rows, unchanged, that ``with_language`` puts in a wanted language with confidence.
 
-    All learned languages are wanted unless ``languages`` names some.
+    All learned languages are wanted unless ``languages`` names some. A model that knows no language
+    would drop everything, so it raises a ``ValueError`` if any text has a letter.
     """
+    if not model.languages and not docs.where(_HAS_LETTER).isEmpty():
+        raise ValueError("no language was learned: label some documents in the column lang")
     name = unused_name(docs, "language")
     found = F.col(name)
     is_wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
@@ -127,22 +144,34 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     limit_batches(docs.sparkSession)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches, SLICE_BYTES):
-            names, scores = model.classify(texts.to_pylist())
-            columns = [pa.array(names, pa.string()), pa.array(scores)]
-            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        for texts in batches:
+            for rows in _portions(texts):
+                names, scores = model.classify(texts[rows].fill_null("").to_pylist())
+                columns = [pa.array(names, pa.string()), pa.array(scores)]
+                yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     return F.arrow_udf(predict, "lang_pred string, score double")("text")
 
 
-def _draw_examples(
-    labelled: DataFrame, training: Training
-) -> tuple[DataFrame, dict[str, list[int]]]:
-    """Store a sample of distinct texts, and list each language's draws, landmarks first.
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    for start, end in slice_by_bytes(texts, SLICE_BYTES):
+        for first in range(start, end, TEXTS_PER_PRODUCT):
+            yield slice(first, min(first + TEXTS_PER_PRODUCT, end))
+
+
+def _require_room(rows: DataFrame, n_bytes: int, limit: int | Limit) -> None:
+    is_setting = isinstance(limit, Limit)
+    if n_bytes > (limit.value(rows.sparkSession) if is_setting else limit):
+        name = limit.setting if is_setting else "max_model_bytes"
+        raise ValueError(f"the landmarks need {n_bytes:,} bytes; raise {name} to allow that")
+
+
+def _draw_examples(labelled: DataFrame, training: Training) -> tuple[DataFrame, int]:
+    """Store a sample of distinct texts, and count the languages.
 
     A text's draw is its hash, so the sample does not depend on the order or layout of the rows.
     """
-    usable = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
+    usable = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
         "string(lang) AS lang", "text", "shiftrightunsigned(xxhash64(text), 1) AS draw"
     )
     counts = usable.groupBy("lang").agg(F.approx_count_distinct("draw"))
@@ -150,13 +179,7 @@ def _draw_examples(
     shares = [(lang, training.examples_per_language / max(n_texts, 1)) for lang, n_texts in counts]
     shares = local_frame(labelled.sparkSession, shares, "lang string, share double")
     sample = usable.join(F.broadcast(shares), "lang").where("draw <= share * pow(2, 63)")
-    examples = materialize(sample.drop("share").dropDuplicates(["lang", "draw"]))
-    most = (2 * training.examples_per_language + 20) * len(counts)
-    drawn: dict[str, list[int]] = {}
-    listed = examples.select("lang", F.length("text") > training.landmark_chars, "draw")
-    for lang, _, draw in sorted(collect_bounded(listed, "examples", most)):
-        drawn.setdefault(lang, []).append(draw)
-    return examples, drawn
+    return materialize(sample.drop("share").dropDuplicates(["lang", "draw"])), len(counts)
 
 
 def _kernel_sums(
@@ -168,9 +191,9 @@ def _kernel_sums(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_landmarks, n_landmarks + len(languages)))
         for batch in batches:
-            for start, end in slice_by_bytes(batch["text"], SLICE_BYTES):
-                kernel = landmarks.kernel(batch["text"][start:end].to_pylist())
-                labels = batch["lang"][start:end].to_numpy(zero_copy_only=False)
+            for rows in _portions(batch["text"]):
+                kernel = landmarks.kernel(batch["text"][rows].to_pylist())
+                labels = batch["lang"][rows].to_numpy(zero_copy_only=False)
                 targets = labels[:, None] == np.array(languages, object)
                 sums += kernel.T @ np.hstack([kernel, targets])
         rows = pa.array([row.tobytes() for row in sums])

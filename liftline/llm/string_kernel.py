@@ -6,7 +6,7 @@ that they share, divided by the geometric mean of the numbers that they have.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -72,41 +72,53 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Landmarks:
-    """The texts that span the Nystroem approximation, as one bit per n-gram and landmark."""
+    """The texts that span the Nystroem approximation, as a sparse matrix of n-grams by landmarks.
+
+    An n-gram's landmarks are the ``holders`` from its entry in ``starts`` up to the next.
+    """
 
     vocabulary: Vocabulary
-    bits: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
     scale: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[str], max_order: int) -> Landmarks:
         """Index some texts, each of which has a letter."""
         each = [spectra([text], max_order)[0] for text in texts]
-        grams = np.unique(np.concatenate(each))
-        bits = np.zeros((len(grams), -(-len(texts) // 8)), np.uint8)
-        for number, own in enumerate(each):
-            bits[grams.searchsorted(own), number // 8] |= 128 >> number % 8
-        sizes = np.array([len(own) for own in each])
-        return cls(Vocabulary(grams, max_order), bits, _inverse_root(sizes))
+        sizes, held = np.array([len(own) for own in each]), np.concatenate(each)
+        grams, n_holders = np.unique(held, return_counts=True)
+        numbers = np.arange(len(texts), dtype=np.min_scalar_type(len(texts)))
+        holders = numbers.repeat(sizes)[held.argsort(kind="stable")]
+        starts = np.append(0, n_holders.cumsum())
+        return cls(Vocabulary(grams, max_order), starts, holders, _inverse_root(sizes))
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the matrix takes."""
+        return self.vocabulary.grams.nbytes + self.starts.nbytes + self.holders.nbytes
 
     def kernel(self, texts: Sequence[str]) -> np.ndarray:
         """The kernel value of each text with each landmark."""
         columns, bounds, scale = self.vocabulary.presence(texts)
         shared = np.zeros((len(texts), len(self.scale)))
         for row, (start, end) in enumerate(pairwise(bounds)):
-            for block in self._unpacked(columns[start:end]):
-                shared[row] += block.sum(axis=0, dtype=np.uint16)
+            ends = self.starts[columns[start:end] + 1]
+            lengths = ends - self.starts[columns[start:end]]
+            places = (ends - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
+            shared[row] = np.bincount(self.holders.take(places), minlength=len(self.scale))
         return shared * scale[:, None] * self.scale
 
+    def project(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
+        """The product of the texts' kernel values and a matrix with a row per landmark."""
+        return self.kernel(texts) @ matrix
+
     def gram_weights(self, coefficients: np.ndarray) -> np.ndarray:
-        """The matrix whose ``Vocabulary.project`` equals ``kernel(texts) @ coefficients``."""
-        scaled = coefficients * self.scale[:, None]
-        blocks = [block @ scaled for block in self._unpacked(np.arange(len(self.bits)))]
-        return np.asfortranarray(np.concatenate(blocks), np.float32)
-
-    def _unpacked(self, rows: np.ndarray, block: int = 4_096) -> Iterator[np.ndarray]:
-        for start in range(0, len(rows), block):
-            yield np.unpackbits(self.bits[rows[start : start + block]], 1, len(self.scale))
+        """The matrix whose ``Vocabulary.project`` equals ``project(texts, coefficients)``."""
+        weights = np.empty((len(self.starts) - 1, coefficients.shape[1]), np.float32, "F")
+        for number, own in enumerate(coefficients.T):
+            weights[:, number] = np.add.reduceat((own * self.scale)[self.holders], self.starts[:-1])
+        return weights
 
 
 def ridge_coefficients(

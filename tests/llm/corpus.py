@@ -43,6 +43,17 @@ def prose(n_words, seed, lang="aa"):
     return " ".join(words)
 
 
+def many_languages(spark, n_languages=250, n_each=12):
+    """Documents in invented languages, each of which has six letters of its own."""
+    rng, rows = random.Random(0), []
+    for doc_id in range(n_languages * n_each):
+        number = doc_id % n_languages
+        letters = [chr(0x4E00 + 6 * number + offset) for offset in range(6)]
+        text = " ".join("".join(rng.choices(letters, k=3)) for _ in range(12))
+        rows.append((doc_id, text, f"l{number}", "web", len(text)))
+    return local_frame(spark, rows, DOCUMENTS)
+
+
 def documents(spark, texts, lang="aa", source="web"):
     """A table of documents, numbered from 0."""
     rows = [(i, text, lang, source, text and len(text) or 0) for i, text in enumerate(texts)]
