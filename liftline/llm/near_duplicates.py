@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from liftline.functions.expressions import named
 from liftline.llm.batches import limit_batches, runs, text_slices, utf8
 from liftline.llm.components import connected_components, thin_out
-from liftline.llm.frames import document_key, unused_name
+from liftline.llm.frames import document_key, split_by_keys, unused_name, with_lookup
 from liftline.llm.vantage import NeighbourIndex, VantageTree
 from liftline.runtime import materialize
 from liftline.schema import require_columns
@@ -110,9 +111,8 @@ def near_duplicate_groups(
     of each other, and so are repeated rows, which all stay. A null id is never a ``component_id``
     unless its group has no other. Other columns are ignored.
     """
-    signed, leaders = _group(docs, shingle_words, max_distance)
-    return signed.join(leaders, "fingerprint").select(
-        "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
+    return _with_leaders(docs, shingle_words, max_distance).selectExpr(
+        "key.doc_id", "fingerprint", "coalesce(leader, key).doc_id AS component_id"
     )
 
 
@@ -121,33 +121,36 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
-    That is the one with the smallest id. Ties go by a hash of the text.
+    That is the one with the smallest id. Ties go by a hash of the text. Which rows go or repeat is
+    decided on their keys alone, and nearly all other rows pass by without a shuffle.
     """
-    _, leaders = _group(docs, shingle_words, max_distance)
     key = unused_name(docs, "key")
+    grouped = _with_leaders(docs, shingle_words, max_distance).where("leader IS NOT NULL")
+    tally = grouped.groupBy("key").agg(*named(n_rows="count(*)", stays="bool_or(key = leader)"))
+    contested = materialize(tally.where("n_rows > 1 OR NOT stays").withColumnRenamed("key", key))
+    suspects, others = split_by_keys(docs.withColumn(key, document_key()), contested.select(key))
     # Dropping repeated rows and the join share one shuffle, before which repeats are merged.
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    wanted = leaders.where("holds_leader").select(F.col("leader").alias(key))
-    return distinct.join(wanted, key, "semi").drop(key)
+    losers = contested.where("NOT stays").select(key).hint("merge")
+    return others.unionByName(suspects.dropDuplicates([key]).join(losers, key, "anti")).drop(key)
 
 
-def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's key and fingerprint, and per fingerprint the key of its group's first."""
+def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint`` and, unless it is alone, its group's ``leader``."""
     require_columns(docs, ["doc_id", "text"], "the documents")
     limit_batches(docs.sparkSession)
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     signed = materialize(docs.select(document_key().alias("key"), fingerprint))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key")).alias("first")
-    distinct = materialize(signed.groupBy("fingerprint").agg(first))
+    distinct = materialize(signed.groupBy("fingerprint").agg(first, *named(count="count(*)")))
     links = near_pairs(distinct, max_distance, as_stars=True)
     labels = connected_components(links).toDF("fingerprint", "label")
-    labelled = materialize(distinct.join(labels, "fingerprint", "left"))
-    linked, alone = labelled.where("label IS NOT NULL"), labelled.where("label IS NULL")
+    labelled = distinct.join(labels, "fingerprint", "left")
+    shared = materialize(labelled.where("label IS NOT NULL OR count > 1"))
+    linked, copied = shared.where("label IS NOT NULL"), shared.where("label IS NULL")
     # Stored, because Spark splits a hot key only in a join of two plain shuffles.
     leaders = materialize(linked.groupBy("label").agg(F.min("first").alias("leader")))
-    led = linked.join(leaders, "label").unionByName(alone.withColumn("leader", F.col("first")))
-    columns = ["fingerprint", "leader.key AS leader", "leader = first AS holds_leader"]
-    return signed, led.selectExpr(*columns)
+    led = linked.join(leaders, "label").unionByName(copied.withColumn("leader", F.col("first")))
+    return with_lookup(signed, led.selectExpr("fingerprint", "leader.key AS leader"), distinct)
 
 
 def _sharding_tree(fingerprints: DataFrame, shard_size: int) -> VantageTree:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from liftline.llm import components, jobs, near_duplicates
 from liftline.llm.vantage import VantageTree
 from liftline.runtime import local_frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
-from tests.support import settings, sql_rows
+from tests.support import settings, shuffled_bytes, sql_rows
 
 
 def fingerprint(text):
@@ -93,6 +94,33 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(kept) == sorted([(one, 5), (two, 5), (three, None)])
 
 
+def test_dropping_a_few_copies_shuffles_little_text(spark, tmp_path):
+    texts, kept = [prose(3_000, seed) for seed in range(200)], []
+    docs = documents(spark, texts + texts[:5])
+
+    def drop():
+        kept.extend(near_duplicates.drop_near_duplicates(docs).collect())
+
+    assert shuffled_bytes(spark, tmp_path / "log", drop) < 0.1 * sum(map(len, texts))
+    assert [row.text for row in sorted(kept)] == texts
+
+
+def test_a_much_copied_text_is_spread_when_groups_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("liftline.llm.frames.MAX_BROADCAST_ROWS", 0)
+    text = "IF(id % 3 = 1, 'the same', string(id)) AS text"
+    docs = spark.range(0, 12_000, 1, 24).selectExpr("id AS doc_id", text)
+    as_planned = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    with settings(spark, as_planned):
+        groups = near_duplicates.near_duplicate_groups(docs)
+        rows = groups.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert all(row.component_id == (1 if row.doc_id % 3 == 1 else row.doc_id) for row in rows)
+    assert len(rows) == 12_000 > 8 * max(Counter(row.task for row in rows).values())
+
+
 def test_on_sample_data(spark, sample_dir):
     texts = [row["text"] for row in sql_rows(sample_dir, "FROM documents ORDER BY doc_id")]
     expected = [(i, f"{bits:016x}", least) for i, bits, least in brute_force_groups(texts)]
