@@ -1,14 +1,13 @@
 """From raw documents to token files for training: ``run(spark, data_dir)``.
 
 Each stage takes ``(spark, docs, data_dir)``. Its result is stored as Parquet and is the next
-stage's ``docs``, so a lost executor repeats work of one stage at most.
+stage's ``docs``, so a lost executor repeats work of one stage at most. All but the last pass their
+rows on unchanged, extra columns of any name included, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from liftline.llm import curriculum, decontamination, jobs, language, near_duplicates, token_files
 from liftline.sources.tables import read_table
@@ -16,31 +15,53 @@ from liftline.sources.workspace import Workspace
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are clearly in none."""
+    """Learn the languages from the labelled documents, and drop those that are clearly in none.
+
+    Texts are judged whole, however long, and a null or empty one goes. Nulls in other columns, tied
+    ids and ties between languages drop nothing, and repeated rows all stay. If there are texts but
+    none has a label, a ``ValueError`` says so.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts count whole, however long. Null and empty ones are copies of each other, and so are
+    repeated rows. A null id comes last, and of tied ids a hash of the text picks one.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark.
+
+    Texts are searched whole, however long, and a null or empty one stays. Each row is judged by its
+    own text, even if its id is null or ties with another's, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """List the documents in training order, each as often as the standard mix reads it."""
+    """List the documents in training order, each as often as the standard mix reads it.
+
+    A null source is a source of its own. A null or empty text has size 0, and a long one is read
+    whole or not at all. Each repeated row is a document, and ties in the order go by id.
+    """
     return curriculum.in_training_order(docs, jobs.STANDARD_MIX)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write token files in the documents' stored order, and list what the files hold for each."""
+    """Write token files in the documents' own order, and list what the files hold for each.
+
+    The order is the same whether or not the stage before was stored. Every row is written, also a
+    repeated one and one whose id is null or ties. A null or empty text is just the end id, a long
+    one runs on over many sequences, and other columns are ignored.
+    """
     folder = Workspace.open(spark, out_dir).path(jobs.TOKEN_FOLDER)
-    token_files.write_token_files(docs, folder, _stored_order(docs))
+    token_files.write_token_files(docs, folder, order=None)
     return token_files.read_checksums(spark, folder)
 
 
@@ -66,13 +87,3 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataF
     for name, stage in filters:
         docs = out.write_table(f"tables/{name}", stage(spark, docs, data_dir))
     return out.write_table(f"tables/{last_name}", export(spark, docs, data_dir, out.root))
-
-
-def _stored_order(docs: DataFrame) -> list[Column | str]:
-    """By file name and row, which is how a sorted table is written; by id if it is not stored."""
-    try:
-        place = docs.metadataColumn("_metadata")
-    except AnalysisException:
-        return ["doc_id"]
-    # Part numbers are padded to five digits only, so a longer name is a later file.
-    return [F.length(place["file_name"]), place["file_name"], place["row_index"]]
