@@ -2,7 +2,7 @@
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. Their table grows with the
 corpus and stays on the cluster. Tasks get a list of fixed size with the most frequent ones, which
-answers most lookups in place and keeps every hot word out of the join that answers the rest.
+answers most lookups in place and keeps the common words out of the join that answers the rest.
 """
 
 from __future__ import annotations
@@ -103,7 +103,8 @@ def build_lexicon(counts: DataFrame, n_listed: int, n_own: int, n_endings: int)
     totals = collect_columns(sums, "endings", n_endings + 1)
     is_end = totals["ending"] < 0
     listed = _most_frequent(counts, n_listed)
-    words = pa.array([END_NAME, *listed["word"].to_pylist()], pa.large_string())
+    names = listed["word"].cast(pa.large_string())
+    words = pa.concat_arrays([pa.array([END_NAME], names.type), *names.chunks])
     own_counts = np.append(totals["n_tokens"][is_end].sum(), listed["count"].to_numpy())
     own = own_counts[:n_own] + 1
     shared = np.ones(n_endings, np.int64)

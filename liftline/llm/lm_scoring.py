@@ -132,6 +132,7 @@ def score_documents(
     scored = materialize(docs.select(*kept, numbered, _own_scores(model).alias(own)))
 
     unlisted = scored.selectExpr(row, f"explode(split({own}.unlisted, ' ')) AS word")
+    # A word may be common here but not listed. Both sides are plain shuffles, so Spark splits it.
     found = unlisted.where("word != ''").join(model.counts.hint("merge"), "word")
     sums = F.struct(*named(n_known="count(*)", log_counts="sum(log10(count + 1))"))
     joined = unused_name(docs, "joined")

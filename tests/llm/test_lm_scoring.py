@@ -15,7 +15,7 @@ from liftline.llm.lm_scoring import Training, fit_corpus_model, score_documents
 from liftline.llm.log_bilinear import END, Network, Trainer
 from liftline.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, settings, task_metrics
 
 SMALL = Training(n_own=30, n_endings=8, n_classes=5, n_listed=60, batch_size=256, n_rounds=2)
 NETWORK = Network.of(np.arange(1, 13), n_classes=4, context=3, width=3)
@@ -125,6 +125,19 @@ def test_the_model_ignores_how_rows_are_laid_out(spark, model):
     assert np.array_equal(again.parameters, model.parameters)
 
 
+def test_a_word_that_is_common_only_in_the_scored_texts_is_split(spark, model, tmp_path):
+    text = "concat('unheard ', id, ' ', -id, 'x') AS text"
+    docs = spark.range(0, 24_000, 1, 24).selectExpr("id AS doc_id", text)
+    in_miniature = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, in_miniature):
+        tasks = task_metrics(spark, tmp_path / "log", score_documents(docs, model).collect)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 8_000
+
+
 def test_a_model_of_no_documents_knows_no_word(spark):
     blank = fit_corpus_model(documents(spark, []), replace(SMALL, n_rounds=1))
     assert score_documents(documents(spark, []), blank).collect() == []

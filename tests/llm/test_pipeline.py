@@ -10,7 +10,7 @@ import corpus_pipeline
 from liftline.llm import jobs, token_files
 from liftline.runtime import local_frame
 from liftline.sources.tables import table_path
-from tests.llm.corpus import BENCHMARK, DOCUMENTS, encoder, prose
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, documents, encoder, many_languages, prose
 from tests.support import settings
 
 
@@ -45,3 +45,34 @@ def test_every_stages_decisions_reach_the_token_files(spark, tmp_path, out):
         assert row.input_ids == [*encode(clean[row.doc_id][1]), 0]
     with pytest.raises(FileExistsError):
         corpus_pipeline.run(spark, str(tmp_path), out.root)
+
+
+def data_folder(folder, docs):
+    docs.write.parquet(table_path(folder, "documents"))
+    local_frame(docs.sparkSession, [], BENCHMARK).write.parquet(table_path(folder, "benchmark"))
+    return str(folder)
+
+
+def test_the_training_order_is_the_same_whether_or_not_the_mix_is_stored(spark, small_dir, out):
+    docs = out.write_table("docs", documents(spark, [prose(30, seed) for seed in range(100)]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = corpus_pipeline.mix_sources(spark, docs, small_dir)
+        expected = [row.doc_id for row in mixed.collect()]
+        for rows in (mixed, out.write_table("mixed", mixed)):
+            written = corpus_pipeline.write_tokens(spark, rows, small_dir).orderBy("start")
+            assert [row.doc_id for row in written.collect()] == expected != sorted(expected)
+
+
+def test_a_corpus_without_labels_is_refused_and_not_emptied(spark, small_dir):
+    with pytest.raises(ValueError, match="no language was learned"):
+        corpus_pipeline.identify_language(spark, documents(spark, ["a text"], lang=None), small_dir)
+
+
+def test_a_corpus_of_250_languages_keeps_every_document(spark, tmp_path):
+    docs = many_languages(spark, n_each=4)
+    listed = corpus_pipeline.run(spark, data_folder(tmp_path, docs))
+    assert {row.doc_id for row in listed.collect()} == set(range(docs.count()))
+
+
+def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+    assert corpus_pipeline.run(spark, data_folder(tmp_path, documents(spark, []))).collect() == []
