@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from enum import IntFlag, auto
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 
@@ -23,6 +24,7 @@ class Mark(IntFlag):
     HEADING = auto()
     LIST = auto()
     TABLE = auto()
+    SECTION = auto()
     ARTICLE = auto()
     MAIN = auto()
     CONTENT = auto()
@@ -34,6 +36,12 @@ class Mark(IntFlag):
     ADVERT = auto()
     FORM = auto()
     COMMENT = auto()
+    INLINE = auto()
+    HAS_ID = auto()
+    # The element holds an input or a button.
+    HAS_CONTROL = auto()
+    # The name that gave the other marks reads like one for a part of a layout.
+    PLAIN = auto()
 
 
 def _by_word(groups: dict[Mark, str]) -> dict[str, int]:
@@ -47,6 +55,7 @@ _TAG_MARKS = _by_word(
         Mark.HEADING: "h2 h3 h4 h5 h6",
         Mark.LIST: "ul ol li dl dt dd",
         Mark.TABLE: "table caption thead tbody tfoot tr td th",
+        Mark.SECTION: "section",
         Mark.ARTICLE: "article",
         Mark.MAIN: "main",
         Mark.MENU: "nav menu",
@@ -58,26 +67,46 @@ _TAG_MARKS = _by_word(
     }
 )
 
-# Words that sites commonly use in class, id and role attributes.
-ATTRIBUTE_WORDS = {
-    Mark.CONTENT: "content article post entry story body text main prose",
+# Words in class, id and role attributes that are the jargon of page layout.
+JARGON = {
+    Mark.CONTENT: "content article post entry main prose",
     Mark.MENU: "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar",
-    Mark.HEADER: "header masthead topbar logo brand",
-    Mark.FOOTER: "footer foot contentinfo copyright legal colophon",
-    Mark.SIDEBAR: "sidebar side aside complementary widget related recommended popular trending"
-    " share sharing social tags",
-    Mark.NOTICE: "notice cookie cookies consent gdpr alert modal popup overlay dialog disclaimer",
-    Mark.ADVERT: "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored"
-    " promo promotion banner",
-    Mark.FORM: "form search newsletter subscribe signup login",
-    Mark.COMMENT: "comment comments reply replies respond responses discussion disqus feedback",
+    Mark.HEADER: "header masthead topbar logo",
+    Mark.FOOTER: "footer contentinfo copyright colophon",
+    Mark.SIDEBAR: "sidebar aside complementary widget",
+    Mark.NOTICE: "cookie gdpr modal popup",
+    Mark.ADVERT: "ad ads advert adverts advertisement adsbygoogle sponsored promo",
+    Mark.FORM: "newsletter subscribe signup login",
+    Mark.COMMENT: "comment comments disqus",
 }
-_WORD_MARKS = _by_word(ATTRIBUTE_WORDS)
+
+# Words that sites use in the same way, but that may just as well name what a passage is about.
+EVERYDAY_WORDS = {
+    Mark.CONTENT: "story body text",
+    Mark.HEADER: "brand",
+    Mark.FOOTER: "foot legal",
+    Mark.SIDEBAR: "side related recommended popular trending share sharing social tags",
+    Mark.NOTICE: "notice cookies consent alert overlay dialog disclaimer",
+    Mark.ADVERT: "advertising sponsor promotion banner",
+    Mark.FORM: "form search",
+    Mark.COMMENT: "reply replies respond responses discussion feedback",
+}
+
+# Words that go with either kind and add no meaning.
+FILLER_WORDS = (
+    "area articles bar block bottom box col column container inner item left links list outer page"
+    " panel posts primary reader right secondary section site slot thread top user wrap wrapper"
+).split()
+
+_JARGON_MARKS = _by_word(JARGON)
+_WORD_MARKS = {**_JARGON_MARKS, **_by_word(EVERYDAY_WORDS), **dict.fromkeys(FILLER_WORDS, 0)}
 
 # Elements of HTML by how they are laid out. Any other is inline.
 _BLOCKS = {*_TAG_MARKS, *"div section address center details summary figure hgroup hr".split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_PROSE = set("audio button canvas datalist object select svg template video".split())
+_CONTROLS = {"button", "input", "select"}
+_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _FRAME = {"html", "head", "body"}
 
@@ -95,7 +124,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAMING = {"class", "id", "role", "itemprop", "aria-label"}
+_CLASS_LIKE, _ID_LIKE = {"class", "role", "itemprop"}, {"id", "aria-label"}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names like "has-sidebar" and "tag-social" say nothing about what the element itself is.
 _QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
@@ -107,6 +136,9 @@ class Nodes(NamedTuple):
 
     A node's subtree is the nodes from itself up to ``end``. Inline elements are nodes only if their
     attributes say something. Runs of text with the same ``block`` number make up one block.
+
+    An element's tag gives its ``marks`` and heading ``level``, and its names further marks
+    ``by_class`` and ``by_id``. Elements of one tag and class have the same ``shape``.
     """
 
     parent: np.ndarray
@@ -114,6 +146,10 @@ class Nodes(NamedTuple):
     marks: np.ndarray
     block: np.ndarray
     link_chars: np.ndarray
+    by_class: np.ndarray
+    by_id: np.ndarray
+    shape: np.ndarray
+    level: np.ndarray
     texts: list[str]
 
 
@@ -122,7 +158,14 @@ def parse(pages: Iterable[str]) -> Nodes:
     builder = _Builder()
     for html in pages:
         builder.add_page(html)
-    return Nodes(*np.array(builder.rows, np.int64).reshape(-1, 5).T, builder.texts)
+    return Nodes(*np.array(builder.rows, np.int64).reshape(-1, 9).T, builder.texts)
+
+
+class _Traits(NamedTuple):
+    by_class: int = 0
+    by_id: int = 0
+    shape: int = 0
+    level: int = 0
 
 
 class _Open(NamedTuple):
@@ -142,7 +185,7 @@ class _Builder:
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._run: list[str] = []
         self._link_chars = self._block = 0
-        self._attributes = Memo(_read_attributes, 10_000)
+        self._elements = Memo(_describe, 10_000)
 
     def add_page(self, html: str) -> None:
         self._stack.append(_Open("", self._add_node(len(self.rows), 0), True, 0, False, False))
@@ -170,19 +213,26 @@ class _Builder:
             self._add_text(" ")
         elif tag == "a":
             self._end(tag)
+        elif tag in _CONTROLS:
+            self.rows[self._stack[-1].node][2] |= Mark.HAS_CONTROL.value
         if tag in _VOID or (not is_block and attributes.endswith("/") and tag != "a"):
             return
-        marks, is_hidden = self._attributes[attributes]
+        marks, traits, is_hidden = self._elements[tag, attributes]
         outer, depth = self._stack[-1], len(self._stack)
         is_hidden = is_hidden or outer.is_hidden or tag in _NOT_PROSE
-        node, is_node = outer.node, bool(is_block or marks) and not is_hidden
+        is_named = (traits.by_class or traits.by_id) and not self._is_in_code()
+        node, is_node = outer.node, bool(is_block or is_named) and not is_hidden
         if is_node:
             self._end_run()
-            node = self._add_node(outer.node, marks | _TAG_MARKS.get(tag, 0))
+            node = self._add_node(outer.node, marks, traits=traits)
         block_depth, in_link = depth if is_block else outer.block_depth, outer.in_link or tag == "a"
         self._depths[tag].append(depth)
         self._stack.append(_Open(tag, node, is_node, block_depth, in_link, is_hidden))
 
+    def _is_in_code(self) -> bool:
+        """Names within code are those of syntax highlighting, and say nothing about the page."""
+        return bool(self._depths["pre"][-1] or self._depths["code"][-1])
+
     def _close_implied(self, tag: str) -> None:
         if self._stack[nearest := self._stack[-1].block_depth].tag == "p":
             self._close_from(nearest)
@@ -227,22 +277,44 @@ class _Builder:
                 self._add_node(self._stack[-1].node, Mark.TEXT.value, text, self._link_chars)
             self._run, self._link_chars = [], 0
 
-    def _add_node(self, parent: int, marks: int, text: str = "", link_chars: int = 0) -> int:
-        self.rows.append([parent, len(self.rows) + 1, marks, self._block, link_chars])
+    def _add_node(
+        self, parent: int, marks: int, text: str = "", linked: int = 0, traits: _Traits = _Traits()
+    ) -> int:
+        self.rows.append([parent, len(self.rows) + 1, marks, self._block, linked, *traits])
         self.texts.append(text)
         return len(self.rows) - 1
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The marks that a tag's attributes give it, and whether they hide it."""
-    marks, is_hidden = 0, False
+def _describe(element: tuple[str, str]) -> tuple[int, _Traits, bool]:
+    """The marks and traits that a tag and its attributes give, and whether they hide it."""
+    tag, attributes = element
+    marks = _TAG_MARKS.get(tag, 0) if tag in _BLOCKS else Mark.INLINE.value
+    by_class, by_id, kind, is_hidden = 0, 0, [tag], False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in _NAMING:
-            for word in _WORD.findall(_QUALIFIER.sub("", value)):
-                marks |= _WORD_MARKS.get(word.lower(), 0)
+        if name in _CLASS_LIKE:
+            kind += (words := _words(value))
+            by_class |= _marks_of_name(words, any)
+        elif name in _ID_LIKE:
+            marks |= Mark.HAS_ID.value
+            # An id is often made from a heading, so it takes both signs to be plain.
+            by_id |= _marks_of_name(_words(value), all)
         is_hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
-    return marks, is_hidden
+    shape = crc32(" ".join(kind).encode())
+    return marks, _Traits(by_class, by_id, shape, _LEVELS.get(tag, 0)), is_hidden
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _WORD.findall(_QUALIFIER.sub("", name))]
+
+
+def _marks_of_name(words: list[str], enough: Callable[[Iterable[bool]], bool]) -> int:
+    """The signs of a plain name are that it has jargon, and that it has no unknown word."""
+    marks = 0
+    for word in words:
+        marks |= _WORD_MARKS.get(word, 0)
+    signs = (any(w in _JARGON_MARKS for w in words), all(w in _WORD_MARKS for w in words))
+    return marks | Mark.PLAIN.value if marks and enough(signs) else marks
 
 
 def _decode(text: str) -> str:

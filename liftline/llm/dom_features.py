@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -20,10 +21,17 @@ _FURNITURE = int(
     | Mark.COMMENT
 )
 _BODY = int(Mark.ARTICLE | Mark.MAIN | Mark.CONTENT)
+_TITLE = int(Mark.HEADLINE | Mark.HEADING)
+
+# Text that is shorter and stands outside of paragraphs, lists and tables may be a reader's name.
+_BYLINE_CHARS = 50
 
 
 class Forest:
-    """The trees of some pages, with sums over subtrees, paths and siblings."""
+    """The trees of some pages, with sums over subtrees, paths and siblings.
+
+    A node has the marks of its tag, and those of its names unless there is reason to doubt them.
+    """
 
     def __init__(self, nodes: Nodes) -> None:
         self.nodes = nodes
@@ -32,6 +40,12 @@ class Forest:
         self.page = self.is_root.cumsum() - 1
         self.root = np.flatnonzero(self.is_root)[self.page]
         self.depth = self.above(~self.is_root).astype(np.int64)
+        self.own_chars = np.array([len(text.strip()) for text in nodes.texts])
+        self.marks = nodes.marks
+        self.title_level = self._title_levels()
+        doubts_class, doubts_id = self._doubted_names()
+        self.doubted = nodes.by_class * doubts_class | nodes.by_id * doubts_id
+        self.marks = nodes.marks | nodes.by_class * ~doubts_class | nodes.by_id * ~doubts_id
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """Each node's sum over itself and its descendants."""
@@ -53,14 +67,13 @@ class Forest:
 
     def has(self, marks: int) -> np.ndarray:
         """Whether each node has any of the marks."""
-        return self.nodes.marks & int(marks) > 0
+        return self.marks & int(marks) > 0
 
     def features(self) -> dict[str, np.ndarray]:
         """Named features of every node. A run of text also has the marks of its element."""
-        nodes, root, has = self.nodes, self.root, self.has
+        nodes, root, has, own_chars = self.nodes, self.root, self.has, self.own_chars
         element = np.where(has(Mark.TEXT), nodes.parent, self.index)
         outer = nodes.parent[element]
-        own_chars = np.array([len(text.strip()) for text in nodes.texts])
         chars, n_runs = self.below(own_chars), self.below(has(Mark.TEXT))
         stops = self.below(np.array([text.count(".") + text.count(",") for text in nodes.texts]))
         link_density = _ratio(self.below(nodes.link_chars), chars)
@@ -82,6 +95,9 @@ class Forest:
             "sibling_link_density": link_density[outer],
             "sibling_chars_per_run": _ratio(chars, n_runs)[outer],
             "prose_above": _ratio(self.above(prose), self.below(prose)[root]),
+            "title_level": self.title_level[element],
+            "in_title": self.above(has(_TITLE)),
+            "in_section": self.above(has(Mark.SECTION)),
             **self._surroundings(own_chars - nodes.link_chars),
         }
 
@@ -112,6 +128,47 @@ class Forest:
                 pages[self.page[members[0]]].append((text, members))
         return pages
 
+    def _title_levels(self) -> np.ndarray:
+        """For an element that starts with a heading and goes on after it, that heading's level."""
+        filled = np.where(self.own_chars > 0, self.index, len(self.index) - 1)
+        first_run = np.minimum.accumulate(filled[::-1])[::-1]
+        level = self.above(self.nodes.level).astype(np.int64)
+        goes_on = self.below(self.own_chars) > self.below(self.own_chars * (level > 0))
+        return level[first_run] * (goes_on & ~self.is_root)
+
+    def _of_peers(self, values: np.ndarray, by_shape: bool = False) -> np.ndarray:
+        """Each titled element's sum over its other siblings that are titled at the same level."""
+        titled, totals = np.flatnonzero(self.title_level), np.zeros(len(values))
+        kind = self.nodes.shape if by_shape else self.has(Mark.SECTION)
+        keys = (self.nodes.parent << 3 | self.title_level & 7) << 32 | kind
+        group = np.unique(keys[titled], return_inverse=True)[1]
+        totals[titled] = np.bincount(group, values[titled])[group] - values[titled]
+        return totals
+
+    def _doubted_names(self) -> tuple[np.ndarray, np.ndarray]:
+        """The elements that read like prose, and whose class, or id, may well be about that."""
+        nodes, has, own_chars = self.nodes, self.has, self.own_chars
+        plain_class, plain_id = (by & int(Mark.PLAIN) > 0 for by in (nodes.by_class, nodes.by_id))
+        stated = nodes.marks | nodes.by_class * plain_class | nodes.by_id * plain_id
+        is_furniture = stated & _FURNITURE > 0
+        own = partial(self._below_outside, is_furniture)
+        is_loose = self.above(has(_TITLE | Mark.PARAGRAPH | Mark.LIST | Mark.TABLE)) == 0
+        is_byline = is_loose & (own_chars > 0) & (own_chars < _BYLINE_CHARS)
+        in_title = self.above(has(Mark.HEADING)) > 0
+        is_prose = 2 * own(nodes.link_chars * ~in_title) < own(own_chars * ~in_title)
+        n_odd = own(is_byline | has(Mark.HAS_CONTROL))
+        is_prose &= has(Mark.INLINE) | (3 * n_odd < own((own_chars > 0) & ~in_title))
+        has_peer, may_mislead = self._of_peers(~is_furniture & ~plain_id) > 0, is_prose | in_title
+        return may_mislead & ~plain_class, may_mislead & (~plain_id | in_title | has_peer)
+
+    def _below_outside(self, is_box: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """``below``, but without what lies in a box further down."""
+        layer = self.above(is_box).astype(np.int64) * len(values)
+        order = layer.argsort(kind="stable")
+        keys, running = (layer + self.index)[order], np.append(0, values[order].cumsum())
+        first, last = (keys.searchsorted(layer + at) for at in (self.index, self.nodes.end))
+        return running[last] - running[first]
+
     def _surroundings(self, unlinked: np.ndarray) -> dict[str, np.ndarray]:
         """Where each node lies in relation to its page's furniture, headline and densest text."""
         has = self.has
@@ -124,7 +181,9 @@ class Forest:
         in_side_matter = self.above(is_furniture & has(_FURNITURE & ~int(Mark.HEADER))) > 0
         free = unlinked * ~in_furniture
         free_chars = self.below(free)
-        is_body, is_article = has(_BODY) & ~in_furniture, has(Mark.ARTICLE) & ~in_furniture
+        free_share = _ratio(free_chars, free_chars[self.root])
+        is_body = has(_BODY) & ~in_furniture & ~has(_TITLE | Mark.PARAGRAPH | Mark.INLINE)
+        is_article = has(Mark.ARTICLE) & ~in_furniture
 
         may_lead = ~in_side_matter & (self.below(unlinked) > 0)
         may_lead &= ~in_furniture | (self.above(is_body) > 0)
@@ -132,38 +191,75 @@ class Forest:
         has_none = self.below(is_headline)[self.root] == 0
         is_headline |= self._first(has(Mark.HEADING) & may_lead & has_none)
         is_story = self._sections(is_headline, free_chars)
-        is_section = self._sections(has(Mark.HEADLINE | Mark.HEADING) & may_lead, free_chars)
         in_blocks = self.of_children(self.of_children(free))
         richness = self._share_of_best(in_blocks + self.of_children(in_blocks) / 2)
-
-        def beside_best(values: np.ndarray) -> np.ndarray:
-            return self._is_beside(self._share_of_best(values) == 1)
+        is_chapter = (self._of_peers(~in_side_matter, by_shape=True) > 0) & ~in_side_matter
+        has_most, has_story = free_share > 0.5, self.below(is_story) > 0
+        # Guesses at the element that holds the article.
+        homes = {
+            "top_story": self._share_of_best(free_chars * is_story) == 1,
+            "richest": self._share_of_best(richness) == 1,
+            "core": self._smallest(has_most),
+            "core_with_story": self._smallest(has_most & has_story),
+            "body_with_story": self._smallest(self.below(is_body & has_story) > 0),
+            "top_article": is_article & (has_most | has_story),
+        }
+        placed, n_votes = {}, 0
+        for name, is_home in homes.items():
+            is_home = self._with_chapters(is_home, is_chapter)
+            placed[f"beside_{name}"] = self._is_beside(is_home)
+            placed[f"in_{name}"] = (self.above(is_home) + self.below(is_home) > 0) & ~in_side_matter
+            n_votes += placed[f"in_{name}"].astype(int)
 
         found = {
-            "free_share": _ratio(free_chars, free_chars[self.root]),
+            "free_share": free_share,
             "in_furniture": in_furniture,
             "in_side_matter": in_side_matter,
             "in_article": self.above(is_article),
             "in_body": self.above(is_body),
             "in_series": self.above(is_body & (self.of_children(is_body)[self.nodes.parent] > 1)),
             "in_rich": self.above(richness > 0.5),
+            "in_titled": self.above(self.title_level > 0),
+            "in_chapter": self.above(is_chapter),
+            "chapter_peers": self.above(self._of_peers(~in_side_matter)),
             "holds_body": self.below(is_body),
             "beside_article": self._is_beside(is_article),
             "beside_body": self._is_beside(is_body),
             "beside_headline": self._is_beside(is_headline),
             "beside_first_story": self._is_beside(self._first(is_story)),
-            "beside_top_story": beside_best(free_chars * is_story),
-            "beside_top_section": beside_best(free_chars * is_section),
-            "beside_first_section": self._is_beside(self._first(is_section)),
-            "sections_before": self.before(is_section) + is_section - self.above(is_section),
+            **placed,
+            "n_votes": n_votes,
             "share_of_story": _ratio(self.below(free_chars * is_story), free_chars)[self.root],
-            "beside_richest": beside_best(richness),
             "under_headline": self.above(self.of_children(is_headline)),
             "headlines_before": self.before(is_headline) + self.below(is_headline),
             "page_has_headline": ~has_none,
+            "page_furniture": self.below(is_furniture)[self.root],
+            **self._doubts(free),
         }
         return {**found, "n_beside": sum(v for name, v in found.items() if "beside" in name)}
 
+    def _doubts(self, free: np.ndarray) -> dict[str, np.ndarray]:
+        """What is known about the doubted names around each node."""
+        is_doubted, is_plain = self.doubted > 0, self.doubted & int(Mark.PLAIN) > 0
+        trusted = free * (self.above(is_doubted) == 0)
+        is_last = is_doubted & (self.before(trusted) == self.below(trusted)[self.root])
+        by_id = self.nodes.by_id > 0
+        return {
+            "in_named_by_id": self.above(by_id),
+            "in_doubted": self.above(is_doubted),
+            "in_doubted_plain": self.above(is_doubted & is_plain),
+            "in_doubted_ending": self.above(is_last),
+            "in_doubted_plain_ending": self.above(is_last & is_plain),
+            "in_anchored_peer": self.above(by_id & (self._of_peers(self.has(Mark.HAS_ID)) > 0)),
+        }
+
+    def _with_chapters(self, is_marked: np.ndarray, is_chapter: np.ndarray) -> np.ndarray:
+        """The marked nodes, and any element that has one of them in one of its chapters."""
+        return is_marked | (self.of_children(is_chapter & (self.below(is_marked) > 0)) > 0)
+
+    def _smallest(self, is_marked: np.ndarray) -> np.ndarray:
+        return is_marked & (self.of_children(is_marked) == 0)
+
     def _sections(self, is_title: np.ndarray, chars: np.ndarray) -> np.ndarray:
         """The smallest elements that hold a title and further text."""
         is_titled = (self.below(is_title) > 0) & (chars > self.below(chars * is_title))

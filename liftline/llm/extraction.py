@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,11 @@ from liftline.models import tree_math
 from liftline.models.tree_math import Tree, mean_leaf_value
 from liftline.runtime import collect_columns, materialize
 from liftline.schema import SEED, require_columns
+from liftline.sources.versioned import publish, published
 from liftline.sources.workspace import Workspace
 
 SLICE_BYTES = 1 << 20
-PAGES_PER_TASK = 250
+PAGES_PER_TASK = 500
 MAX_TREE_NODES = 1_000_000
 
 # A run of text of at least this length is main text if it is part of a labelled block.
@@ -39,12 +41,16 @@ cloudpickle.register_pickle_by_value(tree_math)
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a fit, which learns from about ``max_pages`` distinct pages at most."""
+    """Settings of a fit, which learns from about ``max_pages`` distinct pages at most.
+
+    Of each it takes ``nodes_per_page`` nodes at most, so that a long page counts like any other.
+    """
 
     max_pages: int = 20_000
+    nodes_per_page: int = 50
     n_trees: int = 30
     max_depth: int = 6
-    step_size: float = 0.3
+    step_size: float = 0.5
 
 
 def fit_extractor(
@@ -53,6 +59,7 @@ def fit_extractor(
     """Learn from pages' ``html`` and their ``main_text``, one block a line, and save the model.
 
     Rows with a null are skipped and repeated ones count once. With none left, a ``ValueError``.
+    The model takes over from any that was saved in the folder before.
     """
     require_columns(labelled, ["html", "main_text"], "the labelled pages")
     pages = labelled.select("html", "main_text").dropna().withColumn("draw", F.xxhash64("*"))
@@ -65,7 +72,7 @@ def fit_extractor(
     n_tasks = -(-min(n_pages, boosting.max_pages) // PAGES_PER_TASK)
     laid_out = sample.repartitionById(n_tasks, F.pmod("draw", F.lit(n_tasks)).cast("int"))
     nodes = laid_out.sortWithinPartitions("draw").mapInArrow(
-        _labelled_nodes, "features array<double>, label double"
+        partial(_labelled_nodes, boosting.nodes_per_page), "features array<double>, label double"
     )
     classifier = GBTClassifier(
         maxIter=boosting.n_trees,
@@ -76,12 +83,12 @@ def fit_extractor(
         seed=SEED,
     )
     model = classifier.fit(materialize(nodes.withColumn("features", array_to_vector("features"))))
-    model.save(folder.root)
-    return load_extractor(folder)
+    return load_extractor(publish(folder, lambda release: model.save(release.root)))
 
 
 def load_extractor(folder: Workspace, max_nodes: int = MAX_TREE_NODES) -> list[Tree]:
     """The trees of a saved model, with leaves scaled so that their mean is a node's log-odds."""
+    folder = published(folder)
     weights = folder.read_table("treesMetadata").toDF("treeID", "metadata", "weight")
     flat = (
         folder.read_table("data")
@@ -126,16 +133,23 @@ def with_main_text(pages: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))
 
 
-def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node's features, and whether there is main text in its subtree."""
+def _labelled_nodes(n_each: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some nodes of each page with their features, and whether there is main text below them."""
     for batch in batches:
         for start, end in slice_by_bytes(batch["html"], SLICE_BYTES):
-            forest = Forest(parse(batch["html"][start:end].to_pylist()))
-            is_main = _main_runs(forest, batch["main_text"][start:end].to_pylist())
-            matrix = forest.feature_matrix().T
+            pages = batch[start:end].to_pydict()
+            forest = Forest(parse(pages["html"]))
+            is_main = _main_runs(forest, pages["main_text"])
+            drawn = np.concatenate(
+                [
+                    np.random.default_rng(abs(draw)).permutation(np.arange(*nodes))[:n_each]
+                    for draw, nodes in zip(pages["draw"], runs(forest.page))
+                ]
+            )
+            matrix = forest.feature_matrix().T[drawn]
             offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
             features = pa.ListArray.from_arrays(offsets, matrix.ravel())
-            labels = (forest.below(is_main) > 0).astype(float)
+            labels = (forest.below(is_main)[drawn] > 0).astype(float)
             yield pa.record_batch({"features": features, "label": labels})
 
 

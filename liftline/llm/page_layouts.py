@@ -2,7 +2,9 @@
 
 An article is set among the things that surround one on the web, so its text is known without any
 labelling. Sites differ in how much their markup gives away: some use semantic tags, some telling
-class names, and some neither. The words are filler, as no feature looks at what a text says.
+names, and some neither. Articles range from a few paragraphs to manuals with dozens of nested
+sections, whose ids are made from their headings and so may say anything. The words are filler, as
+no feature looks at what a text says.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ from string import ascii_lowercase
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from liftline.llm.dom import ATTRIBUTE_WORDS, Mark
+from liftline.llm.dom import EVERYDAY_WORDS, FILLER_WORDS, JARGON, Mark
 from liftline.schema import SEED
 
-N_PAGES = 2_000
+N_PAGES = 4_000
 
 _SEMANTIC_TAGS = {
     Mark.MENU: "nav",
@@ -28,6 +30,12 @@ _SEMANTIC_TAGS = {
     Mark.CONTENT: "article",
 }
 
+# The words of a page's layout. A heading has one of them now and then.
+_LAYOUT_WORDS = " ".join([*JARGON.values(), *EVERYDAY_WORDS.values()]).split()
+
+_FILLER = [ascii_lowercase[at : at + length] for at in range(17) for length in range(2, 10)]
+_PUNCTUATED = [word + stop for word in _FILLER for stop in ("",) * 12 + (",", ".")]
+
 
 def labelled_pages(spark: SparkSession, n_pages: int = N_PAGES, seed: int = SEED) -> DataFrame:
     """``n_pages`` rows of ``html`` and its ``main_text``. The same seed gives the same pages."""
@@ -53,10 +61,23 @@ class _Site:
         self._semantic = self._random.choice((0, 0.5, 1))
         self._telling = self._random.choice((0, 0, 0.8, 1, 1, 1))
         self._paragraph = self._random.choice(("p",) * 6 + ("div",))
-        self._wraps_passages = self._chance(0.15)
+        self._passage_frame = self._frame(0.2)
+        self._section_frame = self._frame(0.2)
         self._uses_tables = self._chance(0.1)
+        self._naming = self._random.choice(("class", "class", "id"))
+        self._box_names = self._random.choice((["box"], _FILLER, _FILLER))
+        self._section_tag = self._random.choice(("section", "div", None) * 4 + ("article",))
+        self._section_class = self._random.choice(("", "", "part", "part {}", "article-section"))
+        self._anchor = self._random.choice(("section", "section", "heading", "span", None))
+        self._heading_frame = self._random.choice(
+            ("{}",) * 6 + ("<div>{}</div>", "<header>{}</header>", '<div class="header">{}</div>')
+        )
+        self._heading_class = ' class="section-header"' if self._chance(0.05) else ""
+        self._links_headings = self._chance(0.08)
 
     def page(self) -> str:
+        if self._chance(0.05):
+            return self._article()
         column = self._article() + self._some(0.3, self._links, self._comments, self._form)
         if self._chance(0.4):
             is_semantic = self._chance(self._semantic)
@@ -68,40 +89,108 @@ class _Site:
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
 
     def _article(self) -> str:
-        tag = self._random.choice(("h1",) * 8 + ("h2", None))
-        head = self._main(tag, self._words(1, 12)) if tag else ""
-        if tag and self._chance(0.25):
-            head = self._box(Mark.HEADER, head) if self._chance(0.6) else f"<div>{head}</div>"
-        parts = []
-        for _ in range(round(self._random.lognormvariate(1.4, 0.9)) or 1):
-            passage = self._passage()
-            parts.append(f"<div>{passage}</div>" if self._wraps_passages else passage)
-            parts.append(self._some(0.03 * self._telling, self._advert, self._links, self._form))
-        tail = self._some(0.08 * self._telling, self._comments, self._footer, self._notice)
-        body = self._wrap("".join(parts), "text") + tail
+        level = self._random.choice((1,) * 8 + (2, 0))
+        head = self._main(f"h{level}", self._words(1, 12)) if level else ""
+        is_framed = level and self._chance(0.3)
+        has_lead = is_framed and self._chance(0.3)
+        if has_lead:
+            head += self._main("p", self._prose(3))
+        if is_framed:
+            frame = self._random.choice(("div", self._section_tag or "div"))
+            head = self._box(Mark.HEADER, head) if self._chance(0.5) else _element(frame, head)
+        if self._chance(0.45):
+            # Some sites give every section a heading of the headline's own level.
+            n_sections, below = min(self._count(1.1, 0.9), 30), max(level, 1) + self._chance(0.9)
+            parts = self._some(0.6, self._passages) + self._sections(below, n_sections)
+            parts += self._some(0.15 * self._telling, lambda: self._false_section(below))
+        else:
+            parts = self._passages(1.4)
+        tail = self._some(0.1 * self._telling, self._comments, self._footer, self._notice)
+        body = self._wrap(parts, "text") + tail
         if self._chance(0.08 * self._telling):
             return head + body
-        if self._chance(0.15):
+        if not has_lead and self._chance(0.15):
             return f"<div>{head}{self._box(Mark.CONTENT, body)}</div>"
         return self._box(Mark.CONTENT, head + body)
 
+    def _sections(self, level: int, n_sections: int) -> str:
+        return "".join(self._section(level) + self._interruption() for _ in range(n_sections))
+
+    def _section(self, level: int) -> str:
+        title = self._topic(0.3)
+        self.main_blocks.append(title)
+        ids = {self._anchor: f' id="{title.replace(" ", "-")}"'}
+        text = f'<a href="#">{title}</a>' if self._links_headings else title
+        text = _element("span", text, ids.get("span", ""))
+        heading = _element(f"h{level}", text, ids.get("heading", "") + self._heading_class)
+        is_nested = level < 4 and self._chance(0.15)
+        prose = self._section_frame.format(self._some(1 - is_nested / 2, self._passages))
+        inner = self._heading_frame.format(heading) + prose
+        if is_nested:
+            inner += self._sections(level + 1, self._random.randint(1, 3))
+        if not self._section_tag:
+            return inner
+        kind = f' class="{self._section_class.format(self._words(1, 1))}"'
+        return _element(self._section_tag, inner, ids.get("section", "") + kind)
+
+    def _false_section(self, level: int) -> str:
+        """Comments or a notice that are marked up like one more section, but for their id."""
+        role = self._random.choice((Mark.COMMENT,) * 4 + (Mark.FORM, Mark.ADVERT, Mark.FOOTER))
+        inner = self._thread() if role is Mark.COMMENT else _element("p", self._prose(3))
+        title = _element(f"h{level}", self._words(1, 3))
+        name = self._random.choice(JARGON[role].split())
+        return _element(self._section_tag or "section", title + inner, f' id="{name}"')
+
+    def _passages(self, log_count: float = 0.5) -> str:
+        passages = (self._passage() for _ in range(self._count(log_count, 0.9)))
+        return "".join(self._passage_frame.format(each) + self._interruption() for each in passages)
+
+    def _interruption(self) -> str:
+        return self._some(0.02 * self._telling, self._advert, self._links, self._form)
+
     def _passage(self) -> str:
-        rare = ("h2", "h3", "ul", "table", "blockquote", "div")
-        kind = self._random.choice(rare) if self._chance(0.25) else self._paragraph
+        rare = ("h2", "h3", "ul", "dl", "table", "blockquote", "div", "pre", "figure", "named")
+        kind = self._random.choice(rare) if self._chance(0.3) else self._paragraph
+        n_parts = self._random.randint(1, 4)
         if kind == "ul":
-            return f"<ul>{''.join(self._main('li', self._words(1, 15)) for _ in range(3))}</ul>"
+            return _element("ul", "".join(self._main("li", self._prose(2)) for _ in range(n_parts)))
+        if kind == "dl":
+            term = self._main("dt", self._words(1, 3))
+            return _element("dl", term + self._main("dd", self._prose(2.5)))
         if kind == "table":
-            cells = "".join(self._main("td", self._words(1, 4)) for _ in range(3))
-            return f"<table><tr>{cells}</tr></table>"
+            rows = ([self._main("td", self._words(1, 4)) for _ in "ab"] for _ in range(n_parts))
+            return _element("table", "".join(_element("tr", "".join(row)) for row in rows))
+        if kind == "pre":
+            return f'<div class="highlight">{self._main("pre", self._words(2, 30))}</div>'
+        if kind == "figure":
+            return f'<figure><img src="/">{self._main("figcaption", self._prose(2))}</figure>'
+        if kind == "named":
+            return self._named_passage(n_parts)
         return self._main(kind, self._words(1, 8) if kind in ("h2", "h3") else self._prose(3.4))
 
-    def _main(self, tag: str, text: str) -> str:
+    def _named_passage(self, n_paragraphs: int) -> str:
+        """Part of an article that is named after its subject, in words that layouts use too."""
+        words = [self._random.choice(" ".join(EVERYDAY_WORDS.values()).split())]
+        attribute = self._random.choice(("id", "id", "class"))
+        words += self._words(attribute == "class", 1).split()
+        name = f' {attribute}="{"-".join(words)}"'
+        tag = self._random.choice(("section", "section", "div", "p"))
+        if tag == "p":
+            return self._main("p", self._prose(3.4), name)
+        title = self._main("h2", self._words(1, 4)) if self._chance(0.7) else ""
+        prose = (self._main("p", self._prose(3.4)) for _ in range(n_paragraphs))
+        return _element(tag, title + "".join(prose), name)
+
+    def _main(self, tag: str, text: str, attributes: str = "") -> str:
         self.main_blocks.append(text)
-        words = text.split()
-        if tag in ("p", "li") and self._chance(0.25):
+        if tag in ("p", "li") and self._chance(0.3):
+            words = text.split()
             at = self._random.randrange(len(words))
-            words[at : at + 3] = [f'<a href="/">{" ".join(words[at : at + 3])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+            kind = f' class="{self._topic(1).replace(" ", "-")}"'
+            inline, own = ("span", kind) if at and self._chance(0.1) else ("a", ' href="/"')
+            words[at : at + 3] = [_element(inline, " ".join(words[at : at + 3]), own)]
+            text = " ".join(words)
+        return _element(tag, text, attributes)
 
     def _header(self) -> str:
         name = self._random.choice(('<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>"))
@@ -134,12 +223,18 @@ class _Site:
         return self._box(Mark.FORM, f"<form>{prompt}{label}</form>")
 
     def _comments(self) -> str:
+        thread = self._some(0.7, self._title) + self._thread()
+        if self._chance(0.2 * self._telling):
+            return f'<section id="comments">{thread}</section>'
+        return self._box(Mark.COMMENT, thread)
+
+    def _thread(self) -> str:
         byline = self._random.choice(("", "<div><b>{}</b></div>", '<a href="/">{}</a>'))
         role, entries = self._random.choice((Mark.COMMENT, Mark.CONTENT, None)), []
         for _ in range(self._random.randint(1, 5)):
             entry = f"{byline.format(self._words(1, 2))}<p>{self._prose(3.2)}</p>"
             entries.append(self._box(role, entry) if role else entry)
-        return self._box(Mark.COMMENT, self._some(0.7, self._title) + "".join(entries))
+        return "".join(entries)
 
     def _title(self) -> str:
         return "<h{0}>{1}</h{0}>".format(self._random.randint(1, 4), self._words(1, 3))
@@ -155,11 +250,20 @@ class _Site:
     def _box(self, role: Mark, inner: str) -> str:
         if role in _SEMANTIC_TAGS and self._chance(self._semantic):
             return f"<{_SEMANTIC_TAGS[role]}>{inner}</{_SEMANTIC_TAGS[role]}>"
-        is_telling = self._chance(self._telling)
-        name = self._random.choice(ATTRIBUTE_WORDS[role].split()) if is_telling else "box"
+        name = self._random.choice(self._box_names)
+        if self._chance(self._telling):
+            everyday = EVERYDAY_WORDS.get(role) if self._chance(0.3) else None
+            other = self._random.choice((None, None, FILLER_WORDS, FILLER_WORDS, _FILLER))
+            name = self._random.choice((everyday or JARGON[role]).split())
+            name += f"-{self._random.choice(other)}" if other else ""
         if self._uses_tables:
-            return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
-        return f'<div class="{name}">{inner}</div>'
+            return f'<table><tr><td {self._naming}="{name}">{inner}</td></tr></table>'
+        return f'<div {self._naming}="{name}">{inner}</div>'
+
+    def _frame(self, probability: float) -> str:
+        """What a site may put around each piece of an article."""
+        name = self._random.choice(("", "", "text-block", "article-body", "section-content"))
+        return f'<div class="{name}">{{}}</div>' if self._chance(probability) else "{}"
 
     def _wrap(self, inner: str, name: str | None = None) -> str:
         while self._chance(0.3):
@@ -171,14 +275,23 @@ class _Site:
         chosen = [part for part in parts if self._chance(probability)]
         return "".join(part() for part in self._random.sample(chosen, len(chosen)))
 
+    def _topic(self, layout_chance: float) -> str:
+        if not self._chance(layout_chance):
+            return self._words(1, 6)
+        return f"{self._random.choice(_LAYOUT_WORDS)} {self._words(0, 2)}".strip()
+
     def _prose(self, log_words: float) -> str:
-        n_words = round(self._random.lognormvariate(log_words, 1.1)) or 1
-        words = self._words(n_words, n_words).split()
-        return " ".join(word + self._random.choice(("",) * 12 + (",", ".")) for word in words) + "."
+        return " ".join(self._random.choices(_PUNCTUATED, k=self._count(log_words, 1.1))) + "."
 
     def _words(self, fewest: int, most: int) -> str:
-        lengths = (self._random.randint(2, 9) for _ in range(self._random.randint(fewest, most)))
-        return " ".join("".join(self._random.choices(ascii_lowercase, k=n)) for n in lengths)
+        return " ".join(self._random.choices(_FILLER, k=self._random.randint(fewest, most)))
+
+    def _count(self, log_mean: float, log_spread: float) -> int:
+        return round(self._random.lognormvariate(log_mean, log_spread)) or 1
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
+
+
+def _element(tag: str, inner: str, attributes: str = "") -> str:
+    return f"<{tag}{attributes}>{inner}</{tag}>"

@@ -13,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from liftline.llm import extraction, jobs, page_layouts
-from liftline.llm.dom import parse
+from liftline.llm.dom import EVERYDAY_WORDS, JARGON, parse
 from liftline.llm.dom_features import Forest
 from liftline.runtime import local_frame
+from tests.llm.articles import TEMPLATES, page_and_article
 from tests.llm.corpus import PAGES, by_id, plan_of, prose
 from tests.support import sql_rows
 
@@ -87,6 +88,12 @@ def test_decoding_finds_the_likeliest_consistent_choice(seed):
     assert np.array_equal(forest.decode(log_odds), max(consistent, key=log_odds.dot))
 
 
+def test_a_node_with_even_odds_is_dropped():
+    forest = Forest(parse(["<p>likely</p><p>even</p>"]))
+    ((block,),) = forest.blocks(forest.decode(np.array([1, 1, 1, 0, 0])))
+    assert block[0] == "likely"
+
+
 def test_sites_unlike_the_training_pages(spark, extractor):
     long_article = f"<article>{ARTICLE}{REMARK * 5_000}</article>"
     pages = [*SITES, "<div>" * 5_000 + ARTICLE, long_article, None, "", f"<nav>{LINKS}</nav>"]
@@ -97,6 +104,36 @@ def test_sites_unlike_the_training_pages(spark, extractor):
     assert len(texts[-4]) == 5_004 and texts[-3:] == [[""]] * 3
 
 
+@pytest.fixture(scope="module")
+def hand_written(spark, extractor):
+    rows = [(None, name, page_and_article(template)[0]) for name, template in TEMPLATES.items()]
+    extracted = extraction.with_main_text(local_frame(spark, rows, PAGES), extractor)
+    return dict(extracted.select("url", "text").collect())
+
+
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_an_article_comes_back_whole_whatever_its_sections_are_called(hand_written, name):
+    assert hand_written[name].split("\n") == page_and_article(TEMPLATES[name])[1]
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<h1 id="@-design">A headline</h1><p>{}</p><p>{}</p>',
+        '<h1>A headline</h1><p>{}</p><h2 id="@">A part</h2><p>{}</p>',
+        '<h1>A headline</h1><p>{}</p><section id="the-@"><h2>Part</h2><p>{}</p></section><p>{}</p>',
+        '<h1>A headline</h1>|<section id="@"><h2>A part</h2><p>{}</p></section>|',
+    ],
+)
+def test_no_word_of_a_layout_in_an_id_deletes_a_part_of_an_article(spark, extractor, frame):
+    frame = frame.replace("|", "<section><h2>Another part</h2><p>{}</p></section>")
+    words = " ".join([*JARGON.values(), *EVERYDAY_WORDS.values()]).split()
+    cases = [page_and_article(f"<article>{frame.replace('@', word)}</article>") for word in words]
+    table = local_frame(spark, [(i, None, page) for i, (page, _) in enumerate(cases)], PAGES)
+    texts = by_id(extraction.with_main_text(table, extractor), "text")
+    assert [text.split("\n") for text in texts] == [blocks for _, blocks in cases]
+
+
 def test_held_out_layouts(spark, extractor):
     pages = extraction.with_main_text(page_layouts.labelled_pages(spark, 300, seed=7), extractor)
     pairs = [(set(row.text.split("\n")), set(row.main_text.split("\n"))) for row in pages.collect()]
@@ -111,6 +148,13 @@ def test_nothing_can_be_learned_without_labels(spark, out):
         extraction.fit_extractor(unlabelled, out)
 
 
+def test_a_second_fit_replaces_the_model_in_its_folder(spark, out):
+    pages = page_layouts.labelled_pages(spark, 20)
+    for n_trees in (2, 1):
+        boosting = extraction.Boosting(n_trees=n_trees, max_depth=2)
+        assert len(extraction.fit_extractor(pages, out, boosting)) == n_trees
+
+
 def test_on_sample_data(spark, large_dir, extractor_dir):
     texts = jobs.page_texts(spark, large_dir, model_dir=extractor_dir)
     assert plan_of(texts).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(texts)
