@@ -5,7 +5,7 @@ symbol, from exact add-one counts. So the network has a fixed size, while the vo
 the corpus, and the probabilities of all words in a context add up to one.
 
 Training covers every token. Texts become symbols of two bytes each, which are dealt into shards by
-a hash. In each of a few rounds, tasks improve the model on their own shards, and Spark averages
+a hash. In each of a few cycles, tasks improve the model on their own shards, and Spark averages
 their changes (McDonald, Hall and Mann, 2010). The model does not depend on how rows are laid out.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from liftline.llm.lexicon import SLICE_BYTES, Lexicon, build_lexicon, word_count
 from liftline.llm.log_bilinear import Network, Trainer
 from liftline.runtime import collect_columns, materialize
 from liftline.schema import SEED, require_columns
+from liftline.sources.versioned import publish, published
+from liftline.sources.workspace import Workspace
 
 RESULTS = ("n_tokens", "n_known", "base_score", "score")
 
@@ -60,7 +62,7 @@ class Training:
     n_noise: int = 8
     batch_size: int = 8_192
     learning_rate: float = 0.1
-    n_rounds: int = 4
+    n_cycles: int = 4
     n_epochs: int = 1
     seed: int = SEED
 
@@ -75,6 +77,7 @@ class Training:
 class CorpusModel:
     """A stored table of all words' counts, its summary for tasks, and the trained network."""
 
+    training: Training
     counts: DataFrame
     lexicon: Lexicon
     network: Network
@@ -91,27 +94,49 @@ def fit_corpus_model(docs: DataFrame, training: Training = Training()) -> Corpus
     require_columns(docs, ["doc_id", "text"], "the documents")
     limit_batches(docs.sparkSession)
     counts = materialize(word_counts(docs, training.n_endings))
-    lexicon = build_lexicon(counts, training.n_listed, training.n_own, training.n_endings)
-    network = Network.of(lexicon.masses, training.n_classes, training.context, training.width)
+    lexicon, network = _fixed_parts(counts, training)
     parameters = network.start(np.random.default_rng(training.seed))
     encoded = materialize(docs.select("doc_id", _symbols(lexicon).alias("symbols")))
     # More shards finish sooner, but each then takes fewer steps. The root balances the two.
-    per_round = lexicon.n_tokens / training.n_rounds
-    balanced = 2 * math.sqrt(per_round / POOL_TOKENS)
-    n_shards = math.ceil(max(balanced, per_round / MAX_SHARD_TOKENS, 1))
-    n_pools = math.ceil(max(per_round / n_shards / POOL_TOKENS, 1))
-    for step in range(training.n_epochs * training.n_rounds):
-        epoch, part = divmod(step, training.n_rounds)
+    per_cycle = lexicon.n_tokens / training.n_cycles
+    balanced = 2 * math.sqrt(per_cycle / POOL_TOKENS)
+    n_shards = math.ceil(max(balanced, per_cycle / MAX_SHARD_TOKENS, 1))
+    n_pools = math.ceil(max(per_cycle / n_shards / POOL_TOKENS, 1))
+    for step in range(training.n_epochs * training.n_cycles):
+        epoch, part = divmod(step, training.n_cycles)
         draw = F.xxhash64(F.lit(training.seed + epoch), "doc_id", "symbols")
         dealt = (
             encoded.select("symbols", draw.alias("draw"))
-            .where(f"pmod(draw, {training.n_rounds}) = {part}")
+            .where(f"pmod(draw, {training.n_cycles}) = {part}")
             .withColumn("pool", F.expr(f"pmod(xxhash64(draw, 1), {n_pools})"))
             .repartitionById(n_shards, F.expr(f"int(pmod(xxhash64(draw), {n_shards}))"))
             .sortWithinPartitions("pool", "draw")
         )
-        parameters = _train_round(dealt, network, parameters, training, step)
-    return CorpusModel(counts, lexicon, network, parameters)
+        parameters = _train_cycle(dealt, network, parameters, training, step)
+    return CorpusModel(training, counts, lexicon, network, parameters)
+
+
+def save_corpus_model(model: CorpusModel, folder: Workspace) -> None:
+    """Store a model, to score other corpora with. It takes over from any that the folder has."""
+
+    def save(release: Workspace) -> None:
+        flat = pa.table({"position": np.arange(len(model.parameters)), "value": model.parameters})
+        release.write_table("parameters", folder.spark.createDataFrame(flat).coalesce(1))
+        release.write_table("counts", model.counts)
+        release.write_json("training.json", asdict(model.training))
+
+    publish(folder, save)
+
+
+def load_corpus_model(folder: Workspace) -> CorpusModel:
+    """The model that was last saved in a folder."""
+    release = published(folder)
+    training, counts = Training(**release.read_json("training.json")), release.read_table("counts")
+    lexicon, network = _fixed_parts(counts, training)
+    parameters = network.start(np.random.default_rng(training.seed))
+    stored = collect_columns(release.read_table("parameters"), "parameters", len(parameters))
+    parameters[stored["position"]] = stored["value"]
+    return CorpusModel(training, counts, lexicon, network, parameters)
 
 
 def score_documents(
@@ -148,6 +173,11 @@ def score_documents(
     )
 
 
+def _fixed_parts(counts: DataFrame, training: Training) -> tuple[Lexicon, Network]:
+    lexicon = build_lexicon(counts, training.n_listed, training.n_own, training.n_endings)
+    return lexicon, Network.of(lexicon.masses, training.n_classes, training.context, training.width)
+
+
 def _symbols(lexicon: Lexicon) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches, SLICE_BYTES):
@@ -158,7 +188,7 @@ def _symbols(lexicon: Lexicon) -> Column:
     return F.arrow_udf(encode, "binary")("text")
 
 
-def _train_round(
+def _train_cycle(
     dealt: DataFrame, network: Network, parameters: np.ndarray, training: Training, step: int
 ) -> np.ndarray:
     """The mean of the parameters that the partitions of ``dealt`` each arrive at."""

@@ -10,14 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from liftline.llm import jobs, jobs_sql
+from liftline.llm import jobs, jobs_sql, lm_scoring
 from liftline.llm.lm_scoring import Training, fit_corpus_model, score_documents
 from liftline.llm.log_bilinear import END, Network, Trainer
 from liftline.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import assert_matches_sql, settings, task_metrics
+from tests.support import assert_matches_sql, assert_same_rows, settings, task_metrics
 
-SMALL = Training(n_own=30, n_endings=8, n_classes=5, n_listed=60, batch_size=256, n_rounds=2)
+SMALL = Training(n_own=30, n_endings=8, n_classes=5, n_listed=60, batch_size=256, n_cycles=2)
 NETWORK = Network.of(np.arange(1, 13), n_classes=4, context=3, width=3)
 
 
@@ -125,6 +125,13 @@ def test_the_model_ignores_how_rows_are_laid_out(spark, model):
     assert np.array_equal(again.parameters, model.parameters)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, out):
+    lm_scoring.save_corpus_model(model, out)
+    docs = documents(spark, [counting(5), prose(500, "unseen")])
+    loaded = score_documents(docs, lm_scoring.load_corpus_model(out))
+    assert_same_rows(loaded.collect(), score_documents(docs, model).collect())
+
+
 def test_a_word_that_is_common_only_in_the_scored_texts_is_split(spark, model, tmp_path):
     text = "concat('unheard ', id, ' ', -id, 'x') AS text"
     docs = spark.range(0, 24_000, 1, 24).selectExpr("id AS doc_id", text)
@@ -139,7 +146,7 @@ def test_a_word_that_is_common_only_in_the_scored_texts_is_split(spark, model, t
 
 
 def test_a_model_of_no_documents_knows_no_word(spark):
-    blank = fit_corpus_model(documents(spark, []), replace(SMALL, n_rounds=1))
+    blank = fit_corpus_model(documents(spark, []), replace(SMALL, n_cycles=1))
     assert score_documents(documents(spark, []), blank).collect() == []
     (row,) = score_documents(documents(spark, ["two words"]), blank).collect()
     assert row == pytest.approx((0, 3, 0, 0, -3 * math.log10(1 + SMALL.n_endings)))
