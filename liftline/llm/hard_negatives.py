@@ -119,13 +119,14 @@ def _quantised(embeddings: DataFrame, is_anchor: Column | str, scale: int) -> Da
 
 
 def _grid(rows: DataFrame, mining: Mining) -> _Grid:
-    n_rows, n_anchors, width, largest = rows.selectExpr(
+    n_rows, n_anchors, width, largest, heaviest = rows.selectExpr(
         "count(*)",
         "count_if(is_anchor)",
         "greatest(max(size(vector)), 1)",
         "greatest(double(max(array_max(vector))), -double(min(array_min(vector))), 0)",
+        "nvl(max(IF(is_anchor, aggregate(vector, 0D, (sum, x) -> sum + abs(double(x))), 0)), 0)",
     ).first()
-    if width * largest**2 >= 2**62:
+    if largest * heaviest >= 2**63:
         raise ValueError("the components are too large for 64-bit scores; lower the scale")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_anchors * width / mining.shard_values), 1)
