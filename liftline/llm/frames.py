@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A table of short rows may be broadcast if it proves to have no more rows than this.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A row whose text is longer, such as one with a long list, counts as several short ones.
+SHORT_ROW_BYTES = 128
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has, in any letter case."""
@@ -51,7 +54,7 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 def stored_for_join(rows: DataFrame) -> DataFrame:
     """Compute one side of a join once, and have it broadcast if it proves small."""
     stored = materialize(rows)
-    return broadcast_if_small(stored, stored.count())
+    return broadcast_if_small(stored, _short_rows(stored))
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +78,7 @@ def with_lookup(rows: DataFrame, table: DataFrame, counts: DataFrame) -> DataFra
     twin, part, copy = (unused_name(rows, f"lookup_{stem}") for stem in ("key", "part", "copy"))
     stored = materialize(table.toDF(twin, value))
     same_key = F.col(key) == F.col(twin)
-    if is_small(stored.count()):
+    if is_small(_short_rows(stored)):
         return rows.join(F.broadcast(stored), same_key, "left").drop(twin)
 
     n_rows = counts.agg(F.sum("count")).first()[0] or 1
@@ -94,3 +97,8 @@ def with_lookup(rows: DataFrame, table: DataFrame, counts: DataFrame) -> DataFra
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _short_rows(table: DataFrame) -> int:
+    each = f"ceil(octet_length(string(struct(*))) / {SHORT_ROW_BYTES})"
+    return table.selectExpr(f"nvl(sum({each}), 0)").first()[0]
