@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             # Thousands of tiny queries never repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            # Nobody reads the plans that Spark would spell out after every stage.
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving time, and ranges that stay apart however small they are.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
