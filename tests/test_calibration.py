@@ -12,6 +12,7 @@ from liftline.plans import outputs, scoring
 from liftline.runtime import local_frame
 from liftline.schema import ARMS
 from liftline.sources.tables import read_table
+from liftline.sources.versioned import published
 from tests.support import settings
 
 SCORED = "treatment_flg int, target int, p_treatment double, p_control double"
@@ -79,7 +80,8 @@ def test_the_cohort_is_rescored_by_the_experiments_rates(spark, request, out, fo
     for *_, treated, control, uplift, recommendation in rows:
         assert uplift == (None if treated is None else pytest.approx(treated - control, abs=1e-9))
         assert recommendation == ("Include" if (uplift or 0) > 0 else "Exclude")
-    assert list(Path(out.path(outputs.CALIBRATED_SCORER)).glob("stages/*/forest_trees"))
+    scorer = published(out.folder(outputs.CALIBRATED_SCORER))
+    assert list(Path(scorer.root).glob("stages/*/forest_trees"))
 
 
 def test_no_customers_give_no_rows(spark, empty_dir):
