@@ -19,13 +19,14 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,6 @@ SHARDS_PER_BLOCK = 1_000
 
 _SHARD = "file string, n_documents long, n_tokens long, n_sequences long"
 _MANIFEST = f"shard int, {_SHARD}"
-_ORIGIN = "struct<path: string, part: long>"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, input_ids array<int>"
 _CHECKSUMS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -110,17 +110,18 @@ def write_token_files(
     encoder = once_per_worker(spark, lambda: make_encoder(definition, dtype))
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for origin, rows in groupby(_by_origin(batches), lambda batch: batch["origin"][:1]):
-            documents = _encode_documents(rows, encoder(), layout.end_id)
-            yield _write_shard(_pack(documents, layout), folder).append_column("origin", origin)
+        for (path, part), pieces in groupby(_by_origin(batches), itemgetter(0)):
+            documents = _encode_documents(map(itemgetter(1), pieces), encoder(), layout.end_id)
+            shard = _write_shard(_pack(documents, layout), folder)
+            yield shard.append_column("path", [path]).append_column("part", [part])
 
     rows = _in_order(docs, order)
-    written = materialize(rows.mapInArrow(write_shards, f"{_SHARD}, origin {_ORIGIN}"))
-    if not written.groupBy("origin").count().where("count > 1").isEmpty():
+    written = materialize(rows.mapInArrow(write_shards, f"{_SHARD}, path string, part long"))
+    if not written.groupBy("path", "part").count().where("count > 1").isEmpty():
         raise ValueError(_MIXED_UP)
     # Part numbers are padded to five digits only, so a longer name is a later file.
-    ranked = with_rank(written, [F.length("origin.path"), "origin"])
-    manifest = ranked.selectExpr("int(rank - 1) AS shard", *written.drop("origin").columns)
+    ranked = with_rank(written, [F.length("path"), "path", "part"])
+    manifest = ranked.selectExpr("int(rank - 1) AS shard", *written.drop("path", "part").columns)
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -202,34 +203,39 @@ class TokenShard:
 
 
 def _in_order(docs: DataFrame, order: Sequence[str | Column] | None) -> DataFrame:
-    """Ids and texts with their ``origin``, a file split or partition, and their ``row`` in it."""
-    origin, row = F.struct(F.lit(""), F.spark_partition_id()), F.monotonically_increasing_id()
+    """Ids and texts and, if their stored order counts, their file, split and row in the file."""
+    columns = [F.col("doc_id").cast("long"), "text"]
     if order is not None:
-        docs = docs.orderBy(*map(F.asc_nulls_last, order), F.xxhash64("text"))
-    else:
-        # Spark reads files by size and not by name, so their partitions say nothing about order.
-        with suppress(AnalysisException):
-            place = docs.metadataColumn("_metadata")
-            origin, row = F.struct(place.file_path, place.file_block_start), place.row_index
-    placed = (origin.cast(_ORIGIN).alias("origin"), row.alias("row"))
-    return docs.select(F.col("doc_id").cast("long"), "text", *placed)
-
-
-def _by_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches where the origin changes, and fail unless each origin's rows are in sequence."""
+        return docs.orderBy(*map(F.asc_nulls_last, order), F.xxhash64("text")).select(*columns)
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return docs.select(*columns)
+    # Spark reads files by size and not by name, so their partitions say nothing about order.
+    fields = ("file_path", "file_block_start", "row_index")
+    return docs.select(*columns, *(place[name].alias(name) for name in fields))
+
+
+def _by_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Rows with the file split that they come from, or else with their partition.
+
+    Fails unless each split's rows come together and in sequence.
+    """
     seen, current, last_row = set(), None, -1
     for batch in batches:
-        paths, parts = batch["origin"].flatten()
-        numbers = parts.to_numpy() * len(batch) + paths.dictionary_encode().indices.to_numpy()
-        for start, end in runs(numbers):
-            origin = (paths[start].as_py(), parts[start].as_py())
-            rows = batch["row"][start:end].to_numpy()
+        if "row_index" not in batch.schema.names:
+            yield ("", TaskContext.get().partitionId()), batch
+            continue
+        paths, parts = batch["file_path"], batch["file_block_start"].to_numpy()
+        for start, end in runs(parts * len(batch) + paths.dictionary_encode().indices.to_numpy()):
+            origin = (paths[start].as_py(), int(parts[start]))
+            rows = batch["row_index"][start:end].to_numpy()
             goes_back = rows[0] < last_row if origin == current else origin in seen
             if goes_back or (np.diff(rows) < 0).any():
                 raise ValueError(_MIXED_UP)
             seen.add(origin)
             current, last_row = origin, rows[-1]
-            yield batch[start:end]
+            yield origin, batch[start:end]
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
