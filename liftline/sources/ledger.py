@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,17 +13,24 @@ from pyspark.sql.types import StructType
 
 from liftline.functions.times import time_literal
 from liftline.operators.combine import unseen_rows
-from liftline.runtime import MAX_SUMMARY_ROWS, materialize
+from liftline.runtime import MAX_SUMMARY_ROWS, local_frame, materialize
+from liftline.sources import files
+from liftline.sources.versioned import first_to_merge
 from liftline.sources.workspace import Workspace
 
+# A ledger has at most this many batches, however often it is extended.
+MAX_BATCHES = 8
+
 _UNDATED = "undated"
+_DAY_PREFIX = "day="
 
 
 @dataclass(frozen=True)
 class Ledger:
     """The rows in some ``batches`` of a folder. Whoever commits a list of batches owns the ledger.
 
-    With a ``time`` column, batches are partitioned by day, and only the days in question are read.
+    With a ``time`` column, batches are partitioned by day, and only the files of the days in
+    question are listed and read. No batch is ever changed, so earlier ledgers stay readable.
     """
 
     folder: Workspace
@@ -33,39 +40,68 @@ class Ledger:
 
     def extended(self, entries: DataFrame) -> Ledger:
         """This ledger and one more batch, with those of the distinct entries that are new."""
-        if self.batches:
+        earlier = self._with_room()
+        if earlier.batches:
             entries = materialize(entries)
-            entries = unseen_rows(entries, self._read(self._on_days_of(entries)))
-        batch = f"batch={uuid.uuid4().hex}"
-        if self.time:
-            by_day = entries.withColumn("day", _day(self.time)).hint("rebalance", "day")
-            by_day.write.partitionBy("day").parquet(self.folder.path(batch))
-        else:
-            entries.write.parquet(self.folder.path(batch))
-        return replace(self, batches=[*self.batches, batch])
+            entries = unseen_rows(entries, earlier._on_days_of(entries))
+        return replace(self, batches=[*earlier.batches, self._write(entries)])
 
     def newest(self) -> DataFrame:
         """The rows of the last batch."""
-        return replace(self, batches=self.batches[-1:])._read(F.lit(True))
+        return self._read(self.batches[-1:])
 
     def between(self, after: datetime | None, until: datetime | None) -> DataFrame:
         """The rows dated after one time and up to another; none if either is missing."""
+        if after is None or until is None:
+            return self._read([])
+        on_those_days = self._on_days(lambda day: str(after.date()) <= day <= str(until.date()))
         start, end = time_literal(after), time_literal(until)
-        on_those_days = self._read(F.col("day").between(_day(start), _day(end)))
         return on_those_days.where(f"{self.time} > {start} AND {self.time} <= {end}")
 
-    def _on_days_of(self, entries: DataFrame) -> Column:
+    def superseded(self) -> list[str]:
+        """The folder's other batches: those merged since, and those that stopped jobs left."""
+        names = files.list_names(self.folder.spark, self.folder.root)
+        return [self.folder.path(name) for name in names if name not in self.batches]
+
+    def _with_room(self) -> Ledger:
+        """The same rows, with the latest batches merged if there is no room for another."""
+        if len(self.batches) < MAX_BATCHES:
+            return self
+        start = first_to_merge(self.folder, self.batches)
+        merged = self._write(self._read(self.batches[start:]))
+        return replace(self, batches=[*self.batches[:start], merged])
+
+    def _write(self, rows: DataFrame) -> str:
+        batch = f"batch={uuid.uuid4().hex}"
+        if self.time:
+            by_day = rows.withColumn("day", _day(self.time)).hint("rebalance", "day")
+            by_day.write.partitionBy("day").parquet(self.folder.path(batch))
+        else:
+            rows.write.parquet(self.folder.path(batch))
+        return batch
+
+    def _on_days_of(self, entries: DataFrame) -> DataFrame:
         if self.time:
-            days = entries.select(_day(self.time)).distinct().take(MAX_SUMMARY_ROWS + 1)
-            if len(days) <= MAX_SUMMARY_ROWS:
-                return F.col("day").isin([day for (day,) in days])
-        return F.lit(True)
-
-    def _read(self, condition: Column) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", "string").add("day", "string")
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.root)
-        stored = reader.parquet(*map(self.folder.path, self.batches))
-        return stored.where(condition).select(*self.schema.names)
+            found = entries.select(_day(self.time)).distinct().take(MAX_SUMMARY_ROWS + 1)
+            if len(found) <= MAX_SUMMARY_ROWS:
+                days = {day for (day,) in found}
+                return self._on_days(lambda day: day in days)
+        return self._read(self.batches)
+
+    def _on_days(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        wanted = [
+            f"{batch}/{name}"
+            for batch in self.batches
+            for name in files.list_names(self.folder.spark, self.folder.path(batch))
+            if name.startswith(_DAY_PREFIX) and is_wanted(name.removeprefix(_DAY_PREFIX))
+        ]
+        return self._read(wanted)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return local_frame(self.folder.spark, [], self.schema)
+        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.folder.path, names))
 
 
 def _day(moment: str) -> Column:

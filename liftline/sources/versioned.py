@@ -78,6 +78,13 @@ def published(folder: Workspace) -> Workspace:
     return folder.folder(current["release"]) if current else folder
 
 
+def first_to_merge(folder: Workspace, layers: Sequence[str]) -> int:
+    """Of two or more subfolders, the oldest that is due for a rewrite, or else the last but one."""
+    sizes = [files.size(folder.spark, folder.path(name)) for name in layers]
+    due = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= REWRITE_SHARE * size)
+    return min([*due, len(layers) - 2])
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The table in ``folder``, with one row per value of the ``key`` columns."""
@@ -119,7 +126,7 @@ class VersionedTable:
         schema = _widened(StructType.fromJson(latest["schema"]) if latest else rows.schema, rows)
         layers = [*(latest["layers"] if latest else []), self.stage("rows", rows)]
         if len(layers) > MAX_LAYERS:
-            start = self._first_to_merge(layers)
+            start = first_to_merge(self.folder, layers)
             merged = self._overlay(*self._open(layers[start:], schema))
             layers[start:] = [self.stage("rows", merged)]
         self._commit(latest, layers, schema, notes)
@@ -153,12 +160,6 @@ class VersionedTable:
         newest = ranked.where("_age = 1").drop("_age") if len(changes) > 1 else changes[0]
         return join_null_safe(base, stacked.select(*self.key), self.key, "anti").unionByName(newest)
 
-    def _first_to_merge(self, layers: Sequence[str]) -> int:
-        """The oldest folder that is due for a rewrite, or else the last but one."""
-        sizes = [files.size(self.folder.spark, self.folder.path(name)) for name in layers]
-        due = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= REWRITE_SHARE * size)
-        return min([*due, len(layers) - 2])
-
     def _latest(self) -> dict[str, Any] | None:
         return VersionLog(self.folder).latest()
 

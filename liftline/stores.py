@@ -11,6 +11,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from liftline.functions.expressions import derive
 from liftline.functions.times import time_literal
@@ -27,12 +28,24 @@ from liftline.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 
-class LifetimeStore:
-    """Every customer's lifetime features. A merge writes only the customers that it changes."""
+class _Store:
+    """A table with one row per customer, whose notes list the batches of its ledgers."""
 
     def __init__(self, folder: Workspace) -> None:
         self._table = VersionedTable(folder, ["client_id"])
 
+    def superseded(self) -> list[str]:
+        """The table and ledger folders that are no longer read. Clear them while no job runs."""
+        folder, notes = self._table.folder, self._table.notes()
+        unused = self._table.superseded()
+        for name in ("receipts", "pairs"):
+            unused += Ledger(folder.folder(name), StructType(), notes.get(name, ())).superseded()
+        return unused
+
+
+class LifetimeStore(_Store):
+    """Every customer's lifetime features. A merge writes only the customers that it changes."""
+
     def read(self) -> DataFrame:
         """The table, with what the latest shard did to each row as ``merge_action``."""
         latest = len(self._table.notes().get("shards", []))
@@ -58,7 +71,7 @@ class LifetimeStore:
         table.upsert(rows, shards=shards, receipts=ledger.batches)
 
 
-class FeatureStore:
+class FeatureStore(_Store):
     """The customer feature table, kept equal to a rebuild from all shards applied so far.
 
     The store holds each customer's totals, ledgers of counted receipts and customer-product pairs,
@@ -66,9 +79,6 @@ class FeatureStore:
     it was counted, so a reclassified catalogue calls for a new store.
     """
 
-    def __init__(self, folder: Workspace) -> None:
-        self._table = VersionedTable(folder, ["client_id"])
-
     def read(self) -> DataFrame:
         """The feature table, with its ``cutoff`` in every row."""
         return self._table.read()
