@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.functions.expressions import named, quoted
+from liftline.functions.expressions import derive, named, over, quoted
 from liftline.llm.batches import flat_bytes, limit_batches, runs, text_slices
-from liftline.llm.frames import unused_name
+from liftline.llm.frames import split_by_keys, unused_name
 from liftline.llm.lexicon import SLICE_BYTES, Lexicon, build_lexicon, word_counts
 from liftline.llm.log_bilinear import Network, Trainer
 from liftline.runtime import collect_columns, materialize
@@ -38,6 +38,9 @@ RESULTS = ("n_tokens", "n_known", "base_score", "score")
 POOL_TOKENS = 1 << 20
 MAX_SHARD_TOKENS = 1 << 24
 
+# Equal rows hash alike, so they are numbered once they would fill this share of a pool.
+_MAX_REPEATED_SHARE = 1 / 16
+
 # The examples that share one draw of noise.
 NOISE_GROUP = 128
 
@@ -87,16 +90,16 @@ class CorpusModel:
 def fit_corpus_model(docs: DataFrame, training: Training = Training()) -> CorpusModel:
     """Learn from every token of every ``text``: its words, and one token for its end.
 
-    A null text counts as empty, a long one whole, and a repeated row each time. ``doc_id`` only
-    spreads copies of a text over the shards, and may be null or tie. Other columns are ignored.
-    An empty table gives a model that knows no word.
+    A null text counts as empty, a long one whole, and a repeated row each time. ``doc_id`` may be
+    null or tie, and a much-copied text is spread over the shards even then. Other columns are
+    ignored. An empty table gives a model that knows no word.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     limit_batches(docs.sparkSession)
     counts = materialize(word_counts(docs, training.n_endings))
     lexicon, network = _fixed_parts(counts, training)
     parameters = network.start(np.random.default_rng(training.seed))
-    encoded = materialize(docs.select("doc_id", _symbols(lexicon).alias("symbols")))
+    encoded = _number_copies(materialize(docs.select("doc_id", _symbols(lexicon).alias("symbols"))))
     # More shards finish sooner, but each then takes fewer steps. The root balances the two.
     per_cycle = lexicon.n_tokens / training.n_cycles
     balanced = 2 * math.sqrt(per_cycle / POOL_TOKENS)
@@ -104,7 +107,7 @@ def fit_corpus_model(docs: DataFrame, training: Training = Training()) -> Corpus
     n_pools = math.ceil(max(per_cycle / n_shards / POOL_TOKENS, 1))
     for step in range(training.n_epochs * training.n_cycles):
         epoch, part = divmod(step, training.n_cycles)
-        draw = F.xxhash64(F.lit(training.seed + epoch), "doc_id", "symbols")
+        draw = F.xxhash64(F.lit(training.seed + epoch), "doc_id", "symbols", "copy")
         dealt = (
             encoded.select("symbols", draw.alias("draw"))
             .where(f"pmod(draw, {training.n_cycles}) = {part}")
@@ -188,6 +191,26 @@ def _symbols(lexicon: Lexicon) -> Column:
     return F.arrow_udf(encode, "binary")("text")
 
 
+def _number_copies(encoded: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts from 1 within each large group of equal rows, and is else null.
+
+    Each stored partition numbers its own share of a group, so no task gets the whole.
+    """
+    keyed = derive(encoded, key="xxhash64(doc_id, symbols)", part="spark_partition_id()")
+    sizes = named(n="count(*)", n_tokens="sum(length(symbols) DIV 2)")
+    is_large = f"n > 1 AND n_tokens > {_MAX_REPEATED_SHARE * POOL_TOKENS}"
+    large = materialize(keyed.groupBy("key").agg(*sizes).where(is_large).select("key"))
+    if large.isEmpty():
+        return derive(encoded, copy="bigint(NULL)")
+    suspects, others = split_by_keys(keyed, large)
+    shares = suspects.groupBy("key", "part").count().join(large.hint("merge"), "key", "semi")
+    starts = derive(shares, before=f"sum(count) {over(['key'], 'part')} - count").hint("merge")
+    placed = suspects.join(starts, ["key", "part"], "left")
+    numbered = derive(placed, copy=f"before + row_number() {over(['key', 'part'], 'key')}")
+    everything = numbered.unionByName(others, allowMissingColumns=True)
+    return materialize(everything.select(*encoded.columns, "copy"))
+
+
 def _train_cycle(
     dealt: DataFrame, network: Network, parameters: np.ndarray, training: Training, step: int
 ) -> np.ndarray:

@@ -125,6 +125,25 @@ def test_the_model_ignores_how_rows_are_laid_out(spark, model):
     assert np.array_equal(again.parameters, model.parameters)
 
 
+def test_a_row_repeated_throughout_is_shared_out_alike_in_any_layout(spark, monkeypatch):
+    def pools_of(n_partitions):
+        def record(dealt, network, parameters, *_):
+            rows = dealt.selectExpr("spark_partition_id() AS shard", "pool", "draw").collect()
+            cycles.append(rows)
+            return parameters
+
+        cycles = []
+        monkeypatch.setattr(lm_scoring, "_train_cycle", record)
+        ids = spark.range(0, 3_000, 1, n_partitions).selectExpr("IF(id % 3 = 0, id, NULL) doc_id")
+        fit_corpus_model(ids.selectExpr("*", f"'{counting(0)}' AS text"), SMALL)
+        return [(step, *row) for step, rows in enumerate(cycles) for row in rows]
+
+    monkeypatch.setattr(lm_scoring, "POOL_TOKENS", 4_000)
+    dealt = pools_of(7)
+    assert len(set(dealt)) == len(dealt) == 3_000 and dealt == pools_of(2)
+    assert 31 * max(Counter(row[:3] for row in dealt).values()) < 1.5 * lm_scoring.POOL_TOKENS
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, out):
     lm_scoring.save_corpus_model(model, out)
     docs = documents(spark, [counting(5), prose(500, "unseen")])
