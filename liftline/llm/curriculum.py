@@ -70,6 +70,12 @@ def with_curriculum(docs: DataFrame, mix: Mix) -> DataFrame:
     return with_fields(planned, F.col(plan)).drop(plan)
 
 
+def training_plan(docs: DataFrame, mix: Mix) -> DataFrame:
+    """``doc_id`` and the results of ``with_curriculum`` alone, for which texts are read once."""
+    planned, plan = _plan(docs, mix, ids_only=True)
+    return planned.select("doc_id", f"{plan}.*")
+
+
 def in_training_order(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row, unchanged, once per reading in ``with_curriculum``, range-sorted by position.
 
@@ -97,7 +103,7 @@ def capped_targets(
     return targets
 
 
-def _plan(docs: DataFrame, mix: Mix) -> tuple[DataFrame, str]:
+def _plan(docs: DataFrame, mix: Mix, ids_only: bool = False) -> tuple[DataFrame, str]:
     """The documents with the results of ``with_curriculum`` in one new column, and its name."""
     require_columns(docs, ["doc_id", "text", "source"], "the documents")
     size, draw, bucket, middle, plan = (
@@ -111,6 +117,8 @@ def _plan(docs: DataFrame, mix: Mix) -> tuple[DataFrame, str]:
         .withColumn(draw, F.xxhash64(F.lit(mix.seed), "doc_id", "text"))
         .withColumn(bucket, F.expr(key))
     )
+    if ids_only:
+        queued = materialize(queued.select("doc_id", size, draw, bucket))
     buckets = materialize(queued.groupBy(bucket).agg(F.sum(size)).toDF("bucket", "size"))
     per_bucket, total_rate = _bucket_plans(buckets, mix)
     so_far = Window.partitionBy(bucket).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)

@@ -91,7 +91,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the standard mix takes from each document, and when training reads it."""
-    planned = curriculum.with_curriculum(read_table(spark, data_dir, "documents"), STANDARD_MIX)
+    planned = curriculum.training_plan(read_table(spark, data_dir, "documents"), STANDARD_MIX)
     taken = (F.col("size") * F.size("positions")).alias("taken")
     mixed = planned.select("doc_id", "size", "source_size", "target", taken, "positions")
     return mixed.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")

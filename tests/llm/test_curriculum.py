@@ -6,9 +6,15 @@ import numpy as np
 import pytest
 
 from liftline.llm import jobs
-from liftline.llm.curriculum import Mix, capped_targets, in_training_order, with_curriculum
+from liftline.llm.curriculum import (
+    Mix,
+    capped_targets,
+    in_training_order,
+    training_plan,
+    with_curriculum,
+)
 from liftline.runtime import local_frame
-from tests.llm.corpus import DOCUMENTS, documents, plan_of
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, plan_of
 from tests.support import settings, sql_rows
 
 
@@ -79,6 +85,17 @@ def test_null_sources_come_last_and_empty_ones_give_nothing(spark):
     assert {row.source: row.target for row in mixed} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("n_copies", [0, 3])
+def test_the_plan_alone_is_the_same_and_does_not_read_texts_again(spark, out, n_copies):
+    rows = [(i % 5 or None, t, None, "ab"[: i % 3] or None, None) for i, t in enumerate(ODD_TEXTS)]
+    odd = local_frame(spark, rows * n_copies, DOCUMENTS).selectExpr("*", "1 size", "2 _plan")
+    docs = out.write_table("documents", odd)
+    alone = training_plan(docs, jobs.STANDARD_MIX)
+    expected = with_curriculum(docs, jobs.STANDARD_MIX).select(*alone.columns)
+    assert sorted(alone.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    assert alone.inputFiles() == []
+
+
 def test_one_source_is_spread_over_all_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         planned = with_curriculum(documents(spark, ["w"] * 4_000), Mix({"web": [1]}))
