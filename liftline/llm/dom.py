@@ -138,7 +138,8 @@ class Nodes(NamedTuple):
     attributes say something. Runs of text with the same ``block`` number make up one block.
 
     An element's tag gives its ``marks`` and heading ``level``, and its names further marks
-    ``by_class`` and ``by_id``. Elements of one tag and class have the same ``shape``.
+    ``by_class`` and ``by_id``. Elements of one tag and class have the same ``shape``, and an
+    element's ``anchor`` is the ``slug`` of its id.
     """
 
     parent: np.ndarray
@@ -150,6 +151,7 @@ class Nodes(NamedTuple):
     by_id: np.ndarray
     shape: np.ndarray
     level: np.ndarray
+    anchor: np.ndarray
     texts: list[str]
 
 
@@ -158,7 +160,12 @@ def parse(pages: Iterable[str]) -> Nodes:
     builder = _Builder()
     for html in pages:
         builder.add_page(html)
-    return Nodes(*np.array(builder.rows, np.int64).reshape(-1, 9).T, builder.texts)
+    return Nodes(*np.array(builder.rows, np.int64).reshape(-1, 10).T, builder.texts)
+
+
+def slug(text: str) -> int:
+    """A hash of a text's letters, which a heading shares with an id that was made from it."""
+    return crc32("".join(filter(str.isalpha, text.lower())).encode())
 
 
 class _Traits(NamedTuple):
@@ -166,6 +173,7 @@ class _Traits(NamedTuple):
     by_id: int = 0
     shape: int = 0
     level: int = 0
+    anchor: int = 0
 
 
 class _Open(NamedTuple):
@@ -289,7 +297,7 @@ def _describe(element: tuple[str, str]) -> tuple[int, _Traits, bool]:
     """The marks and traits that a tag and its attributes give, and whether they hide it."""
     tag, attributes = element
     marks = _TAG_MARKS.get(tag, 0) if tag in _BLOCKS else Mark.INLINE.value
-    by_class, by_id, kind, is_hidden = 0, 0, [tag], False
+    by_class, by_id, anchor, kind, is_hidden = 0, 0, 0, [tag], False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _CLASS_LIKE:
@@ -299,9 +307,10 @@ def _describe(element: tuple[str, str]) -> tuple[int, _Traits, bool]:
             marks |= Mark.HAS_ID.value
             # An id is often made from a heading, so it takes both signs to be plain.
             by_id |= _marks_of_name(_words(value), all)
+            anchor = slug(value) if name == "id" else anchor
         is_hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
     shape = crc32(" ".join(kind).encode())
-    return marks, _Traits(by_class, by_id, shape, _LEVELS.get(tag, 0)), is_hidden
+    return marks, _Traits(by_class, by_id, shape, _LEVELS.get(tag, 0), anchor), is_hidden
 
 
 def _words(name: str) -> list[str]:

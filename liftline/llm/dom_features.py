@@ -8,7 +8,7 @@ from itertools import groupby
 import numpy as np
 
 from liftline.llm.batches import runs
-from liftline.llm.dom import Mark, Nodes
+from liftline.llm.dom import Mark, Nodes, slug
 
 _FURNITURE = int(
     Mark.MENU
@@ -22,6 +22,10 @@ _FURNITURE = int(
 )
 _BODY = int(Mark.ARTICLE | Mark.MAIN | Mark.CONTENT)
 _TITLE = int(Mark.HEADLINE | Mark.HEADING)
+_PASSAGE = int(_TITLE | Mark.PARAGRAPH | Mark.LIST | Mark.TABLE)
+
+# Furniture that is usually titled with its own name, as in "Comments".
+_SELF_TITLED = int(Mark.COMMENT | Mark.ADVERT)
 
 # Text that is shorter and stands outside of paragraphs, lists and tables may be a reader's name.
 _BYLINE_CHARS = 50
@@ -44,8 +48,10 @@ class Forest:
         self.marks = nodes.marks
         self.title_level = self._title_levels()
         doubts_class, doubts_id = self._doubted_names()
-        self.doubted = nodes.by_class * doubts_class | nodes.by_id * doubts_id
-        self.marks = nodes.marks | nodes.by_class * ~doubts_class | nodes.by_id * ~doubts_id
+        self.by_id = nodes.by_id * ~(doubts_id & self._has_generated_id())
+        self.doubted = nodes.by_class * doubts_class | self.by_id * doubts_id
+        by_tag = nodes.marks & ~(int(Mark.INLINE) * self._is_inline_box())
+        self.marks = by_tag | nodes.by_class * ~doubts_class | self.by_id * ~doubts_id
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """Each node's sum over itself and its descendants."""
@@ -130,11 +136,29 @@ class Forest:
 
     def _title_levels(self) -> np.ndarray:
         """For an element that starts with a heading and goes on after it, that heading's level."""
-        filled = np.where(self.own_chars > 0, self.index, len(self.index) - 1)
-        first_run = np.minimum.accumulate(filled[::-1])[::-1]
         level = self.above(self.nodes.level).astype(np.int64)
         goes_on = self.below(self.own_chars) > self.below(self.own_chars * (level > 0))
-        return level[first_run] * (goes_on & ~self.is_root)
+        return level[self._first_runs()] * (goes_on & ~self.is_root)
+
+    def _first_runs(self) -> np.ndarray:
+        filled = np.where(self.own_chars > 0, self.index, len(self.index) - 1)
+        return np.minimum.accumulate(filled[::-1])[::-1]
+
+    def _has_generated_id(self) -> np.ndarray:
+        """The sections whose id only repeats their heading, as that of a sibling does too."""
+        nodes, repeats = self.nodes, np.zeros(len(self.index), bool)
+        anchored = np.flatnonzero((self.title_level > 0) & (nodes.anchor > 0))
+        headings = [slug(nodes.texts[run]) for run in self._first_runs()[anchored]]
+        repeats[anchored] = nodes.anchor[anchored] == headings
+        is_label = (nodes.by_id & _SELF_TITLED > 0) & (nodes.by_id & int(Mark.PLAIN) > 0)
+        return repeats & ~is_label & (self._of_peers(repeats & (nodes.by_id == 0)) > 0)
+
+    def _is_inline_box(self) -> np.ndarray:
+        """The inline elements with a class of furniture that stand apart from any other text."""
+        nodes, per_block = self.nodes, np.bincount(self.nodes.block, self.own_chars)
+        is_named = (nodes.by_class & _FURNITURE > 0) & (nodes.by_class & int(Mark.PLAIN) > 0)
+        is_alone = self.below(self.own_chars) >= per_block[nodes.block]
+        return self.has(Mark.INLINE) & is_named & is_alone & (self.above(self.has(_PASSAGE)) == 0)
 
     def _of_peers(self, values: np.ndarray, by_shape: bool = False) -> np.ndarray:
         """Each titled element's sum over its other siblings that are titled at the same level."""
@@ -152,7 +176,7 @@ class Forest:
         stated = nodes.marks | nodes.by_class * plain_class | nodes.by_id * plain_id
         is_furniture = stated & _FURNITURE > 0
         own = partial(self._below_outside, is_furniture)
-        is_loose = self.above(has(_TITLE | Mark.PARAGRAPH | Mark.LIST | Mark.TABLE)) == 0
+        is_loose = self.above(has(_PASSAGE)) == 0
         is_byline = is_loose & (own_chars > 0) & (own_chars < _BYLINE_CHARS)
         in_title = self.above(has(Mark.HEADING)) > 0
         is_prose = 2 * own(nodes.link_chars * ~in_title) < own(own_chars * ~in_title)
@@ -243,7 +267,7 @@ class Forest:
         is_doubted, is_plain = self.doubted > 0, self.doubted & int(Mark.PLAIN) > 0
         trusted = free * (self.above(is_doubted) == 0)
         is_last = is_doubted & (self.before(trusted) == self.below(trusted)[self.root])
-        by_id = self.nodes.by_id > 0
+        by_id = self.by_id > 0
         return {
             "in_named_by_id": self.above(by_id),
             "in_doubted": self.above(is_doubted),

@@ -74,10 +74,11 @@ class _Site:
         )
         self._heading_class = ' class="section-header"' if self._chance(0.05) else ""
         self._links_headings = self._chance(0.08)
+        self._abridges_ids = self._chance(0.7)
 
     def page(self) -> str:
-        if self._chance(0.05):
-            return self._article()
+        if self._chance(0.1):
+            return self._article(is_bare=self._chance(0.5))
         column = self._article() + self._some(0.3, self._links, self._comments, self._form)
         if self._chance(0.4):
             is_semantic = self._chance(self._semantic)
@@ -88,7 +89,7 @@ class _Site:
         body = self._wrap(top + self._wrap(column.join(sides)) + bottom)
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
 
-    def _article(self) -> str:
+    def _article(self, is_bare: bool = False) -> str:
         level = self._random.choice((1,) * 8 + (2, 0))
         head = self._main(f"h{level}", self._words(1, 12)) if level else ""
         is_framed = level and self._chance(0.3)
@@ -107,7 +108,7 @@ class _Site:
             parts = self._passages(1.4)
         tail = self._some(0.1 * self._telling, self._comments, self._footer, self._notice)
         body = self._wrap(parts, "text") + tail
-        if self._chance(0.08 * self._telling):
+        if is_bare or self._chance(0.08 * self._telling):
             return head + body
         if not has_lead and self._chance(0.15):
             return f"<div>{head}{self._box(Mark.CONTENT, body)}</div>"
@@ -117,9 +118,10 @@ class _Site:
         return "".join(self._section(level) + self._interruption() for _ in range(n_sections))
 
     def _section(self, level: int) -> str:
-        title = self._topic(0.3)
+        topic = self._topic(0.3)
+        title = f"{topic} {self._words(1, 2)}" if self._abridges_ids else topic
         self.main_blocks.append(title)
-        ids = {self._anchor: f' id="{title.replace(" ", "-")}"'}
+        ids = {self._anchor: f' id="{topic.replace(" ", "-")}"'}
         text = f'<a href="#">{title}</a>' if self._links_headings else title
         text = _element("span", text, ids.get("span", ""))
         heading = _element(f"h{level}", text, ids.get("heading", "") + self._heading_class)
@@ -158,8 +160,7 @@ class _Site:
             term = self._main("dt", self._words(1, 3))
             return _element("dl", term + self._main("dd", self._prose(2.5)))
         if kind == "table":
-            rows = ([self._main("td", self._words(1, 4)) for _ in "ab"] for _ in range(n_parts))
-            return _element("table", "".join(_element("tr", "".join(row)) for row in rows))
+            return self._table(n_parts)
         if kind == "pre":
             return f'<div class="highlight">{self._main("pre", self._words(2, 30))}</div>'
         if kind == "figure":
@@ -168,6 +169,17 @@ class _Site:
             return self._named_passage(n_parts)
         return self._main(kind, self._words(1, 8) if kind in ("h2", "h3") else self._prose(3.4))
 
+    def _table(self, n_rows: int) -> str:
+        """A table of two columns, one of which may consist of links."""
+        linked = self._random.choice((0, 0, 1, None, None))
+
+        def cell(column: int) -> str:
+            if column == linked:
+                return _element("td", self._main("a", self._words(1, 4), ' href="/"'))
+            return self._main("td", self._words(1, 4))
+
+        return _element("table", "".join(_element("tr", cell(0) + cell(1)) for _ in range(n_rows)))
+
     def _named_passage(self, n_paragraphs: int) -> str:
         """Part of an article that is named after its subject, in words that layouts use too."""
         words = [self._random.choice(" ".join(EVERYDAY_WORDS.values()).split())]

@@ -24,6 +24,17 @@ ONE_TOPIC = {
     "highlighted code": '<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>',
     "a class from a heading": '<div class="related-work"><h3>Related work</h3><p>{}</p></div>',
 }
+ENDINGS = {
+    "a table of figures": "<table>" + "<tr><td>2020<td>12<td>3%</tr>" * 200 + "</table>",
+    "a table with a column of links": (
+        "<table>" + '<tr><td><a href="/">Paris</a><td>A large city on a river</tr>' * 6 + "</table>"
+    ),
+    "a list of short items": "<h2>Ingredients</h2><ul>" + "<li>2 eggs</li>" * 12 + "</ul>",
+    "a paragraph that is one link": '<p><a href="/">The full report of the commission</a></p>',
+    "a dialogue": "<p>“Yes.”</p><p>“No.”</p>" * 10,
+    "an advert in an inline element": '<ins class="adsbygoogle">[Buy now]</ins>',
+    "a consent banner": '<div id="consent-banner"><p>[{}]</p><button>[OK]</button></div>',
+}
 FRAMES = {
     "article": "<article>|</article>",
     "main": f"<nav>{LINKS}</nav><main>|</main><footer>[Legal]</footer>",
@@ -49,6 +60,21 @@ TEMPLATES = {
         name: f"<article><h1>A headline</h1><p>{{}}</p>{part}<p>{{}}</p></article>"
         for name, part in ONE_TOPIC.items()
     },
+    **{
+        f"{what} at the end of {name}": frame.replace(
+            "|", f"<h1>A headline</h1><p>{{}}</p><p>{{}}</p>{ending}"
+        )
+        for what, ending in ENDINGS.items()
+        for name, frame in FRAMES.items()
+    },
+    **{
+        f"anchored sections and then {label}": (
+            "<article><h1>A guide</h1>"
+            + sections("<section id=@><h2>#</h2><p>{}</p></section>", TOPICS[:2])
+            + sections("<section id=@><h2>[#]</h2><p>[{}]</p></section>", [label])
+        )
+        for label in ("comments", "advertisement")
+    },
     "a paper that ends with its discussion": (
         '<header><a href="/">[Journal]</a></header><article><h1>A study</h1>'
         f"{sections('<section id=@><h2>#</h2><p>{}</p><p>{}</p></section>', TOPICS[:5])}</article>"

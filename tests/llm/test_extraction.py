@@ -13,10 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from liftline.llm import extraction, jobs, page_layouts
-from liftline.llm.dom import EVERYDAY_WORDS, JARGON, parse
+from liftline.llm.dom import EVERYDAY_WORDS, JARGON, Mark, parse
 from liftline.llm.dom_features import Forest
 from liftline.runtime import local_frame
-from tests.llm.articles import TEMPLATES, page_and_article
+from tests.llm.articles import TEMPLATES, page_and_article, sections
 from tests.llm.corpus import PAGES, by_id, plan_of, prose
 from tests.support import sql_rows
 
@@ -134,6 +134,18 @@ def test_no_word_of_a_layout_in_an_id_deletes_a_part_of_an_article(spark, extrac
     assert [text.split("\n") for text in texts] == [blocks for _, blocks in cases]
 
 
+def test_a_last_section_stays_if_its_id_was_made_from_its_heading(spark, extractor):
+    topics = [names for mark, names in JARGON.items() if mark not in Mark.COMMENT | Mark.ADVERT]
+    frame = "<section id=@><h2>#</h2><p>{}</p></section>"
+    cases = [
+        page_and_article(f"<article><h1>A guide</h1>{sections(frame, ['basic-usage', word])}")
+        for word in " ".join([*topics, *EVERYDAY_WORDS.values()]).split()
+    ]
+    table = local_frame(spark, [(i, None, page) for i, (page, _) in enumerate(cases)], PAGES)
+    texts = by_id(extraction.with_main_text(table, extractor), "text")
+    assert [text.split("\n") for text in texts] == [blocks for _, blocks in cases]
+
+
 def test_held_out_layouts(spark, extractor):
     pages = extraction.with_main_text(page_layouts.labelled_pages(spark, 300, seed=7), extractor)
     pairs = [(set(row.text.split("\n")), set(row.main_text.split("\n"))) for row in pages.collect()]
