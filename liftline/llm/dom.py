@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from enum import IntFlag, auto
 from html import unescape
+from itertools import product
 from typing import NamedTuple
 from zlib import crc32
 
@@ -70,7 +71,9 @@ _TAG_MARKS = _by_word(
 # Words in class, id and role attributes that are the jargon of page layout.
 JARGON = {
     Mark.CONTENT: "content article post entry main prose",
-    Mark.MENU: "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar",
+    Mark.MENU: (
+        "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar toc"
+    ),
     Mark.HEADER: "header masthead topbar logo",
     Mark.FOOTER: "footer contentinfo copyright colophon",
     Mark.SIDEBAR: "sidebar aside complementary widget",
@@ -101,6 +104,13 @@ FILLER_WORDS = (
 _JARGON_MARKS = _by_word(JARGON)
 _WORD_MARKS = {**_JARGON_MARKS, **_by_word(EVERYDAY_WORDS), **dict.fromkeys(FILLER_WORDS, 0)}
 
+# Jargon that is written as one word with another known one, as in "commentlist".
+_COMPOUNDS = {
+    "".join(pair): pair
+    for pair in product(_WORD_MARKS, repeat=2)
+    if _JARGON_MARKS.keys() & pair and "".join(pair) not in _WORD_MARKS
+}
+
 # Elements of HTML by how they are laid out. Any other is inline.
 _BLOCKS = {*_TAG_MARKS, *"div section address center details summary figure hgroup hr".split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -110,25 +120,44 @@ _LEVELS = {f"h{level}": level for level in range(1, 7)}
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _FRAME = {"html", "head", "body"}
 
-# Elements whose end tag may be left out: which open ones a start tag closes, and within which.
+# Elements whose end tag is often left out: which open ones a start tag closes, and within which.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
     **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
     "tr": (("tr",), ("table",)),
+    "main": (("aside", "footer", "header", "nav"), ("main",)),
 }
 
+# A link that is only a sign: to a heading's own address, or back from a footnote.
+_SIGN_LINK = r"a\s[^<>]*>(?:[¶#🔗↩]\uFE0E?|&para;|&#8617;)</a>"
+
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({_RAW_TEXT})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)"
+    rf"<(?:!--.*?(?:-->|\Z)|{_SIGN_LINK}|({_RAW_TEXT})(?=[\s/>])"
+    r"(?:[^<>]*/>(?=\s*<[^!])|.*?(?:</\1(?=[\s/>])[^>]*>?|\Z))"
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|[!?/][^>]*>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_CLASS_LIKE, _ID_LIKE = {"class", "role", "itemprop"}, {"id", "aria-label"}
+_CLASS_LIKE = {"class", "role", "itemprop", "data-component", "data-role", "data-testid"}
+_ID_LIKE = {"id", "aria-label"}
+# Attributes that tell an advertising script where to put an advert.
+_ADVERT_SLOTS = {"data-ad-client", "data-ad-slot", "data-ad-unit"}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names like "has-sidebar" and "tag-social" say nothing about what the element itself is.
-_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names like "has-sidebar" and "comments-open" say nothing about what the element itself is.
+_QUALIFIER = re.compile(
+    r"\b(?:has|with|without|no|tag|category)[-_]\S+"
+    r"|(?<![\w-])[a-z]+[-_](?:open|closed|enabled|disabled)\b"
+)
+# The attributes of an anchor that is a place to link to, and not a link.
+_LINK_TARGET = re.compile(r"(?!.*href).*\b(?:name|id)\s*=", re.DOTALL | re.IGNORECASE)
+
+# The attribute values that hide an element. What is hidden "until-found" is only folded away.
+_HIDING = {
+    "hidden": re.compile(r"\A(?!.?until-found)", re.IGNORECASE),
+    "style": re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE),
+    "class": re.compile(r"(?<![\w:-])(?:sr-only|screen-reader-text|visually-?hidden|skip-link)\b"),
+}
 
 
 class Nodes(NamedTuple):
@@ -228,18 +257,23 @@ class _Builder:
         marks, traits, is_hidden = self._elements[tag, attributes]
         outer, depth = self._stack[-1], len(self._stack)
         is_hidden = is_hidden or outer.is_hidden or tag in _NOT_PROSE
-        is_named = (traits.by_class or traits.by_id) and not self._is_in_code()
+        if (traits.by_class or traits.by_id) and self._is_in("pre", "code"):
+            # Names within code are those of syntax highlighting, and say nothing about the page.
+            traits = traits._replace(by_class=0, by_id=0)
+        elif tag in ("header", "footer") and self._is_in("blockquote", "figure"):
+            marks, traits = Mark.PARAGRAPH.value, _Traits()
+        is_named = traits.by_class or traits.by_id
         node, is_node = outer.node, bool(is_block or is_named) and not is_hidden
         if is_node:
             self._end_run()
             node = self._add_node(outer.node, marks, traits=traits)
-        block_depth, in_link = depth if is_block else outer.block_depth, outer.in_link or tag == "a"
+        block_depth = depth if is_block else outer.block_depth
+        in_link = outer.in_link or (tag == "a" and not _LINK_TARGET.match(attributes))
         self._depths[tag].append(depth)
         self._stack.append(_Open(tag, node, is_node, block_depth, in_link, is_hidden))
 
-    def _is_in_code(self) -> bool:
-        """Names within code are those of syntax highlighting, and say nothing about the page."""
-        return bool(self._depths["pre"][-1] or self._depths["code"][-1])
+    def _is_in(self, *tags: str) -> bool:
+        return any(self._depths[tag][-1] for tag in tags)
 
     def _close_implied(self, tag: str) -> None:
         if self._stack[nearest := self._stack[-1].block_depth].tag == "p":
@@ -297,7 +331,8 @@ def _describe(element: tuple[str, str]) -> tuple[int, _Traits, bool]:
     """The marks and traits that a tag and its attributes give, and whether they hide it."""
     tag, attributes = element
     marks = _TAG_MARKS.get(tag, 0) if tag in _BLOCKS else Mark.INLINE.value
-    by_class, by_id, anchor, kind, is_hidden = 0, 0, 0, [tag], False
+    by_class = _marks_of_name(_words(tag), any) if "-" in tag else 0
+    by_id, anchor, kind, is_hidden = 0, 0, [tag], False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _CLASS_LIKE:
@@ -308,13 +343,16 @@ def _describe(element: tuple[str, str]) -> tuple[int, _Traits, bool]:
             # An id is often made from a heading, so it takes both signs to be plain.
             by_id |= _marks_of_name(_words(value), all)
             anchor = slug(value) if name == "id" else anchor
-        is_hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
+        elif name in _ADVERT_SLOTS:
+            by_class |= int(Mark.ADVERT | Mark.PLAIN)
+        is_hidden |= name in _HIDING and bool(_HIDING[name].search(value))
     shape = crc32(" ".join(kind).encode())
     return marks, _Traits(by_class, by_id, shape, _LEVELS.get(tag, 0), anchor), is_hidden
 
 
 def _words(name: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(_QUALIFIER.sub("", name))]
+    words = _WORD.findall(_QUALIFIER.sub("", name))
+    return [part for word in map(str.lower, words) for part in _COMPOUNDS.get(word, (word,))]
 
 
 def _marks_of_name(words: list[str], enough: Callable[[Iterable[bool]], bool]) -> int:

@@ -47,6 +47,10 @@ class Forest:
         self.own_chars = np.array([len(text.strip()) for text in nodes.texts])
         self.marks = nodes.marks
         self.title_level = self._title_levels()
+        counts = ~(self._is_in_grid() | self._is_misnamed())
+        self.nodes = nodes = nodes._replace(
+            by_class=nodes.by_class * counts, by_id=nodes.by_id * counts
+        )
         doubts_class, doubts_id = self._doubted_names()
         self.by_id = nodes.by_id * ~(doubts_id & self._has_generated_id())
         self.doubted = nodes.by_class * doubts_class | self.by_id * doubts_id
@@ -144,6 +148,46 @@ class Forest:
         filled = np.where(self.own_chars > 0, self.index, len(self.index) - 1)
         return np.minimum.accumulate(filled[::-1])[::-1]
 
+    def _is_in_grid(self) -> np.ndarray:
+        """The rows and cells of tables of data, whose names are about the table's own parts."""
+        is_part, parent = self.has(Mark.TABLE), self.nodes.parent
+        is_flat = is_part & (self.below(~self.has(Mark.TABLE | Mark.TEXT | Mark.INLINE)) == 0)
+        is_cell = is_flat & (self.below(is_part) == 1)
+        is_grid = is_flat & (self.below(self.of_children(is_cell) > 1) > 1)
+        return self.above(is_grid)[parent] > 0
+
+    def _is_misnamed(self) -> np.ndarray:
+        """The elements that are named like furniture, but lie around the article or make it up.
+
+        A wrapper may be named after the sidebar that it also holds, and page builders put every
+        passage into a "widget". Believing such names would leave a page bare of prose.
+        """
+        nodes, has, root, below = self.nodes, self.has, self.root, self.below
+
+        def named(marks: int) -> np.ndarray:
+            return (nodes.by_class | nodes.by_id) & int(marks) > 0
+
+        is_named, is_tagged = named(_FURNITURE), has(_FURNITURE & ~int(Mark.FORM))
+        headline = self._first(has(Mark.HEADLINE) & (self.above(is_tagged) == 0))
+        is_story = has(Mark.ARTICLE) & (below(headline) > 0)
+        is_open = self.above(is_tagged | (named(Mark.COMMENT) & ~is_story)) == 0
+        prose = (self.own_chars - nodes.link_chars) * is_open * (self.above(has(_TITLE)) == 0)
+        held, free = below(prose), below(prose * (self.above(is_named) == 0))
+        is_body = (has(_BODY) | named(_BODY)) & ~is_named & is_open
+        is_home = is_body | (self.of_children(headline) > 0)
+        is_bare = (10 * free < held)[root] & (below(is_home * free)[root] == 0)
+
+        is_box, is_side = is_named | is_tagged, named(Mark.SIDEBAR | Mark.MENU)
+        is_frame = is_side & (self.of_children(is_box) > 0)
+        is_frame &= 2 * self._below_outside(is_box, prose) > held[root]
+        is_post = is_body & (has(Mark.ARTICLE) | (self.title_level > 0))
+        is_article = is_bare & (is_post | is_story | is_frame) & (2 * held > held[root])
+        is_wrapper = (is_side | is_story) & (below(is_article) > 0)
+        is_wrapper |= below(has(Mark.MAIN) & is_open) > 0
+        is_widget = named(Mark.SIDEBAR) & (2 * held >= below(nodes.link_chars))
+        is_built = is_bare & (below(headline & (self.above(is_widget) > 0))[root] > 0)
+        return is_named & is_open & (is_wrapper | (is_widget & is_built))
+
     def _has_generated_id(self) -> np.ndarray:
         """The sections whose id only repeats their heading, as that of a sibling does too."""
         nodes, repeats = self.nodes, np.zeros(len(self.index), bool)

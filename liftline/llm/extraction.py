@@ -44,6 +44,7 @@ class Boosting:
     """Settings of a fit, which learns from about ``max_pages`` distinct pages at most.
 
     Of each it takes ``nodes_per_page`` nodes at most, so that a long page counts like any other.
+    It takes main text and furniture in turn, so that a long article does not drown a short notice.
     """
 
     max_pages: int = 20_000
@@ -116,9 +117,9 @@ def with_main_text(pages: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Add ``text``: the article in each page's whole ``html``, one block a line, in page order.
 
     Character references are decoded, and white space within a block, line breaks included, becomes
-    one space. Null or empty HTML gives an empty text, and broken, very long or deeply nested HTML
-    is read to its end. A node with even odds is dropped. Pages are read on their own, so repeated
-    rows get the same text and nulls in other columns do not matter.
+    one space. Null or empty HTML gives an empty text, as does a page of nothing but furniture.
+    Broken, very long or deeply nested HTML is read to its end. A node with even odds is dropped.
+    Pages are read on their own, so repeated rows get the same text and other nulls do not matter.
     """
     require_columns(pages, ["html"], "the pages")
     limit_batches(pages.sparkSession)
@@ -139,18 +140,24 @@ def _labelled_nodes(n_each: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for start, end in slice_by_bytes(batch["html"], SLICE_BYTES):
             pages = batch[start:end].to_pydict()
             forest = Forest(parse(pages["html"]))
-            is_main = _main_runs(forest, pages["main_text"])
+            labels = forest.below(_main_runs(forest, pages["main_text"])) > 0
             drawn = np.concatenate(
                 [
-                    np.random.default_rng(abs(draw)).permutation(np.arange(*nodes))[:n_each]
-                    for draw, nodes in zip(pages["draw"], runs(forest.page))
+                    first + _alternating(labels[first:last], abs(draw))[:n_each]
+                    for draw, (first, last) in zip(pages["draw"], runs(forest.page))
                 ]
             )
             matrix = forest.feature_matrix().T[drawn]
             offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
             features = pa.ListArray.from_arrays(offsets, matrix.ravel())
-            labels = (forest.below(is_main)[drawn] > 0).astype(float)
-            yield pa.record_batch({"features": features, "label": labels})
+            yield pa.record_batch({"features": features, "label": labels[drawn].astype(float)})
+
+
+def _alternating(labels: np.ndarray, seed: int) -> np.ndarray:
+    """Positions in random order, taking either label in turn for as long as both last."""
+    order = np.random.default_rng(seed).permutation(len(labels))
+    turn = np.where(labels[order], labels[order].cumsum(), (~labels[order]).cumsum())
+    return order[turn.argsort(kind="stable")]
 
 
 def _main_runs(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:

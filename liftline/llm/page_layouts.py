@@ -79,18 +79,26 @@ class _Site:
     def page(self) -> str:
         if self._chance(0.1):
             return self._article(is_bare=self._chance(0.5))
-        column = self._article() + self._some(0.3, self._links, self._comments, self._form)
+        # Where all furniture is named, a headline may span all columns, or there is no article.
+        banner = self._some(0.1 * (self._telling == 1), self._banner)
+        is_empty = not banner and self._chance(0.08 * (self._telling == 1))
+        column = "" if is_empty else self._article(has_headline=not banner)
+        column += self._some(0.3, self._links, self._comments, self._form)
+        column += self._some(0.15 * max(self._semantic, self._telling), self._teasers)
         if self._chance(0.4):
             is_semantic = self._chance(self._semantic)
             column = f"<main>{column}</main>" if is_semantic else self._wrap(column)
         sides = [self._some(0.25, self._sidebar, self._advert) for _ in range(2)]
         top = self._some(0.5, self._header, self._menu, self._advert, self._notice)
         bottom = self._some(0.2, self._advert, self._notice) + self._some(0.8, self._footer)
-        body = self._wrap(top + self._wrap(column.join(sides)) + bottom)
+        body = self._wrap(top + banner + self._wrap(column.join(sides)) + bottom)
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
 
-    def _article(self, is_bare: bool = False) -> str:
-        level = self._random.choice((1,) * 8 + (2, 0))
+    def _banner(self) -> str:
+        return self._wrap(self._main("h1", self._words(1, 12)), "hero")
+
+    def _article(self, is_bare: bool = False, has_headline: bool = True) -> str:
+        level = self._random.choice((1,) * 8 + (2, 0)) * has_headline
         head = self._main(f"h{level}", self._words(1, 12)) if level else ""
         is_framed = level and self._chance(0.3)
         has_lead = is_framed and self._chance(0.3)
@@ -215,6 +223,18 @@ class _Site:
     def _links(self) -> str:
         return self._box(Mark.SIDEBAR, self._some(0.6, self._title) + self._link_list(9))
 
+    def _teasers(self) -> str:
+        """Other articles' linked titles and openings, which are marked up like the article."""
+        level = self._random.randint(2, 4)
+
+        def teaser() -> str:
+            title = _element(f"h{level}", _element("a", self._words(2, 9), ' href="/"'))
+            return self._box(Mark.CONTENT, title + _element("p", self._prose(2.8)))
+
+        teasers = "".join(teaser() for _ in range(self._random.randint(2, 5)))
+        frame = self._random.choice(("section", "div"))
+        return _element(frame, _element("h2", self._words(1, 3)) + teasers)
+
     def _sidebar(self) -> str:
         widgets = self._some(0.5, self._title, self._links, *[self._line] * 3)
         return self._box(Mark.SIDEBAR, widgets)
@@ -281,6 +301,8 @@ class _Site:
         while self._chance(0.3):
             names = ("row", name) if name else ("row", "row", "page", "main", "with-sidebar")
             inner = f'<div class="{self._random.choice(names)}">{inner}</div>'
+        while self._uses_tables and self._chance(0.5):
+            inner = f"<table><tr><td>{inner}</td></tr></table>"
         return inner
 
     def _some(self, probability: float, *parts) -> str:

@@ -8,7 +8,8 @@ from tests.llm.articles import LINKS, THREAD, sections
 PROSE = "<p>{}</p><p>{}</p>"
 TOP = f'<header class="site-header"><a href="/">[A site]</a><nav>{LINKS}</nav></header>'
 BOTTOM = f'<footer class="site-footer"><p>[All rights reserved.]</p>{LINKS}</footer>'
-ROWS = '<tr class="odd"><td>Oak</td><td>40 m</td></tr><tr class="even"><td>Elm</td><td>35 m</td></tr>'
+ROWS = '<tr class="odd"><td>Oak</td><td>40 m</td></tr><tr class="even"><td>Elm<td>35 m</tr>'
+POST = f"<h1>A post</h1>{PROSE * 2}"
 TEASER = '<article><h3><a href="/x">[Another story]</a></h3><p>[{}]</p></article>'
 
 SHELLS = {
@@ -25,11 +26,11 @@ SHELLS = {
 
 # Parts of an article whose markup resembles that of a page's furniture.
 PARTS = {
-    "a header row": f'<table><thead><tr class="header"><th>Tree<th>Height</tr></thead>{ROWS}</table>',
-    "header cells": f'<table><tr><th class="table-header">Tree<th class="header">Height{ROWS}</table>',
+    "a header row": f"<table><thead><tr class=header><th>Tree<th>Height</tr></thead>{ROWS}</table>",
+    "header cells": f"<table><tr><th class=table-header>Tree<th class=header>Height{ROWS}</table>",
     "a row of totals": f'<table>{ROWS}<tfoot class="table-footer"><tr><td>All<td>75 m</table>',
-    "a column of comments": "<table>" + '<tr><td>Oak<td class="comment">Grows slowly' * 4 + "</table>",
-    "a quotation with its source": "<blockquote><p>{}</p><footer>An old book</footer></blockquote>",
+    "a column of comments": f"<table>{'<tr><td>Oak<td class=comment>Grows slowly' * 4}</table>",
+    "a quotation and its source": "<blockquote><p>{}</p><footer>An old book</footer></blockquote>",
     "a card": (
         '<div class="card"><div class="card-header">Key facts</div>'
         '<div class="card-body"><p>{}</p></div></div>'
@@ -45,23 +46,25 @@ PARTS = {
     ),
     "a poem": "<div class=stanza>" + "<div class=line>Over the hill and away</div>" * 8 + "</div>",
     "a glossary": "<dl>" + "<dt>A term</dt><dd>{}</dd>" * 5 + "</dl>",
-    "a figure": '<figure class="wp-block-image"><img src="/a"><figcaption>A map</figcaption></figure>',
+    "a figure": '<figure class="block-image"><img src=/a><figcaption>A map</figcaption></figure>',
     "a nested list": "<ul><li>Trees<ul><li>Oak<li>Elm</ul><li>Herbs<ul><li>Mint</ul></ul>",
     "a folded part": '<h2>History</h2><div hidden="until-found"><p>{}</p></div>',
-    "utility classes": '<p class="text-gray-700 leading-7">{}</p><h2 class="text-2xl">More</h2><p>{}',
+    "utility classes": '<p class="text-gray-700 leading-7">{}<h2 class="text-2xl">More</h2><p>{}',
 }
 
 # Furniture that sites put inside an article.
 INSERTS = {
-    "share buttons": f'<div class="sharedaddy sd-sharing-enabled"><h3>[Share this:]</h3>{LINKS}</div>',
+    "share buttons": (
+        f'<div class="sharedaddy sd-sharing-enabled"><h3>[Share this:]</h3>{LINKS}</div>'
+    ),
     "a table of contents": f'<div id="toc" class="toc"><h2>[Contents]</h2>{LINKS}</div>',
     "a newsletter box": (
         '<div class="inline-newsletter"><h3>[Stay in touch]</h3><p>[{}]</p>'
         "<form><input><button>[Join]</button></form></div>"
     ),
-    "a joined-up advert name": '<div class="adslot"><span>[Advertisement]</span><p>[Buy now]</p></div>',
+    "a joined-up advert name": "<div class=adslot><span>[Advertisement]</span><p>[Buy now]</div>",
     "an advert by its data": '<div data-ad-slot="12"><p>[Buy one now and get one free.]</p></div>',
-    "an advert by its component": '<div data-testid="ad-unit" class="css-1x"><p>[Buy now]</p></div>',
+    "an advert by its component": '<div data-testid="ad-unit" class="css-1x"><p>[Buy now]</div>',
     "an advert element": "<amp-ad><div>[Buy one now and get one free.]</div></amp-ad>",
     "a side note": "<aside><h3>[Read also]</h3><p>[{}]</p></aside>",
     "words for screen readers": '<p class="sr-only">[End of the gallery]</p>',
@@ -69,7 +72,7 @@ INSERTS = {
     "a joined-up thread name": '<ol class="commentlist">' + "<li><p>[{}]</p></li>" * 3 + "</ol>",
 }
 
-SITES = {
+TEMPLATES = {
     **{
         f"{what} {where} a {name} page": shell.replace("|", f"<h1>A headline</h1>{PROSE}{body}")
         for what, part in (PARTS | INSERTS).items()
@@ -81,7 +84,7 @@ SITES = {
         f"<section><h2>[More stories]</h2>{TEASER * 4}</section></main>{BOTTOM}"
     ),
     "a post in a widget": (
-        f'<div class="header-outer">{LINKS}</div><div class="main section"><div class="widget Blog">'
+        f'<div class=header-outer>{LINKS}</div><div class="main section"><div class="widget Blog">'
         f'<div class="post hentry"><h3 class="post-title entry-title">A post</h3>'
         f'<div class="post-body entry-content">{PROSE * 2}</div>'
         '<div class="post-footer">[Posted at noon]</div></div>'
@@ -91,7 +94,7 @@ SITES = {
     "a page builder": (
         f'{TOP}<div class="builder">'
         '<div class="builder-widget builder-widget-heading"><h1>A page</h1></div>'
-        + f'<div class="builder-widget"><div class="builder-widget-container">{PROSE}</div></div>' * 3
+        + f"<div class=builder-widget><div class=builder-widget-container>{PROSE}</div></div>" * 3
         + f"</div>{BOTTOM}"
     ),
     "a wrapper named after its sidebar": (
@@ -108,8 +111,8 @@ SITES = {
         "<app-footer><p>[{}]</p></app-footer>"
     ),
     "landmark roles": (
-        f'<div role="banner"><h1>[A site]</h1><p>[{{}}]</p></div><div role="main"><h1>A headline</h1>'
-        f'{PROSE}</div><div role="complementary"><p>[{{}}]</p></div>'
+        f'<div role="banner"><h1>[A site]</h1><p>[{{}}]</p></div><div role="main">'
+        f'<h1>A headline</h1>{PROSE}</div><div role="complementary"><p>[{{}}]</p></div>'
         '<div role="contentinfo"><p>[{}]</p></div>'
     ),
     "headings with permalinks": (
@@ -121,16 +124,52 @@ SITES = {
         f'<a class="skip-link screen-reader-text" href="#a">[Skip to content]</a>{TOP}'
         f"<article><h1>A headline</h1>{PROSE}</article>"
     ),
-    "text between line breaks": (
-        f"<table><tr><td>{LINKS}</td><td><h1>A headline</h1><font>{{}}<br><br>{{}}</font></td></table>"
-    ).replace("<br><br>", " ").replace("<font>", "").replace("</font>", ""),
+    "loose text in a layout table": (
+        f"<table><tr><td>{LINKS}</td><td><h1>A headline</h1>{{}} {{}}</td></table>"
+    ),
     "a recipe": (
         f'{TOP}<div class="recipe"><h1>A cake</h1><p>{{}}</p>'
-        + sections('<div class="recipe-@"><h2>#</h2><ul>' + "<li>2 eggs" * 6 + "</ul></div>", ["a", "b"])
+        + sections(f"<div class=recipe-@><h2>#</h2><ul>{'<li>2 eggs' * 6}</ul></div>", ["a", "b"])
         + f'</div><div class="reviews" id="comments">{THREAD}</div>{BOTTOM}'
     ),
     "a short note among long furniture": (
-        f'{TOP}<div class="cookie-banner"><p>[{{}}]</p></div><article><h1>A note</h1><p>Closed today.'
-        "</p></article><aside><p>[{}]</p><p>[{}]</p></aside><footer><p>[{}]</p></footer>"
+        f'{TOP}<div class="cookie-banner"><p>[{{}}]</p></div><article><h1>A note</h1>'
+        "<p>Closed today.</p></article><aside><p>[{}]<p>[{}]</aside><footer><p>[{}]</p></footer>"
+    ),
+    **{
+        f"an article of the class {name}": (
+            f'{TOP}<article class="{name}">{POST}</article><div id=comments>{THREAD}</div>{BOTTOM}'
+        )
+        for name in ("post comments-open", "content tone-comment", "newsletter-post post")
+    },
+    "a body that allows adverts": (
+        f'{TOP}<article><h1>A post</h1><div class="article-body ads-enabled">{PROSE * 2}</div>'
+        f"</article>{BOTTOM}"
+    ),
+    "a page with its menu open": (
+        f'<div class="page nav-open"><nav>{LINKS}</nav><div><h2>A post</h2>{PROSE * 2}</div></div>'
+    ),
+    "a wrapper below the headline": (
+        f'{TOP}<h1>A post</h1><div class="sidebar-layout"><div>{PROSE * 2}</div>'
+        f'<div class="sidebar">{LINKS}</div></div>{BOTTOM}'
+    ),
+    "a page about cookies": f'{TOP}<div id="cookie-policy">{POST}</div>{BOTTOM}',
+    "a header that is never closed": f"<header><nav>{LINKS}</nav><main>{POST}</main>{BOTTOM}",
+    "a menu that is never closed": f"<div class=menu>{LINKS}<div class=content>{POST}</div>",
+    "an anchor that is never closed": f'{TOP}<a name="top">{POST}{BOTTOM}',
+    "self-closed anchors": (
+        f"{TOP}<div><h1><a id='t'/>A post</h1>" + '<p><a id="s"/>{}</p>' * 4 + f"</div>{BOTTOM}"
+    ),
+    "a self-closed script": f'<title/><script src="a.js"/>{TOP}<article>{POST}</article>{BOTTOM}',
+    "nothing but a notice": f'{TOP}<div class="cookie-notice"><p>[{{}}]</p></div>{BOTTOM}',
+    **{
+        f"{what} and a long text in a {name}": (
+            f'{TOP}{post}<div class="{name}"><div class="content">{"<p>[{}]</p>" * 12}</div></div>'
+        )
+        for what, post in {"a post": "<div><h1>A post</h1><p>{}</p></div>", "no post": ""}.items()
+        for name in ("sidebar", "cookie-modal", "footer")
+    },
+    "nothing but a sidebar": (
+        f'{TOP}<div class="sidebar"><div class="widget"><p>[{{}}]</p></div>{LINKS}</div>{BOTTOM}'
     ),
 }

@@ -16,10 +16,12 @@ from liftline.llm import extraction, jobs, page_layouts
 from liftline.llm.dom import EVERYDAY_WORDS, JARGON, Mark, parse
 from liftline.llm.dom_features import Forest
 from liftline.runtime import local_frame
-from tests.llm.articles import TEMPLATES, page_and_article, sections
+from tests.llm import articles, sites
+from tests.llm.articles import page_and_article, sections
 from tests.llm.corpus import PAGES, by_id, plan_of, prose
 from tests.support import sql_rows
 
+TEMPLATES = articles.TEMPLATES | sites.TEMPLATES
 BLOCKS = ["A headline", prose(60, 1) + ".", "Short.", prose(35, 2) + "."]
 ARTICLE = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p>".format(*BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(2, n)}</a>' for n in range(5)) + "</ul>"
@@ -57,6 +59,9 @@ def all_blocks(page):
         ('<span class="text">a</span> <span class="text">b</span>c', ["a bc"]),
         ("<b><p>one</b> block<li>x<li>y", ["one block", "x", "y"]),
         ("kept<script>never closed", ["kept"]),
+        ('<script src="a"/>code()</script><title/> <p>kept', ["kept"]),
+        ('<p class="not-sr-only md:sr-only">seen<p class="big sr-only">heard', ["seen"]),
+        ('<p>C# <a href="/"><s>#</s>tag</a> <a href="#here">#</a>', ["C# #tag"]),
         ("kept<p class='cut off", ["kept"]),
         pytest.param("&#" + "9" * 5_000 + ";", ["�"], id="huge reference"),
     ],
@@ -113,7 +118,7 @@ def hand_written(spark, extractor):
 
 @pytest.mark.parametrize("name", TEMPLATES)
 def test_an_article_comes_back_whole_whatever_its_sections_are_called(hand_written, name):
-    assert hand_written[name].split("\n") == page_and_article(TEMPLATES[name])[1]
+    assert hand_written[name].splitlines() == page_and_article(TEMPLATES[name])[1]
 
 
 @pytest.mark.parametrize(
