@@ -61,6 +61,7 @@ OPTIONS = {
     "bundle_dir": {"help": "a saved model bundle to use instead of forest_trees"},
     "stage": {"choices": list(STAGES), "help": "the stage to run"},
     "budget_pct": {"type": int, "help": "percentage of the customers who can be contacted"},
+    "level": {"help": "the column of products to group by, such as department or brand_id"},
     "algos": {"nargs": "+", "help": "the models to compare"},
     "seconds": {"type": float, "help": "time budget of the search, per arm"},
     "shards": {"nargs": "+", "help": "the purchase shards, oldest first"},

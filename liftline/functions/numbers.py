@@ -5,6 +5,12 @@ from __future__ import annotations
 # Amounts are added up in ten-thousandths, which covers cents, tenths of points and grams.
 _UNITS = "10000D"
 
+# The Chebyshev fit to the complementary error function in Press et al., "Numerical Recipes".
+_ERFC_SERIES = (
+    "-1.26551223 1.00002368 0.37409196 0.09678418 -0.18628806"
+    " 0.27886807 -1.13520398 1.48851587 -0.82215223 0.17087277"
+).split()
+
 
 def nan_to_null(value: str) -> str:
     """NaN becomes null, so that aggregates skip it and comparisons do not rank it highest."""
@@ -46,3 +52,10 @@ def percentage(part: str, whole: str) -> str:
 def sample_variance(value: str) -> str:
     """The sample variance, exactly 0 for a constant where merged moments may leave noise."""
     return f"(var_samp({value}) * CAST(min({value}) < max({value}) AS INT))"
+
+
+def two_sided_p(z: str) -> str:
+    """The chance that a standard normal variable is further from 0 than ``z``, to seven digits."""
+    t = f"(1 / (1 + abs({z}) / sqrt(8)))"
+    series = " + ".join(f"{weight}D * pow({t}, {n})" for n, weight in enumerate(_ERFC_SERIES))
+    return f"({t} * exp(least({series} - pow({z}, 2) / 2, 0)))"

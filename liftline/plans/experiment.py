@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftline.operators import experiment, sampling
+from liftline.operators import experiment, sales_effects, sampling
 from liftline.operators.receipts import dedup_receipts, leakage_cutoff
 from liftline.operators.tiers import attach_tiers
 from liftline.operators.timeline import spend_timeline
@@ -41,6 +41,16 @@ def campaign_spend_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_timeline(dedup_receipts(purchases), labels, leakage_cutoff(purchases))
 
 
+def campaign_effect_by_category(
+    spark: SparkSession, data_dir: str, level: str = "category"
+) -> DataFrame:
+    """Find the product categories on which contact changed spend after the leakage cutoff."""
+    tables = read_tables(spark, data_dir, "purchases", "products", "uplift_train")
+    purchases, _, labels = tables
+    spend = sales_effects.spend_before_and_after(*tables, leakage_cutoff(purchases), level)
+    return sales_effects.with_discoveries(sales_effects.adjusted_effects(spend, labels, [level]))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled cohort 75/25, repeatably and with exact sizes per arm and outcome."""
     return sampling.stratified_split(read_table(spark, data_dir, "uplift_train"))

@@ -60,3 +60,37 @@ SELECT day_offset, count(*) FILTER (t) AS n_treated, count(*) FILTER (c) AS n_co
            AS total_se
 FROM grid GROUP BY day_offset
 """
+
+# Every customer gets a row for every category. DuckDB has no normal distribution for the p-values.
+CATEGORY_EFFECT_SIZES = f"""
+WITH cohort AS (SELECT client_id, treatment_flg = 1 AS t FROM uplift_train
+                WHERE treatment_flg IN (0, 1)),
+lines AS (
+    SELECT DISTINCT client_id, transaction_id, transaction_datetime, product_id,
+           if(isnan(product_quantity), NULL, product_quantity) AS quantity,
+           if(isnan(trn_sum_from_iss), NULL, trn_sum_from_iss) AS amount
+    FROM purchases SEMI JOIN cohort USING (client_id) WHERE transaction_datetime IS NOT NULL),
+bought AS MATERIALIZED (
+    SELECT client_id, category, sum(amount) FILTER (transaction_datetime <= {cutoff()}) AS x,
+           sum(amount) FILTER (transaction_datetime > {cutoff()}) AS y
+    FROM lines LEFT JOIN products USING (product_id) GROUP BY ALL),
+grid AS MATERIALIZED (
+    SELECT g.category, t, round(coalesce(x, 0), 9) AS x, round(coalesce(y, 0), 9) AS y
+    FROM (SELECT DISTINCT category FROM bought) g JOIN cohort c ON true
+    LEFT JOIN bought b ON b.client_id = c.client_id AND b.category IS NOT DISTINCT FROM g.category),
+fitted AS (
+    SELECT category, coalesce(sum(xy) / nullif(sum(xx), 0), 0) AS slope
+    FROM (SELECT category, t, regr_sxy(y, x) AS xy, regr_sxx(y, x) AS xx FROM grid GROUP BY ALL)
+    GROUP BY ALL),
+arms AS (
+    SELECT g.category, t, slope, count(*) FILTER (y > 0) AS n_buyers, avg(y) AS mean,
+           var_samp(y) / count(*) AS error, avg(y - slope * x) AS adjusted,
+           var_samp(y - slope * x) / count(*) AS adjusted_error
+    FROM grid g JOIN fitted f ON f.category IS NOT DISTINCT FROM g.category GROUP BY 1, 2, 3)
+SELECT category, CAST(sum(n_buyers) AS BIGINT) AS n_buyers, max(mean) FILTER (t) AS spend_treated,
+       max(mean) FILTER (NOT t) AS spend_control, spend_treated - spend_control AS gap,
+       sqrt(max(error) FILTER (t) + max(error) FILTER (NOT t)) AS gap_se, slope,
+       max(adjusted) FILTER (t) - max(adjusted) FILTER (NOT t) AS effect,
+       sqrt(max(adjusted_error) FILTER (t) + max(adjusted_error) FILTER (NOT t)) AS effect_se
+FROM arms GROUP BY category, slope
+"""

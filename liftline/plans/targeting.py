@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftline.operators import targeting
+from liftline.operators import policy, targeting
 from liftline.operators.leaderboard import best_predictions
 from liftline.operators.metrics import outcomes
 from liftline.plans import inputs, outputs
@@ -49,6 +49,11 @@ def incremental_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.incremental_gain(inputs.holdout_predictions(spark, data_dir), _PER_MODEL)
 
 
+def policy_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each model's gain at each budget, and its lead over chance, with standard errors."""
+    return policy.policy_value(inputs.holdout_predictions(spark, data_dir), _PER_MODEL)
+
+
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the mean and spread of the extra conversions of random targeting at each budget."""
     predictions = inputs.holdout_predictions(spark, data_dir)

@@ -1,6 +1,7 @@
 """The results of the audience planning jobs, stated in DuckDB SQL."""
 
 from liftline.plans.evaluation_sql import PREDICTIONS, ranked
+from liftline.schema import BUDGETS
 
 SELECT_BY_BUDGET = f"""
 SELECT algo, client_id, uplift_score, score_rank FROM ({ranked()}) WHERE score_rank <= n // 5
@@ -41,3 +42,24 @@ SELECT algo, audience AS recommendation, n_rows AS n,
        100 * n_rows / sum(n_rows) OVER (PARTITION BY algo) AS pct
 FROM ({INCREMENTAL_GAIN}) WHERE audience <> 'All'
 """
+
+_OBSERVED = f"FROM ({PREDICTIONS}) WHERE treatment_flg IN (0, 1) AND target IN (0, 1)"
+
+POLICY_VALUE = f"""
+WITH shares AS (
+    SELECT *, nullif(nullif(avg(treatment_flg) OVER (PARTITION BY algo), 0), 1) AS share
+    FROM ({ranked(_OBSERVED)})),
+scores AS (
+    SELECT algo, n, score_rank, unnest({list(BUDGETS)}) AS budget_pct,
+           uplift_score + if(treatment_flg = 1, (target - p_treatment) / share,
+                             (p_control - target) / (1 - share)) AS score
+    FROM shares),
+terms AS (
+    SELECT *, n * budget_pct // 100 AS n_selected,
+           CAST(score_rank <= n_selected AS INT) * score AS own,
+           own - score * (n_selected / n) AS more
+    FROM scores)
+SELECT algo, budget_pct, n_selected, sum(own) AS gain, sqrt(count(*) * var_samp(own)) AS gain_se,
+       sum(more) AS lead, sqrt(count(*) * var_samp(more)) AS lead_se
+FROM terms GROUP BY ALL
+"""

@@ -45,6 +45,7 @@ SCHEMAS = {
     },
     "products": {
         "product_id": TEXT,
+        "category": TEXT,
         "net_weight": DOUBLE,
         "is_own_trademark": INT,
         "is_alcohol": INT,
@@ -139,6 +140,7 @@ def tables(seed=7):
         "products": [
             {
                 "product_id": f"p{number}",
+                "category": ("tea", "Tea", "", None)[number % 4],
                 "net_weight": rng.choice([0.0, -0.0, 10.0, 0.0005, 25_000_000.0, NAN, None]),
                 "is_own_trademark": rng.choice([0, 1, None]),
                 "is_alcohol": rng.choice([0, 0, 1, None]),

@@ -81,6 +81,7 @@ EXPECTED = {
     targeting.recommendation_summary: targeting_sql.RECOMMENDATION_SUMMARY,
     targeting.score_summary: targeting_sql.SCORE_SUMMARY,
     targeting.incremental_gain: targeting_sql.INCREMENTAL_GAIN,
+    targeting.policy_value: targeting_sql.POLICY_VALUE,
     scoring.contact_list: scoring_sql.CONTACT_LIST,
     scoring.recommended_tier_mix: scoring_sql.RECOMMENDED_TIER_MIX,
     scoring.contact_list_changes: scoring_sql.CONTACT_LIST_CHANGES,
