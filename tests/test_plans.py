@@ -121,8 +121,10 @@ def test_previews_push_a_bound_to_every_scan(spark, awkward_dir, plan_of):
     assert len(re.findall(r"PushedFilters: \[(Or\()?IsNull", plan)) == plan.count("FileScan") == 5
 
 
-def test_a_ledger_reads_only_the_days_in_question(spark, awkward_dir, out, plan_of):
+def test_a_ledger_reads_only_the_days_in_question(spark, awkward_dir, out):
     receipts = dedup_receipts(read_table(spark, awkward_dir, "purchases"))
     ledger = Ledger(out, receipts.schema, time="transaction_datetime").extended(receipts)
     matured = ledger.between(CUTOFF - timedelta(days=2), CUTOFF)
-    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >=", plan_of(matured))
+    stored = ledger.newest().inputFiles()
+    wanted = [path for path in stored if re.search("/day=2024-03-(08|09|10)/", path)]
+    assert 0 < len(wanted) < len(stored) and sorted(matured.inputFiles()) == sorted(wanted)
