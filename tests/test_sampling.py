@@ -67,6 +67,25 @@ def test_a_band_that_misses_is_widened(spark, monkeypatch):
     assert set(sampling.random_selections(customers, [10, 50, 100], 30).collect()) == fully_sorted
 
 
+def test_a_histogram_finds_the_same_draws_as_a_band(spark, monkeypatch):
+    def draws():
+        audiences = sampling.random_selections(cohort, [10, 50, 100], 3)
+        return set(sampling.stratified_split(cohort).collect()), set(audiences.collect())
+
+    cohort = cohort_of(spark, {(0, 0): 1, (0, None): 30, (1, 0): 2_000, (1, 1): 45})
+    by_band = draws()
+    monkeypatch.setattr(sampling, "_BAND_WIDTHS", ())
+    monkeypatch.setattr(sampling, "_HISTOGRAM_BITS", 4)
+    assert draws() == by_band
+
+
+def test_many_training_rows_can_be_split_again_with_the_same_seed(spark):
+    cohort = cohort_of(spark, {(1, 0): 80_000, (1, 1): 1_600})
+    training = sampling.stratified_split(cohort).where("split = 'train'").select(cohort.columns)
+    held_back = sampling.stratified_split(training).where("split = 'validation'")
+    assert dict(held_back.groupBy("target").count().collect()) == {0: 15_000, 1: 300}
+
+
 def test_totals_of_nested_draws_do_not_depend_on_the_bands(spark, monkeypatch):
     def totals(widths):
         monkeypatch.setattr(sampling, "_BAND_WIDTHS", widths)
