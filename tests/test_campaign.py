@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from liftline.models.search import SEARCH_SPACE
+from liftline.models.tlearner import TLearnerModel
 from liftline.plans import campaign, outputs, scoring, stages, targeting, training
 from liftline.plans.campaign import CAMPAIGN_STAGES, Campaign
 from liftline.plans.scoring_sql import CONTACT_LIST
 from liftline.plans.training_sql import DESIGN_MATRIX
+from liftline.schema import ARMS, NUMERIC_INPUTS
 from liftline.sources.tables import table_path
 from liftline.sources.workspace import Workspace
 from tests import awkward_data, by_hand
@@ -136,3 +139,19 @@ def test_stages_run_alone_and_only_the_first_reads_purchases(spark, awkward_dir,
     assert {len(row.top_features) for row in validation} == {5}
     assert csv_rows(out.path(outputs.IMPORTANCE_CSV))[0]["n_customers"] == str(len(validation))
     assert len(csv_rows(out.path(outputs.CONTACT_CSV))) == len(awkward_data.tables()["uplift_test"])
+
+
+def test_the_search_stage_copes_with_a_large_arm(spark, out, monkeypatch):
+    for family in ("random_forest", "boosted_trees", "extra_trees"):
+        monkeypatch.delitem(SEARCH_SPACE, family)
+    # Made up for the test: 60,000 treated buyers, and a few hundred of every other kind.
+    cohort = spark.range(61_200).selectExpr(
+        "string(id) AS client_id",
+        "int(id >= 800) AS treatment_flg",
+        "int(id < 400 OR id >= 1200) AS target",
+        "'F' AS gender",
+        *(f"0 AS {name}" for name in NUMERIC_INPUTS),
+    )
+    out.write_table(outputs.TRAIN_COHORT, cohort)
+    quick_campaign("/nowhere", out).run_alone("automl_search")
+    assert set(TLearnerModel.load(training.model_folder(out, "automl")).models) == set(ARMS)
