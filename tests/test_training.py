@@ -154,6 +154,24 @@ def test_a_tree_family_climbs_for_as_long_as_it_gains(spark):
     assert len(result.trials) == 16
 
 
+def test_folds_that_fill_the_cluster_are_fitted_one_at_a_time(planted, monkeypatch):
+    model = TLearner(QUICK_LEARNERS[0], THREE_FEATURES).fit(planted)
+    running, n_running = [], []
+
+    def fit(self, rows):
+        running.append(self)
+        n_running.append(len(running))
+        rows.count()
+        running.remove(self)
+        return model
+
+    monkeypatch.setattr(TLearner, "_fit", fit)
+    monkeypatch.setattr("liftline.models.learners._MAX_PARTITION_ROWS", 1)
+    folds = training.cross_validate(training.Design(planted, THREE_FEATURES), QUICK_LEARNERS[1])
+    assert n_running == [1] * 5
+    assert [row.n_validation for row in folds.collect()] == [480] * 5
+
+
 @pytest.fixture(scope="module")
 def search_out(spark, tmp_path_factory):
     return Workspace.open(spark, str(tmp_path_factory.mktemp("search")))
