@@ -77,6 +77,28 @@ def test_shapley_values_of_random_trees(depth):
         assert np.array_equal(in_small_batch, values[:, :n_rows])
 
 
+def test_neighbouring_leaves_share_one_lookup_per_row(monkeypatch):
+    trees = [as_arrays(random_tree(random.Random(seed), 8)) for seed in range(10)]
+    columns = np.random.default_rng(0).choice([0.0, 0.5, 1.0, 30.0, 400.0], (21, 600))
+    shared = tree_math.leaf_boxes(trees)
+    monkeypatch.setattr(tree_math, "_MAX_CELLS", 1)
+    single = tree_math.leaf_boxes(trees)
+    assert 3 * len(shared) < len(single)
+    expected = tree_math.shapley_values(single, columns)
+    assert tree_math.shapley_values(shared, columns) == pytest.approx(expected, abs=1e-14)
+
+
+def test_joining_batches_changes_no_explanation(spark, monkeypatch):
+    trees = [as_arrays(random_tree(random.Random(seed), 5)) for seed in range(4)]
+    pair = ForestPair({"treatment": trees[:2], "control": trees[2:]}, FeatureEncoding())
+    vector = "IF(id % 4 = 0, NULL, array_repeat(double(id), 21)) AS features"
+    rows = spark.range(0, 50, 1, 1).selectExpr("id", vector)
+    in_one_batch = pair.explain_encoded(rows).collect()
+    monkeypatch.setattr("liftline.models.forests._EXPLAINED_VALUES", 7 * 21)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert pair.explain_encoded(rows).collect() == in_one_batch
+
+
 def test_attributions(spark, awkward_dir):
     forests, expected = forests_of(awkward_dir), []
     for client, customer in scorable(awkward_dir, "uplift_test").items():
