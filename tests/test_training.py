@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 
 from liftline.models import search, tlearner
 from liftline.models.encoding import FeatureEncoding
@@ -81,6 +82,19 @@ def test_saved_forests_score_and_explain_like_the_fitted_ones(planted, out):
         assert row.shap_control == pytest.approx(list(expected.values()), abs=1e-12)
 
 
+def test_compared_forests_are_scored_in_batches_with_mllibs_exact_scores(spark, planted, out):
+    out.write_table(outputs.SET_ASIDE, local_frame(spark, [("age",)], "offending_column string"))
+    row_by_row = AssertionError("the forests were scored row by row")
+    with patch.object(RandomForestRegressionModel, "transform", side_effect=row_by_row):
+        training.compare_models(out, training.Design(planted, THREE_FEATURES), [QUICK_LEARNERS[1]])
+    scores = ["client_id", "p_treatment", "p_control", "uplift_score"]
+    stored = out.read_table(outputs.VALIDATION_PREDICTIONS).select(scores).collect()
+    by_mllib = TLearnerModel.load(training.model_folder(out, "random_forest"))
+    expected = by_mllib.transform(planted.where("split = 'validation'")).select(scores).collect()
+    assert by_mllib.forests is None and len(stored) == 600
+    assert sorted(stored) == sorted(expected)
+
+
 def test_an_arm_with_one_outcome_cannot_be_trained(planted):
     lopsided = planted.where("treatment_flg = 1 OR target = 1")
     with pytest.raises(ValueError, match="both outcomes in arm: control$"):
